@@ -1,0 +1,19 @@
+"""Submitting independent Spark jobs at the same time, so that one's slow tail does not idle the cluster."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+_JOBS_AT_ONCE = 6
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """The results of the actions, in order. They keep the caller's job group; any failure is raised."""
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in started]
