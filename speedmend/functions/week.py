@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 SLOT_MINUTES = 15
 SLOTS_PER_HOUR = 4
-SLOTS_PER_DAY = 96
+HOURS_PER_DAY = 24
+SLOTS_PER_DAY = HOURS_PER_DAY * SLOTS_PER_HOUR
 WEEK_BINS = 7 * SLOTS_PER_DAY
 WEEK = range(WEEK_BINS)
 WORKDAYS = range(SLOTS_PER_DAY, 6 * SLOTS_PER_DAY)
@@ -36,6 +37,11 @@ def hour_of_day() -> Column:
     return F.expr(f"int(binid % {SLOTS_PER_DAY} div {SLOTS_PER_HOUR})")
 
 
+def hour_of_day_type() -> Column:
+    """The hour of a weekday as 0 to 23, and that of a weekend day as 24 to 47."""
+    return hour_of_day() + F.when(in_bins(WORKDAYS), 0).otherwise(HOURS_PER_DAY)
+
+
 def hour_of_week() -> Column:
     """The hour of the week, 0 to 167."""
     return F.expr(f"int(binid div {SLOTS_PER_HOUR})")

@@ -117,8 +117,8 @@ def _assign_cells(points: DataFrame, search: DonorSearch) -> DataFrame:
 def _nearest_in_cells(points: DataFrame, wanted: int) -> DataFrame:
     """Each seeker's nearest donors in each of its cells. A cell with many seekers is shared among tasks."""
 
-    def match(seekers: pd.DataFrame, donors: pd.DataFrame) -> pd.DataFrame:
-        donors = donors.sort_values(SEGMENT)
+    def match(members: pd.DataFrame) -> pd.DataFrame:
+        seekers, donors = members[members["suspect"]], members[~members["suspect"]].sort_values(SEGMENT)
         sought, offered = np.stack(seekers["vector"]), np.stack(donors["vector"])
         squares = _squared_distances(sought, offered)
         squares[seekers["segid"].to_numpy()[:, None] == donors["segid"].to_numpy()] = np.inf
@@ -128,14 +128,19 @@ def _nearest_in_cells(points: DataFrame, wanted: int) -> DataFrame:
         found |= {f"donor_{name}": donors[name].to_numpy()[donor] for name in SEGMENT}
         return pd.DataFrame(found | {"distance": np.linalg.norm(sought[seeker] - offered[donor], axis=1)})
 
-    tasks = F.ceil(F.count("*") / _SEEKERS_PER_TASK).alias("tasks")
-    load = Lookup.of(points.where("suspect").groupBy("cell").agg(tasks), ["cell"])
-    columns = [*SEGMENT, "vector", "cell"]
-    own_task = F.pmod(F.xxhash64(*SEGMENT), "tasks").alias("task")
-    every_task = F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task")
-    seekers = load.join_skewed(points.where("suspect")).select(*columns, own_task).groupBy("cell", "task")
-    donors = load.join_skewed(points.where("NOT suspect")).select(*columns, every_task).groupBy("cell", "task")
-    return seekers.cogroup(donors).applyInPandas(match, _MATCH).where("segid != donor_segid")
+    cells = points.groupBy("cell").agg(
+        F.ceil(F.count_if("suspect") / _SEEKERS_PER_TASK).alias("tasks"), F.every("suspect").alias("no_donors")
+    )
+    load = Lookup.of(cells.where("tasks > 0 AND NOT no_donors").drop("no_donors"), ["cell"])
+    own_task = F.array(F.pmod(F.xxhash64(*SEGMENT), "tasks"))
+    every_task = F.sequence(F.lit(0), F.col("tasks") - 1)
+    return (
+        load.join_skewed(points.drop("reach", "gap"))
+        .withColumn("task", F.explode(F.when(F.col("suspect"), own_task).otherwise(every_task)))
+        .groupBy("cell", "task")
+        .applyInPandas(match, _MATCH)
+        .where("segid != donor_segid")
+    )
 
 
 def nearest_donors(vectors: DataFrame, search: DonorSearch = DonorSearch()) -> DataFrame:

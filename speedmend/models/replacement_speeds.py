@@ -24,37 +24,57 @@ _BIN_PRIOR = 12
 _PATTERN = ["road_class", "dws", "epoch"]
 
 
+def _levels(bins: DataFrame) -> DataFrame:
+    return bins.groupBy(*SEGMENT, road_class().alias("road_class")).agg(
+        (F.sum("kph_sum") * MPH_PER_KPH / F.sum("cnts")).alias("baseline_mph"),
+        (F.sum("logs") / F.sum("cnts")).alias("level"),
+    )
+
+
+def _patterns(levelled: DataFrame) -> DataFrame:
+    """Each observed bin has one vote, so that the busiest segment does not dictate its class's pattern."""
+    pattern = F.sum(F.expr("logs / cnts - level")) / (F.count("*") + _PATTERN_PRIOR)
+    return levelled.groupBy(_PATTERN).agg(pattern.alias("pattern"))
+
+
+def _own_effects(patterned: DataFrame) -> DataFrame:
+    """One row per segment, with maps of its effects in the `hours` and `bins` in which it was observed."""
+    same_hour = Window.partitionBy(*SEGMENT, "hour")
+    return (
+        patterned.repartition(*SEGMENT)
+        .withColumns({"hour": week.hour_of_day_type(), "rest": F.expr("logs - cnts * (level + pattern)")})
+        .withColumn("of_hour", F.sum("rest").over(same_hour) / (F.sum("cnts").over(same_hour) + _HOUR_PRIOR))
+        .withColumn("of_bin", F.expr(f"(rest - cnts * of_hour) / (cnts + {_BIN_PRIOR})"))
+        .groupBy(*SEGMENT, "road_class")
+        .agg(
+            F.max("baseline_mph").alias("baseline_mph"),
+            F.max("level").alias("level"),
+            F.map_from_entries(F.collect_set(F.struct("hour", "of_hour"))).alias("hours"),
+            F.map_from_entries(F.collect_list(F.struct("binid", F.struct("cnts", "of_bin")))).alias("bins"),
+        )
+    )
+
+
 def predict_week(training: DataFrame) -> DataFrame:
     """All 672 bins of each segment in the localized, positive observations, with `predicted_mph`.
 
-    `baseline_mph` is the segment's plain mean, which the prediction has to beat to be of any use.
+    `baseline_mph` is the segment's plain mean, which the prediction has to beat to be of any use. The model
+    is fitted on the observed bins; the full weeks are generated last and are not shuffled by segment.
     """
-    cnts = F.col("train_cnts")
-    bins = materialize(
-        training.groupBy(*BIN, "frc").agg(
-            F.count("*").alias("train_cnts"), F.sum("kph").alias("kph_sum"), F.sum(F.log(to_mph())).alias("logs")
-        )
-    )
-    segments = bins.groupBy(SEGMENT).agg(
-        F.max("frc").alias("frc"),
-        (F.sum("kph_sum") * MPH_PER_KPH / F.sum(cnts)).alias("baseline_mph"),
-        (F.sum("logs") / F.sum(cnts)).alias("level"),
+    sums = [F.count("*").alias("cnts"), F.sum("kph").alias("kph_sum"), F.sum(F.log(to_mph())).alias("logs")]
+    bins = materialize(training.groupBy(*BIN, "frc").agg(*sums))
+    levelled = Lookup.of(_levels(bins), SEGMENT).join(bins).withColumns(week.calendar_columns())
+    patterns = Lookup.of(_patterns(levelled), _PATTERN)
+    weeks = (
+        _own_effects(patterns.join_skewed(levelled))
+        .withColumn("binid", F.explode(F.sequence(F.lit(0), F.lit(week.WEEK_BINS - 1))))
+        .withColumns(week.calendar_columns())
+        .withColumn("of_hour", F.try_element_at("hours", week.hour_of_day_type()))
+        .withColumn("own", F.try_element_at("bins", F.col("binid")))
     )
-    levels = Lookup.of(segments.withColumn("road_class", road_class()).drop("frc"), SEGMENT)
-    # Each observed bin has one vote, so that the busiest segment does not dictate its class's pattern.
-    pattern = F.sum(F.col("logs") / cnts - F.col("level")) / (F.count("*") + _PATTERN_PRIOR)
-    patterns = levels.join(bins).withColumns(week.calendar_columns()).groupBy(_PATTERN).agg(pattern.alias("pattern"))
-
-    all_bins = F.explode(F.sequence(F.lit(0), F.lit(week.WEEK_BINS - 1)))
-    weeks = levels.rows.withColumn("binid", all_bins).withColumns(week.calendar_columns())
-    same_hour = Window.partitionBy(*SEGMENT, "dws", "hour")
-    return (
-        Lookup.of(patterns, _PATTERN)
-        .join_skewed(weeks, "left")
-        .join(bins.hint("merge"), BIN, "left")
-        .fillna(0, ["pattern", "train_cnts", "logs"])
-        .withColumns({"hour": week.hour_of_day(), "rest": F.expr("logs - train_cnts * (level + pattern)")})
-        .withColumn("of_hour", F.sum("rest").over(same_hour) / (F.sum(cnts).over(same_hour) + _HOUR_PRIOR))
-        .withColumn("of_bin", (F.col("rest") - cnts * F.col("of_hour")) / (cnts + _BIN_PRIOR))
-        .selectExpr(*BIN, "train_cnts", "baseline_mph", "exp(level + pattern + of_hour + of_bin) AS predicted_mph")
+    return patterns.join_skewed(weeks.drop("hours", "bins"), "left").selectExpr(
+        *BIN,
+        "zeroifnull(own.cnts) AS train_cnts",
+        "baseline_mph",
+        "exp(level + zeroifnull(pattern) + zeroifnull(of_hour) + zeroifnull(own.of_bin)) AS predicted_mph",
     )

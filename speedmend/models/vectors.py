@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from speedmend.functions import week
 from speedmend.keys import SEGMENT
 
-HOURS_PER_DAY = 24
-
 
 def _mean_speeds(profiles: DataFrame, position: Column, length: int) -> DataFrame:
     return (
@@ -22,13 +20,12 @@ def _mean_speeds(profiles: DataFrame, position: Column, length: int) -> DataFram
 
 def daily_vectors(profiles: DataFrame) -> DataFrame:
     """The mean positive speed in each weekday hour and each weekend hour, for segments that have all 48."""
-    day_start = F.when(week.in_bins(week.WORKDAYS), 0).otherwise(HOURS_PER_DAY)
-    return _mean_speeds(profiles, day_start + week.hour_of_day(), 2 * HOURS_PER_DAY)
+    return _mean_speeds(profiles, week.hour_of_day_type(), 2 * week.HOURS_PER_DAY)
 
 
 def weekly_vectors(profiles: DataFrame) -> DataFrame:
     """The mean positive speed in each hour of the week, for segments that have all 168."""
-    return _mean_speeds(profiles, week.hour_of_week(), 7 * HOURS_PER_DAY)
+    return _mean_speeds(profiles, week.hour_of_week(), 7 * week.HOURS_PER_DAY)
 
 
 def as_shapes(vectors: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joining large tables to tables that have one row per key but still grow with the road network."""
+"""Joining large tables to much smaller ones that still grow with the road network."""
 
 import re
 from collections.abc import Sequence
@@ -40,9 +40,9 @@ def _measured_bytes(rows: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class Lookup:
-    """Rows with unique `keys`, computed once and measured.
+    """The smaller side of joins on `keys`, computed once and measured.
 
-    They are broadcast only if their real size is within `spark.sql.autoBroadcastJoinThreshold`, and
+    It is broadcast only if its real size is within `spark.sql.autoBroadcastJoinThreshold`, and
     shuffled otherwise. Left alone, Spark learns that size only after it has shuffled the large side.
     """
 
@@ -53,8 +53,12 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
         """Compute and measure the rows now."""
-        kept = materialize(rows)
-        return cls(kept, list(keys), _measured_bytes(kept) <= _broadcast_limit(rows.sparkSession))
+        return cls.of_kept(materialize(rows), keys)
+
+    @classmethod
+    def of_kept(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """Measure rows that are cheap to read again, such as persisted ones."""
+        return cls(rows, list(keys), _measured_bytes(rows) <= _broadcast_limit(rows.sparkSession))
 
     def select(self, *columns: str) -> "Lookup":
         """The same lookup with only the keys and these columns."""

@@ -49,19 +49,24 @@ class RoadNetwork:
         return [row.time_zone_info for row in most_used]
 
     @cached_property
-    def places(self) -> DataFrame:
-        """One row per listed `segid` with its `frc` and its group's columns, null if it has no group."""
-        segments = segment_attributes(self.road_segments, "frc", "process_group_id")
-        return (
-            segments.join(self._groups, F.col("process_group_id") == F.col("pg_id"), "left")
-            .drop("process_group_id")
-            .fillna({"has_zone": False})
-        )
+    def _segments(self) -> DataFrame:
+        return segment_attributes(self.road_segments, "frc", "process_group_id").withColumn("listed", F.lit(True))
+
+    def _with_group(self, segments: DataFrame) -> DataFrame:
+        return segments.join(self._groups, F.expr("process_group_id = pg_id"), "left").drop("process_group_id")
+
+    def with_place(self, segments: DataFrame) -> DataFrame:
+        """Add `frc` and the group's columns to a few rows per `segid`; whatever is missing is null.
+
+        `listed` is true if the map has the id, and `has_zone` if its group's time zone is usable.
+        """
+        return self._with_group(segments.join(self._segments, "segid", "left"))
 
     @cached_property
     def zoned(self) -> Lookup:
-        """The places that have a usable time zone."""
-        return Lookup.of(self.places.where("has_zone").drop("has_zone"), ["segid"])
+        """The place of each segment that has a usable time zone, for joining to observations."""
+        usable = self._with_group(self._segments).where("has_zone")
+        return Lookup.of(usable.drop("listed", "has_zone"), ["segid"])
 
     def with_local_time(self, placed: DataFrame) -> DataFrame:
         """Add `local_seconds`, `local_date` and `binid` to rows with a `minute` and a `time_zone_info`.

@@ -22,13 +22,13 @@ def nearby(rows: int, series: Sequence[str] = tuple(SEGMENT)) -> WindowSpec:
     return Window.partitionBy(*series).orderBy("binid").rowsBetween(-rows, rows)
 
 
-def beside_profile(summaries: DataFrame, targets: DataFrame) -> DataFrame:
-    """Every summary with the `profile_speed`, `stdev` and `limz` of its bin, if that is `in_profile`.
+def beside_profile(sums: DataFrame, targets: DataFrame) -> DataFrame:
+    """Every observed bin with its `profile_speed`, `stdev` and `limz`, if it is `in_profile`.
 
     The others are kept because they still inform the smoothing of their neighbours.
     """
     profile = targets.selectExpr(*BIN, "speedmph AS profile_speed", "stdev", "limz", "true AS in_profile")
-    return summaries.join(profile.hint("merge"), BIN, "left")
+    return sums.join(profile.hint("merge"), BIN, "left")
 
 
 def with_noise(aligned: DataFrame, rows: int, series: Sequence[str] = tuple(SEGMENT)) -> DataFrame:
@@ -70,19 +70,15 @@ def _with_flags(aligned: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _aligned(summaries: DataFrame, targets: DataFrame) -> DataFrame:
-    return beside_profile(summaries.select(*BIN, "country_code", "speed", "cnts"), targets)
+def flag_bins(sums: DataFrame, targets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The harmonic sums that have a target bin, with the inputs of the rules, their `rule` and `flags`."""
+    return _with_flags(beside_profile(sums, targets), settings)
 
 
-def flag_bins(summaries: DataFrame, targets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per bin in both inputs, with the inputs of the rules, its `rule` and its `flags`."""
-    return _with_flags(_aligned(summaries, targets), settings)
-
-
-def assess_bins(summaries: DataFrame, targets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def assess_bins(sums: DataFrame, targets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows of `flag_bins` with `speed_sm`, the speed that the segment's own observations suggest.
 
     Smoothing and flagging share one shuffle by segment.
     """
-    smoothed = with_adaptive_speed(_aligned(summaries, targets), settings.window)
+    smoothed = with_adaptive_speed(beside_profile(sums, targets), settings.window)
     return _with_flags(smoothed.drop("radius", "window_cnts"), settings)

@@ -5,24 +5,28 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from speedmend.keys import SEGMENT
+from speedmend.keys import BIN, SEGMENT
 from speedmend.operators.blending import blend, with_peer_speed
 from speedmend.operators.finalizing import apply_corrections
 from speedmend.operators.holidays import drop_holidays, holiday_calendar
 from speedmend.operators.lookup import Lookup
 from speedmend.operators.rules import assess_bins, flag_bins
 from speedmend.operators.screening import candidate_weeks, find_candidates
-from speedmend.operators.summaries import source_summaries
+from speedmend.operators.summaries import harmonic_sums
 from speedmend.operators.trimming import reference_speeds, speed_counts, within_trim
 from speedmend.settings import DEFAULTS, Settings
 from speedmend.sources.tables import Inputs
 from speedmend.workspace import materialize
 
 
+def _replace_and_blend(assessed: DataFrame, settings: Settings) -> DataFrame:
+    return blend(with_peer_speed(materialize(assessed)), settings.blend_rows)
+
+
 def correct_bins(summaries: DataFrame, targets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Step 2: every bin in both inputs with its flags, its corrected speed and the reasons for them."""
-    assessed = materialize(assess_bins(summaries, targets, settings))
-    return blend(with_peer_speed(assessed), settings.blend_rows)
+    """Step 2 on step 1's outputs: every bin in both with its flags, its new speed and the reasons for them."""
+    sums = summaries.select(*BIN, "country_code", "speed", "cnts")
+    return _replace_and_blend(assess_bins(sums, targets, settings), settings)
 
 
 @dataclass(frozen=True)
@@ -38,7 +42,7 @@ class Correction:
         return Lookup.of(
             find_candidates(self.inputs.profiles, self.settings.screen)
             .join(reference_speeds(speed_counts(self.inputs.observations)).hint("merge"), SEGMENT, "left")
-            .join(self.inputs.network.places, "segid", "left"),
+            .transform(self.inputs.network.with_place),
             SEGMENT,
         )
 
@@ -61,24 +65,25 @@ class Correction:
         return drop_holidays(self.inputs.network.with_local_time(trimmed), self.calendar)
 
     @cached_property
-    def summaries(self) -> DataFrame:
-        """Step 1: the kept observations by week bin."""
-        return source_summaries(self.kept_observations)
+    def sums(self) -> DataFrame:
+        """Step 1: the harmonic sums of the kept observations by week bin."""
+        return harmonic_sums(self.kept_observations)
 
     @cached_property
     def flagged(self) -> DataFrame:
         """The observed bins of the targets with their flags, which is cheaper than correcting them."""
-        return flag_bins(self.summaries, self.targets, self.settings)
+        return flag_bins(self.sums, self.targets, self.settings)
 
     @cached_property
     def assessed(self) -> DataFrame:
-        """The observed bins of the targets with their flags and smoothed speeds."""
-        return assess_bins(self.summaries, self.targets, self.settings)
+        """The observed bins of the targets with their flags, smoothed speeds, country and road class."""
+        assessed = assess_bins(self.sums, self.targets, self.settings)
+        return self.candidates.select("country_code", "frc").join(assessed)
 
     @cached_property
     def corrections(self) -> DataFrame:
         """Step 2: the assessed bins with their replacements blended in."""
-        return correct_bins(self.summaries, self.targets, self.settings)
+        return _replace_and_blend(self.assessed, self.settings)
 
     @cached_property
     def final_profiles(self) -> DataFrame:

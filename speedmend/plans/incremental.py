@@ -7,6 +7,7 @@ growing once a segment has shown its range of speeds, and are enough to redo the
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from speedmend.operators.holidays import mark_holidays
 from speedmend.operators.lookup import Lookup
 from speedmend.operators.network import RoadNetwork
 from speedmend.operators.trimming import reference_speeds, within_trim
+from speedmend.plans.concurrency import run_together
 from speedmend.settings import DEFAULTS
 from speedmend.sources.journal import BatchTable, Journal
 from speedmend.sources.schemas import BIGINT, INT, schema_of
@@ -48,18 +50,25 @@ class IncrementalSummaries:
     def _state(self) -> BatchTable:
         return BatchTable(Journal(self.spark, self.folder), _STATE, lambda rows: _total(rows, *BIN, "kph"))
 
-    def add_month(self, observations: DataFrame, month: date) -> None:
-        """Merge in the deliveries of a finished calendar month, reading no others. A repeat is ignored."""
+    def _counts(self, observations: DataFrame, month: date) -> DataFrame:
         first_day = F.lit(month.replace(day=1))
         delivered = F.col("delivery_date")
         in_month = (delivered >= first_day) & (delivered < F.add_months(first_day, 1))
         placed = self.network.zoned.join_skewed(observations.where(in_month & F.isnotnull("kph")))
-        counts = (
+        return (
             mark_holidays(self.network.with_local_time(placed), self.calendar)
-            .groupBy(*SEGMENT, F.when(~F.col("on_holiday"), F.col("binid")).alias("binid"), "kph")
+            .groupBy(*SEGMENT, F.expr("IF(on_holiday, NULL, binid) AS binid"), "kph")
             .agg(F.count("*").alias("cnts"))
         )
-        self._state.add(f"{month:%Y-%m}", counts)
+
+    def add_months(self, observations: DataFrame, *months: date) -> None:
+        """Merge in the deliveries of finished calendar months, reading no others. A repeat is ignored.
+
+        Each month is a job and a batch of its own. As their order does not matter, they run side by side.
+        """
+        batches = {f"{month:%Y-%m}": self._counts(observations, month) for month in months}
+        run_together(self.spark, *[partial(self._state.add, name, rows) for name, rows in batches.items()])
+        self._state.compact()
 
     def read(self, trim_ratio: float = DEFAULTS.trim_ratio) -> DataFrame:
         """Each bin's `cnts` and sum of paces `speed` after trimming by the reference speed `thresh`."""

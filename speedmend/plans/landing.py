@@ -5,12 +5,11 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from speedmend.functions.clock import delivery_delay
 from speedmend.operators.lookup import Lookup
 from speedmend.plans.concurrency import run_together
-from speedmend.sources.schemas import OBSERVATIONS, STRING
+from speedmend.sources.schemas import OBSERVATIONS, STRING, extended
 from speedmend.sources.tilegroups import TilegroupFolders, folder_name
 
 MAX_DELAY_DAYS = 365
@@ -50,7 +49,7 @@ class LandingZone:
 
     @property
     def quarantine(self) -> TilegroupFolders:
-        schema = StructType(list(OBSERVATIONS)).add("status", STRING)
+        schema = extended(OBSERVATIONS, status=STRING)
         return TilegroupFolders(self.spark, f"{self.folder}/quarantine", schema)
 
     def land(self, delivered: DataFrame) -> None:

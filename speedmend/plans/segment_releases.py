@@ -4,11 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from speedmend.sources.delimited import parse_lines
 from speedmend.sources.journal import BatchTable, Journal
-from speedmend.sources.schemas import LINES, ROAD_SEGMENTS, STRING
+from speedmend.sources.schemas import LINES, ROAD_SEGMENTS, STRING, extended
 
 _ID = "roadsegmentid"
 
@@ -40,12 +39,12 @@ class SegmentTable:
 
     @property
     def _segments(self) -> BatchTable:
-        schema = StructType(list(ROAD_SEGMENTS)).add("action", STRING)
+        schema = extended(ROAD_SEGMENTS, action=STRING)
         return BatchTable(Journal(self.spark, f"{self.folder}/segments"), schema)
 
     @property
     def _rejects(self) -> BatchTable:
-        schema = StructType(list(LINES)).add("release", STRING).add("reason", STRING)
+        schema = extended(LINES, release=STRING, reason=STRING)
         return BatchTable(Journal(self.spark, f"{self.folder}/rejected_lines"), schema)
 
     def create(self, road_segments: DataFrame) -> None:

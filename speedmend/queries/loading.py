@@ -64,6 +64,5 @@ def incremental_bin_summaries(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     calendar = holiday_calendar(tables.holidays)
     summaries = IncrementalSummaries(spark, new_folder(spark, "summaries"), tables.network, calendar)
-    for month in delivery_months(tables.observations):
-        summaries.add_month(tables.observations, month)
+    summaries.add_months(tables.observations, *delivery_months(tables.observations))
     return summaries.read()

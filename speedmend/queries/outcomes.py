@@ -13,8 +13,7 @@ def _correction(spark: SparkSession, folder: str) -> Correction:
 
 def flag_rates_by_road_class(spark: SparkSession, folder: str) -> DataFrame:
     """How often each rule fired and how far speeds moved, by country and road class, with subtotals."""
-    correction = _correction(spark, folder)
-    return flags.rates_by_road_class(correction.corrections, correction.inputs.network.road_segments)
+    return flags.rates_by_road_class(_correction(spark, folder).corrections)
 
 
 def flags_by_week_bin(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,4 +62,4 @@ def observation_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def uncorrected_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """The spikes that step 2 never sees because their bin has no kept observations."""
     correction = _correction(spark, folder)
-    return blind_spots.unobserved_spikes(correction.targets, correction.summaries)
+    return blind_spots.unobserved_spikes(correction.targets, correction.sums)

@@ -34,7 +34,7 @@ def quantile_ratio_screen(spark: SparkSession, folder: str) -> DataFrame:
 def candidate_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Each suspect segment with the screens that caught it and, if `linked` to the map, where it lies."""
     tables = Tables(spark, folder)
-    placed = screening.find_candidates(tables.profiles).join(tables.network.places, "segid", "left")
+    placed = tables.network.with_place(screening.find_candidates(tables.profiles))
     place = ["frc", "time_zone_info", "country_code", "holiday_region_id"]
     return placed.selectExpr(*SEGMENT, "by_variability", "by_ratio", "pg_id IS NOT NULL AS linked", *place)
 

@@ -49,7 +49,7 @@ def segment_links(profiles: DataFrame, observations: DataFrame, network: RoadNet
     is_profile = F.col("is_profile")
     status = (
         F.when(F.col("profile_rows") == 0, "no_profile")
-        .when(F.isnull("has_zone"), "unlisted")
+        .when(F.isnull("listed"), "unlisted")
         .when(F.isnull("pg_id"), "no_group")
         .when(~F.col("has_zone"), "no_zone")
         .when(F.col("observations") == 0, "no_observations")
@@ -60,7 +60,7 @@ def segment_links(profiles: DataFrame, observations: DataFrame, network: RoadNet
         profiled.union(observed)
         .groupBy(SEGMENT)
         .agg(F.count_if(is_profile).alias("profile_rows"), F.count_if(~is_profile).alias("observations"))
-        .join(network.places, "segid", "left")
+        .transform(network.with_place)
         .withColumns({"id_tilegroups": id_tilegroups, "status": status})
         .select(*SEGMENT, "profile_rows", "observations", "id_tilegroups", "status")
     )

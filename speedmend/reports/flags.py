@@ -7,7 +7,6 @@ from speedmend.functions import week
 from speedmend.functions.speeds import DECIMALS
 from speedmend.keys import BIN, SEGMENT
 from speedmend.operators.blending import chosen_speed
-from speedmend.operators.network import segment_attributes
 from speedmend.operators.rules import FLAGS, NEIGHBOUR, SOUND, rule_tests
 from speedmend.settings import DEFAULTS, Rules
 
@@ -29,25 +28,21 @@ def explain_replacements(with_peers: DataFrame, rules: Rules = DEFAULTS.rules) -
     )
 
 
-def rates_by_road_class(corrections: DataFrame, road_segments: DataFrame) -> DataFrame:
+def rates_by_road_class(corrections: DataFrame) -> DataFrame:
     """Flag counts and the mean change by country and road class (`level` 0), country (1) and overall (2)."""
     raised = [f"flag_{flag}" for flag in FLAGS[1:]]
     change = F.expr(f"IF(flags > 0, round(abs(merged_speed - profile_speed), {DECIMALS}), NULL)")
-    segments = corrections.groupBy(*SEGMENT, "country_code").agg(
+    segments = corrections.groupBy(*SEGMENT, "country_code", "frc").agg(
         F.count("*").alias("bins"),
         *_flag_counts(FLAGS[1:]),
         F.sum(change).alias("change"),
         F.count(change).alias("changes"),
     )
-    totals = (
-        segments.join(segment_attributes(road_segments, "frc"), "segid", "left")
-        .rollup("country_code", "frc")
-        .agg(
-            F.bit_count(F.grouping_id()).alias("level"),
-            F.count("*").alias("segments"),
-            *[F.sum(count).alias(count) for count in ["bins", *raised]],
-            F.try_divide(F.sum("change"), F.sum("changes")).alias("mean_change"),
-        )
+    totals = segments.rollup("country_code", "frc").agg(
+        F.bit_count(F.grouping_id()).alias("level"),
+        F.count("*").alias("segments"),
+        *[F.sum(count).alias(count) for count in ["bins", *raised]],
+        F.try_divide(F.sum("change"), F.sum("changes")).alias("mean_change"),
     )
     share = f"({' + '.join(raised)}) / bins AS flagged_share"
     return totals.selectExpr("level", "country_code", "frc", "segments", "bins", *raised, share, "mean_change")

@@ -1,13 +1,17 @@
-"""A Spark session for the command line. Library functions use whichever session they are given."""
+"""A Spark session for the command line. Library functions use whichever session they are given.
+
+None of these settings changes a result; the session's time zone and ANSI mode do not either.
+"""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# None of these changes a result; the session's time zone and ANSI mode do not either.
-RECOMMENDED = {
+_AT_START = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+_UNLESS_SET = {
     # Observations compress to about three bytes a row, so the usual splits would hold too many rows.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
@@ -15,7 +19,10 @@ RECOMMENDED = {
 }
 
 
-def build_session(name: str = "speedmend", overrides: dict[str, str] | None = None) -> SparkSession:
+def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, changed or extended by `overrides`."""
-    conf = SparkConf().setAppName(name).setAll(list({**RECOMMENDED, **(overrides or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.appName("speedmend").config(map=_AT_START | (overrides or {})).getOrCreate()
+    for key, value in _UNLESS_SET.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -1,6 +1,8 @@
 """The thresholds of the correction, grouped by the stage that they steer. Speeds are in mph."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,15 @@ class Settings:
         if self.noise_rows < 0 or self.blend_rows < 0:
             raise ValueError("noise_rows and blend_rows must not be negative")
 
+    @classmethod
+    def from_dict(cls, values: Mapping[str, Any]) -> "Settings":
+        """Settings from nested dictionaries such as parsed JSON. What they leave out keeps its default."""
+        groups = {"screen": Screen, "window": SmoothingWindow, "rules": Rules}
+        given = {name: groups[name](**value) if name in groups else value for name, value in values.items()}
+        if given.get("holiday_years") is not None:
+            given["holiday_years"] = tuple(map(int, given["holiday_years"]))
+        return cls(**given)
+
 
 DEFAULTS = Settings()
 

@@ -2,14 +2,16 @@
 
 A change is written to a new folder and takes effect when a small entry that names the folder appears in
 `_journal`. A writer that stops halfway leaves a folder that nothing refers to, and readers go on seeing
-the last complete state. There is one writer at a time. Superseded folders are left to the retention rules
+the last complete state. One application writes at a time. Superseded folders are left to the retention rules
 of the storage.
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from threading import Lock
 from typing import Any
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from speedmend.sources import files
-from speedmend.sources.schemas import BIGINT, no_rows
+from speedmend.sources.schemas import BIGINT, extended, no_rows
+
+_NUMBERING = Lock()
 
 
 @dataclass(frozen=True)
@@ -40,7 +44,7 @@ class Journal:
 
     def names(self) -> list[str]:
         """The names of the entries, oldest first."""
-        return [file.partition("-")[2] for file in self._files()]
+        return [unquote(file.partition("-")[2]) for file in self._files()]
 
     def newest_first(self) -> Iterator[Entry]:
         """The entries, each read only when it is reached."""
@@ -55,52 +59,58 @@ class Journal:
     def record(self, name: str, folder: str, **facts: Any) -> None:
         """Let the change in a completely written folder take effect."""
         text = json.dumps({"folder": folder.removeprefix(f"{self.root}/"), **facts})
-        files.create_text(self.spark, f"{self.root}/_journal", f"{len(self._files()):010d}-{name}", text)
+        with _NUMBERING:
+            file = f"{len(self._files()):010d}-{quote(name, safe='')}"
+            files.create_text(self.spark, f"{self.root}/_journal", file, text)
+
+    def store(self, name: str, rows: DataFrame, **facts: Any) -> None:
+        """Write the rows to a new folder as Parquet, and record it."""
+        folder = self.new_folder()
+        rows.write.parquet(folder)
+        self.record(name, folder, **facts)
+
+    def rows(self, entries: Iterable[Entry], schema: StructType) -> DataFrame:
+        """The rows that were stored with these entries."""
+        folders = [entry.folder for entry in entries]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
 
 
 @dataclass(frozen=True)
 class BatchTable:
     """A table that takes each named batch of rows exactly once.
 
-    `merge` combines the rows of several batches into the rows of the table, in the same schema. Once
-    `max_batches` have piled up they are stored merged, which bounds what a reader has to combine.
+    `merge` combines the rows of several batches into the rows of the table, in the same schema.
     """
 
     journal: Journal
     schema: StructType
     merge: Callable[[DataFrame], DataFrame] | None = None
-    max_batches: int = 16
 
-    def _folders(self) -> list[str]:
-        folders = []
+    def _batches(self) -> list[Entry]:
+        batches = []
         for entry in self.journal.newest_first():
-            folders.append(entry.folder)
+            batches.append(entry)
             if entry.facts["whole"]:
                 break
-        return folders
-
-    def _store(self, name: str, rows: DataFrame, whole: bool) -> None:
-        folder = self.journal.new_folder()
-        rows.to(self.schema).write.parquet(folder)
-        self.journal.record(name, folder, whole=whole)
+        return batches
 
     def add(self, name: str, rows: DataFrame) -> None:
-        """Add a batch, unless one of that name has been added before."""
-        if name in self.journal.names():
-            return
-        if self.merge and len(self._folders()) >= self.max_batches:
-            self.replace(name, self.merge(self.unmerged().unionByName(rows.to(self.schema))))
-        else:
-            self._store(name, rows, whole=False)
+        """Add a batch, unless one of that name has been added before. Threads may add side by side."""
+        if name not in self.journal.names():
+            self.journal.store(name, rows.to(self.schema), whole=False)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make these rows the whole table. They may be derived from its present rows."""
-        self._store(name, rows, whole=True)
+        self.journal.store(name, rows.to(self.schema), whole=True)
+
+    def compact(self, max_batches: int = 16) -> None:
+        """Store the batches merged if too many have piled up. Nothing may be added meanwhile."""
+        if len(self._batches()) > max_batches:
+            self.replace("compacted", self.read())
 
     def unmerged(self) -> DataFrame:
         """The rows of all batches as they are stored."""
-        spark, folders = self.journal.spark, self._folders()
-        return spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(spark, self.schema)
+        return self.journal.rows(self._batches(), self.schema)
 
     def read(self) -> DataFrame:
         """The rows of the table as of now; later changes do not affect the DataFrame."""
@@ -121,12 +131,13 @@ class KeyedTable:
 
     @property
     def _changes(self) -> BatchTable:
-        schema = StructType(list(self.schema)).add("batch", BIGINT).add("removed", BooleanType())
+        schema = extended(self.schema, batch=BIGINT, removed=BooleanType())
         return BatchTable(self.journal, schema, self._newest)
 
     def apply(self, batch: int, changes: DataFrame) -> None:
         """Upsert the rows, or delete those marked `removed`. A batch that does both to a key keeps it."""
         self._changes.add(f"batch-{batch}", changes.withColumn("batch", F.lit(batch)))
+        self._changes.compact()
 
     def read(self) -> DataFrame:
         """The rows of the table as of now."""

@@ -38,9 +38,10 @@ class BinSummaryStream(StreamJob):
         usable = drop_holidays(self.network.localize(observations.where("kph IS NOT NULL")), self.calendar)
         sums = usable.groupBy(BIN).agg(*harmonic_parts(), F.max("minute").alias("last_minute"))
         self._table.add(f"batch-{batch}", sums)
+        self._table.compact()
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"summaries": self.rows.writeStream.foreachBatch(self._store)}
+    def writer(self) -> DataStreamWriter:
+        return self.rows.writeStream.foreachBatch(self._store)
 
     def read(self) -> DataFrame:
         return self._table.read()

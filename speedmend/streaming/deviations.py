@@ -9,11 +9,12 @@ from speedmend.functions.clock import unix_seconds, wall_clock
 from speedmend.functions.speeds import ratio_exceeds
 from speedmend.functions.week import SLOT_MINUTES
 from speedmend.keys import BIN, SEGMENT
+from speedmend.operators.lookup import Lookup
 from speedmend.operators.network import RoadNetwork
 from speedmend.operators.summaries import harmonic_parts
 from speedmend.sources.journal import KeyedTable
 from speedmend.sources.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
-from speedmend.streaming.feeds import with_event_time
+from speedmend.streaming.feeds import MAX_DELAY_DAYS, is_timely
 from speedmend.streaming.job import StreamJob, on_updates
 
 MIN_OBSERVATIONS = 3
@@ -31,11 +32,21 @@ _ALERTS = schema_of(
 )
 
 
+def _with_event_time(observations: DataFrame) -> DataFrame:
+    """The timely observations, with a watermark on `event_time` that never drops any of them.
+
+    Rows from the future are gone before they can advance the watermark. The latest event time thus stays
+    within the latest delivery day, and one day more than the allowed delay is enough.
+    """
+    timely = observations.where(is_timely()).withColumn("event_time", F.timestamp_seconds(unix_seconds()))
+    return timely.withWatermark("event_time", f"{MAX_DELAY_DAYS + 1} days")
+
+
 class DeviationStream(StreamJob):
     """Stores one alert per segment and UTC quarter-hour whose mean speed is far from its bin's.
 
     An alert is raised by the first batch that warrants it rather than a week later, when its window closes.
-    Late observations then revise it or take it back.
+    Late observations then revise it or take it back. Deliveries must arrive in the order of their date.
     """
 
     def __init__(self, observations: DataFrame, folder: str, network: RoadNetwork, profiles: DataFrame) -> None:
@@ -53,11 +64,12 @@ class DeviationStream(StreamJob):
             "direction": F.when(slower, "slower").when(faster, "faster"),
             "removed": ~(slower | faster),
         }
-        self._table.apply(batch, self.network.localize(quarters).join(expected, BIN).withColumns(verdict))
+        binned = Lookup.of_kept(self.network.localize(quarters).select(*quarters.columns, "binid"), BIN)
+        self._table.apply(batch, binned.join(expected).withColumns(verdict))
 
-    def writers(self) -> dict[str, DataStreamWriter]:
+    def writer(self) -> DataStreamWriter:
         quarters = (
-            with_event_time(self.rows.where("segid IS NOT NULL AND kph > 0"))
+            _with_event_time(self.rows.where("segid IS NOT NULL AND kph > 0"))
             .groupBy(*SEGMENT, F.window("event_time", f"{SLOT_MINUTES} minutes"))
             .agg(*harmonic_parts())
             .where(F.col("cnts") >= MIN_OBSERVATIONS)
@@ -68,7 +80,7 @@ class DeviationStream(StreamJob):
                 "cnts / speed AS observed_mph",
             )
         )
-        return {"alerts": on_updates(quarters, self._store)}
+        return on_updates(quarters, self._store)
 
     def read(self) -> DataFrame:
         return self._table.read()

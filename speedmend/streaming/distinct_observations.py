@@ -1,42 +1,70 @@
 """Cleaning the observation feed of rows that were sent more than once."""
 
+from functools import partial
+from itertools import takewhile
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DateType, TimestampNTZType
+from pyspark.sql.types import DateType
 
 from speedmend.functions.clock import delivery_delay, unix_seconds, wall_clock
-from speedmend.keys import SEGMENT
-from speedmend.sources.schemas import BIGINT, INT, STRING, schema_of
-from speedmend.streaming.feeds import is_timely, with_event_time
+from speedmend.plans.concurrency import run_together
+from speedmend.sources.journal import BatchTable
+from speedmend.sources.schemas import BIGINT, INT, STRING, extended, schema_of
+from speedmend.streaming.feeds import is_timely
 from speedmend.streaming.job import StreamJob
 
-_READING = {"tilegroup": BIGINT, "segid": BIGINT, "minute": INT, "kph": INT}
-_DISTINCT = schema_of(**_READING, observed_at=TimestampNTZType())
-_DIVERTED = schema_of(**_READING, delivery_date=DateType(), reason=STRING)
+_READINGS = schema_of(tilegroup=BIGINT, segid=BIGINT, minute=INT, kph=INT)
+_DIVERTED = extended(_READINGS, delivery_date=DateType(), reason=STRING)
 
 
 class DistinctObservationStream(StreamJob):
-    """Stores each distinct, complete and timely observation once, and diverts all other rows."""
+    """Stores each distinct, complete and timely observation once, and diverts all other rows.
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        complete = F.expr("segid IS NOT NULL AND minute IS NOT NULL AND kph IS NOT NULL")
-        distinct = (
-            with_event_time(self.rows.where(complete))
-            .select(*SEGMENT, "minute", "kph", "event_time")
-            .dropDuplicates([*SEGMENT, "kph", "event_time"])
-            .select(*_READING, wall_clock(unix_seconds()).alias("observed_at"))
+    A batch is compared with the stored rows of the minutes that it covers, about a week of them. Streaming
+    deduplication would hold one state entry per observation and send all copies of a row to the same task.
+    """
+
+    def __init__(self, observations: DataFrame, folder: str) -> None:
+        super().__init__(observations, folder)
+        self._distinct = self.journal("distinct")
+        self._diverted = BatchTable(self.journal("diverted"), _DIVERTED)
+
+    def _append_unseen(self, name: str, readings: DataFrame) -> None:
+        """Each entry notes the `latest` minute stored up to then, so older ones need not even be listed."""
+        first, last = readings.agg(F.min("minute"), F.max("minute")).first()
+        if first is None or name in self._distinct.names():
+            return
+        recent = list(takewhile(lambda entry: entry.facts["latest"] >= first, self._distinct.newest_first()))
+        seen = self._distinct.rows(recent, _READINGS).where(F.col("minute").between(first, last))
+        unseen = (
+            readings.withColumn("is_new", F.lit(True))
+            .unionByName(seen.withColumn("is_new", F.lit(False)))
+            .groupBy(_READINGS.names)
+            .agg(F.every("is_new").alias("is_new"))
+            .where("is_new")
+            .drop("is_new")
         )
+        self._distinct.store(name, unseen, latest=max([last, *[entry.facts["latest"] for entry in recent]]))
+
+    def _store(self, observations: DataFrame, batch: int) -> None:
+        complete = F.expr("segid IS NOT NULL AND minute IS NOT NULL AND kph IS NOT NULL")
         reason = F.when(~complete, "incomplete").when(delivery_delay() < 0, "premature").otherwise("late")
-        diverted = self.rows.where(~(complete & is_timely())).withColumn("reason", reason)
-        return {
-            name: rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
-            for name, rows in {"distinct": distinct, "diverted": diverted}.items()
-        }
+        accepted, name = complete & is_timely(), f"batch-{batch}"
+        run_together(
+            self.spark,
+            partial(self._append_unseen, name, observations.where(accepted).select(_READINGS.names)),
+            partial(self._diverted.add, name, observations.where(~accepted).withColumn("reason", reason)),
+        )
+
+    def writer(self) -> DataStreamWriter:
+        return self.rows.writeStream.foreachBatch(self._store)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_DISTINCT).parquet(f"{self.folder}/distinct")
+        stored = self._distinct.rows(self._distinct.newest_first(), _READINGS)
+        return stored.withColumn("observed_at", wall_clock(unix_seconds()))
 
     def diverted(self) -> DataFrame:
         """The rows that were not accepted, repeats included, each with the `reason`."""
-        return self.spark.read.schema(_DIVERTED).parquet(f"{self.folder}/diverted")
+        return self._diverted.read()

@@ -32,6 +32,16 @@ def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in the executors' cache while one batch is being stored."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def on_updates(aggregated: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Hand the groups that each batch changed to `store`, which may read them any number of times.
 
@@ -40,12 +50,9 @@ def on_updates(aggregated: DataFrame, store: Callable[[DataFrame, int], None]) -
     """
 
     def compute_and_store(updates: DataFrame, batch: int) -> None:
-        updates.persist()
-        try:
+        with persisted(updates):
             updates.count()
             store(updates, batch)
-        finally:
-            updates.unpersist()
 
     return aggregated.writeStream.outputMode("update").foreachBatch(compute_and_store)
 
@@ -62,8 +69,8 @@ class StreamJob(ABC):
         self.folder = folder
 
     @abstractmethod
-    def writers(self) -> dict[str, DataStreamWriter]:
-        """The job's streaming queries, by the name of their checkpoint."""
+    def writer(self) -> DataStreamWriter:
+        """The job's streaming query, complete but for its checkpoint and trigger."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -73,20 +80,15 @@ class StreamJob(ABC):
         """The journal of one of the job's stored tables."""
         return Journal(self.spark, f"{self.folder}/{name}")
 
-    def start(self, **trigger: str | bool) -> list[StreamingQuery]:
-        """Start the queries, with the arguments of `DataStreamWriter.trigger`."""
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start the query, with the arguments of `DataStreamWriter.trigger`."""
         with _streaming_defaults(self.spark):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
-                for name, writer in self.writers().items()
-            ]
+            return self.writer().trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> None:
         """Process everything that has been delivered so far, then stop."""
-        queries = self.start(availableNow=True)
+        query = self.start(availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()

@@ -30,9 +30,9 @@ class ProfileScreeningStream(StreamJob):
         screened = screen_profiles(segments.select(*SEGMENT, F.inline("known")), self.screen)
         self._table.apply(batch, screened.withColumn("removed", ~F.col("suspect")))
 
-    def writers(self) -> dict[str, DataStreamWriter]:
+    def writer(self) -> DataStreamWriter:
         segments = self.rows.groupBy(SEGMENT).agg(F.collect_list(F.struct("binid", "mph")).alias("known"))
-        return {"candidates": on_updates(segments, self._store)}
+        return on_updates(segments, self._store)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -76,17 +76,14 @@ class SlowdownStream(StreamJob):
 
     def _store(self, observations: DataFrame, batch: int) -> None:
         usable = self._usual_speeds.join_skewed(observations.where(is_timely() & (F.col("kph") >= 0)))
-        new = _slow_minutes(usable.where(to_mph() < SLOW_SHARE * F.col("avg_speed"))).persist()
-        try:
+        with persisted(_slow_minutes(usable.where(to_mph() < SLOW_SHARE * F.col("avg_speed")))) as new:
             earliest = new.agg(F.min("start_minute")).first()[0]
             if earliest is not None:
                 recent = self._table.read().where(F.col("end_minute") >= earliest - MAX_GAP_MINUTES)
                 self._table.apply(batch, _changes(recent, new))
-        finally:
-            new.unpersist()
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"runs": self.rows.writeStream.foreachBatch(self._store)}
+    def writer(self) -> DataStreamWriter:
+        return self.rows.writeStream.foreachBatch(self._store)
 
     def read(self) -> DataFrame:
         episodes = self._table.read().where(F.col("observations") >= MIN_OBSERVATIONS)

@@ -16,10 +16,10 @@ def compare_peer_groups(correction: Correction) -> DataFrame:
 
     Among the peers of a whole tilegroup, a motorway inherits the speed of the streets around it.
     """
-    assessed = materialize(correction.candidates.select("frc").join(correction.assessed))
     frame = nearby(correction.settings.blend_rows)
     return (
-        assessed.withColumn("road_class", road_class())
+        materialize(correction.assessed)
+        .withColumn("road_class", road_class())
         .transform(with_peer_speed)
         .transform(with_peer_speed, [*PEERS, "road_class"], "class_epc")
         .select(
