@@ -11,7 +11,7 @@ from speedmend.operators.network import segment_attributes
 from speedmend.sources.journal import KeyedTable
 from speedmend.sources.schemas import BIGINT, INT, schema_of
 from speedmend.streaming.feeds import is_timely
-from speedmend.streaming.job import StreamJob
+from speedmend.streaming.job import StreamJob, persisted
 
 SLOW_SHARE = 0.5  # of the segment's average speed
 MAX_GAP_MINUTES = 10
