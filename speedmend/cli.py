@@ -17,7 +17,7 @@ from speedmend.queries import audits, jobs, loading, models, outcomes, profiles,
 from speedmend.session import build_session
 from speedmend.settings import DEFAULTS, Settings
 from speedmend.sources import schemas
-from speedmend.sources.tables import Locations, Source, Tables, with_segid
+from speedmend.sources.tables import Locations, Source, Tables
 from speedmend.sources.tilegroups import TilegroupFolders
 
 _LOCATIONS = [field.name for field in fields(Locations) if field.name != "spark"]
@@ -67,9 +67,9 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
 def _finalize(spark: SparkSession, args: argparse.Namespace) -> None:
     """Step 3: merge the corrections of step 2 into the complete profiles."""
     if args.tables:
-        original = Tables(spark, args.tables).profiles
+        original = Tables(spark, args.tables).profile_table
     else:
-        original = with_segid(TilegroupFolders(spark, args.profiles, schemas.PROFILES).read(args.tilegroups))
+        original = TilegroupFolders(spark, args.profiles, schemas.PROFILES)
     steps.finalize(original, steps.Scratch(spark, args.scratch), args.tilegroups)
 
 

@@ -24,7 +24,8 @@ def pace(kph: str = "kph") -> Column:
 def reference_speed(speed: Column | str, weight: str | None = None) -> Column:
     """Aggregate: the exact, interpolated 85th percentile, each row counting `weight` times.
 
-    Its state is one counter for each distinct speed, however many rows a group has.
+    Its state is one counter for each distinct speed, however many rows a group has. That state is costly to
+    serialize, so rows that are counts per speed already should be repartitioned by their group first.
     """
     return F.percentile(speed, REFERENCE_QUANTILE, F.col(weight) if weight else 1)
 
@@ -53,5 +54,5 @@ def is_positive_finite(name: str) -> Column:
 
 
 def whole_mph(speed: Column | str) -> Column:
-    """A speed as profiles store it: a whole number, halves rounded away from zero."""
-    return F.round(F.round(speed, DECIMALS)).cast("int")
+    """A speed as profiles store it: a whole number, halves rounded away from zero; null if none fits."""
+    return F.round(F.round(speed, DECIMALS)).try_cast("int")

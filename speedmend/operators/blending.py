@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from speedmend.functions import week
 from speedmend.operators.lookup import Lookup
-from speedmend.operators.rules import SOUND, VERY_NOISY, nearby
+from speedmend.operators.rules import SOUND, VERY_NOISY, nearby, spread_flags
 from speedmend.settings import DEFAULTS
 
 PEERS = ("tilegroup", "dws", "epoch")
@@ -46,11 +46,12 @@ def chosen_speed(peer_speed: str = "speed_epc") -> Column:
 
 
 def blend(with_peers: DataFrame, rows: int = DEFAULTS.blend_rows) -> DataFrame:
-    """Add the moving mean `speed_smooth` of the chosen speeds, and `merged_speed`, which uses it if flagged.
+    """Add `flags`, the moving mean `speed_smooth` of the chosen speeds, and the resulting `merged_speed`.
 
-    `speed` turns from the sum of the bin's paces into their mean, in hours per mile.
+    Only flagged bins take the moving mean. `speed` turns from the sum of the bin's paces into their mean, in
+    hours per mile.
     """
+    frame = nearby(rows)
+    smoothed = {"speed_smooth": F.avg(chosen_speed()).over(frame), "flags": spread_flags(frame)}
     merged = F.when(F.col("flags") == SOUND, F.col("profile_speed")).otherwise(F.col("speed_smooth"))
-    return with_peers.withColumn("speed_smooth", F.avg(chosen_speed()).over(nearby(rows))).withColumns(
-        {"merged_speed": merged, "speed": F.col("speed") / F.col("cnts")}
-    )
+    return with_peers.withColumns(smoothed).withColumns({"merged_speed": merged, "speed": F.expr("speed / cnts")})

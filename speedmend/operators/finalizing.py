@@ -4,20 +4,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speedmend.functions.speeds import whole_mph
-from speedmend.keys import BIN
+from speedmend.keys import SEGMENT
 from speedmend.operators.lookup import Lookup
 from speedmend.operators.rules import SOUND
 
 
-def apply_corrections(profiles: DataFrame, corrections: DataFrame) -> DataFrame:
+def profile_changes(corrections: DataFrame) -> Lookup:
+    """The flagged bins in the profile's types, packed into one row per segment to keep the lookup small."""
+    change = F.struct("binid", whole_mph("merged_speed").alias("mph"), "flags")
+    packed = (
+        corrections.where(F.col("flags") != SOUND)
+        .groupBy(SEGMENT)
+        .agg(F.collect_list(change).alias("new"))
+        .selectExpr(*SEGMENT, "new.binid AS flagged_bins", "new.mph AS new_mph", "new.flags AS new_flags")
+    )
+    return Lookup.of(packed, SEGMENT)
+
+
+def apply_changes(profiles: DataFrame, changes: Lookup) -> DataFrame:
     """Every profile row with its final `mph`, its `flags` and the `stored_mph` that it came with.
 
-    Only flagged bins take part in the join; all others keep their speed, as do those without a replacement.
+    Unflagged bins keep their speed, as do flagged ones for which there is no replacement.
     """
-    flagged = corrections.where(F.col("flags") != SOUND)
-    changes = Lookup.of(flagged.select(*BIN, whole_mph("merged_speed").alias("new_mph"), "flags"), BIN)
-    return (
-        changes.join(profiles.drop("flags").withColumn("stored_mph", F.col("mph")), "left")
-        .withColumns({"mph": F.coalesce("new_mph", "mph"), "flags": F.coalesce("flags", F.lit(SOUND))})
-        .drop("new_mph")
-    )
+    index = (F.array_position("flagged_bins", F.col("binid")) - 1).cast("int")
+    final = {
+        "stored_mph": F.col("mph"),
+        "mph": F.coalesce(F.get("new_mph", index), "mph"),
+        "flags": F.coalesce(F.get("new_flags", index), F.lit(SOUND)),
+    }
+    return changes.join(profiles, "left").withColumns(final).drop("flagged_bins", "new_mph", "new_flags")

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from speedmend.operators.skew import salted_join
 from speedmend.workspace import materialize
 
-SALTS = 32
 _FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 16
 
@@ -74,14 +74,5 @@ class Lookup:
         return facts.join(side, self.keys, how)
 
     def join_skewed(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """Join facts of which one key may hold any share, such as observations.
-
-        Without a broadcast each key is spread over `SALTS` tasks. The salt comes from the input partition,
-        so that even identical rows spread and a repeated task salts alike. No later step can reuse the
-        salted partitioning, which leaves adaptive execution free to split those tasks further.
-        """
-        if self.fits_broadcast:
-            return self.join(facts, how)
-        copies = self.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        salted = facts.withColumn("salt", F.spark_partition_id() % SALTS)
-        return salted.join(copies.hint("merge"), [*self.keys, "salt"], how).drop("salt")
+        """Join facts of which one key may hold any share, such as observations."""
+        return self.join(facts, how) if self.fits_broadcast else salted_join(facts, self.rows, self.keys, how)

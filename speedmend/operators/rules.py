@@ -33,7 +33,8 @@ def beside_profile(sums: DataFrame, targets: DataFrame) -> DataFrame:
 
 def with_noise(aligned: DataFrame, rows: int, series: Sequence[str] = tuple(SEGMENT)) -> DataFrame:
     """The bins that are in the profile, with `stdev_smooth`: the largest deviation within that many rows."""
-    return aligned.where("in_profile").withColumn("stdev_smooth", F.max("stdev").over(nearby(rows, series)))
+    in_profile = aligned.where("in_profile").drop("in_profile")
+    return in_profile.withColumn("stdev_smooth", F.max("stdev").over(nearby(rows, series)))
 
 
 def is_noisy(sd: Column | float, points: int) -> Column:
@@ -61,24 +62,20 @@ def spread_flags(frame: WindowSpec) -> Column:
     return F.when((rule == SOUND) & (F.max(rule).over(frame) > SOUND), NEIGHBOUR).otherwise(rule)
 
 
-def _with_flags(aligned: DataFrame, settings: Settings) -> DataFrame:
-    return (
-        with_noise(aligned, settings.noise_rows)
-        .drop("in_profile")
-        .withColumn("rule", strongest_rule(settings.rules))
-        .withColumn("flags", spread_flags(nearby(settings.blend_rows)))
-    )
+def _with_rule(aligned: DataFrame, settings: Settings) -> DataFrame:
+    return with_noise(aligned, settings.noise_rows).withColumn("rule", strongest_rule(settings.rules))
 
 
 def flag_bins(sums: DataFrame, targets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The harmonic sums that have a target bin, with the inputs of the rules, their `rule` and `flags`."""
-    return _with_flags(beside_profile(sums, targets), settings)
+    judged = _with_rule(beside_profile(sums, targets), settings)
+    return judged.withColumn("flags", spread_flags(nearby(settings.blend_rows)))
 
 
 def assess_bins(sums: DataFrame, targets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The rows of `flag_bins` with `speed_sm`, the speed that the segment's own observations suggest.
+    """The same bins with their `rule` and `speed_sm`, the speed that the segment's own observations suggest.
 
-    Smoothing and flagging share one shuffle by segment.
+    Smoothing and judging share one shuffle by segment.
     """
     smoothed = with_adaptive_speed(beside_profile(sums, targets), settings.window)
-    return _with_flags(smoothed.drop("radius", "window_cnts"), settings)
+    return _with_rule(smoothed.drop("radius", "window_cnts"), settings)

@@ -65,6 +65,7 @@ def screen_scores(profiles: DataFrame, screen: Screen = DEFAULTS.screen) -> Data
     max_ratio = F.greatest(F.try_divide(F.max("mph"), p85), F.try_divide(F.min("mph"), p85))
     ratios = (
         _bins_by_speed(profiles)
+        .repartition(*SEGMENT)
         .groupBy(SEGMENT)
         .agg(
             F.sum("bins").cast("int").alias("bins"),

@@ -21,7 +21,7 @@ def speed_counts(observations: DataFrame) -> DataFrame:
 
 def reference_speeds(counts: DataFrame) -> DataFrame:
     """Each segment's exact reference speed `p85_kph`, from counts per speed."""
-    return counts.groupBy(SEGMENT).agg(reference_speed("kph", "cnts").alias("p85_kph"))
+    return counts.repartition(*SEGMENT).groupBy(SEGMENT).agg(reference_speed("kph", "cnts").alias("p85_kph"))
 
 
 def within_trim(ratio: Column | float = DEFAULTS.trim_ratio) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from speedmend.keys import BIN, SEGMENT
 from speedmend.operators.blending import blend, with_peer_speed
-from speedmend.operators.finalizing import apply_corrections
+from speedmend.operators.finalizing import apply_changes, profile_changes
 from speedmend.operators.holidays import drop_holidays, holiday_calendar
 from speedmend.operators.lookup import Lookup
 from speedmend.operators.rules import assess_bins, flag_bins
@@ -19,14 +19,13 @@ from speedmend.sources.tables import Inputs
 from speedmend.workspace import materialize
 
 
-def _replace_and_blend(assessed: DataFrame, settings: Settings) -> DataFrame:
-    return blend(with_peer_speed(materialize(assessed)), settings.blend_rows)
+def correct_bins(sums: DataFrame, targets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Step 2 on step 1's outputs: every bin in both with its flags, its new speed and the reasons for them.
 
-
-def correct_bins(summaries: DataFrame, targets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Step 2 on step 1's outputs: every bin in both with its flags, its new speed and the reasons for them."""
-    sums = summaries.select(*BIN, "country_code", "speed", "cnts")
-    return _replace_and_blend(assess_bins(sums, targets, settings), settings)
+    Blending works on ranges of segments, so the result can be stored by tilegroup without another shuffle.
+    """
+    assessed = materialize(assess_bins(sums.select(*BIN, "country_code", "speed", "cnts"), targets, settings))
+    return blend(with_peer_speed(assessed).repartitionByRange(*SEGMENT), settings.blend_rows)
 
 
 @dataclass(frozen=True)
@@ -76,21 +75,31 @@ class Correction:
 
     @cached_property
     def assessed(self) -> DataFrame:
-        """The observed bins of the targets with their flags, smoothed speeds, country and road class."""
+        """The observed bins of the targets with their rule, smoothed speed, country and road class."""
         assessed = assess_bins(self.sums, self.targets, self.settings)
         return self.candidates.select("country_code", "frc").join(assessed)
 
+    @cached_property
+    def with_peers(self) -> DataFrame:
+        """The assessed bins with the fallback speed of their peers."""
+        return with_peer_speed(materialize(self.assessed))
+
     @cached_property
     def corrections(self) -> DataFrame:
-        """Step 2: the assessed bins with their replacements blended in."""
-        return _replace_and_blend(self.assessed, self.settings)
+        """Step 2: the assessed bins with their flags and with their replacements blended in."""
+        return blend(self.with_peers, self.settings.blend_rows)
+
+    @cached_property
+    def changes(self) -> Lookup:
+        """What the corrections change in the profiles."""
+        return profile_changes(self.corrections)
 
     @cached_property
     def final_profiles(self) -> DataFrame:
         """Step 3: every profile row with its final `mph`, its `flags` and its `stored_mph`."""
-        return apply_corrections(self.inputs.profiles, self.corrections)
+        return apply_changes(self.inputs.profiles, self.changes)
 
     @cached_property
     def final_candidate_profiles(self) -> DataFrame:
         """The rows of `final_profiles` that belong to candidates, the only segments that can change."""
-        return apply_corrections(self.candidates.join(self.inputs.profiles, "left_semi"), self.corrections)
+        return apply_changes(self.candidates.join(self.inputs.profiles, "left_semi"), self.changes)

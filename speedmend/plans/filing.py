@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from speedmend.plans.concurrency import run_together
+from speedmend.concurrency import run_together
 from speedmend.sources import schemas
 from speedmend.sources.delimited import write_delimited
 from speedmend.sources.tables import Locations, Tables

@@ -18,7 +18,7 @@ from speedmend.operators.holidays import mark_holidays
 from speedmend.operators.lookup import Lookup
 from speedmend.operators.network import RoadNetwork
 from speedmend.operators.trimming import reference_speeds, within_trim
-from speedmend.plans.concurrency import run_together
+from speedmend.concurrency import run_together
 from speedmend.settings import DEFAULTS
 from speedmend.sources.journal import BatchTable, Journal
 from speedmend.sources.schemas import BIGINT, INT, schema_of

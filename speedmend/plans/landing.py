@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from speedmend.functions.clock import delivery_delay
 from speedmend.operators.lookup import Lookup
-from speedmend.plans.concurrency import run_together
+from speedmend.concurrency import run_together
 from speedmend.sources.schemas import OBSERVATIONS, STRING, extended
 from speedmend.sources.tilegroups import TilegroupFolders, folder_name
 

@@ -56,7 +56,7 @@ class PublishedProfile:
         if affected:
             final = Correction(inputs.of_tilegroups(affected), self.settings).final_profiles
             folder = self._journal.new_folder()
-            TilegroupFolders(self.spark, folder, FINAL_PROFILES).write(with_segmentid(final), PROFILE_ORDER)
+            TilegroupFolders(self.spark, folder, FINAL_PROFILES, PROFILE_ORDER).write(with_segmentid(final))
             self._journal.record("edition", folder, observations=[(one, counts[one]) for one in affected])
         return affected
 

@@ -37,7 +37,7 @@ class ResumableCorrection:
 
     def pending(self) -> list[int]:
         """The tilegroups with profiles that no run has completed, in order."""
-        return sorted(set(self.source.tilegroups()) - self.completed())
+        return sorted(set(self.source.profile_table.tilegroups()) - self.completed())
 
     def run(self, wave_size: int = 40) -> None:
         """Complete the pending tilegroups, `wave_size` at a time. With none pending, nothing is written."""

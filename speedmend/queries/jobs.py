@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from speedmend.operators.summaries import source_summaries
 from speedmend.plans import steps
-from speedmend.plans.correction import Correction
+from speedmend.plans.correction import Correction, correct_bins
 from speedmend.plans.filing import file_by_tilegroup, file_inputs
 from speedmend.plans.publication import PublishedProfile, flagged_in_either
 from speedmend.settings import MAP_TILEGROUPS
-from speedmend.sources.tables import Tables, with_segid
+from speedmend.sources.tables import Tables
 from speedmend.sources.tilegroups import Selection
 from speedmend.workspace import new_folder
 
@@ -27,7 +28,7 @@ def extract_candidate_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Step 1's profile output: the week of each suspect segment, with its reference speed."""
     profiles = file_by_tilegroup(Tables(spark, folder), "weekly_profiles", new_folder(spark, "inputs"))
     scratch = _new_scratch(spark)
-    steps.extract_targets(with_segid(profiles.read()), scratch)
+    steps.extract_targets(profiles, scratch)
     return scratch.targets.read()
 
 
@@ -48,9 +49,11 @@ def correct_candidate_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def finalize_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Step 3's output, from stored corrections: every profile row with its final speed and flags."""
-    inputs, scratch = Tables(spark, folder).inputs(), _new_scratch(spark)
-    scratch.corrections.write(Correction(inputs).corrections)
-    steps.finalize(inputs.profiles, scratch)
+    tables, scratch = Tables(spark, folder), _new_scratch(spark)
+    step_1 = Correction(tables.inputs())
+    corrections = correct_bins(source_summaries(step_1.kept_observations), step_1.targets)
+    scratch.corrections.write(corrections, grouped=True)
+    steps.finalize(tables.profile_table, scratch)
     return scratch.final_profiles.read()
 
 

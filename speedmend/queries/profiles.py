@@ -12,8 +12,8 @@ from speedmend.workspace import new_folder
 
 
 def _exported(rows: DataFrame, purpose: str, order: list[str]) -> DataFrame:
-    export = TilegroupFolders(rows.sparkSession, new_folder(rows.sparkSession, purpose), rows.schema)
-    export.write(rows, order)
+    export = TilegroupFolders(rows.sparkSession, new_folder(rows.sparkSession, purpose), rows.schema, order)
+    export.write(rows)
     return export.read()
 
 

@@ -4,12 +4,17 @@ _OBSERVATIONS = """
 profiles AS (SELECT * RENAME (segmentid AS segid) FROM weekly_profiles),
 observations AS (SELECT * RENAME (segmentid AS segid), kph * 0.621371::DOUBLE AS v FROM speed_observations),
 segments AS (SELECT DISTINCT * RENAME (roadsegmentid AS segid) FROM road_segments),
+zones AS (
+    -- DuckDB knows more three-letter names than these, which are the ones that IANA lists.
+    SELECT name FROM pg_timezone_names()
+    WHERE (length(name) != 3 AND name NOT LIKE 'SystemV/%')
+        OR name IN ('CET', 'EET', 'EST', 'GMT', 'HST', 'MET', 'MST', 'PRC', 'ROC', 'ROK', 'UCT', 'UTC', 'WET')
+),
 places AS (
     SELECT segid, frc, pg_id, country_code, holiday_region_id, time_zone_info, zones.name AS zone
     FROM segments
     LEFT JOIN process_groups ON pg_id = process_group_id
-    LEFT JOIN (SELECT name FROM pg_timezone_names() WHERE name LIKE '%/%' OR name = 'UTC') zones
-        ON zones.name = time_zone_info
+    LEFT JOIN zones ON zones.name = time_zone_info
 ),
 calendar AS (
     SELECT DISTINCT holidayregionid AS holiday_region_id, try_cast(left(holidaydate, 10) AS DATE) AS local_date

@@ -9,7 +9,7 @@ from speedmend.functions import clock, week
 from speedmend.functions.speeds import to_mph
 from speedmend.keys import BIN, SEGMENT
 from speedmend.operators import screening
-from speedmend.operators.blending import peer_averages, with_peer_speed
+from speedmend.operators.blending import peer_averages
 from speedmend.operators.holidays import drop_holidays, holiday_calendar
 from speedmend.operators.smoothing import with_adaptive_speed
 from speedmend.operators.summaries import harmonic_sums
@@ -18,7 +18,6 @@ from speedmend.plans.correction import Correction
 from speedmend.plans.steps import CORRECTIONS
 from speedmend.reports.flags import explain_replacements
 from speedmend.sources.tables import Tables
-from speedmend.workspace import materialize
 
 
 def variability_screen(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,8 +95,7 @@ def peer_time_average(spark: SparkSession, folder: str) -> DataFrame:
 
 def replacement_values(spark: SparkSession, folder: str) -> DataFrame:
     """Each condemned bin with the rules that it met and its replacement before blending."""
-    assessed = materialize(Correction(Tables(spark, folder).inputs()).assessed)
-    return explain_replacements(with_peer_speed(assessed))
+    return explain_replacements(Correction(Tables(spark, folder).inputs()).with_peers)
 
 
 def flag_dilation_merge(spark: SparkSession, folder: str) -> DataFrame:

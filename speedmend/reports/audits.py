@@ -141,7 +141,7 @@ def over_speed_limit(profiles: DataFrame, road_segments: DataFrame, ratio: float
         profiles.where(week.in_bins(week.WEEK) & F.isnotnull("mph"))
         .groupBy(*SEGMENT, "mph")
         .agg(F.count("*").alias("bins"))
-        .join(limits, "segid")
+        .join(limits.hint("merge"), "segid")
         .groupBy(*SEGMENT, "frc", "speed_limit")
         .agg(
             F.sum("bins").cast("int").alias("bins"),

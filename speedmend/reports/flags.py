@@ -19,7 +19,7 @@ def explain_replacements(with_peers: DataFrame, rules: Rules = DEFAULTS.rules) -
     """Each condemned bin with all rules that it met, both possible replacements and the chosen one."""
     return with_peers.where(F.col("rule") != SOUND).select(
         *BIN,
-        "flags",
+        F.col("rule").alias("flags"),
         "profile_speed",
         *[met.alias(f"rule_{flag}") for flag, met in rule_tests(rules).items()],
         "speed_sm",

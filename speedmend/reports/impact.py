@@ -1,4 +1,4 @@
-"""What the correction did to the profiles. `final` is the output of `apply_corrections`."""
+"""What the correction did to the profiles. `final` is the output of `apply_changes`."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

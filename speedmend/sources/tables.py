@@ -13,7 +13,7 @@ from speedmend.operators.holidays import drop_holidays, holiday_calendar
 from speedmend.operators.network import RoadNetwork
 from speedmend.sources import schemas
 from speedmend.sources.delimited import read_delimited
-from speedmend.sources.tilegroups import Selection, TilegroupFolders, is_selected
+from speedmend.sources.tilegroups import FlatTable, Selection, TilegroupFolders, is_selected
 
 
 def with_segid(stored: DataFrame) -> DataFrame:
@@ -77,13 +77,13 @@ class Locations:
             self._whole(self.process_groups, schemas.PROCESS_GROUPS),
         )
 
-    def tilegroups(self) -> list[int]:
-        """The tilegroups that have profiles, in order."""
-        return TilegroupFolders(self.spark, self.profiles, schemas.PROFILES).tilegroups()
+    @property
+    def profile_table(self) -> TilegroupFolders:
+        return TilegroupFolders(self.spark, self.profiles, schemas.PROFILES)
 
     def inputs(self, tilegroups: Selection = None) -> Inputs:
         """The inputs of the selected tilegroups."""
-        profiles = TilegroupFolders(self.spark, self.profiles, schemas.PROFILES).read(tilegroups)
+        profiles = self.profile_table.read(tilegroups)
         observations = TilegroupFolders(self.spark, self.observations, schemas.OBSERVATIONS).read(tilegroups)
         holidays = self._whole(self.holidays, schemas.HOLIDAYS)
         return Inputs(with_segid(profiles), with_segid(observations), self.network, holidays)
@@ -128,9 +128,9 @@ class Tables:
     def network(self) -> RoadNetwork:
         return RoadNetwork(self.road_segments, self.stored("process_groups"))
 
-    def tilegroups(self) -> list[int]:
-        """The tilegroups that have profiles, in order."""
-        return sorted(row.tilegroup for row in self.profiles.select("tilegroup").distinct().collect())
+    @property
+    def profile_table(self) -> FlatTable:
+        return FlatTable(self.spark, self.location("weekly_profiles"), schemas.PROFILES)
 
     def inputs(self, tilegroups: Selection = None) -> Inputs:
         """The inputs of the selected tilegroups."""

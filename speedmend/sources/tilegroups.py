@@ -19,7 +19,11 @@ _FOLDER = re.compile(r"tilegroup=(-?[0-9]+)")
 
 def is_selected(selection: Selection) -> Column:
     """Whether the row's tilegroup is in the selection."""
-    return F.lit(True) if selection is None else F.col("tilegroup").isin(list(selection))
+    if selection is None:
+        return F.lit(True)
+    if isinstance(selection, range) and selection.step == 1:
+        return F.col("tilegroup").between(selection.start, selection.stop - 1)
+    return F.col("tilegroup").isin(list(selection))
 
 
 def _padded_number() -> Column:
@@ -35,11 +39,12 @@ def folder_name() -> Column:
 
 @dataclass(frozen=True)
 class TilegroupFolders:
-    """The dataset under `root`. Its `schema` includes the tilegroup, as a number."""
+    """The dataset under `root`. Its `schema` includes the tilegroup, as a number; `order` sorts its files."""
 
     spark: SparkSession
     root: str
     schema: StructType
+    order: Sequence[str] = ()
 
     def _folders(self, selection: Selection) -> dict[str, int]:
         matches = filter(None, map(_FOLDER.fullmatch, files.list_names(self.spark, self.root)))
@@ -70,22 +75,44 @@ class TilegroupFolders:
         if taken := self.tilegroups(selection):
             raise FileExistsError(f"{self.root} already holds tilegroups {taken}")
 
-    def write(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
+    def write(self, rows: DataFrame, *, grouped: bool = False) -> None:
         """Store the rows as a new dataset."""
         self.require_vacant()
-        self.append(rows, order)
+        self.append(rows, grouped=grouped)
 
-    def append(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
-        """Add rows, sorted by `order` within each file.
+    def append(self, rows: DataFrame, *, grouped: bool = False) -> None:
+        """Add rows. They are shuffled first, unless they are `grouped` so that each task has few tilegroups.
 
-        Rebalancing gives a small tilegroup one file and spreads a large one over as many tasks and files
-        as `spark.sql.adaptive.advisoryPartitionSizeInBytes` calls for.
+        Equally large ranges give a small tilegroup one file and spread a large one over many tasks. The input
+        partition is their last key, so that even a flood of identical rows is divided.
         """
         self.require_settled()
+        rows = rows.select(self.schema.names)
+        if not grouped:
+            numbered = rows.withColumn("origin", F.spark_partition_id())
+            rows = numbered.repartitionByRange("tilegroup", *self.order, "origin").drop("origin")
         (
-            rows.select(self.schema.names)
-            .hint("rebalance", "tilegroup")
-            .withColumn("tilegroup", _padded_number())
-            .sortWithinPartitions("tilegroup", *order)
+            rows.withColumn("tilegroup", _padded_number())
+            .sortWithinPartitions("tilegroup", *self.order)
             .write.parquet(self.root, mode="append", partitionBy="tilegroup")
         )
+
+
+@dataclass(frozen=True)
+class FlatTable:
+    """The same kind of rows in Parquet files that have the tilegroup as an ordinary column."""
+
+    spark: SparkSession
+    location: str
+    schema: StructType
+
+    def tilegroups(self, selection: Selection = None) -> list[int]:
+        """The selected tilegroups that have rows, in order."""
+        return sorted(row.tilegroup for row in self.read(selection).select("tilegroup").distinct().collect())
+
+    def read(self, selection: Selection = None) -> DataFrame:
+        """The rows of the selected tilegroups."""
+        return self.spark.read.schema(self.schema).parquet(self.location).where(is_selected(selection))
+
+
+TiledTable = TilegroupFolders | FlatTable

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType
 
 from speedmend.functions.clock import delivery_delay, unix_seconds, wall_clock
-from speedmend.plans.concurrency import run_together
+from speedmend.concurrency import run_together
 from speedmend.sources.journal import BatchTable
 from speedmend.sources.schemas import BIGINT, INT, STRING, extended, schema_of
 from speedmend.streaming.feeds import is_timely

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from speedmend.keys import BIN
 from speedmend.operators.blending import PEERS, chosen_speed, with_peer_speed
 from speedmend.operators.network import road_class
-from speedmend.operators.rules import SOUND, nearby
+from speedmend.operators.rules import SOUND, nearby, spread_flags
 from speedmend.plans.correction import Correction
 from speedmend.workspace import materialize
 
@@ -25,7 +25,7 @@ def compare_peer_groups(correction: Correction) -> DataFrame:
         .select(
             *BIN,
             "frc",
-            "flags",
+            spread_flags(frame).alias("flags"),
             "profile_speed",
             F.avg(chosen_speed()).over(frame).alias("merged_speed"),
             F.avg(chosen_speed("class_epc")).over(frame).alias("class_speed"),

@@ -14,7 +14,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         database.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{folder}/{name}.parquet')")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def _in_order(table: pa.Table) -> pa.Table:
@@ -39,6 +39,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             assert found.equals(wanted), f"{name} differs"
 
 
-def assert_matches_sql(rows: DataFrame, sql: str, folder: str) -> None:
-    """The DataFrame holds what the SQL returns on the tables of the folder."""
-    assert_same_rows(rows.toArrow(), run_sql(sql, folder))
+def assert_matches_sql(rows: DataFrame, sql: str, folder: str) -> int:
+    """The DataFrame holds what the SQL returns on the tables of the folder. Returns the number of rows."""
+    actual = rows.toArrow()
+    assert_same_rows(actual, run_sql(sql, folder))
+    return actual.num_rows
