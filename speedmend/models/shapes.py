@@ -22,7 +22,8 @@ def cluster_shapes(profiles: DataFrame, clusters: int = 6, seed: int = 1) -> Dat
     if shapes.isEmpty():
         assigned = shapes.withColumn("cluster_id", F.lit(0))
     else:
-        kmeans = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.002, predictionCol="cluster_id")
+        # The block solver fails when all shapes are equal.
+        kmeans = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.002, solver="row", predictionCol="cluster_id")
         assigned = kmeans.fit(shapes).transform(shapes)
     one_row_per_cluster = assigned.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_size"), vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")

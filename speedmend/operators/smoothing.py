@@ -16,13 +16,13 @@ from speedmend.functions.week import WEEK_BINS
 from speedmend.keys import SEGMENT
 from speedmend.settings import DEFAULTS, SmoothingWindow
 
-# What a bin adds to each running total. The paces are split into a multiple of 2^-20, whose sums are exact,
-# and a tiny rest; otherwise one very busy bin would cost all later windows their precision.
-_COARSE = f"rint(speed * {2**20}) / {2**20}"
+# What a bin adds to each running total. The paces are split into whole ticks, whose sums are exact, and a tiny
+# rest; otherwise one very busy bin would cost all later windows their precision.
+_TICKS = 2**16
 _SHARES = {
     "points": "IF(speed > 0, bigint(cnts), 0)",
-    "coarse": f"IF(speed > 0, {_COARSE}, 0)",
-    "fine": f"IF(speed > 0, speed - {_COARSE}, 0)",
+    "ticks": f"IF(speed > 0, bigint(rint(speed * {_TICKS})), 0)",
+    "rest": f"IF(speed > 0, speed - rint(speed * {_TICKS}) / {_TICKS}, 0)",
 }
 
 
@@ -75,14 +75,14 @@ def adaptive_speeds(
     for bit in reversed(range(max(window.max_radius for window in windows).bit_length())):
         too_few = f"{total('points', f'(reach + {2**bit - 1})')} < min_points"
         rows = rows.withColumn("reach", F.expr(f"reach + IF({too_few}, {2**bit}, 0)"))
-    points, coarse, fine = (total(name, "radius") for name in _SHARES)
+    points, ticks, rest = (total(name, "radius") for name in _SHARES)
     return rows.withColumn("radius", computed_once(F.least("reach", "max_radius"))).selectExpr(
         *sums.columns,
         "min_points",
         "max_radius",
         "radius",
         f"{points} AS window_cnts",
-        f"IF({points} > 0, {points} / ({coarse} + {fine}), NULL) AS speed_sm",
+        f"IF({points} > 0, {points} / ({ticks} / {_TICKS} + {rest}), NULL) AS speed_sm",
     )
 
 

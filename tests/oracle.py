@@ -2,9 +2,12 @@
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from speedmend.keys import SEGMENT
+from speedmend.queries.shared_sql import with_stages
 from speedmend.sources.schemas import TABLES
 
 
@@ -17,6 +20,18 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def sql_frame(query: str, folder: str) -> pd.DataFrame:
+    """The result of a query over the stages of the correction, as the input of a brute-force check."""
+    return run_sql(with_stages(query), folder).to_pandas()
+
+
+def hourly_means(folder: str, position: str, length: int) -> pd.DataFrame:
+    """The mean positive speed at each position, for the segments that have all of them."""
+    used = f"SELECT *, {position} AS position FROM profiles WHERE binid BETWEEN 0 AND 671 AND mph > 0"
+    means = sql_frame(used, folder).pivot_table("mph", SEGMENT, "position")
+    return means.reindex(columns=range(length)).dropna().sort_index()
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     """Sorted by the exact columns first, so that rounding noise cannot change the order."""
     flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
