@@ -5,20 +5,25 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from speedmend.operators.holidays import holiday_calendar
 from speedmend.plans import steps
+from speedmend.plans.incremental import IncrementalSummaries
 from speedmend.plans.landing import LandingZone
 from speedmend.plans.publication import PublishedProfile
 from speedmend.plans.resumable import ResumableCorrection
+from speedmend.plans.segment_releases import SegmentTable
 from speedmend.queries import audits, jobs, loading, models, outcomes, profiles, stages, streams, tuning
 from speedmend.session import build_session
 from speedmend.settings import DEFAULTS, Settings
 from speedmend.sources import schemas
 from speedmend.sources.tables import Locations, Source, Tables
 from speedmend.sources.tilegroups import TilegroupFolders
+from speedmend.streaming.catalog import STREAMS
 
 _LOCATIONS = [field.name for field in fields(Locations) if field.name != "spark"]
 _SHOWN_ROWS = 200
@@ -43,6 +48,11 @@ def tilegroup_range(text: str) -> range:
     return tilegroups
 
 
+def month(text: str) -> date:
+    """The first day of '2024-03'."""
+    return date.fromisoformat(f"{text}-01")
+
+
 def _settings(args: argparse.Namespace) -> Settings:
     settings = Settings.from_dict(json.loads(args.settings.read_text())) if args.settings else DEFAULTS
     return replace(settings, holiday_years=tuple(args.holiday_years)) if args.holiday_years else settings
@@ -54,6 +64,13 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
     return Locations(spark, *[getattr(args, name) for name in _LOCATIONS])
 
 
+def _hand_over(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
+
+
 def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
     """Step 1: store the suspect segments' profiles and their observations by week bin."""
     steps.summarize(_source(spark, args), steps.Scratch(spark, args.scratch), args.tilegroups, _settings(args))
@@ -82,13 +99,16 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Steps 1 and 2 in waves of tilegroups, going on from wherever an earlier run stopped."""
-    ResumableCorrection(_source(spark, args), args.folder, _settings(args)).run(args.wave_size)
+    correction = ResumableCorrection(_source(spark, args), args.folder, _settings(args))
+    correction.run(args.wave_size)
+    _hand_over(correction.corrections(), args)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the final profiles of the tilegroups that are new or have gained observations."""
     published = PublishedProfile(spark, args.folder, _settings(args))
     print("published tilegroups:", published.update(_source(spark, args).inputs()))
+    _hand_over(published.read(), args)
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,13 +116,38 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     LandingZone(spark, args.folder).land(spark.read.schema(schemas.OBSERVATIONS).parquet(args.delivered))
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upsert a map release's segment lines into the stored segments, which start as the current ones."""
+    tables, segments = Tables(spark, args.tables), SegmentTable(spark, args.folder)
+    if not segments.exists():
+        segments.create(tables.road_segments)
+    segments.merge(args.release, tables.stored("segment_lines"))
+    _hand_over(segments.last_actions(), args)
+
+
+def _accumulate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add finished months of deliveries to the stored bin summaries of all segments."""
+    inputs, settings = _source(spark, args).inputs(), _settings(args)
+    calendar = holiday_calendar(inputs.holidays, settings.holiday_years)
+    summaries = IncrementalSummaries(spark, args.folder, inputs.network, calendar)
+    summaries.add_months(inputs.observations, *args.months)
+    _hand_over(summaries.read(settings.trim_ratio), args)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job on the files in an inbox, going on from wherever it last stopped."""
+    kind = STREAMS[args.job]
+    job = kind.build(kind.inbox(spark, args.inbox).stream(), args.folder, Tables(spark, args.tables))
+    if args.every:
+        job.start(processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up()
+        _hand_over(job.read(), args)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
-    result = ready_made_queries()[args.name](spark, args.tables)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
+    _hand_over(ready_made_queries()[args.name](spark, args.tables), args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -116,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    source, scratch, tuned = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    source, scratch, tuned, tables, state, output = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     source.add_argument("--tables", help="a folder of flat Parquet tables, instead of the five locations")
     for name in _LOCATIONS:
         source.add_argument(f"--{name.replace('_', '-')}", metavar="LOCATION")
@@ -124,6 +169,9 @@ def _parser() -> argparse.ArgumentParser:
     scratch.add_argument("--tilegroups", type=tilegroup_range, metavar="FIRST-LAST", help="default: all")
     tuned.add_argument("--settings", type=Path, help="a JSON file of settings that differ from the defaults")
     tuned.add_argument("--holiday-years", type=int, nargs="+", metavar="YEAR", help="default: all")
+    tables.add_argument("--tables", required=True, help="a folder of flat Parquet tables")
+    state.add_argument("--folder", required=True, help="where the job keeps its progress and results")
+    output.add_argument("--output", help="a new folder for a copy of the result; without it a few rows are shown")
 
     command(_summarize, source, scratch, tuned)
     command(_correct, scratch, tuned)
@@ -131,19 +179,21 @@ def _parser() -> argparse.ArgumentParser:
     original.add_argument("--tables", help="a folder of flat Parquet tables")
     original.add_argument("--profiles", metavar="LOCATION")
     command(_run, source, scratch, tuned)
-    resume = command(_resume, source, tuned)
-    resume.add_argument("--folder", required=True, help="where progress and outputs are kept")
+    resume = command(_resume, source, tuned, state, output)
     resume.add_argument("--wave-size", type=int, default=40, help="tilegroups per wave")
-    command(_publish, source, tuned).add_argument("--folder", required=True, help="the published profile")
-    land = command(_land)
-    land.add_argument("--delivered", required=True, help="Parquet files of whole deliveries")
-    land.add_argument("--folder", required=True, help="gets the subfolders observations and quarantine")
+    command(_publish, source, tuned, state, output)
+    command(_land, state).add_argument("--delivered", required=True, help="Parquet files of whole deliveries")
+    command(_merge, tables, state, output).add_argument("--release", required=True, help="the release's name")
+    accumulate = command(_accumulate, source, tuned, state, output)
+    accumulate.add_argument("--months", type=month, nargs="+", required=True, metavar="YYYY-MM")
+    stream = command(_stream, tables, state, output)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or so")
     queries = ready_made_queries()
     listing = "\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items())
-    query = command(_query, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
+    query = command(_query, tables, output, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
     query.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
-    query.add_argument("--tables", required=True, help="a folder of flat Parquet tables")
-    query.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
     return parser
 
 

@@ -14,14 +14,17 @@ PEERS = ("tilegroup", "dws", "epoch")
 
 
 def peer_averages(assessed: DataFrame, peers: Sequence[str] = PEERS) -> DataFrame:
-    """The fallback speed `speed_epc` of each group of peers: the plain mean of their smoothed speeds."""
+    """The fallback speed `speed_epc` of each group of peers: the plain mean of their smoothed speeds.
+
+    A bin without observations has no evidence of its own to add, so it does not count towards the mean.
+    """
     return (
         assessed.withColumns(week.calendar_columns())
         .groupBy(*peers)
         .agg(
             F.count("*").alias("bins"),
             F.count_distinct("segid").alias("segments"),
-            F.avg("speed_sm").alias("speed_epc"),
+            F.avg(F.when(F.col("cnts") > 0, F.col("speed_sm"))).alias("speed_epc"),
         )
     )
 
@@ -54,4 +57,5 @@ def blend(with_peers: DataFrame, rows: int = DEFAULTS.blend_rows) -> DataFrame:
     frame = nearby(rows)
     smoothed = {"speed_smooth": F.avg(chosen_speed()).over(frame), "flags": spread_flags(frame)}
     merged = F.when(F.col("flags") == SOUND, F.col("profile_speed")).otherwise(F.col("speed_smooth"))
-    return with_peers.withColumns(smoothed).withColumns({"merged_speed": merged, "speed": F.expr("speed / cnts")})
+    mean_pace = F.try_divide("speed", "cnts")
+    return with_peers.withColumns(smoothed).withColumns({"merged_speed": merged, "speed": mean_pace})

@@ -13,12 +13,14 @@ from speedmend.workspace import materialize
 
 _FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 16
+# Spark holds its broadcast threshold against compressed files; the same rows take several times that in memory.
+_MEMORY_PER_FILE_BYTE = 5
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return _MEMORY_PER_FILE_BYTE * int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 def _width(value: str, kind: DataType) -> str:
@@ -42,8 +44,9 @@ def _measured_bytes(rows: DataFrame) -> int:
 class Lookup:
     """The smaller side of joins on `keys`, computed once and measured.
 
-    It is broadcast only if its real size is within `spark.sql.autoBroadcastJoinThreshold`, and
-    shuffled otherwise. Left alone, Spark learns that size only after it has shuffled the large side.
+    It is broadcast only if its size in memory is within five times `spark.sql.autoBroadcastJoinThreshold`, which
+    makes 50 MB by default, and shuffled otherwise. Left alone, Spark learns that size only after it has shuffled
+    the large side.
     """
 
     rows: DataFrame

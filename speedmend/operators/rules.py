@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from speedmend.functions import week
 from speedmend.functions.speeds import holds, ratio_exceeds
 from speedmend.keys import BIN, SEGMENT
 from speedmend.operators.smoothing import with_adaptive_speed
@@ -22,13 +23,18 @@ def nearby(rows: int, series: Sequence[str] = tuple(SEGMENT)) -> WindowSpec:
     return Window.partitionBy(*series).orderBy("binid").rowsBetween(-rows, rows)
 
 
-def beside_profile(sums: DataFrame, targets: DataFrame) -> DataFrame:
+def beside_profile(sums: DataFrame, targets: DataFrame, unobserved_too: bool = False) -> DataFrame:
     """Every observed bin with its `profile_speed`, `stdev` and `limz`, if it is `in_profile`.
 
-    The others are kept because they still inform the smoothing of their neighbours.
+    The others are kept because they still inform the smoothing of their neighbours. With `unobserved_too` the
+    rest of the profile's week is added, with `cnts` 0.
     """
-    profile = targets.selectExpr(*BIN, "speedmph AS profile_speed", "stdev", "limz", "true AS in_profile")
-    return sums.join(profile.hint("merge"), BIN, "left")
+    profile = (
+        targets.where(week.in_bins(week.WEEK))
+        .selectExpr(*BIN, "speedmph AS profile_speed", "stdev", "limz", "true AS in_profile")
+        .hint("merge")
+    )
+    return sums.join(profile, BIN, "full").fillna({"cnts": 0}) if unobserved_too else sums.join(profile, BIN, "left")
 
 
 def with_noise(aligned: DataFrame, rows: int, series: Sequence[str] = tuple(SEGMENT)) -> DataFrame:
@@ -68,7 +74,7 @@ def _with_rule(aligned: DataFrame, settings: Settings) -> DataFrame:
 
 def flag_bins(sums: DataFrame, targets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The harmonic sums that have a target bin, with the inputs of the rules, their `rule` and `flags`."""
-    judged = _with_rule(beside_profile(sums, targets), settings)
+    judged = _with_rule(beside_profile(sums, targets, settings.assess_unobserved), settings)
     return judged.withColumn("flags", spread_flags(nearby(settings.blend_rows)))
 
 
@@ -77,5 +83,5 @@ def assess_bins(sums: DataFrame, targets: DataFrame, settings: Settings = DEFAUL
 
     Smoothing and judging share one shuffle by segment.
     """
-    smoothed = with_adaptive_speed(beside_profile(sums, targets), settings.window)
+    smoothed = with_adaptive_speed(beside_profile(sums, targets, settings.assess_unobserved), settings.window)
     return _with_rule(smoothed.drop("radius", "window_cnts"), settings)

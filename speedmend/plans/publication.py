@@ -4,7 +4,6 @@ from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from speedmend.keys import BIN
 from speedmend.operators.lookup import Lookup

@@ -41,6 +41,8 @@ class ResumableCorrection:
 
     def run(self, wave_size: int = 40) -> None:
         """Complete the pending tilegroups, `wave_size` at a time. With none pending, nothing is written."""
+        if wave_size < 1:
+            raise ValueError("a wave needs at least one tilegroup")
         journal, pending = self._journal, self.pending()
         if any(wave.facts["settings"] != repr(self.settings) for wave in self._waves()):
             raise ValueError(f"{self.folder} holds tilegroups that were corrected with other settings")

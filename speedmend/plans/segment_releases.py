@@ -47,9 +47,13 @@ class SegmentTable:
         schema = extended(LINES, release=STRING, reason=STRING)
         return BatchTable(Journal(self.spark, f"{self.folder}/rejected_lines"), schema)
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return bool(self._segments.journal.names())
+
     def create(self, road_segments: DataFrame) -> None:
         """Start the table from the current map, repeated rows once."""
-        if self._segments.journal.names():
+        if self.exists():
             raise FileExistsError(f"{self.folder} already holds a segment table")
         current = road_segments.dropDuplicates([_ID]).withColumn("action", F.lit("inserted"))
         self._segments.replace("initial", current)

@@ -1,8 +1,12 @@
 """The correction in DuckDB's SQL, as plainly as it can be put, for the other `*_sql` modules to build on."""
 
+from string import Template
+
 _OBSERVATIONS = """
 profiles AS (SELECT * RENAME (segmentid AS segid) FROM weekly_profiles),
-observations AS (SELECT * RENAME (segmentid AS segid), kph * 0.621371::DOUBLE AS v FROM speed_observations),
+observations AS (
+    SELECT * RENAME (segmentid AS segid), kph * 0.621371::DOUBLE AS v FROM speed_observations WHERE $observed
+),
 segments AS (SELECT DISTINCT * RENAME (roadsegmentid AS segid) FROM road_segments),
 zones AS (
     -- DuckDB knows more three-letter names than these, which are the ones that IANA lists.
@@ -108,12 +112,20 @@ summaries AS (
     WHERE passes_trim AND NOT on_holiday
     GROUP BY ALL
 ),
-smoothed AS ({windows_of("summaries")}),
+assessable AS (
+    FROM summaries
+    UNION ALL BY NAME
+    SELECT tilegroup, segid, binid, IF(binid BETWEEN 96 AND 575, 'weekday', 'weekend') AS dws, binid % 96 AS epoch,
+        0 AS cnts
+    FROM targets ANTI JOIN summaries USING (tilegroup, segid, binid)
+    WHERE binid >= 0 AND $assess_unobserved
+),
+smoothed AS ({windows_of("assessable")}),
 aligned AS (
     SELECT smoothed.*, speedmph AS profile_speed, stdev, speedmph / nullif(limz, 0) AS ratio,
         max(stdev) OVER (PARTITION BY tilegroup, segid ORDER BY binid ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING)
             AS stdev_smooth,
-        avg(speed_sm) OVER (PARTITION BY tilegroup, dws, epoch) AS speed_epc
+        avg(speed_sm) FILTER (cnts > 0) OVER (PARTITION BY tilegroup, dws, epoch) AS speed_epc
     FROM smoothed JOIN targets USING (tilegroup, segid, binid)
 ),
 ruled AS (
@@ -142,7 +154,7 @@ final_profiles AS (
 """
 
 
-def with_stages(query: str, observed: str = "true") -> str:
+def with_stages(query: str, observed: str = "true", assess_unobserved: bool = False) -> str:
     """The query with every stage above in scope, computed from the observations that meet `observed`."""
-    inputs = _OBSERVATIONS.replace("FROM speed_observations", f"FROM speed_observations WHERE {observed}")
-    return f"WITH {inputs}, {_CORRECTION} SELECT * FROM ({query})"
+    stages = Template(f"WITH {_OBSERVATIONS}, {_CORRECTION}")
+    return f"{stages.substitute(observed=observed, assess_unobserved=assess_unobserved)} SELECT * FROM ({query})"

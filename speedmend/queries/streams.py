@@ -1,60 +1,43 @@
 """The streaming jobs, backfilled from the stored tables in several deliveries with a restart after each."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from speedmend.operators.holidays import holiday_calendar
-from speedmend.sources.schemas import TABLES
 from speedmend.sources.tables import Tables
 from speedmend.streaming.backfill import backfill, in_portions
-from speedmend.streaming.bin_summaries import BinSummaryStream
-from speedmend.streaming.deviations import DeviationStream
-from speedmend.streaming.distinct_observations import DistinctObservationStream
-from speedmend.streaming.feeds import Inbox
-from speedmend.streaming.job import StreamJob
-from speedmend.streaming.profile_screening import ProfileScreeningStream
-from speedmend.streaming.slowdowns import SlowdownStream
+from speedmend.streaming.catalog import STREAMS
 from speedmend.workspace import new_folder
 
 _DELIVERIES = 3
-_ARRIVAL_ORDER = {"speed_observations": "unix_date(delivery_date)", "weekly_profiles": "binid"}
+_ARRIVAL_ORDER = {"speed_observations": "delivery_date", "weekly_profiles": "binid"}
 
 
-def _backfilled(tables: Tables, name: str, job: Callable[[DataFrame, str], StreamJob]) -> DataFrame:
-    home = new_folder(tables.spark, "stream")
-    inbox = Inbox(tables.spark, f"{home}/inbox", TABLES[name])
-    deliveries = in_portions(tables.stored(name), F.expr(_ARRIVAL_ORDER[name]), _DELIVERIES)
-    return backfill(inbox, deliveries, lambda rows: job(rows, home)).read()
+def _backfilled(tables: Tables, job: str) -> DataFrame:
+    kind, home = STREAMS[job], new_folder(tables.spark, job)
+    deliveries = in_portions(tables.stored(kind.table), _ARRIVAL_ORDER[kind.table], _DELIVERIES)
+    inbox = kind.inbox(tables.spark, f"{home}/inbox")
+    return backfill(inbox, deliveries, lambda rows: kind.build(rows, home, tables)).read()
 
 
 def stream_bin_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """The running harmonic sums of each segment and week bin, once all observations have streamed in."""
-    tables = Tables(spark, folder)
-    job = partial(BinSummaryStream, network=tables.network, calendar=holiday_calendar(tables.holidays))
-    return _backfilled(tables, "speed_observations", job)
+    return _backfilled(Tables(spark, folder), "bin-summaries")
 
 
 def stream_profile_screening(spark: SparkSession, folder: str) -> DataFrame:
     """The suspect segments, once the profiles have streamed in a few days of the week at a time."""
-    return _backfilled(Tables(spark, folder), "weekly_profiles", ProfileScreeningStream)
+    return _backfilled(Tables(spark, folder), "screening")
 
 
 def stream_distinct_observations(spark: SparkSession, folder: str) -> DataFrame:
     """The complete and timely observations of the feed, each once."""
-    return _backfilled(Tables(spark, folder), "speed_observations", DistinctObservationStream)
+    return _backfilled(Tables(spark, folder), "distinct")
 
 
 def stream_profile_deviations(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts for quarter-hours in which the feed contradicts a segment's profile."""
-    tables = Tables(spark, folder)
-    job = partial(DeviationStream, network=tables.network, profiles=tables.profiles)
-    return _backfilled(tables, "speed_observations", job)
+    return _backfilled(Tables(spark, folder), "deviations")
 
 
 def stream_slowdown_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """The jams in the feed, including those that are still going on at its end."""
-    tables = Tables(spark, folder)
-    return _backfilled(tables, "speed_observations", partial(SlowdownStream, road_segments=tables.road_segments))
+    return _backfilled(Tables(spark, folder), "slowdowns")

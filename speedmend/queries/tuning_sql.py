@@ -105,6 +105,11 @@ FROM (
 QUALIFY flags > 0
 """)
 
+CORRECTIONS_OF_ALL_BINS = with_stages(
+    "SELECT tilegroup, segid, binid, cnts, flags, profile_speed, merged_speed FROM corrections WHERE flags > 0",
+    assess_unobserved=True,
+)
+
 _TEST_FROM = "epoch(TIMESTAMP '2024-03-03 00:00') / 60"
 
 BACKTEST_ERRORS = f"""

@@ -53,6 +53,7 @@ class Settings:
     `trim_ratio` drops observations above that multiple of their segment's observed reference speed.
     `holiday_years` limits the holiday calendar; None uses all of it. A bin takes on the largest standard
     deviation within `noise_rows` rows, and replacements are blended over `blend_rows` rows on each side.
+    Bins without kept observations are left alone, unless `assess_unobserved` has them judged like all others.
     """
 
     screen: Screen = Screen()
@@ -62,6 +63,7 @@ class Settings:
     rules: Rules = Rules()
     noise_rows: int = 1
     blend_rows: int = 3
+    assess_unobserved: bool = False
 
     def __post_init__(self) -> None:
         if self.noise_rows < 0 or self.blend_rows < 0:

@@ -4,6 +4,10 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Options for writing Parquet. Rows here compress to a few bytes, so a row group of the usual size would
+# leave tens of millions of them to a single reader.
+SPLITTABLE = {"parquet.block.row.count.limit": 500_000}
+
 
 def _open(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -34,14 +38,22 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def rename(spark: SparkSession, draft: str, location: str) -> None:
+    """Give a finished file or folder its final name, which must not be taken."""
+    system, path = _open(spark, location)
+    if system.exists(path):
+        raise FileExistsError(f"{location} was created by another writer")
+    if not system.rename(_open(spark, draft)[1], path):
+        raise OSError(f"{draft} could not be renamed to {location}")
+
+
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a small text file that appears whole or not at all. An existing file is never replaced."""
-    system, path = _open(spark, f"{folder}/{name}")
-    _, draft = _open(spark, f"{folder}/_draft-{uuid4().hex}")
-    stream = system.create(draft, False)
+    draft = f"{folder}/_draft-{uuid4().hex}"
+    system, path = _open(spark, draft)
+    stream = system.create(path, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(path) or not system.rename(draft, path):
-        raise FileExistsError(f"{folder}/{name} was created by another writer")
+    rename(spark, draft, f"{folder}/{name}")

@@ -94,7 +94,8 @@ class TilegroupFolders:
         (
             rows.withColumn("tilegroup", _padded_number())
             .sortWithinPartitions("tilegroup", *self.order)
-            .write.parquet(self.root, mode="append", partitionBy="tilegroup")
+            .write.options(**files.SPLITTABLE)
+            .parquet(self.root, mode="append", partitionBy="tilegroup")
         )
 
 

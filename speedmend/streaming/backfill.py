@@ -1,34 +1,36 @@
 """Running a streaming job over a stored table, to build up its state and results from history."""
 
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from speedmend.concurrency import run_together
 from speedmend.streaming.feeds import Inbox
 from speedmend.streaming.job import StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
 
 
-def in_portions(history: DataFrame, order: Column, portions: int) -> list[DataFrame]:
-    """All rows, divided into equally wide, ascending ranges of a whole number that is never null."""
+def in_portions(history: DataFrame, column: str, portions: int) -> list[DataFrame]:
+    """All rows, divided into equally wide, ascending ranges of a date or whole number that is never null."""
+    order = F.col(column)
     lowest, highest = history.agg(F.min(order), F.max(order)).first()
     if lowest is None:
         return [history]
-    cuts = sorted({lowest + (highest + 1 - lowest) * part // portions for part in range(portions + 1)})
-    return [history.where((order >= start) & (order < stop)) for start, stop in pairwise(cuts)]
+    starts = sorted({highest - (highest - lowest) * (part + 1) // portions for part in range(portions)})
+    earlier = [history.where((order >= start) & (order < stop)) for start, stop in pairwise(starts)]
+    return [*earlier, history.where(order >= starts[-1])]
 
 
 def backfill(inbox: Inbox, deliveries: list[DataFrame], make_job: Callable[[DataFrame], Job]) -> Job:
-    """Put the deliveries into the inbox one after the other, restarting the job on its stream for each."""
-    first, *later = deliveries
-    inbox.deliver(first)
+    """Let the deliveries arrive in the inbox one after the other, restarting the job on its stream for each."""
+    staged = run_together(inbox.spark, *[partial(inbox.stage, delivery) for delivery in deliveries])
     job = make_job(inbox.stream())
-    job.catch_up()
-    for delivery in later:
-        inbox.deliver(delivery)
+    for delivery in staged:
+        inbox.release(delivery)
         job.catch_up()
     return job

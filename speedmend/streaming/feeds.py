@@ -1,13 +1,14 @@
 """Inboxes: folders into which Parquet files are delivered, read as streams."""
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from speedmend.functions.clock import delivery_delay
 from speedmend.functions.speeds import holds
+from speedmend.sources import files
 from speedmend.sources.tables import with_segid
 
 MAX_DELAY_DAYS = 7
@@ -23,15 +24,25 @@ class Inbox:
     max_batch_bytes: int | None = None
 
     def stream(self) -> DataFrame:
-        """The rows of the files as they arrive. The folder must exist."""
-        reader = self.spark.readStream.schema(self.schema)
+        """The rows of the files as they arrive, in subfolders too. The folder must exist."""
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if self.max_batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
         return with_segid(reader.parquet(self.folder))
 
+    def stage(self, rows: DataFrame) -> str:
+        """Write rows into a new subfolder that streams do not see yet, and return the delivery's name."""
+        delivery = uuid4().hex
+        rows.select(self.schema.names).write.options(**files.SPLITTABLE).parquet(f"{self.folder}/_{delivery}")
+        return delivery
+
+    def release(self, delivery: str) -> None:
+        """Let all files of a staged delivery arrive at once."""
+        files.rename(self.spark, f"{self.folder}/_{delivery}", f"{self.folder}/{delivery}")
+
     def deliver(self, rows: DataFrame) -> None:
-        """Put rows into the inbox as new files."""
-        rows.select(self.schema.names).write.parquet(self.folder, mode="append")
+        """Put rows into the inbox."""
+        self.release(self.stage(rows))
 
 
 def is_timely() -> Column:

@@ -1,15 +1,18 @@
 """The command line, from delivered files to the final profile."""
 
 import json
+from datetime import date
 
 import pytest
 
 from speedmend import cli
 from speedmend.plans import steps
 from speedmend.plans.filing import file_inputs
-from speedmend.queries import jobs_sql, stages_sql
+from speedmend.queries import jobs_sql, loading_sql, stages_sql, streams_sql
 from speedmend.settings import Rules, Settings
+from speedmend.sources.schemas import OBSERVATIONS
 from speedmend.sources.tables import Tables
+from tests.frames import frame, minute_of, tuples
 from tests.oracle import assert_matches_sql
 
 
@@ -26,9 +29,32 @@ def test_steps_over_parts_of_the_map_add_up_to_one_whole_run(spark, odd_folder,
     assert_matches_sql(scratch.final_profiles.read(), jobs_sql.FINAL_PROFILES, odd_folder)
 
 
-def test_a_query_stores_its_result(spark, odd_folder, tmp_path):
-    cli.main(["query", "variability_screen", "--tables", odd_folder, "--output", f"{tmp_path}/slots"])
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/slots"), stages_sql.VARIABLE_SLOTS, odd_folder)
+@pytest.mark.parametrize(
+    ("command", "sql"),
+    [
+        pytest.param("query variability_screen", stages_sql.VARIABLE_SLOTS, id="query"),
+        pytest.param("publish --folder {work}/state", jobs_sql.FINAL_PROFILES, id="publish"),
+        pytest.param("merge --folder {work}/state --release next", loading_sql.MERGED_SEGMENTS, id="merge"),
+        pytest.param(
+            "stream slowdowns --folder {work}/state --inbox {work}/inbox", streams_sql.SLOWDOWN_EPISODES, id="stream"
+        ),
+    ],
+)
+def test_a_command_exports_its_result(spark, odd_folder, tmp_path, command, sql):
+    Tables(spark, odd_folder).stored("speed_observations").write.parquet(f"{tmp_path}/inbox")
+    cli.main([*command.format(work=tmp_path).split(), "--tables", odd_folder, "--output", f"{tmp_path}/result"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), sql, odd_folder)
+
+
+def test_landed_observations_can_be_accumulated(spark, odd_folder, tmp_path):
+    delivered = [(1, 103, minute_of("2024-01-02 12:00"), kph, date(2024, 1, 3)) for kph in (50, 50, -1)]
+    frame(OBSERVATIONS, delivered).write.parquet(f"{tmp_path}/delivered")
+    cli.main(["land", f"--delivered={tmp_path}/delivered", f"--folder={tmp_path}"])
+    others = ("road_segments", "process_groups", "holidays")
+    locations = [f"--{name.replace('_', '-')}={Tables(spark, odd_folder).location(name)}" for name in others]
+    locations += [f"--profiles={tmp_path}", f"--observations={tmp_path}/observations"]
+    cli.main(["accumulate", *locations, f"--folder={tmp_path}/state", f"--output={tmp_path}/sums", "--months=2024-01"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/sums"), "segid", "binid", "cnts") == [(103, 240, 2)]
 
 
 def test_settings_come_from_a_file_and_from_options(tmp_path, monkeypatch):

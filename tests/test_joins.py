@@ -20,15 +20,15 @@ def side(spark) -> DataFrame:
     return spark.range(5, 500).selectExpr("id AS segid", "repeat('x', 100) AS name")
 
 
-@pytest.mark.parametrize(("threshold", "is_broadcast"), [("10MB", True), ("20k", False), ("-1", False)])
-def test_a_lookup_is_broadcast_only_within_the_threshold(facts, side, threshold, is_broadcast):
+@pytest.mark.parametrize(("threshold", "is_broadcast"), [("10MB", True), ("13k", True), ("12k", False), ("-1", False)])
+def test_a_lookup_of_64_kb_is_broadcast_only_within_five_times_the_threshold(facts, side, threshold, is_broadcast):
     with setting("spark.sql.autoBroadcastJoinThreshold", threshold):
         plan = plan_of(Lookup.of(side, ["segid"]).join(facts))
     assert ("BroadcastHashJoin" in plan, "SortMergeJoin" in plan) == (is_broadcast, not is_broadcast)
 
 
 def test_arrays_count_towards_the_size_of_a_lookup(spark):
-    with setting("spark.sql.autoBroadcastJoinThreshold", "20k"):
+    with setting("spark.sql.autoBroadcastJoinThreshold", "4k"):
         assert not Lookup.of(spark.range(1).select("id", F.sequence(F.lit(1), F.lit(5000))), ["id"]).fits_broadcast
 
 

@@ -77,6 +77,7 @@ SQL_OF = {
     tuning.smoothing_window_sweep: tuning_sql.WINDOW_SWEEP,
     tuning.rule_threshold_sweep: tuning_sql.RULE_SWEEP,
     tuning.correct_with_road_class_peers: tuning_sql.ROAD_CLASS_CORRECTIONS,
+    tuning.correct_unobserved_bins: tuning_sql.CORRECTIONS_OF_ALL_BINS,
     tuning.backtest_corrections: tuning_sql.BACKTEST_ERRORS,
     streams.stream_bin_summaries: streams_sql.RUNNING_BIN_SUMMARIES,
     streams.stream_profile_screening: streams_sql.SUSPECT_SCORES,
