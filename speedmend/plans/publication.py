@@ -18,10 +18,11 @@ from speedmend.sources.tilegroups import TilegroupFolders, is_selected
 
 @dataclass(frozen=True)
 class _Edition:
-    """Where a tilegroup's published rows are, and how many observations they were corrected from."""
+    """Where a tilegroup's published rows are, and the number of observations and the settings behind them."""
 
     folder: str
     observations: int
+    settings: str
 
 
 @dataclass(frozen=True)
@@ -40,23 +41,26 @@ class PublishedProfile:
         editions: dict[int, _Edition] = {}
         for entry in self._journal.newest_first():
             for tilegroup, observations in entry.facts["observations"]:
-                editions.setdefault(tilegroup, _Edition(entry.folder, observations))
+                editions.setdefault(tilegroup, _Edition(entry.folder, observations, entry.facts["settings"]))
         return editions
 
     def update(self, inputs: Inputs) -> list[int]:
         """Publish the tilegroups that are new or have gained observations, and return their numbers.
 
         `inputs` are the original profiles and all observations so far. Deliveries only ever add rows, so a
-        tilegroup's number of observations shows whether it had any since it was published.
+        tilegroup's number of observations shows whether it had any since it was published. Tilegroups that were
+        published with other settings count as new.
         """
-        published = {tilegroup: edition.observations for tilegroup, edition in self._editions().items()}
+        settings, editions = repr(self.settings), self._editions().items()
+        published = {number: edition.observations for number, edition in editions if edition.settings == settings}
         counts = _observation_counts(inputs)
         affected = sorted(tilegroup for tilegroup in counts if counts[tilegroup] != published.get(tilegroup))
         if affected:
             final = Correction(inputs.of_tilegroups(affected), self.settings).final_profiles
             folder = self._journal.new_folder()
             TilegroupFolders(self.spark, folder, FINAL_PROFILES, PROFILE_ORDER).write(with_segmentid(final))
-            self._journal.record("edition", folder, observations=[(one, counts[one]) for one in affected])
+            observations = [(tilegroup, counts[tilegroup]) for tilegroup in affected]
+            self._journal.record("edition", folder, observations=observations, settings=settings)
         return affected
 
     def read(self) -> DataFrame:

@@ -66,9 +66,15 @@ class TilegroupFolders:
         return reader.parquet(*paths).select(self.schema.names)
 
     def require_settled(self) -> None:
-        """Refuse a dataset that another write is working on, or that was cut off and may be incomplete."""
-        if files.exists(self.spark, f"{self.root}/_temporary"):
-            raise FileExistsError(f"{self.root} holds an unfinished write")
+        """Refuse a dataset that another write is working on, or that was cut off and may be incomplete.
+
+        A task that outlives a successful write can leave a `_temporary` folder too, but never finished output.
+        """
+        names = files.list_names(self.spark, self.root)
+        if "_temporary" in names:
+            waiting = files.list_names(self.spark, f"{self.root}/_temporary/0")
+            if "_SUCCESS" not in names or any(name.startswith("task_") for name in waiting):
+                raise FileExistsError(f"{self.root} holds an unfinished write")
 
     def require_vacant(self, selection: Selection = None) -> None:
         """Refuse a dataset that already holds any of the selected tilegroups."""

@@ -5,6 +5,7 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from io import StringIO
 from pathlib import Path
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from speedmend.sources.tables import with_segid
 
 Record = tuple | Mapping
 _EPOCH = datetime(1970, 1, 1)
+_STDOUT = Lock()
 
 
 def arrow_table(schema: StructType, records: Iterable[Record]) -> pa.Table:
@@ -46,7 +48,7 @@ def by_bin(rows: DataFrame, column: str) -> list:
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
+    with _STDOUT, redirect_stdout(StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
 

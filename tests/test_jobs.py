@@ -86,6 +86,14 @@ def test_late_deliveries_replace_only_their_tilegroups(spark, tables, tmp_path):
     assert stored_files(tmp_path) == second
 
 
+def test_other_settings_renew_a_published_tilegroup(spark, tables, tmp_path):
+    inputs = tables.inputs([37])
+    PublishedProfile(spark, str(tmp_path)).update(inputs)
+    unblended = PublishedProfile(spark, str(tmp_path), Settings(blend_rows=0))
+    assert unblended.update(inputs) == [37]
+    assert set(values(unblended.read(), "flags")) == {0, 1, 2, 3}
+
+
 def test_landing_a_delivery_again_adds_nothing(spark, tables, tmp_path):
     zone, delivered = LandingZone(spark, str(tmp_path)), tables.stored("speed_observations")
     for offered in (delivered.where("tilegroup != 37 AND month(delivery_date) != 1"), delivered, delivered):

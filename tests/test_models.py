@@ -110,10 +110,12 @@ def test_profiles_of_one_shape_share_a_cluster_and_have_no_anomaly():
     assert tuples(cluster_shapes(slow.union(fast)), "cluster_size", "round(distance, 9)") == [(2, 0)] * 2
 
 
-def test_clusters_are_compact_and_stable(spark, sample_folder):
-    shapes = shapes_of(sample_folder, "binid % 96 // 4 + 24 * (binid BETWEEN 96 AND 575)::INT", 48)
-    found = models.cluster_profile_shapes(spark, sample_folder).toPandas().set_index(SEGMENT).sort_index()
-    assert found.index.equals(shapes.index) and len(found) >= 100
+@pytest.mark.parametrize("tables", ["odd_folder", "sample_folder"])
+def test_clusters_are_compact_and_stable(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    shapes = shapes_of(folder, "binid % 96 // 4 + 24 * (binid BETWEEN 96 AND 575)::INT", 48)
+    found = models.cluster_profile_shapes(spark, folder).toPandas().set_index(SEGMENT).sort_index()
+    assert found.index.equals(shapes.index) and len(found) >= {"odd_folder": 20, "sample_folder": 100}[tables]
     assert found.cluster_id.between(0, 5).all()
     assert (found.cluster_size == found.groupby("cluster_id").cluster_id.transform("size")).all()
     means = shapes.groupby(found.cluster_id).mean()

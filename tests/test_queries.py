@@ -1,5 +1,8 @@
 """Every query whose result SQL can state, against that SQL in DuckDB."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from speedmend.queries import (
@@ -22,7 +25,7 @@ from speedmend.queries import (
     tuning_sql,
 )
 from tests.frames import plan_of, setting
-from tests.oracle import assert_matches_sql
+from tests.oracle import assert_matches_sql, assert_same_rows, run_sql
 
 SQL_OF = {
     loading.load_process_groups: loading_sql.LOADED_PROCESS_GROUPS,
@@ -91,11 +94,24 @@ def for_queries(*queries):
     return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
 
 
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_folder) -> dict[Callable, Future]:
+    """The plan and rows of each selected query. Such small jobs leave cores idle, so they run side by side."""
+
+    def run(query):
+        result = query(spark, odd_folder)
+        return plan_of(result), result.toArrow()
+
+    selected = [test.callspec.params["query"] for test in request.session.items if "odd_results" in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(run, query) for query in selected}
+
+
 @for_queries(*SQL_OF)
-def test_matches_sql_on_odd_rows(spark, odd_folder, query):
-    result = query(spark, odd_folder)
-    assert assert_matches_sql(result, SQL_OF[query], odd_folder) > 0
-    plan = plan_of(result)
+def test_matches_sql_on_odd_rows(odd_results, odd_folder, query):
+    plan, rows = odd_results[query].result()
+    assert rows.num_rows > 0
+    assert_same_rows(rows, run_sql(SQL_OF[query], odd_folder))
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
 
 
