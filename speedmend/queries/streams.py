@@ -3,19 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from speedmend.sources.tables import Tables
-from speedmend.streaming.backfill import backfill, in_portions
+from speedmend.streaming.backfill import backfill
 from speedmend.streaming.catalog import STREAMS
 from speedmend.workspace import new_folder
 
-_DELIVERIES = 3
 _ARRIVAL_ORDER = {"speed_observations": "delivery_date", "weekly_profiles": "binid"}
 
 
 def _backfilled(tables: Tables, job: str) -> DataFrame:
     kind, home = STREAMS[job], new_folder(tables.spark, job)
-    deliveries = in_portions(tables.stored(kind.table), _ARRIVAL_ORDER[kind.table], _DELIVERIES)
-    inbox = kind.inbox(tables.spark, f"{home}/inbox")
-    return backfill(inbox, deliveries, lambda rows: kind.build(rows, home, tables)).read()
+    inbox, history = kind.inbox(tables.spark, f"{home}/inbox"), tables.stored(kind.table)
+    return backfill(inbox, history, _ARRIVAL_ORDER[kind.table], lambda rows: kind.build(rows, home, tables)).read()
 
 
 def stream_bin_summaries(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,19 +18,27 @@ _DEFAULTS = {
     # No job waits for the watermark to emit rows, so old state can go with the next batch of data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_STARTING = Lock()
 
 
 @contextmanager
-def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, just long enough for a query to copy them."""
-    left_open = [key for key in _DEFAULTS if spark.conf.get(key, None) is None]
-    for key in left_open:
-        spark.conf.set(key, _DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in left_open:
-            spark.conf.unset(key)
+def _query_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Set the partitions and the defaults that the session leaves open, just long enough for a query to copy them."""
+    with _STARTING:
+        before = spark.conf.getAll
+        settings = {key: value for key, value in _DEFAULTS.items() if key not in before}
+        if partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key in settings:
+                if key in before:
+                    spark.conf.set(key, before[key])
+                else:
+                    spark.conf.unset(key)
 
 
 @contextmanager
@@ -80,14 +89,17 @@ class StreamJob(ABC):
         """The journal of one of the job's stored tables."""
         return Journal(self.spark, f"{self.folder}/{name}")
 
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start the query, with the arguments of `DataStreamWriter.trigger`."""
-        with _streaming_defaults(self.spark):
+    def start(self, partitions: int | None = None, **trigger: str | bool) -> StreamingQuery:
+        """Start the query, with the arguments of `DataStreamWriter.trigger`.
+
+        `partitions` replaces the session's shuffle partitions. A job with state keeps those of its first start.
+        """
+        with _query_settings(self.spark, partitions):
             return self.writer().trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
-    def catch_up(self) -> None:
+    def catch_up(self, partitions: int | None = None) -> None:
         """Process everything that has been delivered so far, then stop."""
-        query = self.start(availableNow=True)
+        query = self.start(partitions, availableNow=True)
         try:
             query.awaitTermination()
         finally:

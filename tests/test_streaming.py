@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from speedmend.operators.holidays import holiday_calendar
 from speedmend.sources import schemas
 from speedmend.sources.journal import Journal
+from speedmend.streaming.backfill import in_portions
 from speedmend.streaming.bin_summaries import BinSummaryStream
 from speedmend.streaming.deviations import DeviationStream
 from speedmend.streaming.distinct_observations import DistinctObservationStream
@@ -99,3 +100,27 @@ def test_a_late_observation_joins_two_slowdowns(tmp_path):
     assert tuples(episodes, *columns) == [(0, 5, 3, 14, 14), (25, 27, 3, 14, 14)]
     feed.crash_after_storing(seen(15, 0, delay_days=7))
     assert tuples(feed.process(seen(30, 0, delay_days=8)), *columns) == [(0, 27, 7, 0, 12)]
+
+
+def test_a_job_takes_its_own_partitions_and_leaves_the_session_as_it_was(spark, tmp_path):
+    feed, before = Feed(tmp_path, ProfileScreeningStream, schemas.PROFILES), spark.conf.getAll
+    feed.inbox.deliver(frame(schemas.PROFILES, [(1, 1, 0, 40)]))
+    feed.job().catch_up(partitions=2)
+    assert sorted(path.name for path in tmp_path.glob("job/checkpoint/state/0/[0-9]*")) == ["0", "1"]
+    assert spark.conf.getAll == before
+
+
+def test_a_staged_delivery_is_not_seen_before_its_release(tmp_path):
+    feed = Feed(tmp_path, DistinctObservationStream)
+    staged = feed.inbox.stage(frame(schemas.OBSERVATIONS, [seen(0, 50)]))
+    assert values(feed.process(seen(0, 60)), "kph") == [60]
+    feed.inbox.release(staged)
+    assert values(feed.process(), "kph") == [50, 60]
+
+
+@pytest.mark.parametrize(("days", "sizes"), [(0, [0]), (1, [1]), (2, [1, 1]), (10, [3, 3, 4])])
+def test_a_history_is_divided_in_order_and_without_loss(days, sizes):
+    dates = [day_of(NOON, later) for later in range(days)]
+    portions = [values(rows, "day") for rows in in_portions(frame("day date", [(day,) for day in dates]), "day", 3)]
+    assert [len(portion) for portion in portions] == sizes
+    assert sum(portions, []) == dates
