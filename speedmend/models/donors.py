@@ -21,7 +21,7 @@ from speedmend.operators.screening import screen_profiles
 from speedmend.settings import DEFAULTS, Screen
 from speedmend.workspace import materialize
 
-_SAMPLE = 1000  # donors from which the centres of a cell's parts are learned
+_SAMPLE = 1000  # about this many of a cell's donors set the centres of its parts; all are then assigned
 _KMEANS_STEPS = 10
 _SEEKERS_PER_TASK = 2000
 _MATCH = "tilegroup bigint, segid bigint, donor_tilegroup bigint, donor_segid bigint, distance double"
@@ -83,8 +83,7 @@ def _split_centres(donors: DataFrame, crowded: Lookup, search: DonorSearch) -> L
         centres = _central_vectors(np.stack(sample["vector"]), parts)
         return pd.DataFrame({"cell": [sample["cell"].iloc[0]], "centres": [centres.tolist()]})
 
-    draw = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64(*SEGMENT), *SEGMENT))
-    sample = crowded.join(donors.withColumn("draw", draw).where(F.col("draw") <= _SAMPLE))
+    sample = crowded.join_skewed(donors).where(F.pmod(F.xxhash64("cell", *SEGMENT), "count") < _SAMPLE)
     learned = sample.groupBy("cell").applyInPandas(learn, "cell string, centres array<array<double>>")
     return Lookup.of(learned, ["cell"])
 

@@ -4,45 +4,75 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speedmend.functions import week
-from speedmend.functions.speeds import is_positive_finite, reference_speed
+from speedmend.functions.speeds import REFERENCE_QUANTILE, is_positive_finite
 from speedmend.keys import BIN, SEGMENT
 from speedmend.operators.lookup import Lookup
 from speedmend.operators.network import segment_attributes
 from speedmend.operators.reviews import latest_verdicts
 from speedmend.workspace import materialize
 
-_CONTRASTS = ["to_hour", "to_reference", "to_map", "noise", "support"]
+# Log ratios of a bin to what is usual for its segment, which mean the same on every road.
+_CONTRASTS = {
+    "to_hour": "log_speed - element_at(hourly_speeds, int(array_position(hours, hour)))",
+    "to_reference": "log_speed - reference_speed",
+    "to_map": "log_speed - map_speed",
+    "noise": "log_spread - usual_spread",
+    "support": "log_points - usual_points",
+}
 
 
-def _with_contrasts(bins: DataFrame, map_speeds: Lookup) -> DataFrame:
-    """Add log ratios of each bin to what is usual for its segment, which mean the same on every road.
+def _log_speed(mph: Column | str) -> Column:
+    return F.log(F.greatest(mph, F.lit(1)))
 
-    The speed is set against the same hour on like days, the reference speed and the map's average; the
-    standard deviation (`noise`) and number of points (`support`) against the segment's own level.
-    """
-    segment = Window.partitionBy(SEGMENT)
-    same_hour = Window.partitionBy(*SEGMENT, "is_workday", "hour")
-    speed, spread, points = F.col("speed"), F.col("spread"), F.col("points")
-    logs = map_speeds.join(bins, "left").select(
+
+def _in_logs(profiles: DataFrame) -> DataFrame:
+    """The week bins that have a speed, with their hour of the day type and the logarithms of their measures."""
+    return profiles.where(week.in_bins(week.WEEK) & F.isnotnull("mph")).select(
         *BIN,
-        "map_speed",
-        week.in_bins(week.WORKDAYS).alias("is_workday"),
-        week.hour_of_day().alias("hour"),
-        F.log(F.greatest("mph", F.lit(1))).alias("speed"),
-        F.when(is_positive_finite("stddev"), F.log1p("stddev")).alias("spread"),
-        F.log1p("points").alias("points"),
+        "mph",
+        week.hour_of_day_type().alias("hour"),
+        _log_speed("mph").alias("log_speed"),
+        F.when(is_positive_finite("stddev"), F.log1p("stddev")).alias("log_spread"),
+        F.log1p("points").alias("log_points"),
     )
-    return logs.select(
-        "*",
-        (speed - reference_speed(speed).over(segment)).alias("to_reference"),
-        (speed - F.col("map_speed")).alias("to_map"),
-        (spread - F.avg(spread).over(segment)).alias("noise"),
-        (points - F.avg(points).over(segment)).alias("support"),
-    ).withColumn("to_hour", speed - F.median(speed).over(same_hour))
+
+
+def _quantile(values: Column, share: float) -> Column:
+    return F.get(F.sort_array(values), (F.size(values) * share).cast("int"))
+
+
+def _usual_values(bins: DataFrame, road_segments: DataFrame) -> Lookup:
+    """What each segment's bins are set against, including its median speed in each of at most 48 hours."""
+    averages = segment_attributes(road_segments, "avg_speed").where(is_positive_finite("avg_speed"))
+    hourly = F.collect_list(F.struct("hour", "log_speed"))
+    usual = (
+        bins.groupBy(*SEGMENT, "hour")
+        .agg(
+            _log_speed(_quantile(F.collect_list("mph"), 0.5)).alias("log_speed"),
+            F.avg("log_spread").alias("log_spread"),
+            F.avg("log_points").alias("log_points"),
+        )
+        .repartition(*SEGMENT)
+        .groupBy(SEGMENT)
+        .agg(
+            hourly.hour.alias("hours"),
+            hourly.log_speed.alias("hourly_speeds"),
+            _quantile(hourly.log_speed, REFERENCE_QUANTILE).alias("reference_speed"),
+            F.avg("log_spread").alias("usual_spread"),
+            F.avg("log_points").alias("usual_points"),
+        )
+        .join(averages.select("segid", F.log("avg_speed").alias("map_speed")), "segid", "left")
+    )
+    return Lookup.of(usual, SEGMENT)
+
+
+def _with_contrasts(bins: DataFrame, usual: Lookup) -> DataFrame:
+    contrasts = [f"{contrast} AS {name}" for name, contrast in _CONTRASTS.items()]
+    return usual.join(bins).selectExpr(*BIN, "subset", "is_faulty", *contrasts)
 
 
 def _features() -> list[Column]:
@@ -68,12 +98,10 @@ def score_bins(profiles: DataFrame, road_segments: DataFrame, reviews: DataFrame
 
     The model learns from the verdicts given before `test_from` only; later ones are there to measure it.
     """
-    bins = profiles.where(week.in_bins(week.WEEK) & F.isnotnull("mph"))
-    averages = segment_attributes(road_segments, "avg_speed").where(is_positive_finite("avg_speed"))
-    map_speeds = Lookup.of(averages.select("segid", F.log("avg_speed").alias("map_speed")), ["segid"])
     subset = F.when(F.col("reviewed_at").cast("date") < test_from, "train").otherwise("test").alias("subset")
     verdicts = Lookup.of(latest_verdicts(reviews).select(*BIN, subset, "is_faulty"), BIN)
-    described = _with_contrasts(bins, map_speeds).select(*BIN, *_CONTRASTS)
-    judged = materialize(verdicts.join(described, "left"))
-    score = _learn_score(materialize(judged.where("subset = 'train'")))
-    return judged.fillna({"subset": "unlabeled"}).select(*BIN, "subset", "is_faulty", score.alias("score"))
+    bins = _in_logs(profiles)
+    usual = _usual_values(bins, road_segments)
+    score = _learn_score(materialize(_with_contrasts(verdicts.where("subset = 'train'").join(bins), usual)))
+    judged = _with_contrasts(verdicts.join(bins, "left"), usual).fillna({"subset": "unlabeled"})
+    return judged.select(*BIN, "subset", "is_faulty", score.alias("score"))

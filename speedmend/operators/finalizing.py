@@ -10,7 +10,7 @@ from speedmend.operators.rules import SOUND
 
 
 def profile_changes(corrections: DataFrame) -> Lookup:
-    """The flagged bins in the profile's types, packed into one row per segment to keep the lookup small."""
+    """The flagged bins in the profile's types. A segment's, at most 672, share a row to keep the lookup small."""
     change = F.struct("binid", whole_mph("merged_speed").alias("mph"), "flags")
     packed = (
         corrections.where(F.col("flags") != SOUND)

@@ -13,7 +13,10 @@ from speedmend.settings import DEFAULTS, Screen
 
 
 def most_changed_segments(corrections: DataFrame, places: int = 20) -> DataFrame:
-    """The segments of each country whose published speeds change most in total, with their worst bin."""
+    """The segments of each country whose published speeds change most in total, with their worst bin.
+
+    Spark applies the limit within each task first, so a large country is never gathered whole.
+    """
     size = F.abs("change")
     severity = F.struct(size, -F.col("binid"))
     ranking = Window.partitionBy("country_code").orderBy(F.desc("total_change"), *SEGMENT)
