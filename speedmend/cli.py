@@ -207,4 +207,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error("give either --tables or all five locations")
     if any("=" not in setting for setting in args.conf):
         parser.error("--conf takes KEY=VALUE")
-    args.action(build_session(dict(setting.split("=", 1) for setting in args.conf)), args)
+    try:
+        args.action(build_session(dict(setting.split("=", 1) for setting in args.conf)), args)
+    except (FileExistsError, FileNotFoundError) as refusal:
+        parser.exit(1, f"{parser.prog}: {refusal}\n")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speedmend.functions.clock import leading_date
+from speedmend.operators.lookup import broadcast_if_small
 
 REGION_DAY = ["holiday_region_id", "local_date"]
 
@@ -24,7 +25,7 @@ def holiday_calendar(holidays: DataFrame, years: Iterable[int | str] | None = No
     )
     if years is not None:
         calendar = calendar.where(F.year("local_date").isin([int(year) for year in years]))
-    return calendar.distinct()
+    return broadcast_if_small(calendar).distinct()
 
 
 def mark_holidays(dated: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -1,26 +1,20 @@
 """Joining large tables to much smaller ones that still grow with the road network."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from speedmend.operators.skew import salted_join
 from speedmend.workspace import materialize
 
+BROADCAST_SETTING = "spark.speedmend.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 50 * 1024**2
+
 _FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 16
-# Spark holds its broadcast threshold against compressed files; the same rows take several times that in memory.
-_MEMORY_PER_FILE_BYTE = 5
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
-    return _MEMORY_PER_FILE_BYTE * int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 def _width(value: str, kind: DataType) -> str:
@@ -35,18 +29,24 @@ def _width(value: str, kind: DataType) -> str:
     return str(_FIELD_BYTES)
 
 
-def _measured_bytes(rows: DataFrame) -> int:
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Measure the rows now, and tell whether their size in memory is within the session's `BROADCAST_SETTING`."""
     widths = " + ".join(_width(f"`{field.name}`", field.dataType) for field in rows.schema)
-    return rows.selectExpr(f"sum({_ROW_OVERHEAD_BYTES} + {widths})").first()[0] or 0
+    size = rows.selectExpr(f"sum({_ROW_OVERHEAD_BYTES} + {widths})").first()[0] or 0
+    return size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """For tables that do not grow with the network: the rows, marked for broadcast if they measure small enough."""
+    return F.broadcast(rows) if _fits_broadcast(rows) else rows
 
 
 @dataclass(frozen=True)
 class Lookup:
     """The smaller side of joins on `keys`, computed once and measured.
 
-    It is broadcast only if its size in memory is within five times `spark.sql.autoBroadcastJoinThreshold`, which
-    makes 50 MB by default, and shuffled otherwise. Left alone, Spark learns that size only after it has shuffled
-    the large side.
+    It is broadcast only if its size in memory is within `BROADCAST_SETTING`, and shuffled otherwise. Left alone,
+    Spark learns that size only after it has shuffled the large side.
     """
 
     rows: DataFrame
@@ -61,7 +61,7 @@ class Lookup:
     @classmethod
     def of_kept(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
         """Measure rows that are cheap to read again, such as persisted ones."""
-        return cls(rows, list(keys), _measured_bytes(rows) <= _broadcast_limit(rows.sparkSession))
+        return cls(rows, list(keys), _fits_broadcast(rows))
 
     def select(self, *columns: str) -> "Lookup":
         """The same lookup with only the keys and these columns."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from speedmend.functions import clock, week
 from speedmend.functions.rows import computed_once
-from speedmend.operators.lookup import Lookup
+from speedmend.operators.lookup import Lookup, broadcast_if_small
 
 # More branches than this would make the generated code too long for the JVM to compile.
 _ZONES_WITH_OWN_BRANCH = 32
@@ -38,9 +38,8 @@ class RoadNetwork:
     @cached_property
     def _groups(self) -> DataFrame:
         has_zone = clock.is_zone_name(F.col("time_zone_info")).alias("has_zone")
-        return self.process_groups.select(
-            "pg_id", "country_code", "holiday_region_id", "time_zone_info", has_zone
-        )
+        groups = self.process_groups.select("pg_id", "country_code", "holiday_region_id", "time_zone_info", has_zone)
+        return broadcast_if_small(groups)
 
     @cached_property
     def _common_zones(self) -> list[str]:

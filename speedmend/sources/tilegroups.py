@@ -60,7 +60,7 @@ class TilegroupFolders:
         paths = self._folders(selection)
         if not paths:
             if not files.exists(self.spark, self.root):
-                raise FileNotFoundError(self.root)
+                raise FileNotFoundError(f"{self.root} does not exist")
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.root)
         return reader.parquet(*paths).select(self.schema.names)

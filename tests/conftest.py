@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from speedmend.operators.lookup import BROADCAST_SETTING
 from speedmend.session import build_session
 from tests import odd_network
 from tests.frames import setting
@@ -51,5 +52,5 @@ def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def no_broadcasts() -> Iterator[None]:
     """Join as on a network that is too large for any lookup to be broadcast."""
-    with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with setting(BROADCAST_SETTING, "0"), setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield

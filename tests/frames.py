@@ -61,12 +61,15 @@ def stored_files(folder: Path) -> dict[Path, int]:
 @contextmanager
 def setting(key: str, value: str) -> Iterator[None]:
     conf = SparkSession.active().conf
-    before = conf.get(key)
+    before = conf.get(key, None)
     conf.set(key, value)
     try:
         yield
     finally:
-        conf.set(key, before)
+        if before is None:
+            conf.unset(key)
+        else:
+            conf.set(key, before)
 
 
 def minute_of(utc_time: str) -> int:

@@ -73,6 +73,7 @@ def test_settings_come_from_a_file_and_from_options(tmp_path, monkeypatch):
         ("summarize --scratch s --tables t --holidays h", "all five locations"),
         ("correct --scratch s --tilegroups 9-1", "--tilegroups"),
         ("--conf spark.master correct --scratch s", "KEY=VALUE"),
+        ("correct --scratch nowhere", "nowhere/source_corrections does not exist"),
         ("query nothing --tables t", "invalid choice"),
     ],
 )

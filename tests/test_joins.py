@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speedmend.operators.lookup import Lookup
+from speedmend.operators.lookup import BROADCAST_SETTING, Lookup, broadcast_if_small
 from speedmend.operators.skew import busy_keys, salted_join
 from tests.frames import plan_of, setting, tuples, values
 
@@ -20,15 +20,16 @@ def side(spark) -> DataFrame:
     return spark.range(5, 500).selectExpr("id AS segid", "repeat('x', 100) AS name")
 
 
-@pytest.mark.parametrize(("threshold", "is_broadcast"), [("10MB", True), ("13k", True), ("12k", False), ("-1", False)])
-def test_a_lookup_of_64_kb_is_broadcast_only_within_five_times_the_threshold(facts, side, threshold, is_broadcast):
-    with setting("spark.sql.autoBroadcastJoinThreshold", threshold):
-        plan = plan_of(Lookup.of(side, ["segid"]).join(facts))
-    assert ("BroadcastHashJoin" in plan, "SortMergeJoin" in plan) == (is_broadcast, not is_broadcast)
+@pytest.mark.parametrize(("limit", "is_broadcast"), [("66000", True), ("65000", False), ("0", False)])
+def test_a_side_is_broadcast_only_if_its_measured_size_is_within_the_limit(facts, side, limit, is_broadcast):
+    with setting(BROADCAST_SETTING, limit), setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+        for joined in (Lookup.of(side, ["segid"]).join(facts), facts.join(broadcast_if_small(side), "segid")):
+            plan = plan_of(joined)
+            assert ("BroadcastHashJoin" in plan, "SortMergeJoin" in plan) == (is_broadcast, not is_broadcast)
 
 
 def test_arrays_count_towards_the_size_of_a_lookup(spark):
-    with setting("spark.sql.autoBroadcastJoinThreshold", "4k"):
+    with setting(BROADCAST_SETTING, "20000"):
         assert not Lookup.of(spark.range(1).select("id", F.sequence(F.lit(1), F.lit(5000))), ["id"]).fits_broadcast
 
 

@@ -1,5 +1,6 @@
 """Every query whose result SQL can state, against that SQL in DuckDB."""
 
+import re
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -170,6 +171,9 @@ def test_variability_screen_reads_only_workday_speeds(spark, odd_folder):
     assert "ReadSchema: struct<tilegroup:bigint,segmentid:bigint,binid:int,mph:int>" in plan
 
 
-@for_queries(stages.localize_observations, stages.trim_high_observations)
+@for_queries(stages.localize_observations, stages.exclude_holidays_of_years, stages.trim_high_observations)
 def test_observations_are_not_shuffled_to_meet_a_small_lookup(spark, odd_folder, query):
-    assert "Exchange" not in plan_of(query(spark, odd_folder)).replace("BroadcastExchange", "")
+    with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = plan_of(query(spark, odd_folder))
+    shuffled_columns = "".join(re.findall(r"\) Exchange\nInput (.*)", plan))
+    assert "SortMergeJoin" not in plan and "kph" not in shuffled_columns
