@@ -42,6 +42,18 @@ def test_step_2_refuses_summaries_whose_write_was_cut_off(spark, tmp_path):
         steps.correct(steps.Scratch(spark, str(tmp_path)))
 
 
+def test_step_3_refuses_a_tilegroup_that_step_2_skipped_but_not_one_without_bins_to_assess(spark, tables, tmp_path):
+    scratch = steps.Scratch(spark, str(tmp_path))
+    scratch.targets.write(frame(steps.TARGETS, [(7, 207, 5), (8, 208, 6)]))
+    observed = [{"tilegroup": number, "segid": 200 + number, "binid": 5, "cnts": 1, "speed": 0.1} for number in (7, 8)]
+    scratch.summaries.write(frame(steps.SUMMARIES, observed))
+    steps.correct(scratch, [8])
+    steps.finalize(tables.profile_table, scratch, [8])
+    with pytest.raises(FileNotFoundError, match=r"\[7\]"):
+        steps.finalize(tables.profile_table, scratch, [7])
+    assert scratch.final_profiles.tilegroups() == [8]
+
+
 def test_a_stopped_correction_is_completed_exactly_once(tables, tmp_path, monkeypatch):
     correct = steps.correct
 
