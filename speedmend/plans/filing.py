@@ -6,7 +6,7 @@ from speedmend.concurrency import run_together
 from speedmend.sources import schemas
 from speedmend.sources.delimited import write_delimited
 from speedmend.sources.tables import Locations, Tables
-from speedmend.sources.tilegroups import TilegroupFolders
+from speedmend.sources.tilegroups import FlatTable, TilegroupFolders
 
 _TILED = ("weekly_profiles", "speed_observations")
 _TEXT_COMPRESSION = {"road_segments": None, "process_groups": None, "holidays": "gzip"}
@@ -14,8 +14,9 @@ _TEXT_COMPRESSION = {"road_segments": None, "process_groups": None, "holidays":
 
 def file_by_tilegroup(tables: Tables, name: str, folder: str) -> TilegroupFolders:
     """Copy a table into tilegroup folders under `<folder>/<name>`."""
-    filed = TilegroupFolders(tables.spark, f"{folder}/{name}", schemas.TABLES[name])
-    filed.write(tables.stored(name))
+    flat = FlatTable(tables.spark, tables.location(name), schemas.TABLES[name])
+    filed = TilegroupFolders(tables.spark, f"{folder}/{name}", flat.schema)
+    filed.write(flat.read(), grouped=flat.is_grouped())
     return filed
 
 

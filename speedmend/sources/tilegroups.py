@@ -15,6 +15,7 @@ from speedmend.sources.schemas import no_rows
 Selection = Collection[int] | None
 
 _FOLDER = re.compile(r"tilegroup=(-?[0-9]+)")
+_MIN_WRITING_TASKS = 4  # with fewer, a shuffle pays for itself by spreading the work of writing
 
 
 def is_selected(selection: Selection) -> Column:
@@ -65,6 +66,10 @@ class TilegroupFolders:
         reader = self.spark.read.schema(self.schema).option("basePath", self.root)
         return reader.parquet(*paths).select(self.schema.names)
 
+    def is_grouped(self) -> bool:
+        """Whether rows are read in runs of one tilegroup, which they always are from these folders."""
+        return True
+
     def require_settled(self) -> None:
         """Refuse a dataset that another write is working on, or that was cut off and may be incomplete.
 
@@ -121,5 +126,12 @@ class FlatTable:
         """The rows of the selected tilegroups."""
         return self.spark.read.schema(self.schema).parquet(self.location).where(is_selected(selection))
 
+    def is_grouped(self) -> bool:
+        """Whether several tasks read the rows, in runs of one tilegroup. Finding out scans that one column."""
+        pieces = self.read().groupBy(F.spark_partition_id().alias("task"), "tilegroup").count()
+        totals = pieces.agg(F.count("*"), F.count_distinct("task"), F.count_distinct("tilegroup"))
+        files_if_unshuffled, tasks, tilegroups = totals.first()
+        return tasks >= _MIN_WRITING_TASKS and files_if_unshuffled <= 2 * (tasks + tilegroups)
+
 
 TiledTable = TilegroupFolders | FlatTable
