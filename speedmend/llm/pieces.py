@@ -152,6 +152,9 @@ class PieceDecoder:
         ids = np.where((ids >= 0) & (ids < size), ids, self._model.unknown_id)
         offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         controls = np.flatnonzero(self._is_control.take(ids))
+        # A control piece ends a character, so a continuation byte after it is as stray as the byte 0xFF.
+        following = controls[controls < len(ids) - 1] + 1
+        ids[following[np.isin(ids[following], self._model.byte_ids[0x80:0xC0])]] = self._model.byte_ids[0xFF]
         ids, offsets = np.delete(ids, controls), offsets - np.searchsorted(controls, offsets)
         ids[offsets[:-1][np.diff(offsets) > 0]] += size
         data, piece_offsets = utf8_bytes(self._surfaces.take(ids))

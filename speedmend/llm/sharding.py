@@ -65,12 +65,13 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     Only the key is looked at. Rows with equal keys share a shard and take adjacent slots in no defined order;
     null is a key like any other. No rows give no rows. Columns named `shard` or `slot` are replaced.
     """
+    own_shard = shard_of(key, shards).cast("long")
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     range_bits = max(1, (tasks * _RANGES_PER_TASK // shards).bit_length())
     part, offset = spare_name(rows, "part"), spare_name(rows, "offset")
     order = F.xxhash64(F.lit("slot"), F.col(key).cast("string"))
     leading_bits = F.shiftrightunsigned(order, 64 - range_bits)
-    placed = rows.withColumn(part, F.shiftleft(shard_of(key, shards).cast("long"), range_bits) + leading_bits)
+    placed = rows.withColumn(part, F.shiftleft(own_shard, range_bits) + leading_bits)
     shard = F.shiftright(part, range_bits).cast("int")
 
     rows_before = F.sum("count").over(Window.partitionBy(shard).orderBy(part)) - F.col("count")

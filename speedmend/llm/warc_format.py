@@ -12,8 +12,7 @@ _VERSION = re.compile(rb"WARC/\d\.\d+\r\n")
 _MAX_HEADER_BYTES = 1 << 20
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
-_CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
-_LINE_END = re.compile(rb"\r?\n")
+_CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?(\r?\n)")
 
 
 def sha1_base32(payload: bytes) -> str:
@@ -88,10 +87,10 @@ def decode_chunks(body: bytes) -> bytes | None:
         end = head.end() + int(head[1], 16)
         if end == head.end():
             return b"".join(chunks)
-        if end > len(body) or not (line_end := _LINE_END.match(body, end)):
+        if end > len(body) or not body.startswith(head[2], end):
             break
         chunks.append(body[head.end() : end])
-        at = line_end.end()
+        at = end + len(head[2])
     return None
 
 
