@@ -15,7 +15,7 @@ from speedmend.plans import steps
 from speedmend.plans.incremental import IncrementalSummaries
 from speedmend.plans.landing import LandingZone
 from speedmend.plans.publication import PublishedProfile
-from speedmend.plans.resumable import ResumableCorrection
+from speedmend.plans.resumable import resume
 from speedmend.plans.segment_releases import SegmentTable
 from speedmend.queries import audits, jobs, loading, models, outcomes, profiles, stages, streams, tuning
 from speedmend.session import build_session
@@ -24,9 +24,9 @@ from speedmend.sources import schemas
 from speedmend.sources.tables import Locations, Source, Tables
 from speedmend.sources.tilegroups import TilegroupFolders
 from speedmend.streaming.catalog import STREAMS
+from speedmend.tuning.search import with_winners
 
 _LOCATIONS = [field.name for field in fields(Locations) if field.name != "spark"]
-_SHOWN_ROWS = 200
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -53,9 +53,24 @@ def month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
-def _settings(args: argparse.Namespace) -> Settings:
+def file_limit(text: str) -> dict[str, int]:
+    """The limit of 'final_profiles=5000000' for that output, or of '5000000' for all four."""
+    output, _, rows = text.rpartition("=")
+    if int(rows) < 1 or output not in ("", *steps.OUTPUTS):
+        raise ValueError(f"{text} is no limit for an output")
+    return dict.fromkeys([output] if output else steps.OUTPUTS, int(rows))
+
+
+def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
     settings = Settings.from_dict(json.loads(args.settings.read_text())) if args.settings else DEFAULTS
-    return replace(settings, holiday_years=tuple(args.holiday_years)) if args.holiday_years else settings
+    if args.holiday_years:
+        settings = replace(settings, holiday_years=tuple(args.holiday_years))
+    return with_winners(spark.read.parquet(args.winners), settings) if args.winners else settings
+
+
+def _scratch(spark: SparkSession, args: argparse.Namespace) -> steps.Scratch:
+    limits = {output: rows for limit in args.rows_per_file for output, rows in limit.items()}
+    return steps.Scratch(spark, args.scratch, "overwrite" in args and args.overwrite, limits)
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
@@ -73,12 +88,12 @@ def _hand_over(result: DataFrame, args: argparse.Namespace) -> None:
 
 def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
     """Step 1: store the suspect segments' profiles and their observations by week bin."""
-    steps.summarize(_source(spark, args), steps.Scratch(spark, args.scratch), args.tilegroups, _settings(args))
+    steps.summarize(_source(spark, args), _scratch(spark, args), args.tilegroups, _settings(spark, args))
 
 
 def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
     """Step 2: flag and correct the bins that step 1 stored."""
-    steps.correct(steps.Scratch(spark, args.scratch), args.tilegroups, _settings(args))
+    steps.correct(_scratch(spark, args), args.tilegroups, _settings(spark, args))
 
 
 def _finalize(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -87,33 +102,34 @@ def _finalize(spark: SparkSession, args: argparse.Namespace) -> None:
         original = Tables(spark, args.tables).profile_table
     else:
         original = TilegroupFolders(spark, args.profiles, schemas.PROFILES)
-    steps.finalize(original, steps.Scratch(spark, args.scratch), args.tilegroups)
+    steps.finalize(original, _scratch(spark, args), args.tilegroups)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """All three steps, followed by a count of what they stored."""
-    scratch = steps.Scratch(spark, args.scratch)
-    totals = steps.run_all(_source(spark, args), scratch, args.tilegroups, _settings(args))
-    totals.orderBy("tilegroup").show(_SHOWN_ROWS, truncate=False)
+    totals = steps.run_all(_source(spark, args), _scratch(spark, args), args.tilegroups, _settings(spark, args))
+    if args.output:
+        totals.write.parquet(args.output)
+    else:
+        for line in [totals.columns, *totals.orderBy("tilegroup").collect()]:
+            print(*line, sep="\t")
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Steps 1 and 2 in waves of tilegroups, going on from wherever an earlier run stopped."""
-    correction = ResumableCorrection(_source(spark, args), args.folder, _settings(args))
-    correction.run(args.wave_size)
-    _hand_over(correction.corrections(), args)
+    resume(_source(spark, args), _scratch(spark, args), _settings(spark, args), args.wave_size)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the final profiles of the tilegroups that are new or have gained observations."""
-    published = PublishedProfile(spark, args.folder, _settings(args))
+    """Publish the final profiles of the tilegroups whose inputs or settings have changed."""
+    published = PublishedProfile(spark, args.folder, _settings(spark, args))
     print("published tilegroups:", published.update(_source(spark, args).inputs()))
     _hand_over(published.read(), args)
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """File delivered observations by tilegroup and quarantine the unusable ones."""
-    LandingZone(spark, args.folder).land(spark.read.schema(schemas.OBSERVATIONS).parquet(args.delivered))
+    LandingZone(spark, args.folder).land(spark.read.schema(schemas.OBSERVATIONS).parquet(args.delivered), args.part)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -126,8 +142,8 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _accumulate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add finished months of deliveries to the stored bin summaries of all segments."""
-    inputs, settings = _source(spark, args).inputs(), _settings(args)
+    """Add months of deliveries to the stored bin summaries of all segments."""
+    inputs, settings = _source(spark, args).inputs(), _settings(spark, args)
     calendar = holiday_calendar(inputs.holidays, settings.holiday_years)
     summaries = IncrementalSummaries(spark, args.folder, inputs.network, calendar)
     summaries.add_months(inputs.observations, *args.months)
@@ -161,28 +177,32 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    source, scratch, tuned, tables, state, output = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    source, scratch, chosen, tuned, tables, state, output = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     source.add_argument("--tables", help="a folder of flat Parquet tables, instead of the five locations")
     for name in _LOCATIONS:
         source.add_argument(f"--{name.replace('_', '-')}", metavar="LOCATION")
     scratch.add_argument("--scratch", required=True, help="the folder that holds the outputs of the steps")
-    scratch.add_argument("--tilegroups", type=tilegroup_range, metavar="FIRST-LAST", help="default: all")
+    scratch.add_argument("--rows-per-file", type=file_limit, action="append", default=[], metavar="[OUTPUT=]ROWS")
+    chosen.add_argument("--tilegroups", type=tilegroup_range, metavar="FIRST-LAST", help="default: all")
+    chosen.add_argument("--overwrite", action="store_true", help="replace what is stored for these tilegroups")
     tuned.add_argument("--settings", type=Path, help="a JSON file of settings that differ from the defaults")
+    tuned.add_argument("--winners", metavar="LOCATION", help="the stored result of tune_correction_parameters")
     tuned.add_argument("--holiday-years", type=int, nargs="+", metavar="YEAR", help="default: all")
     tables.add_argument("--tables", required=True, help="a folder of flat Parquet tables")
     state.add_argument("--folder", required=True, help="where the job keeps its progress and results")
     output.add_argument("--output", help="a new folder for a copy of the result; without it a few rows are shown")
 
-    command(_summarize, source, scratch, tuned)
-    command(_correct, scratch, tuned)
-    original = command(_finalize, scratch).add_mutually_exclusive_group(required=True)
+    command(_summarize, source, scratch, chosen, tuned)
+    command(_correct, scratch, chosen, tuned)
+    original = command(_finalize, scratch, chosen).add_mutually_exclusive_group(required=True)
     original.add_argument("--tables", help="a folder of flat Parquet tables")
     original.add_argument("--profiles", metavar="LOCATION")
-    command(_run, source, scratch, tuned)
-    resume = command(_resume, source, tuned, state, output)
-    resume.add_argument("--wave-size", type=int, default=40, help="tilegroups per wave")
+    command(_run, source, scratch, chosen, tuned).add_argument("--output", help="a new folder for the counts")
+    command(_resume, source, scratch, tuned).add_argument("--wave-size", type=int, default=40, help="tilegroups at once")
     command(_publish, source, tuned, state, output)
-    command(_land, state).add_argument("--delivered", required=True, help="Parquet files of whole deliveries")
+    land = command(_land, state)
+    land.add_argument("--delivered", required=True, help="Parquet files of observations")
+    land.add_argument("--part", default="", help="a name for these files, if the same days come in several parts")
     command(_merge, tables, state, output).add_argument("--release", required=True, help="the release's name")
     accumulate = command(_accumulate, source, tuned, state, output)
     accumulate.add_argument("--months", type=month, nargs="+", required=True, metavar="YYYY-MM")

@@ -5,12 +5,11 @@ into cells of similar vectors until no cell is crowded. Each seeker follows its
 levels and is compared exactly with the donors in those, so its cost grows only with the number of levels.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from speedmend.functions.speeds import DECIMALS
@@ -21,8 +20,6 @@ from speedmend.operators.screening import screen_profiles
 from speedmend.settings import DEFAULTS, Screen
 from speedmend.workspace import materialize
 
-_SAMPLE = 1000  # about this many of a cell's donors set the centres of its parts; all are then assigned
-_KMEANS_STEPS = 10
 _SEEKERS_PER_TASK = 2000
 _MATCH = "tilegroup bigint, segid bigint, donor_tilegroup bigint, donor_segid bigint, distance double"
 
@@ -31,18 +28,20 @@ _MATCH = "tilegroup bigint, segid bigint, donor_tilegroup bigint, donor_segid bi
 class DonorSearch:
     """Find `donors` for each seeker in its `probes` nearest cells of at most `cell_size` donors.
 
-    More probes or larger cells cost time and come closer to the truly nearest donors.
+    More probes or larger cells cost time and come closer to the truly nearest donors. A cell is divided into up
+    to `fanout` parts by `kmeans_steps` passes over all its donors.
     """
 
     donors: int = 5
     probes: int = 8
-    cell_size: int = 1024
+    cell_size: int = 512
     fanout: int = 16
+    kmeans_steps: int = 3
 
     def __post_init__(self) -> None:
         if self.probes < self.donors or self.fanout < 2:
             raise ValueError("probes must be at least the number of donors, and fanout at least 2")
-        if self.donors * (self.donors + 1) >= min(self.cell_size, _SAMPLE):
+        if self.donors * (self.donors + 1) >= self.cell_size:
             raise ValueError("a cell must be larger than the set of equal vectors that is kept")
 
 
@@ -64,28 +63,33 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left**2).sum(axis=1)[:, None] - 2 * left @ right.T + (right**2).sum(axis=1)
 
 
-def _central_vectors(sample: np.ndarray, parts: int) -> np.ndarray:
-    """The members nearest to the k-means centres. As each is a donor itself, no part can stay empty."""
-    points = np.unique(sample, axis=0)
-    groups = np.arange(len(points)) * parts // len(points)
-    for _ in range(_KMEANS_STEPS):
-        centres = np.array([points[groups == group].mean(axis=0) for group in np.unique(groups)])
-        groups = _squared_distances(points, centres).argmin(axis=1)
-    members = [points[groups == group] for group in np.unique(groups)]
-    return np.array([part[((part - part.mean(axis=0)) ** 2).sum(axis=1).argmin()] for part in members])
+def _as_centres(parts: DataFrame) -> Lookup:
+    return Lookup.of(parts.groupBy("cell").agg(F.sort_array(F.collect_list("centre")).alias("centres")), ["cell"])
 
 
-def _split_centres(donors: DataFrame, crowded: Lookup, search: DonorSearch) -> Lookup:
-    """For each crowded cell, the `centres` of the parts that it is divided into."""
+def _by_nearest_centre(donors: DataFrame, centres: Lookup) -> DataFrame:
+    def choice(centre: Column, part: Column) -> Column:
+        return F.struct(distance("vector", centre).alias("gap"), part.alias("part"))
 
-    def learn(sample: pd.DataFrame) -> pd.DataFrame:
-        parts = min(search.fanout, math.ceil(2 * sample["count"].iloc[0] / search.cell_size))
-        centres = _central_vectors(np.stack(sample["vector"]), parts)
-        return pd.DataFrame({"cell": [sample["cell"].iloc[0]], "centres": [centres.tolist()]})
+    nearest = F.array_min(F.transform("centres", choice))
+    return centres.join_skewed(donors).select("cell", "vector", F.inline(F.array(nearest)))
 
-    sample = crowded.join_skewed(donors).where(F.pmod(F.xxhash64("cell", *SEGMENT), "count") < _SAMPLE)
-    learned = sample.groupBy("cell").applyInPandas(learn, "cell string, centres array<array<double>>")
-    return Lookup.of(learned, ["cell"])
+
+def _split_centres(donors: DataFrame, cells: Lookup, search: DonorSearch) -> Lookup:
+    """For each of the cells, the `centres` of the parts that it is divided into, by k-means over all its donors.
+
+    In the end each centre moves to the donor nearest to it, so that no part can stay empty.
+    """
+    donors, draw = donors.select("cell", "vector"), F.xxhash64("cell", "vector")
+    parts = F.least(F.lit(search.fanout), F.ceil(2 * F.col("count") / search.cell_size) + 1)
+    drawn = cells.join_skewed(donors).groupBy("cell", F.pmod(draw, parts))
+    centres = _as_centres(drawn.agg(F.min_by("vector", draw).alias("centre")))
+    for _ in range(search.kmeans_steps):
+        speeds = _by_nearest_centre(donors, centres).select("cell", "part", F.posexplode("vector").alias("hour", "mph"))
+        means = speeds.groupBy("cell", "part", "hour").agg(F.avg("mph").alias("mph")).groupBy("cell", "part")
+        centres = _as_centres(means.agg(F.sort_array(F.collect_list(F.struct("hour", "mph"))).mph.alias("centre")))
+    nearest_donor = F.min(F.struct("gap", "vector")).vector.alias("centre")
+    return _as_centres(_by_nearest_centre(donors, centres).groupBy("cell", "part").agg(nearest_donor))
 
 
 def _into_parts(points: DataFrame, centres: Lookup) -> DataFrame:
@@ -101,12 +105,12 @@ def _into_parts(points: DataFrame, centres: Lookup) -> DataFrame:
 
 
 def _assign_cells(points: DataFrame, search: DonorSearch) -> DataFrame:
-    """Each donor in its one cell and each seeker in its nearest ones, with no cell crowded."""
+    """Each donor in its one cell and each seeker in its nearest ones, with no cell crowded. The root is always divided."""
     nearness = F.row_number().over(Window.partitionBy(SEGMENT).orderBy("gap", "cell"))
     points = materialize(points.withColumns({"gap": F.lit(0.0), "cell": F.lit("")}))
     while True:
         donors = points.where("NOT suspect")
-        crowded = Lookup.of(donors.groupBy("cell").count().where(F.col("count") > search.cell_size), ["cell"])
+        crowded = Lookup.of(donors.groupBy("cell").count().where(f"cell = '' OR count > {search.cell_size}"), ["cell"])
         if crowded.rows.isEmpty():
             return points
         moved = _into_parts(points, _split_centres(donors, crowded, search)).withColumn("nearness", nearness)

@@ -13,7 +13,7 @@ from speedmend.functions import week
 from speedmend.functions.speeds import MPH_PER_KPH, to_mph
 from speedmend.keys import BIN, SEGMENT
 from speedmend.operators.lookup import Lookup
-from speedmend.operators.network import road_class
+from speedmend.operators.road_classes import road_class
 from speedmend.workspace import materialize
 
 # How much evidence it takes for an effect to get half its weight: in segment bins, then in observations.

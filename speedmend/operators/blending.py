@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from speedmend.functions import week
 from speedmend.operators.lookup import Lookup
+from speedmend.operators.road_classes import by_road_class
 from speedmend.operators.rules import SOUND, VERY_NOISY, nearby, spread_flags
-from speedmend.settings import DEFAULTS
+from speedmend.settings import DEFAULTS, Settings
 
 PEERS = ("tilegroup", "dws", "epoch")
 
@@ -48,14 +49,16 @@ def chosen_speed(peer_speed: str = "speed_epc") -> Column:
     )
 
 
-def blend(with_peers: DataFrame, rows: int = DEFAULTS.blend_rows) -> DataFrame:
+def blend(with_peers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add `flags`, the moving mean `speed_smooth` of the chosen speeds, and the resulting `merged_speed`.
 
     Only flagged bins take the moving mean. `speed` turns from the sum of the bin's paces into their mean, in
     hours per mile.
     """
-    frame = nearby(rows)
-    smoothed = {"speed_smooth": F.avg(chosen_speed()).over(frame), "flags": spread_flags(frame)}
+    smoothed = {
+        "speed_smooth": by_road_class(settings, lambda own: F.avg(chosen_speed()).over(nearby(own.blend_rows))),
+        "flags": by_road_class(settings, lambda own: spread_flags(nearby(own.blend_rows))),
+    }
     merged = F.when(F.col("flags") == SOUND, F.col("profile_speed")).otherwise(F.col("speed_smooth"))
     mean_pace = F.try_divide("speed", "cnts")
     return with_peers.withColumns(smoothed).withColumns({"merged_speed": merged, "speed": mean_pace})

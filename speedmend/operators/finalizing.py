@@ -21,10 +21,18 @@ def profile_changes(corrections: DataFrame) -> Lookup:
     return Lookup.of(packed, SEGMENT)
 
 
+def _beside_changes(profiles: DataFrame, changes: Lookup) -> DataFrame:
+    if changes.fits_broadcast:
+        return changes.join(profiles, "left")
+    changed = changes.join(changes.key_filter.passing(profiles), "left").repartitionByRange(*SEGMENT)
+    return changed.unionByName(changes.key_filter.failing(profiles), allowMissingColumns=True)
+
+
 def apply_changes(profiles: DataFrame, changes: Lookup) -> DataFrame:
     """Every profile row with its final `mph`, its `flags` and the `stored_mph` that it came with.
 
-    Unflagged bins keep their speed, as do flagged ones for which there is no replacement.
+    Unflagged bins keep their speed, as do flagged ones for which there is no replacement. Segments without changes
+    go from scan to output without a shuffle, and profiles that come in runs of one tilegroup stay so.
     """
     index = (F.array_position("flagged_bins", F.col("binid")) - 1).cast("int")
     final = {
@@ -32,4 +40,4 @@ def apply_changes(profiles: DataFrame, changes: Lookup) -> DataFrame:
         "mph": F.coalesce(F.get("new_mph", index), "mph"),
         "flags": F.coalesce(F.get("new_flags", index), F.lit(SOUND)),
     }
-    return changes.join(profiles, "left").withColumns(final).drop("flagged_bins", "new_mph", "new_flags")
+    return _beside_changes(profiles, changes).withColumns(final).drop("flagged_bins", "new_mph", "new_flags")

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from speedmend.operators.key_filter import KeyFilter
 from speedmend.operators.skew import salted_join
 from speedmend.workspace import materialize
 
@@ -76,6 +78,15 @@ class Lookup:
         side = F.broadcast(self.rows) if self.fits_broadcast else self.rows.hint("merge")
         return facts.join(side, self.keys, how)
 
-    def join_skewed(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """Join facts of which one key may hold any share, such as observations."""
-        return self.join(facts, how) if self.fits_broadcast else salted_join(facts, self.rows, self.keys, how)
+    def join_skewed(self, facts: DataFrame, how: str = "inner", loads: DataFrame | None = None) -> DataFrame:
+        """Join facts of which one key may hold any share, such as observations. See `salted_join` for `loads`."""
+        return self.join(facts, how) if self.fits_broadcast else salted_join(facts, self.rows, self.keys, how, loads)
+
+    @cached_property
+    def key_filter(self) -> KeyFilter:
+        """The keys in a form that can be broadcast however many they are."""
+        return KeyFilter(self.rows.select(self.keys))
+
+    def narrow(self, facts: DataFrame) -> DataFrame:
+        """The facts that have a row here, and perhaps a few others, without shuffling any."""
+        return self.select().join(facts, "left_semi") if self.fits_broadcast else self.key_filter.passing(facts)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from speedmend.functions import week
 from speedmend.functions.speeds import holds, ratio_exceeds
 from speedmend.keys import BIN, SEGMENT
-from speedmend.operators.smoothing import with_adaptive_speed
+from speedmend.operators.road_classes import by_road_class
+from speedmend.operators.smoothing import adaptive_speeds
 from speedmend.settings import DEFAULTS, Rules, Settings
 
 SOUND, SPIKE, NOISY, VERY_NOISY, NEIGHBOUR = FLAGS = range(5)
@@ -24,23 +25,23 @@ def nearby(rows: int, series: Sequence[str] = tuple(SEGMENT)) -> WindowSpec:
 
 
 def beside_profile(sums: DataFrame, targets: DataFrame, unobserved_too: bool = False) -> DataFrame:
-    """Every observed bin with its `profile_speed`, `stdev` and `limz`, if it is `in_profile`.
+    """Every observed bin with its `profile_speed`, `stdev`, `limz` and any `road_class`, if it is `in_profile`.
 
     The others are kept because they still inform the smoothing of their neighbours. With `unobserved_too` the
     rest of the profile's week is added, with `cnts` 0.
     """
+    road_class = {"road_class"} & set(targets.columns)
     profile = (
         targets.where(week.in_bins(week.WEEK))
-        .selectExpr(*BIN, "speedmph AS profile_speed", "stdev", "limz", "true AS in_profile")
+        .selectExpr(*BIN, "speedmph AS profile_speed", "stdev", "limz", "true AS in_profile", *road_class)
         .hint("merge")
     )
     return sums.join(profile, BIN, "full").fillna({"cnts": 0}) if unobserved_too else sums.join(profile, BIN, "left")
 
 
-def with_noise(aligned: DataFrame, rows: int, series: Sequence[str] = tuple(SEGMENT)) -> DataFrame:
-    """The bins that are in the profile, with `stdev_smooth`: the largest deviation within that many rows."""
-    in_profile = aligned.where("in_profile").drop("in_profile")
-    return in_profile.withColumn("stdev_smooth", F.max("stdev").over(nearby(rows, series)))
+def noise(rows: int, series: Sequence[str] = tuple(SEGMENT)) -> Column:
+    """The largest deviation within that many rows, which outputs call `stdev_smooth`."""
+    return F.max("stdev").over(nearby(rows, series))
 
 
 def is_noisy(sd: Column | float, points: int) -> Column:
@@ -69,13 +70,18 @@ def spread_flags(frame: WindowSpec) -> Column:
 
 
 def _with_rule(aligned: DataFrame, settings: Settings) -> DataFrame:
-    return with_noise(aligned, settings.noise_rows).withColumn("rule", strongest_rule(settings.rules))
+    return (
+        aligned.where("in_profile")
+        .drop("in_profile")
+        .withColumn("stdev_smooth", by_road_class(settings, lambda own: noise(own.noise_rows)))
+        .withColumn("rule", by_road_class(settings, lambda own: strongest_rule(own.rules)))
+    )
 
 
 def flag_bins(sums: DataFrame, targets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The harmonic sums that have a target bin, with the inputs of the rules, their `rule` and `flags`."""
     judged = _with_rule(beside_profile(sums, targets, settings.assess_unobserved), settings)
-    return judged.withColumn("flags", spread_flags(nearby(settings.blend_rows)))
+    return judged.withColumn("flags", by_road_class(settings, lambda own: spread_flags(nearby(own.blend_rows))))
 
 
 def assess_bins(sums: DataFrame, targets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -83,5 +89,9 @@ def assess_bins(sums: DataFrame, targets: DataFrame, settings: Settings = DEFAUL
 
     Smoothing and judging share one shuffle by segment.
     """
-    smoothed = with_adaptive_speed(beside_profile(sums, targets, settings.assess_unobserved), settings.window)
-    return _with_rule(smoothed.drop("radius", "window_cnts"), settings)
+    windows = list(dict.fromkeys(own.window for own in settings.variants()))
+    smoothed = adaptive_speeds(beside_profile(sums, targets, settings.assess_unobserved), windows)
+    if len(windows) > 1:
+        is_own = "min_points = {0.min_points} AND max_radius = {0.max_radius}".format
+        smoothed = smoothed.where(by_road_class(settings, lambda own: F.expr(is_own(own.window))))
+    return _with_rule(smoothed.drop("min_points", "max_radius", "radius", "window_cnts"), settings)

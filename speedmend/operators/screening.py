@@ -7,7 +7,10 @@ from speedmend.functions import week
 from speedmend.functions.speeds import exceeds, holds, reference_speed
 from speedmend.keys import BIN, SEGMENT
 from speedmend.operators.lookup import Lookup
-from speedmend.settings import DEFAULTS, Screen
+from speedmend.operators.road_classes import by_road_class
+from speedmend.settings import DEFAULTS, Screen, Settings
+
+_IS_SUSPECT = "by_variability OR by_ratio"
 
 
 def slot_variability(profiles: DataFrame, screen: Screen = DEFAULTS.screen) -> DataFrame:
@@ -53,44 +56,60 @@ def spiky_segments(profiles: DataFrame, screen: Screen = DEFAULTS.screen) -> Dat
     )
 
 
-def screen_scores(profiles: DataFrame, screen: Screen = DEFAULTS.screen) -> DataFrame:
-    """One row per segment with what the screens judge: `max_sd` and `max_ratio`, null if undefined.
+def screen_scores(profiles: DataFrame) -> DataFrame:
+    """One row per segment with what the screens judge: `max_sd` and `max_ratio`, null if undefined, and `lone_speed`.
 
     The ratio is taken over all `bins`, those of the extra day included. `limz`, which the spike rule uses
-    later, is the reference speed of the week alone.
+    later, is the reference speed of the week alone. One scan feeds both screens: it is reduced by speed for the
+    percentiles, and by time of day for the deviations.
     """
-    deviations = slot_variability(profiles, screen).groupBy(SEGMENT).agg(F.max("sd_mph").alias("max_sd"))
-    p85 = reference_speed("mph", "bins")
+    workday_slot = F.when(week.in_bins(week.WORKDAYS) & F.isnotnull("mph"), week.slot())
+    of_slot = F.isnotnull("epoch")
+    p85 = reference_speed("speed", "bins")
     # Below a negative reference speed it is the lowest speed that has the largest ratio.
-    max_ratio = F.greatest(F.try_divide(F.max("mph"), p85), F.try_divide(F.min("mph"), p85))
-    ratios = (
-        _bins_by_speed(profiles)
+    max_ratio = F.greatest(F.try_divide(F.max("speed"), p85), F.try_divide(F.min("speed"), p85))
+    return (
+        profiles.withColumns({"speed": F.col("mph"), "epoch": workday_slot})
+        .groupingSets([[*SEGMENT, "speed"], [*SEGMENT, "epoch"]], *SEGMENT, "speed", "epoch")
+        .agg(
+            (F.grouping("speed") == 0).alias("of_speed"),
+            F.count("*").alias("bins"),
+            F.count_if(F.col("binid") < week.WEEK_BINS).alias("week_bins"),
+            F.stddev_samp("mph").alias("sd_mph"),
+        )
         .repartition(*SEGMENT)
         .groupBy(SEGMENT)
         .agg(
-            F.sum("bins").cast("int").alias("bins"),
+            F.sum(F.when(F.col("of_speed"), F.col("bins"))).cast("int").alias("bins"),
             max_ratio.alias("max_ratio"),
-            reference_speed("mph", "week_bins").alias("limz"),
+            reference_speed("speed", "week_bins").alias("limz"),
+            F.max(F.when(of_slot, F.col("sd_mph"))).alias("max_sd"),
+            F.bool_or(of_slot & (F.col("bins") == 1)).alias("lone_speed"),
         )
     )
-    return ratios.join(deviations.hint("merge"), SEGMENT, "left")
 
 
-def screen_verdicts(sd_limit: Column | float, ratio_limit: Column | float) -> dict[str, Column]:
-    """`by_variability` and `by_ratio` for rows of `screen_scores`; neither is ever null."""
+def screen_verdicts(screen: Screen) -> dict[str, Column]:
+    """`by_variability` and `by_ratio` for rows of `screen_scores`, never null. The screen may consist of columns."""
+    lone = F.col("lone_speed") & F.lit(screen.lone_speed_is_variable)
     return {
-        "by_variability": holds(exceeds(F.col("max_sd"), sd_limit)),
-        "by_ratio": holds(exceeds(F.col("max_ratio"), ratio_limit)),
+        "by_variability": holds(exceeds(F.col("max_sd"), screen.sd_limit) | lone),
+        "by_ratio": holds(exceeds(F.col("max_ratio"), screen.ratio_limit)),
     }
 
 
 def screen_profiles(profiles: DataFrame, screen: Screen = DEFAULTS.screen) -> DataFrame:
     """Every segment with its scores, the verdict of each screen and whether that makes it `suspect`."""
-    return (
-        screen_scores(profiles, screen)
-        .withColumns(screen_verdicts(screen.sd_limit, screen.ratio_limit))
-        .withColumn("suspect", F.expr("by_variability OR by_ratio"))
-    )
+    return screen_scores(profiles).withColumns(screen_verdicts(screen)).withColumn("suspect", F.expr(_IS_SUSPECT))
+
+
+def suspects_by_road_class(scores: DataFrame, settings: Settings) -> DataFrame:
+    """The rows of `screen_scores` that the screen of their `road_class` finds suspect, with its verdicts."""
+    verdicts = {
+        name: by_road_class(settings, lambda own, name=name: screen_verdicts(own.screen)[name])
+        for name in screen_verdicts(settings.screen)
+    }
+    return scores.withColumns(verdicts).where(_IS_SUSPECT)
 
 
 def find_candidates(profiles: DataFrame, screen: Screen = DEFAULTS.screen) -> DataFrame:
@@ -98,7 +117,9 @@ def find_candidates(profiles: DataFrame, screen: Screen = DEFAULTS.screen) -> Da
     return screen_profiles(profiles, screen).where("suspect").drop("suspect")
 
 
-def candidate_weeks(profiles: DataFrame, candidates: Lookup) -> DataFrame:
-    """The week bins of the candidates with their reference speed: the targets of the correction."""
-    weeks = candidates.select("limz").join(profiles.where(F.col("binid") < week.WEEK_BINS))
-    return weeks.selectExpr(*BIN, "mph AS speedmph", "points", "stddev AS stdev", "weekcount", "limz")
+def candidate_weeks(profiles: DataFrame, candidates: Lookup, *carried: str) -> DataFrame:
+    """The week bins of the candidates with their reference speed and `carried` columns: the correction's targets."""
+    in_week = profiles.where(F.col("binid") < week.WEEK_BINS)
+    wanted = in_week if candidates.fits_broadcast else candidates.narrow(in_week)
+    weeks = candidates.select("limz", *carried).join(wanted)
+    return weeks.selectExpr(*BIN, "mph AS speedmph", "points", "stddev AS stdev", "weekcount", "limz", *carried)

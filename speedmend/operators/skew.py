@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speedmend.workspace import materialize
@@ -11,25 +11,31 @@ from speedmend.workspace import materialize
 _PIECES_PER_TASK = 4
 
 
-def busy_keys(facts: DataFrame, keys: Sequence[str], pieces: int) -> DataFrame:
+def busy_keys(facts: DataFrame, keys: Sequence[str], pieces: int, rows: Column | None = None) -> DataFrame:
     """The `key_hash` of each key with more than 1 / `pieces` of the rows, and the `salts` that it needs.
 
-    Fewer than `pieces` keys can be that busy, whatever the size of the data. Hashing lets null keys count too.
+    Facts that are counted already say how many `rows` each stands for. Fewer than `pieces` keys can be that busy,
+    whatever the size of the data. Hashing lets null keys count too.
     """
-    loads = facts.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    load = F.count("*") if rows is None else F.sum(rows)
+    loads = facts.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(load.alias("count"))
     piece_size = loads.select(F.sum("count") / pieces).scalar()
     salts = F.ceil(F.col("count") / piece_size).cast("int")
     return loads.select("key_hash", salts.alias("salts")).where("salts > 1")
 
 
-def salted_join(facts: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner", loads: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, left semi or left anti join in which each key gets tasks in proportion to its facts.
 
     Only the side's rows for busy keys are copied. A fact's salt comes from its input partition, so that even
-    identical rows spread and a repeated task salts alike. The facts' keys are read once more to count them.
+    identical rows spread and a repeated task salts alike. The facts' keys are read once more to count them,
+    unless `loads` gives their number of `observations`.
     """
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    busy = F.broadcast(materialize(busy_keys(facts, keys, _PIECES_PER_TASK * tasks)))
+    pieces = _PIECES_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = busy_keys(facts, keys, pieces) if loads is None else busy_keys(loads, keys, pieces, loads.observations)
+    busy = F.broadcast(materialize(counted))
 
     def with_salts(rows: DataFrame) -> DataFrame:
         return rows.join(busy, F.xxhash64(*keys) == F.col("key_hash"), "left").drop("key_hash")

@@ -7,21 +7,33 @@ counts per speed, which each input task works out for itself; no task ever sees
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from speedmend.functions.speeds import REFERENCE_QUANTILE, ratio_exceeds, reference_speed
+from speedmend.functions.speeds import REFERENCE_QUANTILE, exceeds, ratio_exceeds, reference_speed, to_mph
 from speedmend.keys import SEGMENT
 from speedmend.operators.lookup import Lookup
-from speedmend.settings import DEFAULTS
+from speedmend.settings import DEFAULTS, Settings
+from speedmend.workspace import materialize
+
+
+def measured(observations: DataFrame) -> DataFrame:
+    """The observations that have a segment and a speed."""
+    return observations.where("segid IS NOT NULL AND kph IS NOT NULL")
 
 
 def speed_counts(observations: DataFrame) -> DataFrame:
     """How often (`cnts`) each segment was observed at each speed."""
-    measured = observations.where("segid IS NOT NULL AND kph IS NOT NULL")
-    return measured.groupBy(*SEGMENT, "kph").agg(F.count("*").alias("cnts"))
+    return measured(observations).groupBy(*SEGMENT, "kph").agg(F.count("*").alias("cnts"))
 
 
 def reference_speeds(counts: DataFrame) -> DataFrame:
-    """Each segment's exact reference speed `p85_kph`, from counts per speed."""
-    return counts.repartition(*SEGMENT).groupBy(SEGMENT).agg(reference_speed("kph", "cnts").alias("p85_kph"))
+    """Each segment's exact reference speed `p85_kph` and its number of `observations`, from counts per speed."""
+    totals = reference_speed("kph", "cnts").alias("p85_kph"), F.sum("cnts").alias("observations")
+    return counts.repartition(*SEGMENT).groupBy(SEGMENT).agg(*totals)
+
+
+def trim_ratio_of_segment(settings: Settings) -> Column:
+    """The ratio of the lowest speed band that the segment's `p85_kph` is below, or else the general one."""
+    bands = [F.when(exceeds(F.lit(mph), to_mph("p85_kph")), ratio) for mph, ratio in sorted(settings.slow_road_trims)]
+    return F.coalesce(*bands, F.lit(settings.trim_ratio)).cast("double")
 
 
 def within_trim(ratio: Column | float = DEFAULTS.trim_ratio) -> Column:
@@ -29,10 +41,17 @@ def within_trim(ratio: Column | float = DEFAULTS.trim_ratio) -> Column:
     return ~ratio_exceeds("kph", "p85_kph", ratio)
 
 
-def trim_highs(observations: DataFrame, ratio: float = DEFAULTS.trim_ratio) -> DataFrame:
-    """The observations that pass the trim, each with the `p85_kph` that its segment had before it."""
-    thresholds = Lookup.of(reference_speeds(speed_counts(observations)), SEGMENT)
-    return thresholds.join_skewed(observations).where(within_trim(ratio))
+def trim_highs(
+    observations: DataFrame, ratio: float = DEFAULTS.trim_ratio, places: DataFrame | None = None
+) -> DataFrame:
+    """The observations that pass the trim, each with the `p85_kph` that its segment had before it.
+
+    With `places`, one row per `segid`, only their segments are kept, and their columns are added in the same join.
+    """
+    thresholds = materialize(reference_speeds(speed_counts(observations)))
+    side = thresholds.drop("observations")
+    lookup = Lookup.of_kept(side, SEGMENT) if places is None else Lookup.of(side.join(places, "segid"), SEGMENT)
+    return lookup.join_skewed(measured(observations), loads=thresholds).where(within_trim(ratio))
 
 
 def _with_rank(counts: DataFrame) -> DataFrame:

@@ -4,16 +4,18 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from speedmend.keys import BIN, SEGMENT
 from speedmend.operators.blending import blend, with_peer_speed
 from speedmend.operators.finalizing import apply_changes, profile_changes
 from speedmend.operators.holidays import drop_holidays, holiday_calendar
 from speedmend.operators.lookup import Lookup
+from speedmend.operators.road_classes import by_road_class, road_class
 from speedmend.operators.rules import assess_bins, flag_bins
-from speedmend.operators.screening import candidate_weeks, find_candidates
+from speedmend.operators.screening import candidate_weeks, screen_scores, suspects_by_road_class
 from speedmend.operators.summaries import harmonic_sums
-from speedmend.operators.trimming import reference_speeds, speed_counts, within_trim
+from speedmend.operators.trimming import measured, reference_speeds, speed_counts, trim_ratio_of_segment, within_trim
 from speedmend.settings import DEFAULTS, Settings
 from speedmend.sources.tables import Inputs
 from speedmend.workspace import materialize
@@ -25,7 +27,7 @@ def correct_bins(sums: DataFrame, targets: DataFrame, settings: Settings = DEFAU
     Blending works on ranges of segments, so the result can be stored by tilegroup without another shuffle.
     """
     assessed = materialize(assess_bins(sums.select(*BIN, "country_code", "speed", "cnts"), targets, settings))
-    return blend(with_peer_speed(assessed).repartitionByRange(*SEGMENT), settings.blend_rows)
+    return blend(with_peer_speed(assessed).repartitionByRange(*SEGMENT), settings)
 
 
 @dataclass(frozen=True)
@@ -35,15 +37,29 @@ class Correction:
     inputs: Inputs
     settings: Settings = DEFAULTS
 
+    @cached_property
+    def suspects(self) -> Lookup:
+        """The segments that fail a screen, with their scores and their place, where known."""
+        scores = self.inputs.network.with_place(screen_scores(self.inputs.profiles))
+        classed = scores.withColumn("road_class", F.when(F.col("listed"), road_class()))
+        return Lookup.of(suspects_by_road_class(classed, self.settings), SEGMENT)
+
+    @cached_property
+    def _relevant(self) -> DataFrame:
+        """The measured observations, of which nearly all that belong to other segments end at the scan."""
+        return self.suspects.narrow(measured(self.inputs.observations))
+
+    @cached_property
+    def _observed(self) -> DataFrame:
+        """The suspects and whatever other segments `_relevant` holds, with the number of their `observations`."""
+        speeds = reference_speeds(speed_counts(self._relevant))
+        both = self.suspects.rows.join(speeds.hint("merge"), SEGMENT, "full")
+        return materialize(both.withColumn("own_trim", by_road_class(self.settings, trim_ratio_of_segment)))
+
     @cached_property
     def candidates(self) -> Lookup:
-        """The suspect segments with their scores, their place and their observed `p85_kph`, where known."""
-        return Lookup.of(
-            find_candidates(self.inputs.profiles, self.settings.screen)
-            .join(reference_speeds(speed_counts(self.inputs.observations)).hint("merge"), SEGMENT, "left")
-            .transform(self.inputs.network.with_place),
-            SEGMENT,
-        )
+        """The suspects with their observed `p85_kph`, where known, and the ratio `own_trim` that applies to them."""
+        return Lookup.of_kept(self._observed.where("by_ratio IS NOT NULL").drop("observations"), SEGMENT)
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -53,14 +69,14 @@ class Correction:
     @cached_property
     def targets(self) -> DataFrame:
         """Step 1: the profile weeks of the candidates."""
-        return candidate_weeks(self.inputs.profiles, self.candidates)
+        return candidate_weeks(self.inputs.profiles, self.suspects, "road_class")
 
     @cached_property
     def kept_observations(self) -> DataFrame:
         """The candidates' observations in local time, without holidays and extreme highs."""
-        timed = self.inputs.observations.where("minute IS NOT NULL")
-        placed = self.candidates.where("has_zone").join_skewed(timed)
-        trimmed = placed.where(within_trim(self.settings.trim_ratio))
+        timed = self._relevant.where("minute IS NOT NULL")
+        placed = self.candidates.where("has_zone").join_skewed(timed, loads=self._observed)
+        trimmed = placed.where(within_trim(F.col("own_trim")))
         return drop_holidays(self.inputs.network.with_local_time(trimmed), self.calendar)
 
     @cached_property
@@ -77,7 +93,7 @@ class Correction:
     def assessed(self) -> DataFrame:
         """The observed bins of the targets with their rule, smoothed speed, country and road class."""
         assessed = assess_bins(self.sums, self.targets, self.settings)
-        return self.candidates.select("country_code", "frc").join(assessed)
+        return self.suspects.select("country_code", "frc").join(assessed)
 
     @cached_property
     def with_peers(self) -> DataFrame:
@@ -87,7 +103,7 @@ class Correction:
     @cached_property
     def corrections(self) -> DataFrame:
         """Step 2: the assessed bins with their flags and with their replacements blended in."""
-        return blend(self.with_peers, self.settings.blend_rows)
+        return blend(self.with_peers, self.settings)
 
     @cached_property
     def changes(self) -> Lookup:
@@ -102,4 +118,5 @@ class Correction:
     @cached_property
     def final_candidate_profiles(self) -> DataFrame:
         """The rows of `final_profiles` that belong to candidates, the only segments that can change."""
-        return apply_changes(self.candidates.join(self.inputs.profiles, "left_semi"), self.changes)
+        profiles = self.suspects.join(self.suspects.narrow(self.inputs.profiles), "left_semi")
+        return apply_changes(profiles, self.changes)

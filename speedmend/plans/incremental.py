@@ -2,7 +2,8 @@
 
 A new month moves a segment's reference speed and so changes which earlier observations pass the trim.
 The state therefore holds untrimmed counts per segment, bin and speed. They add up across months, stop
-growing once a segment has shown its range of speeds, and are enough to redo the trim exactly.
+growing once a segment has shown its range of speeds, and are enough to redo the trim exactly. A second, much
+smaller table of counts per segment and speed gives the reference speeds.
 """
 
 from dataclasses import dataclass
@@ -13,22 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speedmend.concurrency import run_together
+from speedmend.functions.fingerprints import fingerprint
 from speedmend.functions.speeds import MPH_PER_KPH, pace
 from speedmend.keys import BIN, SEGMENT
 from speedmend.operators.holidays import mark_holidays
 from speedmend.operators.lookup import Lookup
 from speedmend.operators.network import RoadNetwork
-from speedmend.operators.trimming import reference_speeds, within_trim
+from speedmend.operators.trimming import measured, reference_speeds, within_trim
 from speedmend.settings import DEFAULTS
-from speedmend.sources.journal import BatchTable, Journal
-from speedmend.sources.schemas import BIGINT, INT, schema_of
+from speedmend.sources.journal import Journal
+from speedmend.sources.schemas import BIGINT, INT, no_rows, schema_of
+from speedmend.workspace import materialize
 
-# Observations on a holiday or without a time have a null bin: they count towards the reference speed only.
-_STATE = schema_of(tilegroup=BIGINT, segid=BIGINT, binid=INT, kph=INT, cnts=BIGINT)
-
-
-def _total(counts: DataFrame, *keys: str) -> DataFrame:
-    return counts.groupBy(*keys).agg(F.sum("cnts").alias("cnts"))
+# Observations on a holiday or without a time are in the second table only: they count towards the reference speed.
+_STATE = {
+    "by_bin": schema_of(tilegroup=BIGINT, segid=BIGINT, binid=INT, kph=INT, cnts=BIGINT),
+    "by_speed": schema_of(tilegroup=BIGINT, segid=BIGINT, kph=INT, cnts=BIGINT),
+}
 
 
 def delivery_months(observations: DataFrame) -> list[date]:
@@ -47,35 +49,56 @@ class IncrementalSummaries:
     calendar: DataFrame
 
     @property
-    def _state(self) -> BatchTable:
-        return BatchTable(Journal(self.spark, self.folder), _STATE, lambda rows: _total(rows, *BIN, "kph"))
-
-    def _counts(self, observations: DataFrame, month: date) -> DataFrame:
-        first_day = F.lit(month.replace(day=1))
-        delivered = F.col("delivery_date")
-        in_month = (delivered >= first_day) & (delivered < F.add_months(first_day, 1))
-        placed = self.network.zoned.join_skewed(observations.where(in_month & F.isnotnull("kph")))
-        return (
+    def _journal(self) -> Journal:
+        return Journal(self.spark, self.folder)
+
+    def state(self, table: str) -> DataFrame:
+        """The stored counts 'by_bin' or 'by_speed', with one row per key."""
+        newest = next(self._journal.newest_first(), None)
+        reader = self.spark.read.schema(_STATE[table])
+        return reader.parquet(f"{newest.folder}/{table}") if newest else no_rows(self.spark, _STATE[table])
+
+    def _merge(self, delivered: DataFrame, folder: str) -> None:
+        placed = self.network.zoned.join_skewed(measured(delivered))
+        counts = materialize(
             mark_holidays(self.network.with_local_time(placed), self.calendar)
             .groupBy(*SEGMENT, F.expr("IF(on_holiday, NULL, binid) AS binid"), "kph")
             .agg(F.count("*").alias("cnts"))
         )
 
+        def write(table: str) -> None:
+            *keys, cnts = _STATE[table].names
+            both = self.state(table).union(counts.select(*keys, cnts).dropna())
+            both.groupBy(keys).agg(F.sum(cnts).alias(cnts)).write.parquet(f"{folder}/{table}")
+
+        run_together(self.spark, *[partial(write, table) for table in _STATE])
+
     def add_months(self, observations: DataFrame, *months: date) -> None:
-        """Merge in the deliveries of finished calendar months, reading no others. A repeat is ignored.
+        """Merge the deliveries of these calendar months into the state, one month at a time, reading no others.
 
-        Each month is a job and a batch of its own. As their order does not matter, they run side by side.
+        Each day of deliveries counts once, so a month can be offered while it is under way and again later.
+        A day that comes again with other rows is refused, along with the rest of its month.
         """
-        batches = {f"{month:%Y-%m}": self._counts(observations, month) for month in months}
-        run_together(self.spark, *[partial(self._state.add, name, rows) for name, rows in batches.items()])
-        self._state.compact()
+        taken = {day: content for entry in self._journal.newest_first() for day, content in entry.facts["days"].items()}
+        delivered = F.col("delivery_date")
+        for month in months:
+            first_day = F.lit(month.replace(day=1))
+            in_month = observations.where((delivered >= first_day) & (delivered < F.add_months(first_day, 1)))
+            by_day = in_month.groupBy(delivered).agg(fingerprint(*SEGMENT, "minute", "kph"))
+            offered = {day.isoformat(): content for day, content in by_day.collect()}
+            if changed := sorted(day for day, content in offered.items() if taken.get(day, content) != content):
+                raise FileExistsError(f"{self.folder} has taken in other deliveries for {', '.join(changed)}")
+            if new := {day: content for day, content in offered.items() if day not in taken}:
+                folder = self._journal.new_folder()
+                self._merge(in_month.where(delivered.isin([date.fromisoformat(day) for day in new])), folder)
+                self._journal.record(f"{month:%Y-%m}", folder, days=new)
+                taken |= new
 
     def read(self, trim_ratio: float = DEFAULTS.trim_ratio) -> DataFrame:
         """Each bin's `cnts` and sum of paces `speed` after trimming by the reference speed `thresh`."""
-        counts = self._state.unmerged()
-        thresholds = Lookup.of(reference_speeds(_total(counts, *SEGMENT, "kph")), SEGMENT)
+        thresholds = Lookup.of(reference_speeds(self.state("by_speed")).drop("observations"), SEGMENT)
         return (
-            thresholds.join_skewed(counts.where("binid IS NOT NULL"))
+            thresholds.join(self.state("by_bin"))
             .where(within_trim(trim_ratio))
             .groupBy(BIN)
             .agg(

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from speedmend.concurrency import run_together
 from speedmend.functions.clock import delivery_delay
+from speedmend.functions.fingerprints import fingerprint
 from speedmend.operators.lookup import Lookup
 from speedmend.sources.schemas import OBSERVATIONS, STRING, extended
 from speedmend.sources.tilegroups import TilegroupFolders, folder_name
+from speedmend.workspace import materialize
 
 MAX_DELAY_DAYS = 365
 ACCEPTED = "accepted"
 _DELIVERY = ["tilegroup", "delivery_date"]
+_LANDED = extended(OBSERVATIONS, part=STRING)
 
 
 def landing_status() -> Column:
@@ -28,12 +31,22 @@ def landing_status() -> Column:
     )
 
 
-def _append_new_deliveries(target: TilegroupFolders, rows: DataFrame) -> None:
-    if target.tilegroups():
-        first, last = rows.agg(F.min("delivery_date"), F.max("delivery_date")).first()
-        landed = target.read().where(F.col("delivery_date").between(first, last)).select(_DELIVERY)
-        rows = Lookup.of(landed.distinct(), _DELIVERY).join_skewed(rows, "left_anti")
-    target.append(rows)
+def _not_yet_landed(target: TilegroupFolders, offered: DataFrame, part: str) -> DataFrame:
+    """The offered rows without the deliveries that the target holds. These must be offered as they were landed."""
+    if not target.tilegroups():
+        return offered
+    content = fingerprint(*OBSERVATIONS.names)
+    offers = materialize(offered.groupBy(_DELIVERY).agg(content.alias("offered")))
+    first, last = offers.agg(F.min("delivery_date"), F.max("delivery_date")).first()
+    same_part = F.coalesce("part", F.lit("")) == part
+    stored = target.read().where(F.col("delivery_date").between(first, last) & same_part)
+    landed = Lookup.of(stored.groupBy(_DELIVERY).agg(content.alias("landed")).join(offers, _DELIVERY), _DELIVERY)
+    if changed := landed.rows.where("offered != landed").orderBy(_DELIVERY).first():
+        raise FileExistsError(
+            f"other rows have been landed for tilegroup {changed.tilegroup} on {changed.delivery_date};"
+            " land a further part of a delivery under a name of its own"
+        )
+    return landed.select().join_skewed(offered, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -45,25 +58,24 @@ class LandingZone:
 
     @property
     def accepted(self) -> TilegroupFolders:
-        return TilegroupFolders(self.spark, f"{self.folder}/observations", OBSERVATIONS)
+        return TilegroupFolders(self.spark, f"{self.folder}/observations", _LANDED)
 
     @property
     def quarantine(self) -> TilegroupFolders:
-        schema = extended(OBSERVATIONS, status=STRING)
-        return TilegroupFolders(self.spark, f"{self.folder}/quarantine", schema)
+        return TilegroupFolders(self.spark, f"{self.folder}/quarantine", extended(_LANDED, status=STRING))
 
-    def land(self, delivered: DataFrame) -> None:
+    def land(self, delivered: DataFrame, part: str = "") -> None:
         """File each row unchanged, skipping the deliveries that have been landed before.
 
-        A delivery is all rows of one tilegroup and delivery date, and must be offered whole. Each of the
-        two targets is checked against its own rows, so a run that filled only one can simply be repeated.
+        A delivery is the rows of one tilegroup, delivery date and `part`. If one comes again with other rows, nothing
+        is landed. Each of the two targets is checked by itself, so a run that filled only one can simply be repeated.
         """
-        judged = delivered.withColumn("status", landing_status())
+        judged = delivered.withColumns({"status": landing_status(), "part": F.lit(part)})
         usable = F.col("status") == ACCEPTED
         run_together(
             self.spark,
-            partial(_append_new_deliveries, self.accepted, judged.where(usable)),
-            partial(_append_new_deliveries, self.quarantine, judged.where(~usable)),
+            partial(self.accepted.append, _not_yet_landed(self.accepted, judged.where(usable), part)),
+            partial(self.quarantine.append, _not_yet_landed(self.quarantine, judged.where(~usable), part)),
         )
 
     def report(self) -> DataFrame:

@@ -1,10 +1,16 @@
 """The published profile, kept current as late observations arrive."""
 
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from datetime import date
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from speedmend.concurrency import run_together
+from speedmend.functions.fingerprints import fingerprint
 from speedmend.keys import BIN
 from speedmend.operators.lookup import Lookup
 from speedmend.plans.correction import Correction
@@ -18,11 +24,48 @@ from speedmend.sources.tilegroups import TilegroupFolders, is_selected
 
 @dataclass(frozen=True)
 class _Edition:
-    """Where a tilegroup's published rows are, and the number of observations and the settings behind them."""
-
-    folder: str
-    observations: int
-    settings: str
+    """Where a tilegroup's published rows are, and what they were made from.
+
+    `basis` is a fingerprint of the profiles, map, calendar and settings, and `observed` one of the observations.
+    Any further observation must be delivered after `last_day` or lie in a file from after `last_file_micros`.
+    """
+
+    version: str
+    basis: str
+    observed: str | None
+    last_day: str
+    last_file_micros: int
+
+
+def _bases(inputs: Inputs, settings: Settings) -> dict[int, str]:
+    """The `basis` of each tilegroup that has profiles."""
+    shared = (inputs.network.road_segments, inputs.network.process_groups, inputs.holidays)
+    profiles, *others = run_together(
+        inputs.profiles.sparkSession,
+        inputs.profiles.groupBy("tilegroup").agg(fingerprint(*inputs.profiles.columns)).collect,
+        *[table.agg(fingerprint(*table.columns)).first for table in shared],
+    )
+    common = f"{[content for (content,) in others]} {settings!r}"
+    return {tilegroup: sha256(f"{own} {common}".encode()).hexdigest() for tilegroup, own in profiles}
+
+
+def _file_time(rows: DataFrame) -> Column:
+    """When a row's file was written. Rows that do not come straight from files count as written just now."""
+    try:
+        return rows.metadataColumn("_metadata").file_modification_time
+    except AnalysisException:
+        return F.current_timestamp()
+
+
+def _with_arrivals(observations: DataFrame, editions: list[_Edition]) -> set[int]:
+    """The tilegroups with observations that the editions cannot have seen. Both tests skip old data unread."""
+    if not editions:
+        return set()
+    last_day = date.fromisoformat(min(edition.last_day for edition in editions))
+    last_file = F.timestamp_micros(F.lit(min(edition.last_file_micros for edition in editions)))
+    later = observations.where(F.col("delivery_date") > last_day)
+    arrived = later.union(observations.where(_file_time(observations) > last_file))
+    return {row.tilegroup for row in arrived.select("tilegroup").distinct().collect()}
 
 
 @dataclass(frozen=True)
@@ -38,49 +81,55 @@ class PublishedProfile:
         return Journal(self.spark, self.folder)
 
     def _editions(self) -> dict[int, _Edition]:
-        editions: dict[int, _Edition] = {}
-        for entry in self._journal.newest_first():
-            for tilegroup, observations in entry.facts["observations"]:
-                editions.setdefault(tilegroup, _Edition(entry.folder, observations, entry.facts["settings"]))
-        return editions
+        listed = next((entry.facts["editions"] for entry in self._journal.newest_first()), [])
+        return {tilegroup: _Edition(*edition) for tilegroup, edition in listed}
 
     def update(self, inputs: Inputs) -> list[int]:
-        """Publish the tilegroups that are new or have gained observations, and return their numbers.
+        """Publish the tilegroups for which anything has changed since their last edition, and return their numbers.
 
-        `inputs` are the original profiles and all observations so far. Deliveries only ever add rows, so a
-        tilegroup's number of observations shows whether it had any since it was published. Tilegroups that were
-        published with other settings count as new.
+        `inputs` are the original profiles and all observations so far, to which deliveries only ever add. Earlier
+        observations are read only for the tilegroups that have arrivals or other profiles, map, calendar or settings.
         """
-        settings, editions = repr(self.settings), self._editions().items()
-        published = {number: edition.observations for number, edition in editions if edition.settings == settings}
-        counts = _observation_counts(inputs)
-        affected = sorted(tilegroup for tilegroup in counts if counts[tilegroup] != published.get(tilegroup))
+        editions, bases = self._editions(), _bases(inputs, self.settings)
+        current = {number: edition for number, edition in editions.items() if edition.basis == bases.get(number)}
+        in_doubt = bases.keys() - (current.keys() - _with_arrivals(inputs.observations, list(current.values())))
+        if not in_doubt:
+            return []
+
+        observations = inputs.observations.where(is_selected(in_doubt))
+        totals = observations.groupBy("tilegroup").agg(
+            fingerprint(*observations.columns).alias("observed"),
+            F.max("delivery_date").cast("string").alias("last_day"),
+            F.unix_micros(F.max(_file_time(observations))).alias("last_file_micros"),
+        )
+        seen = totals.collect()
+        last_day = max([date(1970, 1, 1).isoformat(), *[known.last_day for known in (*seen, *current.values())]])
+        last_file = max([0, *[known.last_file_micros for known in (*seen, *current.values())]])
+        observed = dict.fromkeys(in_doubt) | {row.tilegroup: row.observed for row in seen}
+        affected = sorted(n for n in in_doubt if n not in current or current[n].observed != observed[n])
+
+        folder = self._journal.new_folder()
         if affected:
             final = Correction(inputs.of_tilegroups(affected), self.settings).final_profiles
-            folder = self._journal.new_folder()
             TilegroupFolders(self.spark, folder, FINAL_PROFILES, PROFILE_ORDER).write(with_segmentid(final))
-            observations = [(tilegroup, counts[tilegroup]) for tilegroup in affected]
-            self._journal.record("edition", folder, observations=observations, settings=settings)
+        for number, edition in current.items():
+            editions[number] = _Edition(edition.version, edition.basis, edition.observed, last_day, last_file)
+        for number in affected:
+            editions[number] = _Edition(folder.rpartition("/")[2], bases[number], observed[number], last_day, last_file)
+        self._journal.record("edition", folder, editions=[(number, astuple(one)) for number, one in editions.items()])
         return affected
 
     def read(self) -> DataFrame:
         """The rows published as of now; later updates do not affect the DataFrame."""
         tilegroups_in = defaultdict(set)
         for tilegroup, edition in self._editions().items():
-            tilegroups_in[edition.folder].add(tilegroup)
+            tilegroups_in[f"{self.folder}/{edition.version}"].add(tilegroup)
         rows = no_rows(self.spark, FINAL_PROFILES)
         for folder, tilegroups in tilegroups_in.items():
             rows = rows.unionByName(TilegroupFolders(self.spark, folder, FINAL_PROFILES).read(tilegroups))
         return rows
 
 
-def _observation_counts(inputs: Inputs) -> dict[int, int]:
-    """The number of observations of each tilegroup that has profiles or observations."""
-    observed = inputs.observations.selectExpr("tilegroup", "1 AS observations")
-    profiled = inputs.profiles.selectExpr("tilegroup", "0 AS observations")
-    return dict(observed.union(profiled).groupBy("tilegroup").sum("observations").collect())
-
-
 def flagged_in_either(first: DataFrame, second: DataFrame, affected: list[int]) -> DataFrame:
     """The bins that either of two editions of a profile flags, with their speed and flags in both."""
     before = with_segid(first).selectExpr(*BIN, "mph AS first_mph", "flags AS first_flags")

@@ -1,71 +1,30 @@
 """Steps 1 and 2 in waves of tilegroups, so that a run which stops loses no more than its last wave."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from dataclasses import replace
 
 from speedmend.plans import steps
+from speedmend.plans.progress import Step
 from speedmend.settings import DEFAULTS, Settings
-from speedmend.sources.journal import Entry, Journal
-from speedmend.sources.schemas import no_rows
 from speedmend.sources.tables import Source
 
 
-@dataclass(frozen=True)
-class ResumableCorrection:
-    """A correction of all tilegroups of `source` that keeps its progress in `folder`.
-
-    Each wave works in a scratch folder of its own and is entered in the journal when both steps are done.
-    What an unfinished wave wrote is never read; the next run does that wave again in a new folder.
-    """
-
-    source: Source
-    folder: str
-    settings: Settings = DEFAULTS
-
-    @property
-    def _journal(self) -> Journal:
-        return Journal(self.source.spark, self.folder)
+def pending_tilegroups(source: Source, scratch: steps.Scratch) -> list[int]:
+    """The tilegroups with profiles that have not completed step 2, in order."""
+    return sorted(set(source.profile_table.tilegroups()) - scratch.progress.completed(Step.CORRECT).keys())
 
-    def _waves(self) -> list[Entry]:
-        return [entry for entry in self._journal.newest_first() if entry.facts["tilegroups"]]
 
-    def completed(self) -> set[int]:
-        """The tilegroups whose output is complete."""
-        return {tilegroup for wave in self._waves() for tilegroup in wave.facts["tilegroups"]}
+def resume(source: Source, scratch: steps.Scratch, settings: Settings = DEFAULTS, wave_size: int = 40) -> None:
+    """Complete the pending tilegroups, `wave_size` at a time, in the usual folders, from which step 3 can publish.
 
-    def pending(self) -> list[int]:
-        """The tilegroups with profiles that no run has completed, in order."""
-        return sorted(set(self.source.profile_table.tilegroups()) - self.completed())
-
-    def run(self, wave_size: int = 40) -> None:
-        """Complete the pending tilegroups, `wave_size` at a time. With none pending, nothing is written."""
-        if wave_size < 1:
-            raise ValueError("a wave needs at least one tilegroup")
-        journal, pending = self._journal, self.pending()
-        if any(wave.facts["settings"] != repr(self.settings) for wave in self._waves()):
-            raise ValueError(f"{self.folder} holds tilegroups that were corrected with other settings")
-        if not pending:
-            return
-        run_no = journal.names().count("start") + 1
-        journal.record("start", journal.new_folder(), tilegroups=[])
-        for first in range(0, len(pending), wave_size):
-            wave = pending[first : first + wave_size]
-            scratch = steps.Scratch(self.source.spark, journal.new_folder())
-            self.run_wave(scratch, wave)
-            journal.record("wave", scratch.folder, tilegroups=wave, run_no=run_no, settings=repr(self.settings))
-
-    def run_wave(self, scratch: steps.Scratch, wave: list[int]) -> None:
-        """The work that must be done before a wave counts as complete."""
-        steps.summarize(self.source, scratch, wave, self.settings)
-        steps.correct(scratch, wave, self.settings)
-
-    def corrections(self) -> DataFrame:
-        """The stored output of the complete tilegroups, with the `run_no` of the run that completed each."""
-        spark = self.source.spark
-        rows = no_rows(spark, steps.CORRECTIONS).withColumn("run_no", F.lit(0))
-        for wave in self._waves():
-            stored = steps.Scratch(spark, wave.folder).corrections.read()
-            rows = rows.unionByName(stored.withColumn("run_no", F.lit(wave.facts["run_no"])))
-        return rows
+    Whatever a stopped run stored for them is replaced. Complete tilegroups are not touched, so with none pending
+    nothing is written.
+    """
+    if wave_size < 1:
+        raise ValueError("a wave needs at least one tilegroup")
+    if any(done.settings != repr(settings) for done in scratch.progress.completed(Step.CORRECT).values()):
+        raise ValueError(f"{scratch.folder} holds tilegroups that were corrected with other settings")
+    pending, replacing = pending_tilegroups(source, scratch), replace(scratch, overwrite=True)
+    for first in range(0, len(pending), wave_size):
+        wave = pending[first : first + wave_size]
+        steps.summarize(source, replacing, wave, settings)
+        steps.correct(replacing, wave, settings)

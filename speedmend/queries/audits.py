@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from speedmend.operators.holidays import holiday_calendar
-from speedmend.reports import audits, releases, sketches, traffic
+from speedmend.reports import audits, contradictions, releases, sketches, traffic
 from speedmend.sources.schemas import LINE_LAYOUTS
 from speedmend.sources.tables import Tables
 from speedmend.workspace import new_folder
@@ -44,6 +44,12 @@ def speeds_over_limit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.over_speed_limit(tables.profiles, tables.road_segments)
 
 
+def path_consistency_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile bins that disagree with the other segments of their stretch of road, with a suggested speed."""
+    tables = Tables(spark, folder)
+    return contradictions.inconsistent_with_path(tables.profiles, tables.road_segments)
+
+
 def tilegroup_moves(spark: SparkSession, folder: str) -> DataFrame:
     """How segments moved between tilegroups since the previous map release."""
     tables = Tables(spark, folder)

@@ -144,3 +144,18 @@ FROM (
     GROUP BY ALL HAVING count(*) >= 20
 )
 """)
+
+BINS_OFF_THEIR_PATH = with_stages("""
+SELECT tilegroup, segid, binid, projected_travel_path, (count(*) OVER stretch)::INT AS members, mph,
+    median(mph / p85) OVER stretch * p85 AS expected_mph,
+    CASE WHEN round(mph / expected_mph, 9) > 1.25 THEN 'high' WHEN round(expected_mph / mph, 9) > 1.25 THEN 'low' END
+        AS direction
+FROM (
+    SELECT *, quantile_cont(mph::DOUBLE, 0.85) OVER (PARTITION BY tilegroup, segid) AS p85
+    FROM profiles JOIN segments USING (segid)
+    WHERE binid BETWEEN 0 AND 671 AND mph > 0 AND projected_travel_path IS NOT NULL
+    QUALIFY tilegroup = min(tilegroup) OVER (PARTITION BY segid)
+)
+WINDOW stretch AS (PARTITION BY projected_travel_path, binid)
+QUALIFY members >= 3 AND direction IS NOT NULL
+""")

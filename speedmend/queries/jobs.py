@@ -1,16 +1,18 @@
 """The steps of the correction as jobs that store their outputs; each query returns what was stored."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speedmend.operators.summaries import source_summaries
+from speedmend.functions.speeds import to_mph
+from speedmend.keys import BIN, SEGMENT
+from speedmend.operators.lookup import Lookup
 from speedmend.plans import steps
-from speedmend.plans.correction import Correction, correct_bins
 from speedmend.plans.filing import file_by_tilegroup, file_inputs
 from speedmend.plans.publication import PublishedProfile, flagged_in_either
-from speedmend.settings import MAP_TILEGROUPS
+from speedmend.settings import MAP_TILEGROUPS, Settings
 from speedmend.sources.tables import Tables
 from speedmend.sources.tilegroups import Selection
 from speedmend.workspace import new_folder
@@ -29,7 +31,7 @@ def extract_candidate_profiles(spark: SparkSession, folder: str) -> DataFrame:
     profiles = file_by_tilegroup(Tables(spark, folder), "weekly_profiles", new_folder(spark, "inputs"))
     scratch = _new_scratch(spark)
     steps.extract_targets(profiles, scratch)
-    return scratch.targets.read()
+    return scratch.targets.read().drop("road_class")
 
 
 def summarize_candidate_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,11 +51,8 @@ def correct_candidate_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def finalize_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Step 3's output, from stored corrections: every profile row with its final speed and flags."""
-    tables, scratch = Tables(spark, folder), _new_scratch(spark)
-    step_1 = Correction(tables.inputs())
-    corrections = correct_bins(source_summaries(step_1.kept_observations), step_1.targets)
-    scratch.corrections.write(corrections, grouped=True)
-    steps.finalize(tables.profile_table, scratch)
+    scratch = _new_scratch(spark)
+    steps.run_steps(Tables(spark, folder), scratch)
     return scratch.final_profiles.read()
 
 
@@ -65,6 +64,41 @@ def correct_tilegroup_range(
     return steps.run_all(locations, _new_scratch(spark), tilegroups)
 
 
+def rerun_tilegroups(spark: SparkSession, folder: str, tilegroups: Selection = MAP_TILEGROUPS) -> DataFrame:
+    """Run everything with the holidays of 2023 only, redo a range with all of them, and return the stored bins."""
+    tables, first = Tables(spark, folder), _new_scratch(spark)
+    steps.run_steps(tables, first, settings=Settings(holiday_years=(2023,)))
+    second = steps.Scratch(spark, first.folder, overwrite=True)
+    steps.run_steps(tables, second, tilegroups)
+    return second.with_run_no(second.published_corrections().select(*BIN, "cnts", "merged_speed", "flags", "mph"))
+
+
+def size_output_files(spark: SparkSession, folder: str, rows_per_file: int = 10_000) -> DataFrame:
+    """Store a whole run under a limit of rows per file, and describe the files of each output and tilegroup."""
+    limits = dict.fromkeys(steps.OUTPUTS, rows_per_file)
+    scratch = steps.Scratch(spark, new_folder(spark, "scratch"), rows_per_file=limits)
+    steps.run_steps(Tables(spark, folder), scratch)
+    layouts = {
+        "target_corrections": scratch.targets.file_layout(),
+        "source_corrections": scratch.summaries.file_layout(),
+        "corrected_values_verbose": scratch.corrections.file_layout(),
+        "final_profile": scratch.final_profiles.file_layout("segmentid"),
+    }
+    return reduce(DataFrame.union, [rows.select(F.lit(name).alias("dataset"), "*") for name, rows in layouts.items()])
+
+
+def correct_with_slow_road_trim(
+    spark: SparkSession, folder: str, trims: tuple[tuple[float, float], ...] = ((30, 1.75), (45, 1.5))
+) -> DataFrame:
+    """Run everything with looser trims below 30 and 45 mph, and return each assessed bin with its segment's trim."""
+    scratch = _new_scratch(spark)
+    candidates = steps.run_steps(Tables(spark, folder), scratch, settings=Settings(slow_road_trims=trims))
+    trim_pct = F.round(100 * F.col("own_trim")).cast("int").alias("trim_pct")
+    bands = Lookup.of_kept(candidates.select(*SEGMENT, to_mph("p85_kph").alias("ref_mph"), trim_pct), SEGMENT)
+    stored = bands.join(scratch.published_corrections())
+    return stored.select(*BIN, "ref_mph", "trim_pct", "cnts", "profile_speed", "merged_speed", "flags", "mph")
+
+
 def recorrect_late_deliveries(
     spark: SparkSession, folder: str, first_published: date = date(2024, 4, 14)
 ) -> DataFrame:

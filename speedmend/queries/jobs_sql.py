@@ -35,3 +35,28 @@ FROM ({with_stages("FROM final_profiles", observed="delivery_date <= '2024-04-14
 JOIN ({with_stages("FROM final_profiles")}) late USING (tilegroup, segid, binid)
 WHERE early.flags > 0 OR late.flags > 0
 """
+
+_PUBLISHED_CORRECTIONS = """
+SELECT tilegroup, segid, binid, cnts, profile_speed, merged_speed, corrections.flags, mph
+FROM corrections JOIN final_profiles USING (tilegroup, segid, binid)
+"""
+
+PARTLY_RERUN_BINS = f"""
+SELECT * EXCLUDE (profile_speed), 1 AS run_no
+FROM ({with_stages(_PUBLISHED_CORRECTIONS, holidays="year(local_date) = 2023")})
+WHERE tilegroup NOT BETWEEN 1 AND 154
+UNION ALL
+SELECT * EXCLUDE (profile_speed), 2 AS run_no
+FROM ({with_stages(_PUBLISHED_CORRECTIONS)})
+WHERE tilegroup BETWEEN 1 AND 154
+"""
+
+_TRIM_PCT = "CASE WHEN p85 * 0.621371 < 30 THEN 175 WHEN p85 * 0.621371 < 45 THEN 150 ELSE 125 END"
+
+SLOW_ROAD_CORRECTIONS = with_stages(
+    f"""
+    SELECT * EXCLUDE (p85), p85 * 0.621371 AS ref_mph, {_TRIM_PCT} AS trim_pct
+    FROM ({_PUBLISHED_CORRECTIONS}) JOIN (SELECT DISTINCT tilegroup, segid, p85 FROM timed) USING (tilegroup, segid)
+    """,
+    trim_ratio=f"{_TRIM_PCT} / 100",
+)

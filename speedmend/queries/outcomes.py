@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from speedmend.plans.correction import Correction
-from speedmend.reports import blind_spots, flags, impact
+from speedmend.reports import blind_spots, contradictions, flags, impact
 from speedmend.sources.tables import Tables
 
 
@@ -40,7 +40,7 @@ def largest_corrections(spark: SparkSession, folder: str) -> DataFrame:
 def rescreen_final_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Which suspect segments pass the screens once they are corrected."""
     correction = _correction(spark, folder)
-    return impact.rescreen(correction.candidates.rows, correction.final_candidate_profiles)
+    return impact.rescreen(correction.suspects.rows, correction.final_candidate_profiles)
 
 
 def correction_edge_jumps(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,3 +63,10 @@ def uncorrected_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """The spikes that step 2 never sees because their bin has no kept observations."""
     correction = _correction(spark, folder)
     return blind_spots.unobserved_spikes(correction.targets, correction.sums)
+
+
+def contradicted_bins(spark: SparkSession, folder: str) -> DataFrame:
+    """The bins of the published profile that real traffic contradicts week after week, suspect or not."""
+    correction = _correction(spark, folder)
+    traffic = correction.inputs.ordinary_traffic()
+    return contradictions.contradicted_by_traffic(correction.final_profiles, traffic, correction.suspects)

@@ -117,3 +117,25 @@ QUALIFY row_number() OVER (
     PARTITION BY tilegroup, segid, spikes.binid ORDER BY abs(usable.binid - spikes.binid), usable.binid
 ) = 1
 """)
+
+CONTRADICTED_BINS = with_stages("""
+SELECT tilegroup, segid, binid, mph, flags, suspect AS candidate, direction, days, count(*)::INT AS days_against,
+    observed_mph
+FROM (
+    SELECT *,
+        CASE WHEN round(speed / mph, 9) > 1.25 THEN 'faster' WHEN round(mph / speed, 9) > 1.25 THEN 'slower' END
+            AS direction,
+        (count(*) OVER bin)::INT AS days, median(speed) OVER bin AS observed_mph
+    FROM (
+        SELECT tilegroup, segid, binid, local_date, count(*) / sum(1 / v) AS speed
+        FROM localized WHERE kph > 0 AND NOT on_holiday GROUP BY ALL
+    )
+    JOIN final_profiles USING (tilegroup, segid, binid)
+    JOIN scores USING (tilegroup, segid)
+    WHERE mph > 0
+    WINDOW bin AS (PARTITION BY tilegroup, segid, binid)
+)
+WHERE direction IS NOT NULL
+GROUP BY ALL
+HAVING count(*) >= 3 AND 2 * count(*) > days
+""")

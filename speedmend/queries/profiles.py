@@ -30,6 +30,7 @@ def fill_profile_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def rebuild_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Store a fresh profile of every segment, from its trimmed observations outside holidays."""
     tables = Tables(spark, folder)
-    localized = tables.network.localize(trim_highs(tables.observations))
+    trimmed = trim_highs(tables.observations, places=tables.network.zoned.rows)
+    localized = tables.network.with_local_time(trimmed.where("minute IS NOT NULL AND kph > 0"))
     kept = drop_holidays(localized, holiday_calendar(tables.holidays))
     return _exported(observed_profiles(kept), "rebuilt", ["segid", "binid"])

@@ -24,7 +24,7 @@ calendar AS (
     SELECT DISTINCT holidayregionid AS holiday_region_id, try_cast(left(holidaydate, 10) AS DATE) AS local_date
     FROM holidays
     WHERE holidaytypeid IS NOT NULL AND holidayregionid IS NOT NULL AND local_date IS NOT NULL
-        AND regexp_matches(holidaydate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+        AND regexp_matches(holidaydate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') AND $holidays
 ),
 timed AS (
     SELECT *,
@@ -40,7 +40,7 @@ timed AS (
 judged AS (
     SELECT timed.*,
         calendar.local_date IS NOT NULL AS on_holiday,
-        coalesce(round(kph / nullif(p85, 0), 9) <= 1.25, false) AS passes_trim
+        coalesce(round(kph / nullif(p85, 0), 9) <= $trim_ratio, false) AS passes_trim
     FROM timed LEFT JOIN calendar USING (holiday_region_id, local_date)
 ),
 localized AS (SELECT * FROM judged WHERE local_time IS NOT NULL)
@@ -154,7 +154,16 @@ final_profiles AS (
 """
 
 
-def with_stages(query: str, observed: str = "true", assess_unobserved: bool = False) -> str:
-    """The query with every stage above in scope, computed from the observations that meet `observed`."""
+def with_stages(
+    query: str,
+    observed: str = "true",
+    assess_unobserved: bool = False,
+    holidays: str = "true",
+    trim_ratio: str = "1.25",
+) -> str:
+    """The query with every stage above in scope, from the observations and holidays that meet those conditions."""
     stages = Template(f"WITH {_OBSERVATIONS}, {_CORRECTION}")
-    return f"{stages.substitute(observed=observed, assess_unobserved=assess_unobserved)} SELECT * FROM ({query})"
+    chosen = stages.substitute(
+        observed=observed, assess_unobserved=assess_unobserved, holidays=holidays, trim_ratio=trim_ratio
+    )
+    return f"{chosen} SELECT * FROM ({query})"

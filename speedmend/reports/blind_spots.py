@@ -18,7 +18,7 @@ def dropped_observations(correction: Correction) -> DataFrame:
         "no_local_time": F.isnull("local_seconds"),
         "no_speed": F.isnull("kph"),
         "on_holiday": F.col("on_holiday"),
-        "trimmed": ~holds(within_trim(correction.settings.trim_ratio)),
+        "trimmed": ~holds(within_trim(F.col("own_trim"))),
         "kept": F.lit(True),
     }
     first_fate = F.coalesce(*[F.when(applies, stage) for stage, applies in enumerate(fates.values())])

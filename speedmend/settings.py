@@ -54,6 +54,10 @@ class Settings:
     `holiday_years` limits the holiday calendar; None uses all of it. A bin takes on the largest standard
     deviation within `noise_rows` rows, and replacements are blended over `blend_rows` rows on each side.
     Bins without kept observations are left alone, unless `assess_unobserved` has them judged like all others.
+
+    `slow_road_trims` are pairs of a speed and a trim ratio: a segment whose observed reference speed is below such
+    a speed takes the ratio of the lowest one. `road_classes` are pairs of an `frc`, which may be None, and the
+    settings that its segments take instead of these, except for `holiday_years` and `assess_unobserved`.
     """
 
     screen: Screen = Screen()
@@ -64,6 +68,8 @@ class Settings:
     noise_rows: int = 1
     blend_rows: int = 3
     assess_unobserved: bool = False
+    slow_road_trims: tuple[tuple[float, float], ...] = ()
+    road_classes: tuple[tuple[int | None, "Settings"], ...] = ()
 
     def __post_init__(self) -> None:
         if self.noise_rows < 0 or self.blend_rows < 0:
@@ -76,8 +82,14 @@ class Settings:
         given = {name: groups[name](**value) if name in groups else value for name, value in values.items()}
         if given.get("holiday_years") is not None:
             given["holiday_years"] = tuple(map(int, given["holiday_years"]))
+        given["slow_road_trims"] = tuple(map(tuple, given.get("slow_road_trims", ())))
+        given["road_classes"] = tuple((frc, cls.from_dict(own)) for frc, own in given.get("road_classes", ()))
         return cls(**given)
 
+    def variants(self) -> list["Settings"]:
+        """These settings and those of the road classes."""
+        return [self, *[own for _, own in self.road_classes]]
+
 
 DEFAULTS = Settings()
 

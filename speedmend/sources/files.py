@@ -43,6 +43,7 @@ def rename(spark: SparkSession, draft: str, location: str) -> None:
     system, path = _open(spark, location)
     if system.exists(path):
         raise FileExistsError(f"{location} was created by another writer")
+    system.mkdirs(path.getParent())
     if not system.rename(_open(spark, draft)[1], path):
         raise OSError(f"{draft} could not be renamed to {location}")
 

@@ -128,7 +128,7 @@ class Tables:
     def network(self) -> RoadNetwork:
         return RoadNetwork(self.road_segments, self.stored("process_groups"))
 
-    @property
+    @cached_property
     def profile_table(self) -> FlatTable:
         return FlatTable(self.spark, self.location("weekly_profiles"), schemas.PROFILES)
 

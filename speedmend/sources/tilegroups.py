@@ -1,21 +1,26 @@
 """Parquet datasets with one folder per tilegroup, named like `tilegroup=00037`."""
 
 import re
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from speedmend.operators.lookup import Lookup
 from speedmend.sources import files
 from speedmend.sources.schemas import no_rows
+from speedmend.workspace import materialize
 
 # Which tilegroups a job works on: a range, a list or None for all.
 Selection = Collection[int] | None
 
 _FOLDER = re.compile(r"tilegroup=(-?[0-9]+)")
 _MIN_WRITING_TASKS = 4  # with fewer, a shuffle pays for itself by spreading the work of writing
+_ROWS_PER_WRITER = 1_000_000
 
 
 def is_selected(selection: Selection) -> Column:
@@ -27,6 +32,11 @@ def is_selected(selection: Selection) -> Column:
     return F.col("tilegroup").isin(list(selection))
 
 
+def selected_of(tilegroups: Iterable[int], selection: Selection) -> list[int]:
+    """Those of the tilegroups that are in the selection, in order."""
+    return sorted(number for number in tilegroups if selection is None or number in selection)
+
+
 def _padded_number() -> Column:
     """At least five digits and never cut; the slow formatter is left for the unusual numbers."""
     usual = F.col("tilegroup").between(0, 99999)
@@ -40,12 +50,21 @@ def folder_name() -> Column:
 
 @dataclass(frozen=True)
 class TilegroupFolders:
-    """The dataset under `root`. Its `schema` includes the tilegroup, as a number; `order` sorts its files."""
+    """The dataset under `root`. Its `schema` includes the tilegroup, as a number; `order` sorts its files.
+
+    With `rows_per_file`, no file gets more rows than that, and a write gives a tilegroup at most twice the files
+    that it needs. Otherwise files follow the tasks that write them.
+    """
 
     spark: SparkSession
     root: str
     schema: StructType
     order: Sequence[str] = ()
+    rows_per_file: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.rows_per_file is not None and self.rows_per_file < 1:
+            raise ValueError("a file must be allowed at least one row")
 
     def _folders(self, selection: Selection) -> dict[str, int]:
         matches = filter(None, map(_FOLDER.fullmatch, files.list_names(self.spark, self.root)))
@@ -91,6 +110,14 @@ class TilegroupFolders:
         self.require_vacant()
         self.append(rows, grouped=grouped)
 
+    def _in_full_files(self, rows: DataFrame) -> DataFrame:
+        """Deal each tilegroup into pieces of at least a file's rows. Each piece then ends in one short file at most."""
+        rows = materialize(rows)
+        pieces = F.floor(F.count("*") / max(self.rows_per_file, _ROWS_PER_WRITER)).alias("pieces")
+        large = Lookup.of(rows.groupBy("tilegroup").agg(pieces).where("pieces > 1"), ["tilegroup"])
+        piece = F.pmod(F.xxhash64(F.spark_partition_id(), *self.order), "pieces")
+        return large.join_skewed(rows, "left").withColumn("pieces", piece).repartition("tilegroup", "pieces")
+
     def append(self, rows: DataFrame, *, grouped: bool = False) -> None:
         """Add rows. They are shuffled first, unless they are `grouped` so that each task has few tilegroups.
 
@@ -99,16 +126,47 @@ class TilegroupFolders:
         """
         self.require_settled()
         rows = rows.select(self.schema.names)
-        if not grouped:
+        if self.rows_per_file:
+            rows = self._in_full_files(rows)
+        elif not grouped:
             numbered = rows.withColumn("origin", F.spark_partition_id())
-            rows = numbered.repartitionByRange("tilegroup", *self.order, "origin").drop("origin")
+            rows = numbered.repartitionByRange("tilegroup", *self.order, "origin")
         (
-            rows.withColumn("tilegroup", _padded_number())
+            rows.select(self.schema.names)
+            .withColumn("tilegroup", _padded_number())
             .sortWithinPartitions("tilegroup", *self.order)
-            .write.options(**files.SPLITTABLE)
+            .write.options(**files.SPLITTABLE, maxRecordsPerFile=self.rows_per_file or 0)
             .parquet(self.root, mode="append", partitionBy="tilegroup")
         )
 
+    def overwrite(self, rows: DataFrame, selection: Selection, *, grouped: bool = False) -> None:
+        """Make the rows all that the selected tilegroups hold. Other tilegroups' files are not touched.
+
+        The new folders are written in full before any takes an old one's place. Nothing is deleted: the old folders,
+        and what a write that was cut off left behind, are kept under `_previous`, where readers do not look.
+        """
+        version = uuid4().hex
+        staged = replace(self, root=f"{self.root}/_staged/{version}")
+        staged.append(rows, grouped=grouped)
+        cut_off = [path for path in [f"{self.root}/_temporary"] if files.exists(self.spark, path)]
+        for path in [*self._folders(selection), *cut_off]:
+            files.rename(self.spark, path, f"{self.root}/_previous/{version}{path.removeprefix(self.root)}")
+        for path in staged._folders(None):
+            files.rename(self.spark, path, self.root + path.removeprefix(staged.root))
+
+    def file_layout(self, segment: str = "segid") -> DataFrame:
+        """For each tilegroup, what its stored files hold and how their rows are divided."""
+        by_file = self.read().groupBy("tilegroup", F.input_file_name()).agg(F.count("*").alias("rows"))
+        sizes = by_file.groupBy("tilegroup").agg(
+            F.count("*").alias("files"), F.min("rows").alias("smallest_file"), F.max("rows").alias("largest_file")
+        )
+        contents = self.read().groupBy("tilegroup").agg(
+            F.count("*").alias("stored_rows"),
+            F.count_distinct(segment).alias("segments"),
+            F.sum("binid").alias("bin_sum"),
+        )
+        return contents.join(sizes, "tilegroup")
+
 
 @dataclass(frozen=True)
 class FlatTable:
@@ -118,20 +176,24 @@ class FlatTable:
     location: str
     schema: StructType
 
+    @cached_property
+    def _spread(self) -> tuple[list[int], int, int]:
+        """The tilegroups, the tasks that read them and the pairs of both, from one scan of that column."""
+        pieces = self.read().groupBy(F.spark_partition_id().alias("task"), "tilegroup").count()
+        return pieces.agg(F.collect_set("tilegroup"), F.size(F.collect_set("task")), F.count("*")).first()
+
     def tilegroups(self, selection: Selection = None) -> list[int]:
         """The selected tilegroups that have rows, in order."""
-        return sorted(row.tilegroup for row in self.read(selection).select("tilegroup").distinct().collect())
+        return selected_of(self._spread[0], selection)
 
     def read(self, selection: Selection = None) -> DataFrame:
         """The rows of the selected tilegroups."""
         return self.spark.read.schema(self.schema).parquet(self.location).where(is_selected(selection))
 
     def is_grouped(self) -> bool:
-        """Whether several tasks read the rows, in runs of one tilegroup. Finding out scans that one column."""
-        pieces = self.read().groupBy(F.spark_partition_id().alias("task"), "tilegroup").count()
-        totals = pieces.agg(F.count("*"), F.count_distinct("task"), F.count_distinct("tilegroup"))
-        files_if_unshuffled, tasks, tilegroups = totals.first()
-        return tasks >= _MIN_WRITING_TASKS and files_if_unshuffled <= 2 * (tasks + tilegroups)
+        """Whether several tasks read the rows, in runs of one tilegroup."""
+        tilegroups, tasks, files_if_unshuffled = self._spread
+        return tasks >= _MIN_WRITING_TASKS and files_if_unshuffled <= 2 * (tasks + len(tilegroups))
 
 
 TiledTable = TilegroupFolders | FlatTable

@@ -14,8 +14,6 @@ from speedmend.streaming.job import StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
 
-_MIN_ROWS_PER_PARTITION = 1_000_000
-
 
 def in_portions(history: DataFrame, column: str, portions: int) -> list[DataFrame]:
     """All rows, divided into equally wide, ascending ranges of a date or whole number that is never null."""
@@ -28,20 +26,21 @@ def in_portions(history: DataFrame, column: str, portions: int) -> list[DataFram
     return [*earlier, history.where(order >= starts[-1])]
 
 
-def _partitions_for(history: DataFrame) -> int:
-    """Fewer partitions than the session's for a small history, as each one has a state store to open and save."""
-    spark = history.sparkSession
-    useful = max(spark.sparkContext.defaultParallelism, history.count() // _MIN_ROWS_PER_PARTITION)
-    return min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def backfill(
-    inbox: Inbox, history: DataFrame, arrival: str, make_job: Callable[[DataFrame], Job], deliveries: int = 3
+    inbox: Inbox,
+    history: DataFrame,
+    arrival: str,
+    make_job: Callable[[DataFrame], Job],
+    deliveries: int = 3,
+    partitions: int | None = None,
 ) -> Job:
-    """Deliver the history to the inbox in the order of its `arrival` column, restarting the job for each part."""
+    """Deliver the history to the inbox in the order of its `arrival` column, restarting the job for each part.
+
+    A job with state keeps its `partitions`, by default the session's, for the life of its checkpoint.
+    """
     portions = in_portions(history, arrival, deliveries)
     staged = run_together(inbox.spark, *[partial(inbox.stage, portion) for portion in portions])
-    job, partitions = make_job(inbox.stream()), _partitions_for(history)
+    job = make_job(inbox.stream())
     for delivery in staged:
         inbox.release(delivery)
         job.catch_up(partitions)

@@ -3,84 +3,85 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import TimestampNTZType
 
-from speedmend.functions.clock import unix_seconds, wall_clock
+from speedmend.functions.clock import unix_seconds, utc_day, wall_clock
 from speedmend.functions.speeds import ratio_exceeds
 from speedmend.functions.week import SLOT_MINUTES
 from speedmend.keys import BIN, SEGMENT
 from speedmend.operators.lookup import Lookup
 from speedmend.operators.network import RoadNetwork
 from speedmend.operators.summaries import harmonic_parts
-from speedmend.sources.journal import KeyedTable
 from speedmend.sources.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
-from speedmend.streaming.feeds import MAX_DELAY_DAYS, is_timely
-from speedmend.streaming.job import StreamJob, on_updates
+from speedmend.sources.tilegroups import is_selected
+from speedmend.streaming.days import DayTable
+from speedmend.streaming.feeds import is_timely
+from speedmend.streaming.job import StreamJob, persisted
 
 MIN_OBSERVATIONS = 3
 DEVIATION_RATIO = 1.25
 
-_ALERTS = schema_of(
+_QUARTER = [*SEGMENT, "minute"]
+# A quarter-hour gets its bin and profile speed once it has enough observations. With a direction it is an alert.
+_QUARTERS = schema_of(
     tilegroup=BIGINT,
     segid=BIGINT,
-    window_start=TimestampNTZType(),
-    binid=INT,
+    minute=BIGINT,
     cnts=BIGINT,
-    observed_mph=DOUBLE,
+    speed=DOUBLE,
+    binid=INT,
     profile_mph=INT,
     direction=STRING,
 )
 
 
-def _with_event_time(observations: DataFrame) -> DataFrame:
-    """The timely observations, with a watermark on `event_time` that never drops any of them.
-
-    Rows from the future are gone before they can advance the watermark. The latest event time thus stays
-    within the latest delivery day, and one day more than the allowed delay is enough.
-    """
-    timely = observations.where(is_timely()).withColumn("event_time", F.timestamp_seconds(unix_seconds()))
-    return timely.withWatermark("event_time", f"{MAX_DELAY_DAYS + 1} days")
+def _merged(quarters: DataFrame, more: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("cnts", "speed")]
+    facts = [F.max(name).alias(name) for name in ("binid", "profile_mph", "changed")]
+    return quarters.unionByName(more, allowMissingColumns=True).groupBy(_QUARTER).agg(*sums, *facts)
 
 
 class DeviationStream(StreamJob):
     """Stores one alert per segment and UTC quarter-hour whose mean speed is far from its bin's.
 
-    An alert is raised by the first batch that warrants it rather than a week later, when its window closes.
-    Late observations then revise it or take it back. Deliveries must arrive in the order of their date.
+    Each batch adds its sums to the stored ones of the days that it touches, about a week of them. There is no
+    watermark, so neither the order of files nor their division into batches matters. An alert is raised by the
+    first batch that warrants it, and late observations revise it or take it back.
     """
 
     def __init__(self, observations: DataFrame, folder: str, network: RoadNetwork, profiles: DataFrame) -> None:
         super().__init__(observations, folder)
         self.network = network
         self.profiles = profiles
-        self._table = KeyedTable(self.journal("alerts"), _ALERTS, [*SEGMENT, "window_start"])
+        self._table = DayTable(self.journal("quarters"), _QUARTERS, utc_day())
 
-    def _store(self, quarters: DataFrame, batch: int) -> None:
-        expected = self.profiles.where("mph > 0").selectExpr(*BIN, "mph AS profile_mph")
-        slower = ratio_exceeds("profile_mph", "observed_mph", DEVIATION_RATIO)
-        faster = ratio_exceeds("observed_mph", "profile_mph", DEVIATION_RATIO)
-        verdict = {
-            "window_start": wall_clock(unix_seconds()),
-            "direction": F.when(slower, "slower").when(faster, "faster"),
-            "removed": ~(slower | faster),
-        }
-        binned = Lookup.of_kept(self.network.localize(quarters).select(*quarters.columns, "binid"), BIN)
-        self._table.apply(batch, binned.join(expected).withColumns(verdict))
+    def _profile_speeds(self, quarters: DataFrame) -> DataFrame:
+        """The quarter-hours' bins and profile speeds, from a scan of only their tilegroups and bins."""
+        wanted = Lookup.of(self.network.localize(quarters).select(*_QUARTER, "binid"), BIN)
+        tilegroups, bins = wanted.rows.agg(F.collect_set("tilegroup"), F.collect_set("binid")).first()
+        scanned = self.profiles.where(is_selected(tilegroups) & F.col("binid").isin(bins) & (F.col("mph") > 0))
+        return wanted.join(wanted.narrow(scanned)).selectExpr(*_QUARTER, "binid", "mph AS profile_mph")
+
+    def _store(self, observations: DataFrame, batch: int) -> None:
+        if self._table.has_batch(batch):
+            return
+        usable = observations.where("segid IS NOT NULL AND kph > 0").where(is_timely())
+        start = F.expr(f"bigint(minute) - pmod(minute, {SLOT_MINUTES}) AS minute")
+        new = usable.groupBy(*SEGMENT, start).agg(*harmonic_parts(), F.lit(True).alias("changed"))
+        days = usable.agg(F.collect_set(utc_day())).first()[0]
+        observed_mph = F.expr("cnts / speed")
+        slower = ratio_exceeds("profile_mph", observed_mph, DEVIATION_RATIO)
+        faster = ratio_exceeds(observed_mph, "profile_mph", DEVIATION_RATIO)
+        with persisted(_merged(self._table.read(days), new)) as quarters:
+            due = quarters.where(f"changed AND cnts >= {MIN_OBSERVATIONS} AND profile_mph IS NULL")
+            compared = _merged(quarters, self._profile_speeds(due.select(_QUARTER)))
+            judged = compared.withColumn("direction", F.when(slower, "slower").when(faster, "faster"))
+            self._table.replace(batch, days, judged)
 
     def writer(self) -> DataStreamWriter:
-        quarters = (
-            _with_event_time(self.rows.where("segid IS NOT NULL AND kph > 0"))
-            .groupBy(*SEGMENT, F.window("event_time", f"{SLOT_MINUTES} minutes"))
-            .agg(*harmonic_parts())
-            .where(F.col("cnts") >= MIN_OBSERVATIONS)
-            .selectExpr(
-                *SEGMENT,
-                "int(unix_seconds(window.start) div 60) AS minute",
-                "cnts",
-                "cnts / speed AS observed_mph",
-            )
-        )
-        return on_updates(quarters, self._store)
+        return self.rows.writeStream.foreachBatch(self._store)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        alerts = self._table.read().where("direction IS NOT NULL")
+        return alerts.withColumn("window_start", wall_clock(unix_seconds())).selectExpr(
+            *SEGMENT, "window_start", "binid", "cnts", "cnts / speed AS observed_mph", "profile_mph", "direction"
+        )

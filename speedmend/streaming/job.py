@@ -15,8 +15,6 @@ _DEFAULTS = {
     # The state grows with the road network, so it is kept off the heap.
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    # No job waits for the watermark to emit rows, so old state can go with the next batch of data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _STARTING = Lock()
 

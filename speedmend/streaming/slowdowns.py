@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from speedmend.functions.clock import MINUTES_PER_DAY
 from speedmend.functions.speeds import is_positive_finite, to_mph
 from speedmend.keys import SEGMENT
 from speedmend.operators.lookup import Lookup
 from speedmend.operators.network import segment_attributes
-from speedmend.sources.journal import KeyedTable
 from speedmend.sources.schemas import BIGINT, INT, schema_of
+from speedmend.streaming.days import DayTable
 from speedmend.streaming.feeds import is_timely
 from speedmend.streaming.job import StreamJob, persisted
 
@@ -38,49 +39,47 @@ def _slow_minutes(slow: DataFrame) -> DataFrame:
     )
 
 
-def _changes(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The runs that the new ones start, extend or join, and the stored runs that those have absorbed."""
-    in_time = Window.partitionBy(SEGMENT).orderBy("start_minute", "is_new")
+def _joined(runs: DataFrame) -> DataFrame:
+    """The runs, with those of a segment that overlap or nearly touch made one."""
+    in_time = Window.partitionBy(SEGMENT).orderBy("start_minute")
     reached = F.max("end_minute").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    parts = (
-        stored.withColumn("is_new", F.lit(False))
-        .unionByName(new.withColumn("is_new", F.lit(True)))
-        .withColumn("after_gap", F.col("start_minute").cast("bigint") - reached > MAX_GAP_MINUTES)
+    return (
+        runs.withColumn("after_gap", F.col("start_minute").cast("bigint") - reached > MAX_GAP_MINUTES)
         .withColumn("run", F.count_if("after_gap").over(in_time))
-        .withColumn("changed", F.bool_or("is_new").over(Window.partitionBy(*SEGMENT, "run")))
-        .where("changed")
-    )
-    joined = parts.groupBy(*SEGMENT, "run").agg(
-        F.min("start_minute").alias("start_minute"),
-        F.max("end_minute").alias("end_minute"),
-        F.sum("observations").alias("observations"),
-        F.min("min_kph").alias("min_kph"),
-        F.sum("kph_sum").alias("kph_sum"),
+        .groupBy(*SEGMENT, "run")
+        .agg(
+            F.min("start_minute").alias("start_minute"),
+            F.max("end_minute").alias("end_minute"),
+            F.sum("observations").alias("observations"),
+            F.min("min_kph").alias("min_kph"),
+            F.sum("kph_sum").alias("kph_sum"),
+        )
     )
-    absorbed = parts.where("NOT is_new").selectExpr(*_RUNS.names, "true AS removed")
-    return joined.selectExpr(*_RUNS.names, "false AS removed").union(absorbed)
 
 
 class SlowdownStream(StreamJob):
     """Stores each episode of slow, timely observations once, from the moment that it begins.
 
     Session windows would emit an episode only a week after its end, when no late row can change it any
-    more. Here the stored runs are the state, and each batch merges its slow minutes with the recent ones.
+    more. Here the stored runs are the state, filed by the day on which they end, and each batch merges its slow
+    minutes into the days that they can reach.
     """
 
     def __init__(self, observations: DataFrame, folder: str, road_segments: DataFrame) -> None:
         super().__init__(observations, folder)
         usual = segment_attributes(road_segments, "avg_speed").where(is_positive_finite("avg_speed"))
         self._usual_speeds = Lookup.of(usual, ["segid"])
-        self._table = KeyedTable(self.journal("runs"), _RUNS, _RUN)
+        self._table = DayTable(self.journal("runs"), _RUNS, F.floor(F.col("end_minute") / MINUTES_PER_DAY))
 
     def _store(self, observations: DataFrame, batch: int) -> None:
+        if self._table.has_batch(batch):
+            return
         usable = self._usual_speeds.join_skewed(observations.where(is_timely() & (F.col("kph") >= 0)))
         with persisted(_slow_minutes(usable.where(to_mph() < SLOW_SHARE * F.col("avg_speed")))) as new:
             earliest = new.agg(F.min("start_minute")).first()[0]
             if earliest is not None:
-                recent = self._table.read().where(F.col("end_minute") >= earliest - MAX_GAP_MINUTES)
-                self._table.apply(batch, _changes(recent, new))
+                days = [day for day in self._table.days() if day >= (earliest - MAX_GAP_MINUTES) // MINUTES_PER_DAY]
+                self._table.replace(batch, days, _joined(self._table.read(days).unionByName(new)))
 
     def writer(self) -> DataStreamWriter:
         return self.rows.writeStream.foreachBatch(self._store)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from speedmend.keys import BIN
 from speedmend.operators.blending import PEERS, chosen_speed, with_peer_speed
-from speedmend.operators.network import road_class
+from speedmend.operators.road_classes import road_class
 from speedmend.operators.rules import SOUND, nearby, spread_flags
 from speedmend.plans.correction import Correction
 from speedmend.workspace import materialize

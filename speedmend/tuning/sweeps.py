@@ -17,7 +17,7 @@ from speedmend.operators.rules import is_noisy
 from speedmend.operators.screening import screen_scores, screen_verdicts
 from speedmend.operators.smoothing import adaptive_speeds
 from speedmend.operators.trimming import speed_counts, within_trim
-from speedmend.settings import DEFAULTS, Rules, SmoothingWindow
+from speedmend.settings import DEFAULTS, Rules, Screen, SmoothingWindow
 
 _BAND_MPH = 10
 
@@ -65,7 +65,7 @@ def sweep_screens(
 ) -> DataFrame:
     """How many segments and observations step 1 would take on for each pair of screening limits."""
     load = observations.groupBy(SEGMENT).agg(F.count("*").alias("cnts"))
-    variable, spiky = screen_verdicts(F.col("sd_limit"), _ratio()).values()
+    variable, spiky = screen_verdicts(Screen(F.col("sd_limit"), _ratio())).values()
     counts = {
         "variable_only": F.count_if(variable & ~spiky),
         "spiky_only": F.count_if(spiky & ~variable),

@@ -1,19 +1,27 @@
 """Intermediate results on storage that every executor can reach and that outlives any of them."""
 
-import tempfile
+import os
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _scratch_space(spark: SparkSession) -> str:
+    configured = spark.conf.get("spark.local.dir", None) or spark._jvm.System.getProperty("java.io.tmpdir")
+    return configured.partition(",")[0]
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without the setting."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a local session may go without the setting. It gets a new folder where Spark keeps its own scratch files.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-        folder = tempfile.mkdtemp(prefix="speedmend-")
+        folder = f"file://{os.path.abspath(_scratch_space(spark))}/speedmend-{uuid4().hex}"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -26,6 +26,10 @@ def test_steps_over_parts_of_the_map_add_up_to_one_whole_run(spark, odd_folder,
     cli.main(["finalize", "--profiles", filed.profiles, *first_part])
     assert scratch.final_profiles.tilegroups() == [1, 7, 8, 37]
     cli.main(["run", *locations, "--scratch", scratch.folder, "--tilegroups", "38-999999"])
+    rerun = ["--tilegroups=8-154", "--overwrite", "--rows-per-file=final_profiles=500", f"--output={tmp_path}/totals"]
+    cli.main(["run", *locations, "--scratch", scratch.folder, *rerun])
+    assert tuples(spark.read.parquet(f"{tmp_path}/totals"), "tilegroup") == [(8,), (37,), (154,)]
+    assert len(list(tmp_path.glob("scratch/final_profiles/tilegroup=00008/*.parquet"))) == 2
     assert_matches_sql(scratch.final_profiles.read(), jobs_sql.FINAL_PROFILES, odd_folder)
 
 
@@ -46,6 +50,18 @@ def test_a_command_exports_its_result(spark, odd_folder, tmp_path, command, sql)
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), sql, odd_folder)
 
 
+def test_a_resumed_run_can_be_finalized(spark, odd_folder, tmp_path):
+    for command in ("resume", "finalize"):
+        cli.main([command, f"--tables={odd_folder}", f"--scratch={tmp_path}"])
+    assert_matches_sql(steps.Scratch(spark, str(tmp_path)).final_profiles.read(), jobs_sql.FINAL_PROFILES, odd_folder)
+
+
+def test_speed_bands_and_road_classes_can_be_given_as_json():
+    given = json.loads('{"slow_road_trims": [[30, 1.75]], "road_classes": [[null, {"rules": {"noisy_sd": 8}}]]}')
+    expected = Settings(slow_road_trims=((30, 1.75),), road_classes=((None, Settings(rules=Rules(noisy_sd=8))),))
+    assert Settings.from_dict(given) == expected
+
+
 def test_landed_observations_can_be_accumulated(spark, odd_folder, tmp_path):
     delivered = [(1, 103, minute_of("2024-01-02 12:00"), kph, date(2024, 1, 3)) for kph in (50, 50, -1)]
     frame(OBSERVATIONS, delivered).write.parquet(f"{tmp_path}/delivered")

@@ -36,7 +36,7 @@ def test_donors_of_a_small_network_are_the_nearest(spark, odd_folder):
     assert share_near_best(found, dict(zip(means.index, means.to_numpy())), suspects, 1 + 1e-9) == 1
 
 
-def test_donors_stay_near_when_cells_are_split_twice_and_a_third_are_copies():
+def test_donors_stay_near_when_cells_are_split_on_several_levels_and_a_third_are_copies():
     random = np.random.default_rng(3)
     hours = np.arange(48)
     points = random.uniform(20, 70, (1500, 1)) + random.uniform(0, 9, (1500, 1)) * np.sin(hours)
@@ -45,7 +45,7 @@ def test_donors_stay_near_when_cells_are_split_twice_and_a_third_are_copies():
     vectors = {(segid % 3, segid // 2): point for segid, point in enumerate(points)}
     suspects = set(list(vectors)[::7])
     rows = frame(VECTORS, [(*segment, segment in suspects, point) for segment, point in vectors.items()])
-    found = nearest_donors(rows, DonorSearch(cell_size=64, fanout=6)).toPandas()
+    found = nearest_donors(rows, DonorSearch(cell_size=32, fanout=6)).toPandas()
     assert share_near_best(found, vectors, suspects, 1.2) >= 0.98
 
 

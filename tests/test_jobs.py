@@ -1,21 +1,28 @@
 """What the jobs that store their results do when they are repeated, stopped or run in parts."""
 
+import math
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from speedmend.operators.holidays import holiday_calendar
+from speedmend.operators.network import RoadNetwork
 from speedmend.plans import steps
 from speedmend.plans.incremental import IncrementalSummaries, delivery_months
 from speedmend.plans.landing import LandingZone
 from speedmend.plans.publication import PublishedProfile
-from speedmend.plans.resumable import ResumableCorrection
+from speedmend.plans.resumable import pending_tilegroups, resume
 from speedmend.plans.segment_releases import SegmentTable
-from speedmend.queries import jobs_sql, loading_sql, stages_sql
-from speedmend.settings import Settings
-from speedmend.sources.tables import Tables
+from speedmend.queries import jobs, jobs_sql, loading_sql, stages_sql
+from speedmend.settings import Screen, Settings
+from speedmend.sources.tables import Tables, with_segid
+from speedmend.sources.tilegroups import TilegroupFolders
+from tests.event_log import executions
 from tests.frames import frame, stored_files, tuples, values
 from tests.oracle import assert_matches_sql, assert_same_rows
 
@@ -42,44 +49,100 @@ def test_step_2_refuses_summaries_whose_write_was_cut_off(spark, tmp_path):
         steps.correct(steps.Scratch(spark, str(tmp_path)))
 
 
-def test_step_3_refuses_a_tilegroup_that_step_2_skipped_but_not_one_without_bins_to_assess(spark, tables, tmp_path):
+def data_files(folder: Path, *tilegroups: int) -> dict[Path, int]:
+    names = {f"tilegroup={number:05d}" for number in tilegroups}
+    return {path: changed for path, changed in stored_files(folder).items() if path.parent.name in names}
+
+
+def test_step_3_refuses_tilegroups_that_were_not_screened_or_not_corrected(spark, tables, tmp_path):
     scratch = steps.Scratch(spark, str(tmp_path))
-    scratch.targets.write(frame(steps.TARGETS, [(7, 207, 5), (8, 208, 6)]))
-    observed = [{"tilegroup": number, "segid": 200 + number, "binid": 5, "cnts": 1, "speed": 0.1} for number in (7, 8)]
-    scratch.summaries.write(frame(steps.SUMMARIES, observed))
-    steps.correct(scratch, [8])
-    steps.finalize(tables.profile_table, scratch, [8])
-    with pytest.raises(FileNotFoundError, match=r"\[7\]"):
-        steps.finalize(tables.profile_table, scratch, [7])
-    assert scratch.final_profiles.tilegroups() == [8]
+    steps.summarize(tables, scratch, [7, 8, 37])
+    steps.correct(scratch, range(1, 10))
+    before = stored_files(tmp_path)
+    with pytest.raises(FileNotFoundError, match=r"\[1, 37, 154, 155, 123456\]"):
+        steps.finalize(tables.profile_table, scratch)
+    assert stored_files(tmp_path) == before
+    # Tilegroup 7 has no suspects and 8 no observations.
+    steps.finalize(tables.profile_table, scratch, range(2, 10))
+    assert scratch.final_profiles.tilegroups() == [7, 8]
+
+
+def test_redoing_a_step_withdraws_the_later_ones(spark, tables, tmp_path):
+    scratch = steps.Scratch(spark, str(tmp_path), overwrite=True)
+    steps.run_steps(tables, scratch, [8])
+    steps.extract_targets(tables.profile_table, scratch, [8])
+    for later_step in (steps.correct, lambda *run: steps.finalize(tables.profile_table, *run)):
+        with pytest.raises(FileNotFoundError, match=r"\[8\]"):
+            later_step(scratch, [8])
+
+
+def test_overwriting_leaves_no_old_row_and_touches_no_other_tilegroup(spark, tables, tmp_path):
+    first = steps.Scratch(spark, str(tmp_path))
+    steps.run_steps(tables, first, [1, 37])
+    others, replaced = data_files(tmp_path, 1), data_files(tmp_path, 37)
+    steps.run_steps(tables, replace(first, overwrite=True), [37], Settings(screen=Screen(1e9, 1e9)))
+    assert data_files(tmp_path, 1) == others
+    assert first.targets.tilegroups() == first.summaries.tilegroups() == first.corrections.tilegroups() == [1]
+    published = spark.read.parquet(first.final_profiles.root).where("tilegroup = 37")
+    assert values(published, "flags") == [0] * tables.profiles.where("tilegroup = 37").count()
+    assert {path.name for path in replaced} <= {path.name for path in tmp_path.glob("*/_previous/*/*/*")}
 
 
-def test_a_stopped_correction_is_completed_exactly_once(tables, tmp_path, monkeypatch):
-    correct = steps.correct
+def test_files_keep_to_their_limit_without_becoming_many(spark, tables):
+    layout = jobs.size_output_files(spark, tables.folder, rows_per_file=700).collect()
+    assert len({row.dataset for row in layout}) == 4
+    assert sum(row.stored_rows for row in layout if row.dataset == "final_profile") == tables.profiles.count()
+    for row in layout:
+        assert 0 < row.smallest_file <= row.largest_file <= 700
+        assert row.files * row.smallest_file <= row.stored_rows <= row.files * row.largest_file
+        assert row.files <= 2 * math.ceil(row.stored_rows / 700)
 
-    def stop_before_second_wave_is_recorded(scratch, wave, settings):
-        correct(scratch, wave, settings)
-        if 1 not in wave:
-            raise InterruptedError
 
-    correction = ResumableCorrection(tables, str(tmp_path))
+def test_a_large_tilegroup_is_written_by_several_tasks_within_the_limit(spark, tmp_path):
+    rows = spark.range(4_100_000, numPartitions=50).selectExpr("1L AS tilegroup", "id div 672 AS segid")
+    TilegroupFolders(spark, str(tmp_path), rows.schema, ["segid"], rows_per_file=900_000).write(rows)
+    paths = list(tmp_path.glob("*/*.parquet"))
+    sizes = [pq.read_metadata(path).num_rows for path in paths]
+    assert sum(sizes) == 4_100_000 and max(sizes) <= 900_000 and len(sizes) <= 10
+    assert len({path.name.split("-")[1] for path in paths}) > 1
+
+
+def test_a_stopped_correction_is_completed_exactly_once_and_can_be_published(spark, tables, tmp_path, monkeypatch):
+    overwrite = TilegroupFolders.overwrite
+
+    def tear_second_wave(output, rows, wave, **options):
+        if 1 in wave or "merged_speed" not in rows.columns:
+            return overwrite(output, rows, wave, **options)
+        output.append(rows.where("binid % 2 = 0"))
+        Path(output.root, "_temporary/0/task_1").mkdir(parents=True)
+        raise InterruptedError
+
+    def new_run() -> steps.Scratch:
+        return steps.Scratch(spark, str(tmp_path))
+
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(steps, "correct", stop_before_second_wave_is_recorded)
-        correction.run(wave_size=4)
-    assert correction.pending() == [154, 155, 123456]
-    stopped = stored_files(tmp_path)
+        patched.setattr(TilegroupFolders, "overwrite", tear_second_wave)
+        resume(tables, new_run(), wave_size=4)
+    assert pending_tilegroups(tables, new_run()) == [154, 155, 123456]
+    assert new_run().corrections.tilegroups() == [1, 37, 154, 155, 123456]
+    with pytest.raises(FileNotFoundError, match="154"):
+        steps.finalize(tables.profile_table, new_run())
+    complete = data_files(tmp_path, 1, 7, 8, 37)
 
-    correction.run()
-    finished = stored_files(tmp_path)
-    assert stopped.items() < finished.items()
-    assert_matches_sql(correction.corrections().drop("run_no"), stages_sql.BLENDED_BINS, tables.folder)
-    runs = tuples(correction.corrections().select("tilegroup", "run_no").distinct())
+    scratch = new_run()
+    resume(tables, scratch)
+    assert data_files(tmp_path, 1, 7, 8, 37) == complete
+    assert_matches_sql(scratch.corrections.read(), stages_sql.BLENDED_BINS, tables.folder)
+    runs = tuples(scratch.with_run_no(scratch.corrections.read().select("tilegroup").distinct()))
     assert runs == [(1, 1), (37, 1), (154, 2), (155, 2), (123456, 2)]
 
-    correction.run()
+    finished = stored_files(tmp_path)
+    resume(tables, new_run())
     assert stored_files(tmp_path) == finished
     with pytest.raises(ValueError, match="other settings"):
-        ResumableCorrection(tables, str(tmp_path), Settings(blend_rows=1)).run()
+        resume(tables, new_run(), Settings(blend_rows=1))
+    steps.finalize(tables.profile_table, scratch)
+    assert_matches_sql(scratch.final_profiles.read(), jobs_sql.FINAL_PROFILES, tables.folder)
 
 
 def test_late_deliveries_replace_only_their_tilegroups(spark, tables, tmp_path):
@@ -106,12 +169,54 @@ def test_other_settings_renew_a_published_tilegroup(spark, tables, tmp_path):
     assert set(values(unblended.read(), "flags")) == {0, 1, 2, 3}
 
 
+@pytest.mark.parametrize("changed", ["profiles", "holidays", "network"])
+def test_other_inputs_renew_a_published_tilegroup(spark, tables, tmp_path, changed):
+    inputs, published = tables.inputs([7, 37]), PublishedProfile(spark, str(tmp_path))
+    published.update(inputs)
+    changes = {
+        "profiles": inputs.profiles.withColumn("mph", F.expr("IF(tilegroup = 7, mph + 10, mph)")),
+        "holidays": inputs.holidays.limit(0),
+        "network": RoadNetwork(tables.road_segments.where("roadsegmentid != 101"), inputs.network.process_groups),
+    }
+    assert published.update(replace(inputs, **{changed: changes[changed]})) == ([7] if changed == "profiles" else [7, 37])
+
+
+def test_publishing_reads_no_old_observations_but_notices_a_new_file_for_an_old_day(spark, tables, tmp_path):
+    zone, published = LandingZone(spark, f"{tmp_path}/landed"), PublishedProfile(spark, f"{tmp_path}/published")
+    delivered = tables.stored("speed_observations")
+
+    def update() -> list[int]:
+        observations = with_segid(zone.accepted.read([37, 154]))
+        return published.update(replace(tables.inputs([37, 154]), observations=observations))
+
+    zone.land(delivered)
+    assert update() == [37, 154]
+    with executions(tmp_path / "log") as executed:
+        assert update() == []
+    assert executed.nodes("^FileScan.*landed") and executed.scanned("landed") == 0
+    zone.land(delivered.where("tilegroup = 37 AND month(delivery_date) = 1"), part="addendum")
+    assert update() == [37]
+
+
 def test_landing_a_delivery_again_adds_nothing(spark, tables, tmp_path):
     zone, delivered = LandingZone(spark, str(tmp_path)), tables.stored("speed_observations")
     for offered in (delivered.where("tilegroup != 37 AND month(delivery_date) != 1"), delivered, delivered):
         zone.land(offered)
     assert_matches_sql(zone.report(), loading_sql.LANDED_OBSERVATIONS, tables.folder)
-    assert tuples(zone.accepted.read().union(zone.quarantine.read().drop("status"))) == tuples(delivered)
+    assert tuples(zone.accepted.read().union(zone.quarantine.read().drop("status")).drop("part")) == tuples(delivered)
+
+
+def test_the_second_half_of_a_delivery_is_refused_unless_it_is_named(spark, tables, tmp_path):
+    zone, delivered = LandingZone(spark, str(tmp_path)), tables.stored("speed_observations")
+    first, second = (delivered.where(f"pmod(hash(minute), 2) = {half}") for half in (0, 1))
+    zone.land(first)
+    before = stored_files(tmp_path)
+    with pytest.raises(FileExistsError, match="further part"):
+        zone.land(second)
+    assert stored_files(tmp_path) == before
+    for _ in range(2):
+        zone.land(second, part="evening")
+    assert_matches_sql(zone.report(), loading_sql.LANDED_OBSERVATIONS, tables.folder)
 
 
 def test_a_segment_release_is_merged_whole_or_not_at_all(spark, tables, tmp_path):
@@ -136,3 +241,17 @@ def test_months_count_once_in_any_order_and_are_never_needed_again(spark, tables
     summaries.add_months(tables.observations, *reversed(later), second)
     summaries.add_months(tables.observations.where(F.col("delivery_date") < later[0]), first, second)
     assert_matches_sql(summaries.read(), loading_sql.TRIMMED_BIN_SUMMARIES, tables.folder)
+    for table in ("by_bin", "by_speed"):
+        keys = summaries.state(table).drop("cnts")
+        assert keys.count() == keys.distinct().count()
+
+
+def test_an_unfinished_month_is_completed_later_but_a_changed_day_is_refused(spark, tables, tmp_path):
+    january, calendar = date(2024, 1, 1), holiday_calendar(tables.holidays)
+    at_once, in_parts = (IncrementalSummaries(spark, f"{tmp_path}/{n}", tables.network, calendar) for n in (1, 2))
+    at_once.add_months(tables.observations, january)
+    in_parts.add_months(tables.observations.where("day(delivery_date) <= 9"), january)
+    in_parts.add_months(tables.observations, january)
+    with pytest.raises(FileExistsError, match="2024-01"):
+        in_parts.add_months(tables.observations.where("kph > 50"), january)
+    assert_same_rows(in_parts.read().toArrow(), at_once.read().toArrow())

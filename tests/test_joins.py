@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from speedmend.operators.key_filter import KeyFilter
 from speedmend.operators.lookup import BROADCAST_SETTING, Lookup, broadcast_if_small
 from speedmend.operators.skew import busy_keys, salted_join
 from tests.frames import plan_of, setting, tuples, values
@@ -47,3 +48,12 @@ def test_no_task_of_a_salted_join_gets_a_busy_key_whole(facts, side):
         joined = salted_join(facts, side, ["segid"], "left")
         rows_per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert max(rows_per_task) < sum(rows_per_task) / 4
+
+
+def test_a_key_filter_passes_all_its_keys_and_few_others(spark):
+    key_filter = KeyFilter(spark.range(0, 100_000, 5).selectExpr("id AS segid"))
+    rows = spark.range(100_000).selectExpr("int(nullif(id, 1)) AS segid")
+    passing = set(values(key_filter.passing(rows), "segid"))
+    assert set(range(0, 100_000, 5)) <= passing and len(passing) < 20_000 + 0.03 * 80_000
+    assert key_filter.failing(rows).count() == 100_000 - len(passing)
+    assert KeyFilter(rows.limit(0)).passing(rows).isEmpty()

@@ -25,6 +25,7 @@ from speedmend.queries import (
     tuning,
     tuning_sql,
 )
+from tests.event_log import Executed, executions
 from tests.frames import plan_of, setting
 from tests.oracle import assert_matches_sql, assert_same_rows, run_sql
 
@@ -41,6 +42,8 @@ SQL_OF = {
     jobs.correct_candidate_profiles: jobs_sql.CORRECTED_CANDIDATES,
     jobs.finalize_profiles: jobs_sql.FINAL_PROFILES,
     jobs.correct_tilegroup_range: jobs_sql.STORED_TOTALS,
+    jobs.rerun_tilegroups: jobs_sql.PARTLY_RERUN_BINS,
+    jobs.correct_with_slow_road_trim: jobs_sql.SLOW_ROAD_CORRECTIONS,
     jobs.recorrect_late_deliveries: jobs_sql.RECORRECTED_BINS,
     stages.variability_screen: stages_sql.VARIABLE_SLOTS,
     stages.quantile_ratio_screen: stages_sql.SPIKY_SEGMENTS,
@@ -62,6 +65,7 @@ SQL_OF = {
     audits.audit_deliveries: audits_sql.DELIVERY_HEALTH,
     audits.audit_holiday_coverage: audits_sql.HOLIDAY_COVERAGE,
     audits.speeds_over_limit: audits_sql.SPEEDS_OVER_LIMIT,
+    audits.path_consistency_screen: audits_sql.BINS_OFF_THEIR_PATH,
     audits.tilegroup_moves: audits_sql.TILEGROUP_FLOWS,
     audits.release_drift: audits_sql.PROFILE_DRIFT,
     audits.holiday_speed_effect: audits_sql.HOLIDAY_EFFECT,
@@ -75,6 +79,7 @@ SQL_OF = {
     outcomes.path_travel_times: outcomes_sql.PATH_TRAVEL_TIMES,
     outcomes.observation_funnel: outcomes_sql.OBSERVATION_FATES,
     outcomes.uncorrected_spikes: outcomes_sql.UNOBSERVED_SPIKES,
+    outcomes.contradicted_bins: outcomes_sql.CONTRADICTED_BINS,
     tuning.screen_threshold_sweep: tuning_sql.SCREEN_SWEEP,
     tuning.trim_ratio_sweep: tuning_sql.TRIM_SWEEP,
     tuning.trim_until_stable: tuning_sql.STABLE_TRIMS,
@@ -96,24 +101,27 @@ def for_queries(*queries):
 
 
 @pytest.fixture(scope="module")
-def odd_results(request, spark, odd_folder) -> dict[Callable, Future]:
-    """The plan and rows of each selected query. Such small jobs leave cores idle, so they run side by side."""
-
-    def run(query):
-        result = query(spark, odd_folder)
-        return plan_of(result), result.toArrow()
-
-    selected = [test.callspec.params["query"] for test in request.session.items if "odd_results" in test.fixturenames]
-    with ThreadPoolExecutor(6) as pool:
-        return {query: pool.submit(run, query) for query in selected}
+def odd_run(request, spark, odd_folder, tmp_path_factory) -> tuple[dict[Callable, Future], Executed]:
+    """The rows of each selected query, and all that was executed. Such small jobs leave cores idle, so they overlap."""
+    users = [test for test in request.session.items if "odd_run" in test.fixturenames]
+    selected = [test.callspec.params["query"] for test in users if hasattr(test, "callspec")] or SQL_OF
+    with executions(tmp_path_factory.mktemp("odd_run") / "log") as executed, ThreadPoolExecutor(6) as pool:
+        results = {query: pool.submit(lambda run: run(spark, odd_folder).toArrow(), query) for query in selected}
+    return results, executed
 
 
 @for_queries(*SQL_OF)
-def test_matches_sql_on_odd_rows(odd_results, odd_folder, query):
-    plan, rows = odd_results[query].result()
+def test_matches_sql_on_odd_rows(odd_run, odd_folder, query):
+    results, _ = odd_run
+    rows = results[query].result()
     assert rows.num_rows > 0
     assert_same_rows(rows, run_sql(SQL_OF[query], odd_folder))
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+
+
+def test_no_stage_of_any_query_joins_without_keys_or_runs_python(odd_run):
+    _, executed = odd_run
+    assert executed.nodes("^FileScan")
+    assert not executed.nodes("^(CartesianProduct|BroadcastNestedLoopJoin|(Batch|Arrow)EvalPython)")
 
 
 @for_queries(
@@ -129,7 +137,12 @@ def test_matches_sql_on_the_sample(spark, sample_folder, query):
     assert assert_matches_sql(query(spark, sample_folder), SQL_OF[query], sample_folder) > 0
 
 
-@for_queries(jobs.correct_tilegroup_range, outcomes.observation_funnel, profiles.rebuild_profiles)
+@for_queries(
+    jobs.correct_tilegroup_range,
+    outcomes.observation_funnel,
+    profiles.rebuild_profiles,
+    streams.stream_profile_deviations,
+)
 def test_matches_sql_when_no_lookup_is_broadcast(spark, odd_folder, no_broadcasts, query):
     assert_matches_sql(query(spark, odd_folder), SQL_OF[query], odd_folder)
 
@@ -148,6 +161,7 @@ def test_matches_sql_without_ansi_mode_and_adaptive_execution(spark, odd_folder,
     outcomes.flags_by_week_bin,
     tuning.screen_threshold_sweep,
     tuning.smoothing_window_sweep,
+    streams.stream_profile_deviations,
     streams.stream_slowdown_episodes,
 )
 def test_matches_sql_on_empty_tables(spark, empty_folder, query):

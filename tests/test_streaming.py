@@ -4,23 +4,29 @@ from collections.abc import Callable
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from speedmend.operators.holidays import holiday_calendar
+from speedmend.queries import streams_sql
 from speedmend.sources import schemas
 from speedmend.sources.journal import Journal
+from speedmend.sources.tables import Tables
 from speedmend.streaming.backfill import in_portions
 from speedmend.streaming.bin_summaries import BinSummaryStream
+from speedmend.streaming.catalog import STREAMS
 from speedmend.streaming.deviations import DeviationStream
 from speedmend.streaming.distinct_observations import DistinctObservationStream
 from speedmend.streaming.feeds import Inbox
 from speedmend.streaming.job import StreamJob
 from speedmend.streaming.profile_screening import ProfileScreeningStream
 from speedmend.streaming.slowdowns import SlowdownStream
-from tests.frames import day_of, frame, minute_of, network, profile, tuples, values
+from tests.event_log import executions
+from tests.frames import arrow_table, day_of, frame, minute_of, network, profile, tuples, values
+from tests.oracle import assert_matches_sql
 
 NOON = minute_of("2024-01-02 12:00")
 DAY = 1440
@@ -102,6 +108,44 @@ def test_a_late_observation_joins_two_slowdowns(tmp_path):
     assert tuples(feed.process(seen(30, 0, delay_days=8)), *columns) == [(0, 27, 7, 0, 12)]
 
 
+@pytest.mark.parametrize("max_batch_bytes", [1, None])
+@pytest.mark.parametrize("name", ["deviations", "slowdowns"])
+def test_a_backlog_that_is_split_by_segment_gives_the_same_in_any_batches(
+    spark, odd_folder, tmp_path, name, max_batch_bytes
+):
+    tables, inbox = Tables(spark, odd_folder), Inbox(spark, f"{tmp_path}/inbox", schemas.OBSERVATIONS, max_batch_bytes)
+    inbox.deliver(tables.stored("speed_observations").repartition(4, "segmentid"))
+    job = STREAMS[name].build(inbox.stream(), f"{tmp_path}/job", tables)
+    job.catch_up()
+    assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]*"))) == (4 if max_batch_bytes else 1)
+    expected = {"deviations": streams_sql.DEVIATION_ALERTS, "slowdowns": streams_sql.SLOWDOWN_EPISODES}[name]
+    assert_matches_sql(job.read(), expected, odd_folder)
+
+
+@pytest.mark.parametrize("name", ["deviations", "slowdowns"])
+def test_the_fortieth_daily_batch_reads_and_writes_no_more_than_the_tenth(spark, tmp_path, name):
+    roads = frame(schemas.ROAD_SEGMENTS, [{"roadsegmentid": 1, "avg_speed": 40.0}])
+    jobs = {
+        "deviations": partial(DeviationStream, network=network("UTC"), profiles=profile(dict.fromkeys(range(672), 50))),
+        "slowdowns": partial(SlowdownStream, road_segments=roads),
+    }
+    (tmp_path / "inbox").mkdir()
+    job, costs = Feed(tmp_path, jobs[name]).job(), []
+    query = job.start(partitions=1, processingTime="0 seconds")
+    try:
+        for day in range(40):
+            rows = [*[seen(day * DAY, 10)] * 3, seen((day - 7) * DAY, 10, delay_days=7)]
+            pq.write_table(arrow_table(schemas.OBSERVATIONS, rows), tmp_path / "arriving")
+            with executions(tmp_path / f"log-{day}") as executed:
+                (tmp_path / "arriving").rename(tmp_path / f"inbox/{day}.parquet")
+                query.processAllAvailable()
+            costs.append((executed.rows_read, executed.rows_written))
+    finally:
+        query.stop()
+    assert all(0 < late <= early for cost in costs[10:] for late, early in zip(cost, costs[9]))
+    assert job.read().count() == 40
+
+
 def test_a_job_takes_its_own_partitions_and_leaves_the_session_as_it_was(spark, tmp_path):
     feed, before = Feed(tmp_path, ProfileScreeningStream, schemas.PROFILES), spark.conf.getAll
     feed.inbox.deliver(frame(schemas.PROFILES, [(1, 1, 0, 40)]))
