@@ -198,7 +198,8 @@ def _parser() -> argparse.ArgumentParser:
     original.add_argument("--tables", help="a folder of flat Parquet tables")
     original.add_argument("--profiles", metavar="LOCATION")
     command(_run, source, scratch, chosen, tuned).add_argument("--output", help="a new folder for the counts")
-    command(_resume, source, scratch, tuned).add_argument("--wave-size", type=int, default=40, help="tilegroups at once")
+    waves = command(_resume, source, scratch, tuned)
+    waves.add_argument("--wave-size", type=int, default=40, help="tilegroups per wave")
     command(_publish, source, tuned, state, output)
     land = command(_land, state)
     land.add_argument("--delivered", required=True, help="Parquet files of observations")

@@ -105,7 +105,7 @@ def _into_parts(points: DataFrame, centres: Lookup) -> DataFrame:
 
 
 def _assign_cells(points: DataFrame, search: DonorSearch) -> DataFrame:
-    """Each donor in its one cell and each seeker in its nearest ones, with no cell crowded. The root is always divided."""
+    """Each donor in its one cell and each seeker in its nearest ones. The root and all crowded cells are divided."""
     nearness = F.row_number().over(Window.partitionBy(SEGMENT).orderBy("gap", "cell"))
     points = materialize(points.withColumns({"gap": F.lit(0.0), "cell": F.lit("")}))
     while True:

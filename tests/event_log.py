@@ -39,14 +39,18 @@ class Executed:
         """The rows that all scans of a table returned."""
         return self._total(self.nodes(f"^FileScan.*{table}"), "number of output rows")
 
-    def shuffled_raw(self, table: str) -> int:
-        """The rows of a table that went into shuffles before they were aggregated."""
+    def shuffled(self, column: str) -> int:
+        """The rows that went into shuffles by a column."""
+        return self._total(self.nodes(f"^Exchange.*{column}"), "shuffle records written")
+
+    def raw_shuffles(self, table: str) -> list[int]:
+        """The rows of each shuffle that takes in a table's rows before they are aggregated."""
 
         def is_raw(node: dict) -> bool:
             passes_rows_on = "Aggregate" not in node["nodeName"] and any(map(is_raw, node["children"]))
             return passes_rows_on or bool(re.search(f"^FileScan.*{table}", _describe(node)))
 
-        return self._total(list(filter(is_raw, self.nodes("^Exchange"))), "shuffle records written")
+        return [self._total([node], "shuffle records written") for node in self.nodes("^Exchange") if is_raw(node)]
 
 
 def _describe(node: dict) -> str:

@@ -23,7 +23,7 @@ from speedmend.settings import Screen, Settings
 from speedmend.sources.tables import Tables, with_segid
 from speedmend.sources.tilegroups import TilegroupFolders
 from tests.event_log import executions
-from tests.frames import frame, stored_files, tuples, values
+from tests.frames import frame, setting, stored_files, tuples, values
 from tests.oracle import assert_matches_sql, assert_same_rows
 
 
@@ -100,7 +100,8 @@ def test_files_keep_to_their_limit_without_becoming_many(spark, tables):
 
 def test_a_large_tilegroup_is_written_by_several_tasks_within_the_limit(spark, tmp_path):
     rows = spark.range(4_100_000, numPartitions=50).selectExpr("1L AS tilegroup", "id div 672 AS segid")
-    TilegroupFolders(spark, str(tmp_path), rows.schema, ["segid"], rows_per_file=900_000).write(rows)
+    with setting("spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        TilegroupFolders(spark, str(tmp_path), rows.schema, ["segid"], rows_per_file=900_000).write(rows)
     paths = list(tmp_path.glob("*/*.parquet"))
     sizes = [pq.read_metadata(path).num_rows for path in paths]
     assert sum(sizes) == 4_100_000 and max(sizes) <= 900_000 and len(sizes) <= 10
@@ -178,7 +179,8 @@ def test_other_inputs_renew_a_published_tilegroup(spark, tables, tmp_path, chang
         "holidays": inputs.holidays.limit(0),
         "network": RoadNetwork(tables.road_segments.where("roadsegmentid != 101"), inputs.network.process_groups),
     }
-    assert published.update(replace(inputs, **{changed: changes[changed]})) == ([7] if changed == "profiles" else [7, 37])
+    renewed = published.update(replace(inputs, **{changed: changes[changed]}))
+    assert renewed == ([7] if changed == "profiles" else [7, 37])
 
 
 def test_publishing_reads_no_old_observations_but_notices_a_new_file_for_an_old_day(spark, tables, tmp_path):

@@ -50,8 +50,8 @@ def test_segment_links():
     ungrouped = frame(schemas.ROAD_SEGMENTS, [{"roadsegmentid": 4, "process_group_id": 99}])
     profiles = with_segid(frame(schemas.PROFILES, [*[(1, segid, 0) for segid in range(1, 6)], (2, 1, 0)]))
     seen = observed([50, None]).union(observed([50], segid=6)).union(observed([50], segid=None))
-    links = audits.segment_links(profiles, seen, RoadNetwork(placed.road_segments.union(ungrouped), placed.process_groups))
-    assert tuples(links) == [
+    whole_map = RoadNetwork(placed.road_segments.union(ungrouped), placed.process_groups)
+    assert tuples(audits.segment_links(profiles, seen, whole_map)) == [
         (1, 1, 1, 2, 2, "ok"),
         (1, 2, 1, 0, 1, "no_observations"),
         (1, 3, 1, 0, 1, "no_zone"),
@@ -75,8 +75,8 @@ def test_delivery_health():
 def test_holiday_coverage():
     days = [(NEW_YEAR, 1), (MONDAY, 1), (date(2023, 1, 1), 1), (NEW_YEAR, None)]
     rows = frame(LOCALIZED, [(1, 1, 0, day, 50, region, region or 2) for day, region in days])
-    coverage = audits.holiday_coverage(rows, new_year_in_region_1())
-    assert tuples(coverage) == [(1, 2023, 1, 1, 0, 0, False), (1, 2024, 1, 2, 1, 1, True), (2, 2024, None, 1, 0, 0, False)]
+    coverage = tuples(audits.holiday_coverage(rows, new_year_in_region_1()))
+    assert coverage == [(1, 2023, 1, 1, 0, 0, False), (1, 2024, 1, 2, 1, 1, True), (2, 2024, None, 1, 0, 0, False)]
 
 
 def test_line_layouts():
@@ -124,7 +124,8 @@ def test_rescreen():
 
 
 def test_edge_jumps():
-    bins = [(0, 10, 10, 0), (1, 40, 40, 0), (2, 80, 44, 1), (3, 80, 50, 4), (4, None, None, 0), (5, 9, 30, 1), (7, 9, 9, 0)]
+    bins = [(0, 10, 10, 0), (1, 40, 40, 0), (2, 80, 44, 1), (3, 80, 50, 4)]
+    bins += [(4, None, None, 0), (5, 9, 30, 1), (7, 9, 9, 0)]
     assert tuples(impact.edge_jumps(frame(FINAL, [(1, 1, *row) for row in bins]))) == [(1, 1, 2, 40, 6, 20, 5, 1)]
 
 
@@ -166,13 +167,15 @@ def test_daily_speed_index():
 def test_explain_replacements():
     bins = [(0, 3, 60, 23, 21.0), (1, 1, 60, 24, 20.0), (2, 2, None, 23, 11.0), (3, 0, 50, 1, None)]
     rows = [(1, 1, *row[:4], 35.0, None, row[4], 40.0, 30.0) for row in bins]
-    explained = flags.explain_replacements(frame(f"{ASSESSED}, stdev_smooth double, limz double, speed_epc double", rows))
+    with_peers = frame(f"{ASSESSED}, stdev_smooth double, limz double, speed_epc double", rows)
+    explained = flags.explain_replacements(with_peers)
     expected = [(0, True, True, True, 30), (1, True, False, False, 35), (2, False, True, False, 35)]
     assert tuples(explained, "binid", "rule_1", "rule_2", "rule_3", "replacement") == expected
 
 
 def test_rates_by_road_class():
-    rows = [(1, 1, 0, 1, 50, 40.0, "XA", 1), (1, 1, 1, 0, 50, 50.0, "XA", 1), (1, 2, 0, 4, 50, 54.0), (1, 2, 1, 3, None, 9.0)]
+    rows = [(1, 1, 0, 1, 50, 40.0, "XA", 1), (1, 1, 1, 0, 50, 50.0, "XA", 1)]
+    rows += [(1, 2, 0, 4, 50, 54.0), (1, 2, 1, 3, None, 9.0)]
     assert tuples(flags.rates_by_road_class(frame(CORRECTIONS, rows))) == [
         (0, None, None, 1, 2, 0, 0, 1, 1, 1, 4),
         (0, "XA", 1, 1, 2, 1, 0, 0, 0, 0.5, 10),
@@ -199,7 +202,8 @@ def test_repair_episodes():
 def test_sweep_trim():
     swept = sweeps.sweep_trim(observed([40] * 20 + [50, 51, 0, None]), ratio_pcts=(110, 125))
     usual, fast = (kph * MPH_PER_KPH + 0.1 for kph in (40, 50))
-    assert tuples(swept) == [(20, 110, 1, 22, 20, approx(usual)), (20, 125, 1, 22, 21, approx(21 / (20 / usual + 1 / fast)))]
+    with_fast = 21 / (20 / usual + 1 / fast)
+    assert tuples(swept) == [(20, 110, 1, 22, 20, approx(usual)), (20, 125, 1, 22, 21, approx(with_fast))]
 
 
 def test_sweep_screens():
