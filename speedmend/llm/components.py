@@ -30,7 +30,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def smallest_connected(edges: DataFrame) -> DataFrame:
     """For edges between the ids in two columns: each `id` with the `smallest` of its component, if that is another.
 
-    It takes a logarithmic number of passes, and no task or driver ever holds a component or a node's neighbours.
+    It takes a logarithmic number of passes, and neither a component nor a node's neighbours are ever gathered.
     """
     ordered = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
     edges = materialize(ordered.where("high != low").distinct())

@@ -28,10 +28,13 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies reply share sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments consent "
+    "cookie cookies copyright disclaimer discussion footer gdpr masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup promo related replies reply responses share sidebar signup social sponsor sponsored "
+    "subscribe toolbar topbar widget".split()
 )
+# Elements that running text is made of, as opposed to those that lay out a page.
+_PROSE_TAGS = frozenset("blockquote dl figure ol p pre table ul".split())
 _NAME_WORD = re.compile("[a-z]+")
 # Another part of the page must have this share of the core's density sum.
 _MIN_PART_SHARE = 0.25
@@ -113,15 +116,8 @@ def _furniture(nodes: list[Node]) -> set[Node]:
     return _marked_or_below(nodes, is_declared)
 
 
-def main_text(html: str) -> str:
-    """The blocks of a page's content in page order, joined by single spaces; empty if it has none."""
-    nodes = parse_blocks(html)
-    weights = _weigh(nodes, _furniture(nodes))
-    nodes = [node for node in nodes if weights[node].chars]
-    if not nodes:
-        return ""
-    body = nodes[0]
-    density = {node: weights[node].density(weights[body].link_chars / weights[body].chars) for node in nodes}
+def _dense_parts(nodes: list[Node], density: dict[Node, float]) -> tuple[set[Node], float]:
+    """The subtrees that are content, and the threshold that the path from the core to the body sets."""
     density_sum, peak_below = dict.fromkeys(nodes, 0.0), {node: node for node in nodes}
     for node in nodes[1:]:
         # The only run of text in a paragraph is the paragraph itself, not a child of it.
@@ -131,20 +127,42 @@ def main_text(html: str) -> str:
         if density_sum[peak_below[node]] >= density_sum[peak_below[node.parent]]:
             peak_below[node.parent] = peak_below[node]
 
-    core = peak_below[body]
-    if density_sum[core] <= 0 and weights[body].link_chars:
-        return ""
+    core = peak_below[nodes[0]]
     path = list(_path_to_body(core))
     threshold = min(density[node] for node in path)
-    if article := next((node for node in path if node.tag == "article"), None):
-        parts = {article}
-    else:
-        sparse = _marked_or_below(nodes, lambda node: density[node] < threshold)
-        peaks = {peak_below[node] for node in nodes if node not in sparse}
-        parts = {peak for peak in peaks if density_sum[peak] >= _MIN_PART_SHARE * density_sum[core]}
-        # A title is too short to be dense, and often stands just outside the element that holds the paragraphs.
-        runs_before = [node for node in nodes[: min(map(nodes.index, parts))] if node.text]
-        parts.update(run.parent for run in runs_before[-1:] if run.parent.is_heading and not run.links)
+    enclosure = next((node for node in path if node.tag in ("article", "main")), nodes[0])
+    if enclosure.tag == "article":
+        return {enclosure}, threshold
+    enclosed = _marked_or_below(nodes, lambda node: node is enclosure)
+    peaks = {peak_below[node] for node in enclosed - _marked_or_below(nodes, lambda node: density[node] < threshold)}
+    return {peak for peak in peaks if density_sum[peak] >= _MIN_PART_SHARE * density_sum[core]}, threshold
+
+
+def _with_continuations(nodes: list[Node], parts: set[Node], is_dense: Callable[[Node], bool]) -> set[Node]:
+    """The parts with the titles before them and the prose beside them, which may be too short to be dense."""
+    parts, with_text = set(parts), set(nodes)
+    for node in reversed(nodes):
+        children = [child for child in node.children if child in with_text]
+        if places := [at for at, child in enumerate(children) if child in parts]:
+            continuing = _PROSE_TAGS | ({"section"} & {children[at].tag for at in places})
+            parts.update(child for child in children[: places[-1]] if child.is_heading)
+            parts.update(child for child in children if child.tag in continuing and (node.parent or is_dense(child)))
+            if parts.issuperset(children):
+                parts.add(node)
+    return parts
+
+
+def main_text(html: str) -> str:
+    """The blocks of a page's content in page order, joined by single spaces; empty if it has none."""
+    nodes = parse_blocks(html)
+    weights = _weigh(nodes, _furniture(nodes))
+    page = weights[nodes[0]]
+    if page.link_chars == page.chars:
+        return ""
+    nodes = [node for node in nodes if weights[node].chars]
+    density = {node: weights[node].density(page.link_chars / page.chars) for node in nodes}
+    parts, threshold = _dense_parts(nodes, density)
+    parts = _with_continuations(nodes, parts, lambda node: density[node] >= threshold)
 
     def is_link_list(node: Node) -> bool:
         weight = weights[node]
@@ -158,8 +176,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """The pages with the `text` of their article, without menus, notices, adverts, comments, scripts or markup.
 
     Each page is read whole, however long, deep or broken it is, and by itself, so nothing is shuffled and repeated
-    rows agree. A null or empty page and one with only furniture give the empty text. Of two parts with equal density
-    sums the first is the core. No rows give no rows. A column named `text` is replaced.
+    rows agree. A null or empty page and one with only furniture or links give the empty text. Of two parts with
+    equal density sums the first is the core. No rows give no rows. A column named `text` is replaced.
     """
 
     @F.arrow_udf("string")

@@ -56,25 +56,26 @@ def shard_of(key: str, shards: int) -> Column:
     return jump_hash(F.xxhash64(F.col(key).cast("string")), shards)
 
 
-def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
+def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", row_id: str | None = None) -> DataFrame:
     """The rows with their `shard` and their `slot` in it, gapless from 0 in a repeatable pseudo-random order.
 
-    No task numbers a whole shard. The order is cut into ranges, a scan of the keys alone counts the rows
-    of each, and every range is then numbered from its own offset.
+    No task numbers a whole shard. The order is cut into ranges, a scan of the keys alone counts the rows of each,
+    and every range is then numbered from its own offset. If many rows share a key, as when sharding by source, name
+    a `row_id`: it then decides the order, which spreads a large key over all ranges of its shard.
 
-    Only the key is looked at. Rows with equal keys share a shard and take adjacent slots in no defined order;
-    null is a key like any other. No rows give no rows. Columns named `shard` or `slot` are replaced.
+    Rows that are equal in both take adjacent slots in no defined order, and null is a key like any other. No other
+    column is looked at. No rows give no rows. Columns named `shard` or `slot` are replaced.
     """
     own_shard = shard_of(key, shards).cast("long")
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     range_bits = max(1, (tasks * _RANGES_PER_TASK // shards).bit_length())
     part, offset = spare_name(rows, "part"), spare_name(rows, "offset")
-    order = F.xxhash64(F.lit("slot"), F.col(key).cast("string"))
+    order = F.xxhash64(F.lit("slot"), F.col(row_id or key).cast("string"))
     leading_bits = F.shiftrightunsigned(order, 64 - range_bits)
     placed = rows.withColumn(part, F.shiftleft(own_shard, range_bits) + leading_bits)
     shard = F.shiftright(part, range_bits).cast("int")
 
     rows_before = F.sum("count").over(Window.partitionBy(shard).orderBy(part)) - F.col("count")
     offsets = Lookup.of(placed.groupBy(part).count().select(part, rows_before.alias(offset)), [part])
-    slot = F.col(offset) + F.row_number().over(Window.partitionBy(part).orderBy(order, key)) - 1
+    slot = F.col(offset) + F.row_number().over(Window.partitionBy(part).orderBy(order, key, row_id or key)) - 1
     return offsets.join(placed, "left").withColumns({"shard": shard, "slot": slot}).drop(part, offset)

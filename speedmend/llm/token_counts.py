@@ -39,7 +39,7 @@ _COUNT_BITS = 10
 _START_ID = 1
 _UNKNOWN = 255
 # Outside these Latin letters and punctuation marks, normalization may be more than Python's lower-casing.
-_BEYOND_LATIN = re.compile("[^\x00-ɏ‐-‧]")
+_BEYOND_LATIN = re.compile("[^\x00-\u024f\u2010-\u2027]")
 
 
 def _parse_tokenizer(content: bytes) -> dict:

@@ -10,7 +10,8 @@ from speedmend.llm.queries import document_languages
 from tests.frames import frame, tuples
 from tests.llm.texts import by_id, invented_words, numbered
 
-SYLLABLES = {"aa": "ba do fi gu ka le mo", "bb": "sch tz ün ei ör le ch", "cc": "да ко ми ру сь", "dd": "qu wy xo ka zh"}
+SYLLABLES = {"aa": "ba do fi gu ka le mo", "bb": "sch tz ün ei ör le ch"}
+SYLLABLES |= {"cc": "да ко ми ру сь", "dd": "qu wy xo ka zh"}
 LABELLED = "text string, lang string"
 
 

@@ -26,8 +26,10 @@ COMMENTS = f"<div><b>Reader</b><p>{ASIDE}</p><p>{ASIDE}</p></div>" * 9
         pytest.param(f'<div>{STORY}</div><section id="comments">{COMMENTS}</section>', id="long comments"),
         pytest.param(f'<div class="with-sidebar"><div>{STORY}</div><aside>{ASIDE}</aside></div>', id="wrapper"),
         pytest.param(f"<form><div>{LINKS}</div><div>{STORY}</div><footer>{ASIDE}</footer></form>", id="page in a form"),
-        pytest.param(f'<article>{STORY}<div class="ad-slot">{ASIDE}</div>{LINKS}<form>Mail</form>', id="furniture inside"),
+        pytest.param(f'<article>{STORY}<div class="ad-slot">{ASIDE}</div>{LINKS}<form>Mail</form>', id="inserts"),
         pytest.param(f"{LINKS}<div>{STORY.replace('</h1>', '</h1><div>')}</div></div>", id="title outside the body"),
+        pytest.param(f"<main>{STORY}</main><div><p>{ASIDE}</p><p>{ASIDE}</p></div>", id="prose outside main"),
+        pytest.param(f"<div>{STORY}</div><h2>More</h2>{LINKS}<p>Thanks.</p>", id="leftovers in the body"),
         pytest.param(f'<main>{STORY}<p hidden>x</p><span style="display: none">y<span>z</span>z</span>', id="hidden"),
         pytest.param(f'<title>t</title><script>"</p>"</script><style>p{{}}</style><!-- <p> -->{STORY}', id="code"),
     ],
@@ -41,6 +43,12 @@ def test_both_halves_of_an_article_that_links_interrupt_are_kept():
     assert main_text(f"{LINKS}{half}{LINKS}{half}") == f"{ONE} {TWO} {ONE} {TWO}"
 
 
+@pytest.mark.parametrize("middle", ["<ul>{}</ul>", "<section>{}</section>", "<div><div>{}</div></div>"])
+def test_short_prose_around_the_densest_part_is_kept(middle):
+    page = f"{LINKS}<div><h1>Title</h1><p>First.</p>{middle.format(f'<li>{ONE}' * 9)}<p>Last.</p></div><div>Bye</div>"
+    assert main_text(page) == " ".join(["Title First.", *[ONE] * 9, "Last."])
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -66,7 +74,7 @@ def test_very_deep_and_very_long_pages_are_read_whole():
 
 
 def test_of_two_equal_articles_the_first_is_taken():
-    assert main_text("<article><p>ab<p>cd<p>ef<p>gh</article><article><p>ij<p>kl<p>mn<p>op</article>") == "ab cd ef gh"
+    assert main_text(f"<article>{STORY}</article><article>{STORY.upper()}</article>") == STORY_TEXT
 
 
 def test_nulls_repeats_clashing_columns_and_no_rows():

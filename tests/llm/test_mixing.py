@@ -67,7 +67,7 @@ def test_no_rows():
 
 
 def test_standard_weights_go_round_by_code_point_with_null_last():
-    sizes = {"Z": 300, "a": 100, "￿": 200, "😀": 300, None: 100}
+    sizes = {"Z": 300, "a": 100, "\uffff": 200, "😀": 300, None: 100}
     docs = frame(DOCS, [(doc_id, source, "w " * size) for doc_id, (source, size) in enumerate(sizes.items())])
     targets = dict(standard_mix(docs).select("source", "target").collect())
     assert targets == pytest.approx({source: 1.5 * size for source, size in sizes.items()})

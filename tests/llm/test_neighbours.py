@@ -55,7 +55,8 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned():
 def test_repeated_rows_own_ids_and_empty_sides():
     rows = frame(EMBEDDINGS, [(1, [2.0])] * 2)
     assert tuples(nearest_neighbours(rows, rows, 3, skip_own_id=False)) == [(1, 1, 1, 1.0), (1, 2, 1, 1.0)]
-    assert tuples(nearest_neighbours(rows.limit(0), rows, 3)) == tuples(nearest_neighbours(rows, rows.limit(0), 3)) == []
+    assert nearest_neighbours(rows.limit(0), rows, 3).collect() == []
+    assert nearest_neighbours(rows, rows.limit(0), 3).collect() == []
 
 
 def test_the_sample_matches_its_sql(spark, sample_folder):

@@ -48,6 +48,14 @@ def test_slots_are_gapless_and_depend_on_neither_partitions_nor_the_type_of_the_
         assert tuples(assign_shards(spark.range(3000).selectExpr("int(id)").repartition(7), 5, "id")) == placed
 
 
+def test_a_key_with_all_rows_is_numbered_by_many_tasks(spark):
+    with setting("spark.sql.adaptive.enabled", "false"):
+        placed = assign_shards(spark.range(9000).withColumn("source", F.lit("web")), 2, "source", row_id="id")
+        places = tuples(placed, "shard", "slot", "spark_partition_id()")
+    assert_gapless([place for *place, _ in places])
+    assert len({shard for shard, _, _ in places}) == 1 and max(Counter(task for *_, task in places).values()) < 3000
+
+
 def test_null_keys_repeats_clashing_columns_and_no_rows(no_broadcasts):
     rows = frame("doc_id bigint, part string, offset int, shard string", [(None, "a", 1, "x"), (4, "b", 2, "x")] * 2)
     placed = assign_shards(rows, 3)

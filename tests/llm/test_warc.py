@@ -87,7 +87,8 @@ def test_segments_are_ordered_across_files_and_checked(spark, tmp_path):
         ("twice", "conflicting_segments", None),
         ("whole", "ok", "1,2,3,4,5,6,7,8,9,10,11,12,"),
     ]
-    assert tuples(index_captures(read), "record_id", "status") == [("frame", "bad_framing"), ("orphan", "missing_response")]
+    captures = tuples(index_captures(read), "record_id", "status")
+    assert captures == [("frame", "bad_framing"), ("orphan", "missing_response")]
 
 
 def test_odd_pages_come_back_exactly_and_copies_revisit_the_smallest_id(spark, tmp_path, no_broadcasts):

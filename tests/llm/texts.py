@@ -10,7 +10,7 @@ from speedmend.llm.columns import WORD
 from tests.frames import frame, tuples
 
 _FRAGMENTS = [
-    *"aaeeinost   '''rvlsdm.,!-=\n\r\t07é▁ΣİßẞǅÅ中文😀²\xa0\x00\x1c\x85́\U0001e900\U000e0041",
+    *"aaeeinost   '''rvlsdm.,!-=\n\r\t07é▁ΣİßẞǅÅ中文😀²\xa0\x00\x1c\x85\u0301\U0001e900\U000e0041",
     *["<|endoftext|>", "<|startoftext|>", "<s>", "    ", "the", "ing", "'re", "'ll", "'VE", "Привет", "tion"],
 ]
 
