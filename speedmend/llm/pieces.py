@@ -15,18 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speedmend.llm.batches import PerWorker, cut_bytes, offsets_of, padded, slices, utf8_bytes
+from speedmend.llm.columns import spare_name
 from speedmend.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, MergeOrder, PieceModel
 
 _HASH_FACTOR = 0x9E3779B97F4A7C15
 _DIRECTORY_BITS = 18
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 21
 _SLICE_IDS = 1 << 19
 _WORDS_AT_ONCE = 4096
 # The format's score penalty for a character without a piece, and what it shows for the unknown piece.
 _UNKNOWN_PENALTY = 10
 _UNKNOWN_SURFACE = " ⁇ "
 # Python decodes each stray byte to one of these surrogates; the format shows U+FFFD instead.
-_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
 def _hash(text: str) -> int:
@@ -203,3 +204,19 @@ def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids", text: str
         return pa.concat_arrays([decoder.get().decode(some) for some in slices(lists, _SLICE_IDS)])
 
     return rows.withColumn(text, decode(ids))
+
+
+def round_trip_pieces(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
+    """`encode_pieces` into `ids` and `decode_pieces` into `decoded`, with one Python worker per task instead of two."""
+    codec = PerWorker(docs.sparkSession, lambda file: (PieceEncoder(file), PieceDecoder(file)), _read_model(model_path))
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        encoder, decoder = codec.get()
+        encoded = map(encoder.encode, slices(texts, _SLICE_BYTES))
+        both = [pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"]) for ids in encoded]
+        return pa.concat_arrays(both)
+
+    result = spare_name(docs, "result")
+    coded = docs.withColumn(result, round_trip.asNondeterministic()(F.make_valid_utf8(text)))
+    return coded.withColumns({name: F.col(result)[name] for name in ("ids", "decoded")}).drop(result)

@@ -11,7 +11,7 @@ from speedmend.llm.main_text import extract_main_text
 from speedmend.llm.mixing import document_sizes, plan_mix
 from speedmend.llm.near_duplicates import similarity_classes
 from speedmend.llm.neighbours import nearest_neighbours
-from speedmend.llm.pieces import decode_pieces, encode_pieces
+from speedmend.llm.pieces import round_trip_pieces
 from speedmend.llm.quality import assess_quality
 from speedmend.llm.sharding import assign_shards, shard_of
 from speedmend.llm.token_counts import count_tokens
@@ -40,7 +40,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def standard_mix(docs: DataFrame) -> DataFrame:
-    """The plan of a mix of 150% of all words with at most two copies. Sources by name, null last, weigh 3, 1, 2, 3..."""
+    """A plan for 150% of all words with at most two copies. Sources by name, null last, weigh 3, 1, 2, and so on."""
     sizes = document_sizes(docs)
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     weight = F.lit(list(SOURCE_WEIGHTS))[place % len(SOURCE_WEIGHTS)]
@@ -73,8 +73,7 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, the text that they decode to, and whether that is the original."""
-    model = tokenizer_path(PIECE_MODEL)
-    decoded = decode_pieces(encode_pieces(read_table(spark, sf_dir, "documents"), model), model, text="decoded")
+    decoded = round_trip_pieces(read_table(spark, sf_dir, "documents"), tokenizer_path(PIECE_MODEL))
     round_trip = (F.col("decoded") == or_empty("text")).alias("round_trip")
     return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "decoded", round_trip)
 
