@@ -48,6 +48,11 @@ class JoinSettings:
         if min(self.shingle_words, self.leaf_sets, self.block_sets, self.block_shingles) < 1:
             raise ValueError("shingles, leaves and blocks must have a positive size")
 
+    def block_share(self) -> Column:
+        """How much of a block a set of its `size` fills, as a decimal so that sums do not depend on their order."""
+        by_shingles = F.least(F.col("size") / self.block_shingles, F.lit(1))
+        return F.greatest(F.lit(1 / self.block_sets), by_shingles).cast("decimal(8, 7)")
+
     def log_miss(self, splits: int) -> float:
         """The logarithm of the chance that so many splits part a pair at the threshold.
 

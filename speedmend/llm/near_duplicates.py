@@ -3,7 +3,8 @@
 Texts with equal shingle sets are first reduced to one. The chosen-path search puts the sets into regions, and each
 region is searched by brute force in tiles of bounded size: first on the sketches, and then, for the texts that have
 a promising partner, exactly on all shingles. A pair belongs to one tile of the first region that it shares. So a
-tile can return counts and a spanning forest, and pairs are never written out.
+tile can return counts and a spanning forest, and pairs are never written out. Large groups of close copies are
+settled as cliques beforehand, and need tiles only against the sets around them.
 """
 
 import math
@@ -16,15 +17,16 @@ from pyspark.sql import functions as F
 
 from speedmend.llm.batches import list_values, utf8_bytes
 from speedmend.llm.chosen_paths import JoinSettings, candidate_regions
+from speedmend.llm.cliques import clique_links, find_cliques
 from speedmend.llm.columns import spare_name
 from speedmend.llm.components import smallest_connected
-from speedmend.llm.shingles import SKETCH_TOKEN, SKETCH_TOKENS, overlaps, shingles_of, sketch_of
+from speedmend.llm.shingles import SKETCH_TOKEN, SKETCH_TOKENS, overlaps, sketch_of, with_shingles
 from speedmend.operators.lookup import Lookup
 from speedmend.workspace import materialize
 
 _TILE = ["region", "first_block", "second_block"]
 _PLACE = [*_TILE, "block"]
-_DESCRIBED = ["id", "fingerprint", "copies", "regions"]
+_DESCRIBED = ["id", "fingerprint", "copies", "regions", "clique"]
 # The share of the allowed misses that the screening by sketches may add.
 _SCREENING_MISSES = 0.01
 _ROUNDING_SLACK = 1e-12
@@ -38,12 +40,15 @@ def _least_agreement(settings: JoinSettings) -> int:
 
 
 def _own_pairs(tile: pa.Table) -> np.ndarray:
-    """Which pairs of rows are this tile's: those across its two blocks that share no earlier region."""
+    """Which pairs of rows are this tile's: those across its two blocks that share no clique or earlier region."""
     region, first_block, second_block = (tile[name][0].as_py() for name in _TILE)
     sides = np.arange(len(tile)) if first_block == second_block else tile["block"].to_numpy()
     regions, lengths = list_values(tile["regions"])
     owners, earlier = np.repeat(np.arange(len(tile)), lengths), regions < region
-    return (sides[:, None] != sides) & (overlaps(regions[earlier], owners[earlier], len(tile)) == 0)
+    cliques = tile["clique"].fill_null(0).to_numpy()
+    in_clique = tile["clique"].is_valid().to_numpy()
+    settled = (cliques[:, None] == cliques) & in_clique & in_clique[:, None]
+    return (sides[:, None] != sides) & ~settled & (overlaps(regions[earlier], owners[earlier], len(tile)) == 0)
 
 
 def _screen(tile: pa.Table, least_agreement: int) -> pa.Table:
@@ -75,29 +80,52 @@ def _verify(tile: pa.Table, threshold: float) -> pa.Table:
 
 
 def _tiles(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each member once per tile. A region is cut into blocks, most into one, and a tile is a pair of blocks."""
+    """Each member once per tile. A region is cut into blocks, most into one, and a tile is a pair of blocks.
+
+    The largest clique of a large region gets the last blocks to itself, and these are not paired with each other.
+    """
     placed = members.withColumn("region", F.explode("regions"))
-    load = F.greatest(F.lit(1 / settings.block_sets), F.least(F.col("size") / settings.block_shingles, F.lit(1)))
-    large = placed.groupBy("region").agg(F.ceil(F.sum(load)).alias("blocks")).where("blocks > 1")
-    blocks = F.coalesce("blocks", F.lit(1))
-    placed = Lookup.of(large, ["region"]).join_skewed(placed, "left")
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    placed = placed.withColumns({"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")})
-    return placed.select(*_PLACE, *_DESCRIBED, "sketch")
+    loads = placed.groupBy("region", "clique").agg(F.sum(settings.block_share()).alias("load"))
+    main = F.max(F.when(F.isnotnull("clique"), F.struct("load", "clique")))
+    main_load = F.coalesce(main.load, F.lit(0))
+    layouts = loads.groupBy("region").agg(
+        main.clique.alias("main_clique"),
+        F.ceil(F.sum("load") - main_load).cast("long").alias("open_blocks"),
+        F.ceil(main_load).cast("long").alias("clique_blocks"),
+    )
+    unusual = Lookup.of(layouts.where("open_blocks != 1 OR clique_blocks > 1"), ["region"])
+    own_block, partners = (
+        "IF(clique = main_clique, open_blocks + pmod(xxhash64(id), clique_blocks), pmod(xxhash64(id), open_blocks))",
+        "IF(clique = main_clique, open_blocks, open_blocks + clique_blocks)",
+    )
+    return (
+        unusual.join_skewed(placed, "left")
+        .fillna({"open_blocks": 1, "clique_blocks": 0})
+        .where("open_blocks > 0")
+        .selectExpr("*", f"{own_block} AS block", f"explode(sequence(0, {partners} - 1)) AS other")
+        .withColumns({"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")})
+        .select(*_PLACE, *_DESCRIBED, "sketch")
+    )
 
 
-def _links(texts: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The rows of `_verify` for all tiles. Only texts with a promising partner are read and shingled again."""
-    members = materialize(Lookup.of(candidate_regions(sets, settings), ["id"]).join(sets))
+def _tile_links(texts: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The rows of `_verify` for all tiles. Only texts with a promising partner are shingled again."""
     tiles, least_agreement, threshold = _tiles(members, settings), _least_agreement(settings), settings.threshold
     promising = tiles.groupBy(_TILE).applyInArrow(lambda tile: _screen(tile, least_agreement), tiles.schema[:-1])
     wanted = Lookup.of(promising.groupBy(_DESCRIBED).agg(F.collect_list(F.array(*_PLACE)).alias("places")), ["id"])
-    shingled = wanted.join(texts).withColumn("own", shingles_of("text", settings.shingle_words))
-    placed = shingled.where("own.fingerprint = fingerprint").withColumn("place", F.explode("places"))
+    placed = with_shingles(wanted.join(texts), settings.shingle_words).withColumn("place", F.explode("places"))
     place = [F.col("place")[at].alias(name) for at, name in enumerate(_PLACE)]
-    filled = placed.select(*place, "id", "copies", "regions", "own.shingles").groupBy(_TILE)
-    return materialize(filled.applyInArrow(lambda tile: _verify(tile, threshold), "id long, root long, links long"))
+    filled = placed.select(*place, *_DESCRIBED, "shingles").groupBy(_TILE)
+    return filled.applyInArrow(lambda tile: _verify(tile, threshold), "id long, root long, links long")
+
+
+def _links(texts: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Rows of `id`, `root` and `links`. An id's `links` add up to its total, and it is in the class of each root."""
+    members = materialize(Lookup.of(candidate_regions(sets, settings), ["id"]).join(sets))
+    if (cliques := find_cliques(texts, members, settings)) is None:
+        return materialize(_tile_links(texts, members.withColumn("clique", F.lit(None).cast("long")), settings))
+    members = materialize(cliques.select("clique").join(members, "left"))
+    return materialize(_tile_links(texts, members, settings).union(clique_links(cliques)))
 
 
 def similarity_classes(
@@ -152,4 +180,5 @@ def drop_near_duplicates(
     single = judged.where(F.col(stays).isNull()).select(columns)
     if verdicts.rows.where(stays).isEmpty():
         return single
-    return single.union(judged.where(stays).groupBy(key).agg(F.min(F.struct(columns)).alias(stays)).select(f"{stays}.*"))
+    least_of_repeats = judged.where(stays).groupBy(key).agg(F.min(F.struct(columns)).alias(stays))
+    return single.union(least_of_repeats.select(f"{stays}.*"))

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speedmend.llm.batches import offsets_of, padded, slices, utf8_bytes
@@ -86,8 +86,8 @@ def sketch_of(text: str, length: int) -> Column:
     return sketch(text)
 
 
-def shingles_of(text: str, length: int) -> Column:
-    """A struct of a text's distinct `shingles` of `length` words and the `fingerprint` that `sketch_of` gives."""
+def with_shingles(rows: DataFrame, length: int) -> DataFrame:
+    """The rows whose `text` has their `fingerprint`, with its distinct `shingles` of `length` words in its place."""
 
     @F.arrow_udf("fingerprint binary, shingles array<long>")
     def shingle(texts: pa.Array) -> pa.Array:
@@ -96,7 +96,8 @@ def shingles_of(text: str, length: int) -> Column:
         return pa.StructArray.from_arrays(fields, ["fingerprint", "shingles"])
 
     # Marked so that a filter on the fingerprint does not shingle the text a second time.
-    return shingle.asNondeterministic()(text)
+    shingled = rows.withColumn("own", shingle.asNondeterministic()("text")).where("own.fingerprint = fingerprint")
+    return shingled.withColumn("shingles", F.col("own.shingles")).drop("own", "text")
 
 
 def overlaps(values: np.ndarray, owners: np.ndarray, sets: int) -> np.ndarray:

@@ -9,6 +9,7 @@ from speedmend.llm.components import smallest_connected
 from speedmend.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from speedmend.llm.queries import document_similarity_classes
 from speedmend.llm.shingles import sketch_of
+from tests.event_log import executions
 from tests.frames import frame, tuples, values
 from tests.llm.texts import invented_words, numbered, words_of
 
@@ -64,6 +65,16 @@ def test_nothing_depends_on_broadcasts_and_other_thresholds_work(no_broadcasts):
     assert classes_of(texts, settings) == brute_force(dict(enumerate(texts)), percent=65, length=3)
 
 
+def test_a_large_group_of_close_copies_is_counted_without_comparing_its_pairs(tmp_path):
+    base, copies = invented_words(150, 1), 2000
+    texts = [" ".join([*base[: copy % 150], f"edit{copy}", *base[copy % 150 + 1 :]]) for copy in range(copies)]
+    docs = numbered(texts)
+    with executions(tmp_path / "log") as executed:
+        classes = similarity_classes(docs.union(docs.where("doc_id < 9")), SMALL_BUCKETS)
+        assert tuples(classes, "class_id", "n_links") == [(0, copies - 1)] * copies
+    assert executed.shuffled("first_block") < copies
+
+
 def test_a_shared_passage_does_not_put_its_texts_into_one_region():
     texts = [" ".join(invented_words(50, 0) + invented_words(50, seed)) for seed in range(1, 601)]
     sets = numbered(texts).withColumn("set", sketch_of("text", 5)).selectExpr("doc_id AS id", "set.*").cache()
