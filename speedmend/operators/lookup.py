@@ -90,3 +90,10 @@ class Lookup:
     def narrow(self, facts: DataFrame) -> DataFrame:
         """The facts that have a row here, and perhaps a few others, without shuffling any."""
         return self.select().join(facts, "left_semi") if self.fits_broadcast else self.key_filter.passing(facts)
+
+    def join_few(self, facts: DataFrame, how: str = "inner", *, skewed: bool = False) -> DataFrame:
+        """An inner, left or left semi join of facts that mostly have no row here. Those are never shuffled."""
+        if self.fits_broadcast:
+            return self.join(facts, how)
+        joined = (self.join_skewed if skewed else self.join)(self.key_filter.passing(facts), how)
+        return joined.unionByName(self.key_filter.failing(facts), allowMissingColumns=True) if how == "left" else joined

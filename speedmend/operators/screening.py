@@ -119,7 +119,5 @@ def find_candidates(profiles: DataFrame, screen: Screen = DEFAULTS.screen) -> Da
 
 def candidate_weeks(profiles: DataFrame, candidates: Lookup, *carried: str) -> DataFrame:
     """The week bins of the candidates with their reference speed and `carried` columns: the correction's targets."""
-    in_week = profiles.where(F.col("binid") < week.WEEK_BINS)
-    wanted = in_week if candidates.fits_broadcast else candidates.narrow(in_week)
-    weeks = candidates.select("limz", *carried).join(wanted)
+    weeks = candidates.select("limz", *carried).join_few(profiles.where(F.col("binid") < week.WEEK_BINS))
     return weeks.selectExpr(*BIN, "mph AS speedmph", "points", "stddev AS stdev", "weekcount", "limz", *carried)

@@ -118,5 +118,4 @@ class Correction:
     @cached_property
     def final_candidate_profiles(self) -> DataFrame:
         """The rows of `final_profiles` that belong to candidates, the only segments that can change."""
-        profiles = self.suspects.join(self.suspects.narrow(self.inputs.profiles), "left_semi")
-        return apply_changes(profiles, self.changes)
+        return apply_changes(self.suspects.join_few(self.inputs.profiles, "left_semi"), self.changes)

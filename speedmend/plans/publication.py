@@ -5,8 +5,7 @@ from dataclasses import astuple, dataclass
 from datetime import date
 from hashlib import sha256
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speedmend.concurrency import run_together
@@ -16,6 +15,7 @@ from speedmend.operators.lookup import Lookup
 from speedmend.plans.correction import Correction
 from speedmend.plans.steps import FINAL_PROFILES, PROFILE_ORDER
 from speedmend.settings import DEFAULTS, Settings
+from speedmend.sources.arrivals import Bookmark, arrivals_since
 from speedmend.sources.journal import Journal
 from speedmend.sources.schemas import no_rows
 from speedmend.sources.tables import Inputs, with_segid, with_segmentid
@@ -27,14 +27,11 @@ class _Edition:
     """Where a tilegroup's published rows are, and what they were made from.
 
     `basis` is a fingerprint of the profiles, map, calendar and settings, and `observed` one of the observations.
-    Any further observation must be delivered after `last_day` or lie in a file from after `last_file_micros`.
     """
 
     version: str
     basis: str
     observed: str | None
-    last_day: str
-    last_file_micros: int
 
 
 def _bases(inputs: Inputs, settings: Settings) -> dict[int, str]:
@@ -49,23 +46,9 @@ def _bases(inputs: Inputs, settings: Settings) -> dict[int, str]:
     return {tilegroup: sha256(f"{own} {common}".encode()).hexdigest() for tilegroup, own in profiles}
 
 
-def _file_time(rows: DataFrame) -> Column:
-    """When a row's file was written. Rows that do not come straight from files count as written just now."""
-    try:
-        return rows.metadataColumn("_metadata").file_modification_time
-    except AnalysisException:
-        return F.current_timestamp()
-
-
-def _with_arrivals(observations: DataFrame, editions: list[_Edition]) -> set[int]:
-    """The tilegroups with observations that the editions cannot have seen. Both tests skip old data unread."""
-    if not editions:
-        return set()
-    last_day = date.fromisoformat(min(edition.last_day for edition in editions))
-    last_file = F.timestamp_micros(F.lit(min(edition.last_file_micros for edition in editions)))
-    later = observations.where(F.col("delivery_date") > last_day)
-    arrived = later.union(observations.where(_file_time(observations) > last_file))
-    return {row.tilegroup for row in arrived.select("tilegroup").distinct().collect()}
+def _delivering_after(observations: DataFrame, day: date) -> set[int]:
+    later = observations.where(F.col("delivery_date") > day)
+    return {row.tilegroup for row in later.select("tilegroup").distinct().collect()}
 
 
 @dataclass(frozen=True)
@@ -80,43 +63,40 @@ class PublishedProfile:
     def _journal(self) -> Journal:
         return Journal(self.spark, self.folder)
 
+    def _latest(self, fact: str) -> list:
+        return next((entry.facts[fact] for entry in self._journal.newest_first()), [])
+
     def _editions(self) -> dict[int, _Edition]:
-        listed = next((entry.facts["editions"] for entry in self._journal.newest_first()), [])
-        return {tilegroup: _Edition(*edition) for tilegroup, edition in listed}
+        return {tilegroup: _Edition(*edition) for tilegroup, edition in self._latest("editions")}
 
-    def update(self, inputs: Inputs) -> list[int]:
+    def update(self, inputs: Inputs, delivered_after: date | None = None) -> list[int]:
         """Publish the tilegroups for which anything has changed since their last edition, and return their numbers.
 
-        `inputs` are the original profiles and all observations so far, to which deliveries only ever add. Earlier
-        observations are read only for the tilegroups that have arrivals or other profiles, map, calendar or settings.
+        `inputs` are the original profiles and all observations so far. If these are the last update's files and some
+        new ones, old observations are read only for the tilegroups that must be corrected again. The same holds if
+        the caller knows that all new observations were `delivered_after` a day.
         """
-        editions, bases = self._editions(), _bases(inputs, self.settings)
-        current = {number: edition for number, edition in editions.items() if edition.basis == bases.get(number)}
-        in_doubt = bases.keys() - (current.keys() - _with_arrivals(inputs.observations, list(current.values())))
-        if not in_doubt:
+        editions, bases, seen = self._editions(), _bases(inputs, self.settings), Bookmark(*self._latest("bookmark"))
+        if delivered_after is None:
+            arrivals, bookmark = arrivals_since(inputs.observations, seen)
+        else:
+            arrivals, bookmark = _delivering_after(inputs.observations, delivered_after), Bookmark()
+        current = {number for number, edition in editions.items() if edition.basis == bases.get(number)}
+        untouched = set() if arrivals is None else current.intersection(self._latest("checked")) - arrivals
+        in_doubt = bases.keys() - untouched
+        if not in_doubt and bookmark == seen:
             return []
 
-        observations = inputs.observations.where(is_selected(in_doubt))
-        totals = observations.groupBy("tilegroup").agg(
-            fingerprint(*observations.columns).alias("observed"),
-            F.max("delivery_date").cast("string").alias("last_day"),
-            F.unix_micros(F.max(_file_time(observations))).alias("last_file_micros"),
-        )
-        seen = totals.collect()
-        last_day = max([date(1970, 1, 1).isoformat(), *[known.last_day for known in (*seen, *current.values())]])
-        last_file = max([0, *[known.last_file_micros for known in (*seen, *current.values())]])
-        observed = dict.fromkeys(in_doubt) | {row.tilegroup: row.observed for row in seen}
-        affected = sorted(n for n in in_doubt if n not in current or current[n].observed != observed[n])
-
+        contents = inputs.observations.where(is_selected(in_doubt)).groupBy("tilegroup")
+        observed = dict.fromkeys(in_doubt) | dict(contents.agg(fingerprint(*inputs.observations.columns)).collect())
+        affected = sorted(n for n in in_doubt if n not in current or editions[n].observed != observed[n])
         folder = self._journal.new_folder()
         if affected:
             final = Correction(inputs.of_tilegroups(affected), self.settings).final_profiles
             TilegroupFolders(self.spark, folder, FINAL_PROFILES, PROFILE_ORDER).write(with_segmentid(final))
-        for number, edition in current.items():
-            editions[number] = _Edition(edition.version, edition.basis, edition.observed, last_day, last_file)
-        for number in affected:
-            editions[number] = _Edition(folder.rpartition("/")[2], bases[number], observed[number], last_day, last_file)
-        self._journal.record("edition", folder, editions=[(number, astuple(one)) for number, one in editions.items()])
+        editions |= {n: _Edition(folder.rpartition("/")[2], bases[n], observed[n]) for n in affected}
+        listed = [(number, astuple(edition)) for number, edition in editions.items()]
+        self._journal.record("edition", folder, editions=listed, checked=sorted(bases), bookmark=astuple(bookmark))
         return affected
 
     def read(self) -> DataFrame:

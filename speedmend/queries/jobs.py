@@ -107,5 +107,5 @@ def recorrect_late_deliveries(
     profile = PublishedProfile(spark, new_folder(spark, "published"))
     profile.update(inputs.observed(F.col("delivery_date") <= first_published))
     first_edition = profile.read()
-    affected = profile.update(inputs)
+    affected = profile.update(inputs, delivered_after=first_published)
     return flagged_in_either(first_edition, profile.read(), affected)

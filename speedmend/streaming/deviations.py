@@ -59,7 +59,7 @@ class DeviationStream(StreamJob):
         wanted = Lookup.of(self.network.localize(quarters).select(*_QUARTER, "binid"), BIN)
         tilegroups, bins = wanted.rows.agg(F.collect_set("tilegroup"), F.collect_set("binid")).first()
         scanned = self.profiles.where(is_selected(tilegroups) & F.col("binid").isin(bins) & (F.col("mph") > 0))
-        return wanted.join(wanted.narrow(scanned)).selectExpr(*_QUARTER, "binid", "mph AS profile_mph")
+        return wanted.join_few(scanned).selectExpr(*_QUARTER, "binid", "mph AS profile_mph")
 
     def _store(self, observations: DataFrame, batch: int) -> None:
         if self._table.has_batch(batch):

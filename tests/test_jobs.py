@@ -1,6 +1,7 @@
 """What the jobs that store their results do when they are repeated, stopped or run in parts."""
 
 import math
+import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -199,6 +200,16 @@ def test_publishing_reads_no_old_observations_but_notices_a_new_file_for_an_old_
     zone.land(delivered.where("tilegroup = 37 AND month(delivery_date) = 1"), part="addendum")
     assert update() == [37]
 
+    old_file = next(tmp_path.glob("landed/observations/tilegroup=00154/*.parquet"))
+    shutil.copy2(old_file, old_file.with_name("with-its-old-time.parquet"))
+    assert update() == [154]
+
+
+def test_rows_that_an_earlier_publication_filtered_out_are_noticed(spark, tables, tmp_path):
+    inputs, published = tables.inputs([7, 37]), PublishedProfile(spark, str(tmp_path))
+    published.update(inputs.observed(F.expr("tilegroup = 7 OR minute % 2 = 0")))
+    assert published.update(inputs) == [37]
+
 
 def test_landing_a_delivery_again_adds_nothing(spark, tables, tmp_path):
     zone, delivered = LandingZone(spark, str(tmp_path)), tables.stored("speed_observations")

@@ -57,3 +57,9 @@ def test_a_key_filter_passes_all_its_keys_and_few_others(spark):
     assert set(range(0, 100_000, 5)) <= passing and len(passing) < 20_000 + 0.03 * 80_000
     assert key_filter.failing(rows).count() == 100_000 - len(passing)
     assert KeyFilter(rows.limit(0)).passing(rows).isEmpty()
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_filtered_join_returns_what_a_plain_one_does(facts, side, no_broadcasts, how):
+    filtered = Lookup.of(side, ["segid"]).join_few(facts, how, skewed=True)
+    assert tuples(filtered) == tuples(facts.join(side, "segid", how))
