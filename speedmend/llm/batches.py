@@ -12,6 +12,16 @@ from pyspark.sql import SparkSession
 Built = TypeVar("Built")
 
 _ROW_OVERHEAD = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Let the session send Python 4 MB at a time, unless it has been given a limit. No result depends on this.
+
+    By default a batch of texts takes 64 MB, and the JVM and the worker each hold several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
 
 
 def slices(values: pa.Array, size: int) -> Iterator[pa.Array]:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speedmend.llm.batches import offsets_of, padded, slices, utf8_bytes
+from speedmend.llm.batches import limit_batch_bytes, offsets_of, padded, slices, utf8_bytes
 from speedmend.llm.columns import spare_name
 from speedmend.workspace import materialize
 
@@ -75,6 +75,7 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", max_l
 
     The model's size depends on the number of labels alone, and more than `max_languages` of them are an error.
     """
+    limit_batch_bytes(docs.sparkSession)
     labelled = docs.select(F.make_valid_utf8(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
     partial = labelled.mapInArrow(_count_grams, "lang string, bucket long, n long")
     totals = materialize(partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
@@ -183,6 +184,7 @@ def identify_languages(
     if not model.languages:
         nothing = zip(_VERDICT.items(), [F.lit(UNDETERMINED), F.lit(0), F.array(), F.array()])
         return docs.withColumns({name: value.cast(kind) for (name, kind), value in nothing})
+    limit_batch_bytes(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.log_probabilities))
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _VERDICT.items()))

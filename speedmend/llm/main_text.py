@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speedmend.llm.batches import slices
+from speedmend.llm.batches import limit_batch_bytes, slices
 from speedmend.llm.columns import or_empty
 from speedmend.llm.html_tree import Node, is_hidden, parse_blocks
 
@@ -185,4 +185,5 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
         parts = (map(main_text, some.to_pylist()) for some in slices(sources, _SLICE_BYTES))
         return pa.concat_arrays([pa.array(texts, pa.string()) for texts in parts])
 
+    limit_batch_bytes(pages.sparkSession)
     return pages.withColumn("text", extract(F.make_valid_utf8(or_empty(html))))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speedmend.llm.batches import list_values, utf8_bytes
+from speedmend.llm.batches import limit_batch_bytes, list_values, utf8_bytes
 from speedmend.llm.chosen_paths import JoinSettings, candidate_regions
 from speedmend.llm.cliques import clique_links, find_cliques
 from speedmend.llm.columns import spare_name
@@ -141,6 +141,7 @@ def similarity_classes(
     key are one document; if their texts differ, a hash picks the one that counts. Rows with a null key are left out.
     No rows give no rows. Other columns are ignored.
     """
+    limit_batch_bytes(docs.sparkSession)
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
     sketched = texts.select("id", sketch_of("text", settings.shingle_words).alias("set"))
     documents = sketched.groupBy("id").agg(F.max("set").alias("set"), F.count("*").alias("n_rows"))

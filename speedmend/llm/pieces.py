@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speedmend.llm.batches import PerWorker, cut_bytes, offsets_of, padded, slices, utf8_bytes
+from speedmend.llm.batches import PerWorker, cut_bytes, limit_batch_bytes, offsets_of, padded, slices, utf8_bytes
 from speedmend.llm.columns import spare_name
 from speedmend.llm.piece_model import CONTROL, NORMAL, SPACE_MARK, MergeOrder, PieceModel
 
@@ -180,6 +180,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", ids: str
     repeated ones agree, and nothing is shuffled. Of equally good paths the one with the longer last piece wins.
     No rows give no rows. A column named as `ids` is replaced.
     """
+    limit_batch_bytes(docs.sparkSession)
     encoder = PerWorker(docs.sparkSession, PieceEncoder, _read_model(model_path))
 
     @F.arrow_udf("array<int>")
@@ -197,6 +198,7 @@ def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids", text: str
     give the empty text, and control pieces nothing. An id that is null or not in the model is shown as the unknown
     piece, and a byte that is not part of a character as U+FFFD. A column named as `text` is replaced.
     """
+    limit_batch_bytes(rows.sparkSession)
     decoder = PerWorker(rows.sparkSession, PieceDecoder, _read_model(model_path))
 
     @F.arrow_udf("string")
@@ -208,6 +210,7 @@ def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids", text: str
 
 def round_trip_pieces(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
     """`encode_pieces` into `ids` and `decode_pieces` into `decoded`, with one Python worker per task instead of two."""
+    limit_batch_bytes(docs.sparkSession)
     codec = PerWorker(docs.sparkSession, lambda file: (PieceEncoder(file), PieceDecoder(file)), _read_model(model_path))
 
     @F.arrow_udf("ids array<int>, decoded string")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from speedmend.llm.batches import PerWorker, offsets_of, slices
+from speedmend.llm.batches import PerWorker, limit_batch_bytes, offsets_of, slices
 from speedmend.llm.columns import or_empty
 from speedmend.llm.token_automaton import (
     CONTINUATION,
@@ -206,6 +206,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Da
     """
     content = Path(tokenizer_path).read_bytes()
     _parse_tokenizer(content)
+    limit_batch_bytes(docs.sparkSession)
     counter = PerWorker(docs.sparkSession, TokenCounter, content)
 
     @F.arrow_udf("long")

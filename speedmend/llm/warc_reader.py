@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from speedmend.llm.batches import limit_batch_bytes
 from speedmend.llm.warc_format import MAGIC, http_payload, parse_records, sha1_base32
 from speedmend.operators.lookup import Lookup
 from speedmend.workspace import materialize
@@ -106,6 +107,7 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
     'bad_framing', which leave no payload, or 'wrong_digest'. A revisit has no payload either. An absent field is null.
     Repeated records stay, but repeated segments count once. No records give no rows.
     """
+    limit_batch_bytes(spark)
     pieces, schema = _file_pieces(spark, location), from_arrow_schema(_STORED)
     whole = pieces.mapInArrow(lambda batches: _parse_files(batches, segmented=False), schema)
     segments = pieces.mapInArrow(lambda batches: _parse_files(batches, segmented=True), schema)

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from speedmend.llm.batches import limit_batch_bytes
 from speedmend.llm.columns import or_empty
 from speedmend.llm.warc_format import format_record, format_response, sha1_base32
 from speedmend.operators.lookup import Lookup
@@ -88,6 +89,7 @@ def write_archives(pages: DataFrame, folder: str, layout: ArchiveLayout = Archiv
     A null page has the empty payload, a null address becomes about:blank, and a null id is left out of its record.
     A repeated row repeats its record. No rows give an archive without records. Other columns are ignored.
     """
+    limit_batch_bytes(pages.sparkSession)
     payloads = pages.select("page_id", "url", or_empty("html").cast("binary").alias("payload"))
     payloads = payloads.withColumn("digest", F.unhex(F.sha2("payload", 256)))
     firsts = payloads.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("pages"))
