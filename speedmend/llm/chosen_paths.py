@@ -92,7 +92,7 @@ def _run_wave(sets: DataFrame, runs: range, settings: JoinSettings) -> tuple[lis
     for splits in count(1):
         paths = paths.withColumn("bucket", _child_bucket())
         crowded = _crowded_buckets(paths, settings)
-        marked = crowded.join_skewed(paths, "left")
+        marked = crowded.join_few(paths, "left", skewed=True)
         leaves.append(marked.where("alike IS NOT FALSE").select("id", "bucket", "region"))
         if crowded.rows.where("NOT alike").isEmpty():
             break

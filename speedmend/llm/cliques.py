@@ -36,7 +36,7 @@ def find_cliques(texts: DataFrame, members: DataFrame, settings: JoinSettings) -
     largest = F.max(F.struct("blocks", F.col("region").alias("clique"))).alias("largest")
     tried = large.join_skewed(placed).groupBy("id", "fingerprint", "copies").agg(largest)
     wanted = Lookup.of(tried.select("id", "fingerprint", "copies", "largest.*"), ["id"])
-    shingled = materialize(with_shingles(wanted.join(texts), settings.shingle_words))
+    shingled = materialize(with_shingles(wanted.join_few(texts), settings.shingle_words))
     first_blocks = shingled.where("pmod(xxhash64(id), blocks) = 0").groupBy("clique")
     typical = Lookup.of(first_blocks.applyInArrow(_majority, "clique long, typical array<long>"), ["clique"])
 

@@ -37,6 +37,8 @@ _MARKUP = re.compile(
 )
 _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE) for name in _RAW}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses to read numbers with thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -89,7 +91,7 @@ class _TreeBuilder:
         self._pieces, self._link_chars, self._links = [], 0, 0
 
     def text(self, raw: str) -> None:
-        self._pieces.append(unescape(raw))
+        self._pieces.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)))
         if self._link_parent:
             self._link_chars += len(self._pieces[-1].strip())
             self._links = self._links or 1

@@ -130,7 +130,11 @@ def _dense_parts(nodes: list[Node], density: dict[Node, float]) -> tuple[set[Nod
     core = peak_below[nodes[0]]
     path = list(_path_to_body(core))
     threshold = min(density[node] for node in path)
-    enclosure = next((node for node in path if node.tag in ("article", "main")), nodes[0])
+    # A short article can leave the largest sum to the layout around it.
+    in_core = _marked_or_below(nodes, lambda node: node is core) & _holding(nodes, "h1")
+    articles = [node for node in in_core if node.tag == "article"]
+    around = articles if len(articles) == 1 else path
+    enclosure = next((node for node in around if node.tag in ("article", "main")), nodes[0])
     if enclosure.tag == "article":
         return {enclosure}, threshold
     enclosed = _marked_or_below(nodes, lambda node: node is enclosure)

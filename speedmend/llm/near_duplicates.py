@@ -113,7 +113,7 @@ def _tile_links(texts: DataFrame, members: DataFrame, settings: JoinSettings) ->
     tiles, least_agreement, threshold = _tiles(members, settings), _least_agreement(settings), settings.threshold
     promising = tiles.groupBy(_TILE).applyInArrow(lambda tile: _screen(tile, least_agreement), tiles.schema[:-1])
     wanted = Lookup.of(promising.groupBy(_DESCRIBED).agg(F.collect_list(F.array(*_PLACE)).alias("places")), ["id"])
-    placed = with_shingles(wanted.join(texts), settings.shingle_words).withColumn("place", F.explode("places"))
+    placed = with_shingles(wanted.join_few(texts), settings.shingle_words).withColumn("place", F.explode("places"))
     place = [F.col("place")[at].alias(name) for at, name in enumerate(_PLACE)]
     filled = placed.select(*place, *_DESCRIBED, "shingles").groupBy(_TILE)
     return filled.applyInArrow(lambda tile: _verify(tile, threshold), "id long, root long, links long")
@@ -121,7 +121,7 @@ def _tile_links(texts: DataFrame, members: DataFrame, settings: JoinSettings) ->
 
 def _links(texts: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """Rows of `id`, `root` and `links`. An id's `links` add up to its total, and it is in the class of each root."""
-    members = materialize(Lookup.of(candidate_regions(sets, settings), ["id"]).join(sets))
+    members = materialize(Lookup.of(candidate_regions(sets, settings), ["id"]).join_few(sets))
     if (cliques := find_cliques(texts, members, settings)) is None:
         return materialize(_tile_links(texts, members.withColumn("clique", F.lit(None).cast("long")), settings))
     members = materialize(cliques.select("clique").join(members, "left"))
@@ -177,7 +177,7 @@ def drop_near_duplicates(
     stays = spare_name(docs, "stays")
     special = classes.where("id != class_id OR n_rows > 1").selectExpr("id", "id = class_id")
     verdicts = Lookup.of(special.toDF(key, stays), [key])
-    judged, columns = verdicts.join(docs, "left"), [F.col(f"`{name}`") for name in docs.columns]
+    judged, columns = verdicts.join_few(docs, "left"), [F.col(f"`{name}`") for name in docs.columns]
     single = judged.where(F.col(stays).isNull()).select(columns)
     if verdicts.rows.where(stays).isEmpty():
         return single

@@ -84,7 +84,7 @@ def write_archives(pages: DataFrame, folder: str, layout: ArchiveLayout = Archiv
     """Write a record for each row (`page_id`, `url`, `html`) into `.warc.gz` files in a new folder.
 
     Of pages with equal payloads, that with the smallest id is a response, and the others are revisits that refer
-    to it. Only digests are shuffled to find them. Each record is a gzip member and names its page in `Page-ID`.
+    to it. Unique payloads are not shuffled. Each record is a gzip member and names its page in `Page-ID`.
 
     A null page has the empty payload, a null address becomes about:blank, and a null id is left out of its record.
     A repeated row repeats its record. No rows give an archive without records. Other columns are ignored.
@@ -93,7 +93,7 @@ def write_archives(pages: DataFrame, folder: str, layout: ArchiveLayout = Archiv
     payloads = pages.select("page_id", "url", or_empty("html").cast("binary").alias("payload"))
     payloads = payloads.withColumn("digest", F.unhex(F.sha2("payload", 256)))
     firsts = payloads.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("pages"))
-    marked = Lookup.of(firsts.where("pages > 1").drop("pages"), ["digest"]).join_skewed(payloads, "left")
+    marked = Lookup.of(firsts.where("pages > 1").drop("pages"), ["digest"]).join_few(payloads, "left", skewed=True)
 
     def to_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

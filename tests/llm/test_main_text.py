@@ -4,6 +4,7 @@ import html
 import re
 
 import pytest
+from hypothesis import given, settings, strategies
 
 from speedmend.llm.main_text import extract_main_text, main_text
 from speedmend.llm.queries import page_main_texts, read_table
@@ -15,6 +16,8 @@ STORY = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p><p>Yes.</p><p>{THREE}</p>"
 STORY_TEXT = f"Title {ONE} {TWO} Yes. {THREE}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a></li>' for word in invented_words(8, 9)) + "</ul>"
 COMMENTS = f"<div><b>Reader</b><p>{ASIDE}</p><p>{ASIDE}</p></div>" * 9
+SOUP = [f"<{slash}{tag}>" for slash in ("", "/") for tag in "p div h1 li td svg main article nav b form script".split()]
+SOUP += ["<a href=x>", "</a>", "<b hidden>", "<br/>", "<g/>", "<", '"', "<!--", " ", "x", ONE, "&#" + "9" * 5000]
 
 
 @pytest.mark.parametrize(
@@ -67,6 +70,18 @@ def test_markup_is_read_tolerantly(page, text):
     assert main_text(page) == text
 
 
+def test_a_short_article_is_not_lost_among_wordy_notices():
+    page = f"<div>{ASIDE}</div><article><h1>Title</h1><p>Yes.</p></article><div>{ASIDE}</div>"
+    assert main_text(page) == "Title Yes."
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=500)
+@given(strategies.lists(strategies.sampled_from(SOUP), max_size=40))
+def test_any_soup_of_tags_gives_a_tidy_text(pieces):
+    text = main_text("".join(pieces))
+    assert text == " ".join(text.split())
+
+
 def test_very_deep_and_very_long_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + STORY) == STORY_TEXT
     assert main_text(f"<p>{ONE}" * 20_000) == " ".join([ONE] * 20_000)
