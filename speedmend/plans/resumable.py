@@ -24,7 +24,9 @@ def resume(source: Source, scratch: steps.Scratch, settings: Settings = DEFAULTS
     if any(done.settings != repr(settings) for done in scratch.progress.completed(Step.CORRECT).values()):
         raise ValueError(f"{scratch.folder} holds tilegroups that were corrected with other settings")
     pending, replacing = pending_tilegroups(source, scratch), replace(scratch, overwrite=True)
-    for first in range(0, len(pending), wave_size):
-        wave = pending[first : first + wave_size]
+    waves = [pending[first : first + wave_size] for first in range(0, len(pending), wave_size)]
+    if not waves and replacing.run_no == 1:
+        waves = [[]]  # a map without tilegroups still gets its empty outputs
+    for wave in waves:
         steps.summarize(source, replacing, wave, settings)
         steps.correct(replacing, wave, settings)

@@ -158,6 +158,7 @@ def test_matches_sql_without_ansi_mode_and_adaptive_execution(spark, odd_folder,
     loading.incremental_bin_summaries,
     jobs.correct_tilegroup_range,
     jobs.recorrect_late_deliveries,
+    jobs.rerun_tilegroups,
     outcomes.flags_by_week_bin,
     tuning.screen_threshold_sweep,
     tuning.smoothing_window_sweep,
