@@ -115,7 +115,7 @@ class TilegroupFolders:
         rows = materialize(rows)
         pieces = F.floor(F.count("*") / max(self.rows_per_file, _ROWS_PER_WRITER)).alias("pieces")
         large = Lookup.of(rows.groupBy("tilegroup").agg(pieces).where("pieces > 1"), ["tilegroup"])
-        piece = F.pmod(F.xxhash64(F.spark_partition_id(), *self.order), "pieces")
+        piece = F.pmod(F.xxhash64(self.order[0] if self.order else F.spark_partition_id()), "pieces")
         return large.join_skewed(rows, "left").withColumn("pieces", piece).repartition("tilegroup", "pieces")
 
     def append(self, rows: DataFrame, *, grouped: bool = False) -> None:
