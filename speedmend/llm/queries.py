@@ -71,9 +71,9 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return assign_shards(manifest, SHARDS).withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
 
 
-def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+def document_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, the text that they decode to, and whether that is the original."""
-    decoded = round_trip_pieces(read_table(spark, sf_dir, "documents"), tokenizer_path(PIECE_MODEL))
+    decoded = round_trip_pieces(read_table(spark, sf_dir, "documents"), tokenizer_path(PIECE_MODEL, tokenizer_dir))
     round_trip = (F.col("decoded") == or_empty("text")).alias("round_trip")
     return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "decoded", round_trip)
 
@@ -112,8 +112,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
-def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def document_token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's size in bytes and in tokens, and whether it overflows a context of 2,048 tokens."""
-    counted = count_tokens(read_table(spark, sf_dir, "documents"), tokenizer_path(WORD_TOKENIZER))
+    counted = count_tokens(read_table(spark, sf_dir, "documents"), tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
     n_bytes = F.octet_length(or_empty("text")).cast("long").alias("n_bytes")
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
