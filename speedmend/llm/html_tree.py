@@ -9,8 +9,9 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rp rt ruby s "
     "samp small source span strike strong sub sup time tt u var wbr".split()
 )
-# Elements without content or end tag.
+# Elements without content or end tag, and those of them that end a line.
 _VOID = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
+_BREAKS = frozenset(["br", "hr"])
 # Elements whose content is not markup and is not shown as text.
 _RAW = frozenset("iframe noembed noframes noscript script style textarea title".split())
 # The document's frame, which every page has whether or not it says so.
@@ -98,7 +99,9 @@ class _TreeBuilder:
 
     def start(self, tag: str, source: str) -> None:
         if tag in _VOID:
-            self._pieces.append("" if tag in _INLINE else " ")
+            if tag in _BREAKS:
+                self.end_run()
+                self._add(tag, {})
             return
         attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(source.lower())}
         if tag in _INLINE and not is_hidden(attributes) and not self._open[tag]:

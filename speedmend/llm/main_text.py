@@ -33,8 +33,8 @@ _FURNITURE_WORDS = frozenset(
     "notice pagination popup promo related replies reply responses share sidebar signup social sponsor sponsored "
     "subscribe toolbar topbar widget".split()
 )
-# Elements that running text is made of, as opposed to those that lay out a page.
-_PROSE_TAGS = frozenset("blockquote dl figure ol p pre table ul".split())
+# Bare text and the elements that running text is made of, as opposed to those that lay out a page.
+_PROSE_TAGS = frozenset(["", *"blockquote dl figure ol p pre table ul".split()])
 _NAME_WORD = re.compile("[a-z]+")
 # Another part of the page must have this share of the core's density sum.
 _MIN_PART_SHARE = 0.25

@@ -31,6 +31,7 @@ SOUP += ["<a href=x>", "</a>", "<b hidden>", "<br/>", "<g/>", "<", '"', "<!--",
         pytest.param(f"<form><div>{LINKS}</div><div>{STORY}</div><footer>{ASIDE}</footer></form>", id="page in a form"),
         pytest.param(f'<article>{STORY}<div class="ad-slot">{ASIDE}</div>{LINKS}<form>Mail</form>', id="inserts"),
         pytest.param(f"{LINKS}<div>{STORY.replace('</h1>', '</h1><div>')}</div></div>", id="title outside the body"),
+        pytest.param(f"{LINKS}<div>{re.sub('<[^>]*>', '<br>', STORY)}</div><div>Bye</div>", id="line breaks"),
         pytest.param(f"<main>{STORY}</main><div><p>{ASIDE}</p><p>{ASIDE}</p></div>", id="prose outside main"),
         pytest.param(f"<div>{STORY}</div><h2>More</h2>{LINKS}<p>Thanks.</p>", id="leftovers in the body"),
         pytest.param(f'<main>{STORY}<p hidden>x</p><span style="display: none">y<span>z</span>z</span>', id="hidden"),
