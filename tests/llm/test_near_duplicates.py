@@ -73,6 +73,16 @@ def test_a_large_group_of_close_copies_is_counted_without_comparing_its_pairs(tm
         classes = similarity_classes(docs.union(docs.where("doc_id < 9")), SMALL_BUCKETS)
         assert tuples(classes, "class_id", "n_links") == [(0, copies - 1)] * copies
     assert executed.shuffled("first_block") < copies
+    assert not executed.nodes("^(CartesianProduct|BroadcastNestedLoopJoin)")
+
+
+def test_pairs_right_at_the_threshold_are_found_with_the_target_recall():
+    pairs = 3000
+    # 50 shingles, and 40 of them.
+    texts = [" ".join(invented_words(54, seed)[:length]) for seed in range(pairs) for length in (54, 44)]
+    found = classes_of(texts)
+    assert all(class_id in (doc_id, doc_id - doc_id % 2) for doc_id, class_id, _ in found)
+    assert sum(links for _, _, links in found) / 2 >= JoinSettings().recall * pairs
 
 
 def test_a_shared_passage_does_not_put_its_texts_into_one_region():
