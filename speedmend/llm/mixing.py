@@ -7,11 +7,13 @@ groups, so that in the end a single document per source is left to round.
 """
 
 import math
+from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from speedmend.llm.columns import spare_name, word_count
@@ -34,6 +36,22 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     return materialize(sized.groupBy("doc_id", "source").agg(F.sum("size").alias("size")))
 
 
+def repeating_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
+    """Each `source` with the `weight` that the cycle deals it, going by code point with null last.
+
+    Sources may be as many as hosts, so they are numbered in ranges, and only one count per range is collected.
+    """
+    order = F.asc_nulls_last("source")
+    ranged = sizes.select("source").distinct().repartitionByRange(order)
+    # The ranges come from a sample, so they are stored before they are counted.
+    sources = materialize(ranged.withColumn("range", F.spark_partition_id()))
+    counts = dict(sources.groupBy("range").count().collect())
+    starts = accumulate((counts.get(number, 0) for number in range(max(counts, default=0))), initial=0)
+    first_turn = F.lit([start % len(cycle) for start in starts])[F.col("range")]
+    turn = first_turn + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+    return sources.select("source", F.lit([float(weight) for weight in cycle])[turn % len(cycle)].alias("weight"))
+
+
 def _source_targets(sizes: DataFrame, weights: DataFrame, budget: float, max_copies: int) -> DataFrame:
     """Per source its `target` in words. What a source cannot supply is shared out again until all can."""
     totals = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))

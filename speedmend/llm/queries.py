@@ -2,13 +2,13 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speedmend.llm.columns import or_empty
 from speedmend.llm.languages import fit_languages, identify_languages
 from speedmend.llm.main_text import extract_main_text
-from speedmend.llm.mixing import document_sizes, plan_mix
+from speedmend.llm.mixing import document_sizes, plan_mix, repeating_weights
 from speedmend.llm.near_duplicates import similarity_classes
 from speedmend.llm.neighbours import nearest_neighbours
 from speedmend.llm.pieces import round_trip_pieces
@@ -42,9 +42,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def standard_mix(docs: DataFrame) -> DataFrame:
     """A plan for 150% of all words with at most two copies. Sources by name, null last, weigh 3, 1, 2, and so on."""
     sizes = document_sizes(docs)
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit(list(SOURCE_WEIGHTS))[place % len(SOURCE_WEIGHTS)]
-    return plan_mix(sizes, sizes.select("source").distinct().withColumn("weight", weight), budget=1.5, max_copies=2)
+    return plan_mix(sizes, repeating_weights(sizes, SOURCE_WEIGHTS), budget=1.5, max_copies=2)
 
 
 def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from random import Random
 import numpy as np
 import pytest
 
-from speedmend.llm.mixing import apply_mix, document_sizes, pivot, plan_mix
+from speedmend.llm.mixing import apply_mix, document_sizes, pivot, plan_mix, repeating_weights
 from speedmend.llm.queries import source_mix, standard_mix
-from tests.frames import frame, tuples
+from tests.frames import frame, plan_of, setting, tuples
 from tests.llm.texts import words_of
 
 SIZES = "doc_id bigint, source string, size bigint"
@@ -73,6 +73,15 @@ def test_standard_weights_go_round_by_code_point_with_null_last():
     assert targets == pytest.approx({source: 1.5 * size for source, size in sizes.items()})
 
 
+def test_many_sources_get_their_weights_without_meeting_in_one_task():
+    sources = [*sorted(f"host{number}.example" for number in range(2000)), None]
+    sizes = frame(SIZES, [(doc_id, source, 1) for doc_id, source in enumerate(sources[::-1] * 2)])
+    with setting("spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        weights = repeating_weights(sizes, [3, 1, 2.5])
+        assert "SinglePartition" not in plan_of(weights)
+        assert dict(weights.collect()) == {source: [3, 1, 2.5][at % 3] for at, source in enumerate(sources)}
+
+
 def test_the_sample_is_mixed_to_its_budget(spark, sample_folder, sample_texts):
     mix = source_mix(spark, sample_folder)
     sizes = {doc_id: len(words_of(text)) for doc_id, text in sample_texts.items()}
