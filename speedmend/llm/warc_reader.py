@@ -37,14 +37,19 @@ _HEADER_BYTES = 512
 
 
 def _file_pieces(spark: SparkSession, location: str) -> DataFrame:
-    """The bytes of each file in order, in one task, and for compressed files cut wherever a record may begin.
+    """The bytes of each file in order, in one task, cut wherever a record may begin. No file is ever held whole.
 
-    Plain files are read whole: Spark would split them between tasks, and a payload can look like a record.
+    A payload can look like a record, so a file must be parsed from its start. Spark splits plain files between
+    tasks, and a sort, which can spill, brings their pieces together again. Compressed files are never split.
     """
-    compressed = spark.read.text(location, lineSep=MAGIC.decode(), pathGlobFilter="*.warc.gz")
-    plain = spark.read.text(location, wholetext=True, pathGlobFilter="*.warc")
-    columns = ["_metadata.file_path", F.col("value").cast("binary")]
-    return compressed.select(columns).union(plain.select(columns))
+
+    def pieces(pattern: str) -> DataFrame:
+        cut = spark.read.text(location, lineSep=MAGIC.decode(), pathGlobFilter=pattern)
+        return cut.select("_metadata.file_path", F.col("value").cast("binary"), "_metadata.file_block_start")
+
+    plain = pieces("*.warc").withColumn("place", F.monotonically_increasing_id())
+    in_order = plain.repartition("file_path").sortWithinPartitions("file_path", "file_block_start", "place")
+    return pieces("*.warc.gz").union(in_order.drop("place")).drop("file_block_start")
 
 
 def _parse_files(batches: Iterator[pa.RecordBatch], segmented: bool) -> Iterator[pa.RecordBatch]:
@@ -98,10 +103,10 @@ def _payload_of(blocks: Column, is_http: Column) -> Column:
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
     """One row per logical record of the `.warc.gz` and `.warc` files at a location.
 
-    Segments are grouped by their origin across all files, put in order and checked against the total length. Only
-    they are shuffled; the archives are read once for them and once for the whole records. The columns are
-    `record_id`, `record_type`, `url`, `date`, `page_id`, `refers_to_record`, `segments`, `payload` (the block, or
-    the HTTP body without chunk framing), `payload_digest` (computed from it) and `status`.
+    Segments are grouped by their origin across all files, put in order and checked against the total length. Of
+    compressed files only they are shuffled; the archives are read once for them and once for the whole records. The
+    columns are `record_id`, `record_type`, `url`, `date`, `page_id`, `refers_to_record`, `segments`, `payload` (the
+    block, or the HTTP body without chunk framing), `payload_digest` (computed from it) and `status`.
 
     `status` is 'ok', or else 'truncated', 'missing_segments', 'conflicting_segments', 'wrong_total_length' or
     'bad_framing', which leave no payload, or 'wrong_digest'. A revisit has no payload either. An absent field is null.

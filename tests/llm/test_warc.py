@@ -12,7 +12,7 @@ from speedmend.llm.queries import archived_pages, read_table
 from speedmend.llm.warc_format import decode_chunks, format_record, parse_records
 from speedmend.llm.warc_reader import index_captures, read_archives
 from speedmend.llm.warc_writer import ArchiveLayout, write_archives
-from tests.frames import frame, tuples
+from tests.frames import frame, setting, tuples
 
 PAGES = "page_id bigint, url string, html string, payload int"
 TINY = ArchiveLayout(chunk_bytes=7, segment_bytes=100, records_per_file=3)
@@ -91,6 +91,17 @@ def test_segments_are_ordered_across_files_and_checked(spark, tmp_path):
     assert captures == [("frame", "bad_framing"), ("orphan", "missing_response")]
 
 
+@pytest.mark.parametrize("split_bytes", [101, 997])
+def test_plain_files_that_are_split_between_tasks_come_back_exactly(spark, tmp_path, split_bytes):
+    random, nested = Random(0), format_record({"WARC-Record-ID": "nested"}, b"WARC/WARC/")
+    blocks = {f"{number:02}": random.randbytes(number * 7) + nested * (number % 3) for number in range(24)}
+    records = [format_record({"WARC-Record-ID": name}, block) for name, block in blocks.items()]
+    for first in range(3):
+        (tmp_path / f"{first}.warc").write_bytes(b"".join(records[first::3]))
+    with setting("spark.sql.files.maxPartitionBytes", str(split_bytes)):
+        assert tuples(read_archives(spark, str(tmp_path)), "record_id", "payload") == list(blocks.items())
+
+
 def test_odd_pages_come_back_exactly_and_copies_revisit_the_smallest_id(spark, tmp_path, no_broadcasts):
     mimic = "é😀\0\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n" * 20 + "WARC/"
     rows = [(9, "a\r\nb", mimic, 1), (3, None, mimic), (5, "u", None), (6, "u", ""), (None, "u", "x"), (8, "u", mimic)]
