@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from speedmend.llm.batches import limit_batch_bytes, offsets_of, padded, slices, utf8_bytes
 from speedmend.llm.columns import spare_name
-from speedmend.workspace import materialize
 
 UNDETERMINED = "und"
 
@@ -29,6 +28,7 @@ _BACKGROUND_SHARE = 0.01
 _MAX_EM_STEPS = 50
 _EM_TOLERANCE = 1e-3
 _SLICE_BYTES = 1 << 19
+_LABELS_HELD = 64
 _SPACE = ord(" ")
 # ASCII other than letters says little about a language and counts as a space.
 _FOLDED = np.array([byte if byte >= 0x80 or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8)
@@ -60,14 +60,29 @@ def _gram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts per label and bucket. A task that meets many labels hands its counts on in between."""
     counts = defaultdict(lambda: np.zeros(_BUCKETS, np.int64))
+
+    def hand_on() -> Iterator[pa.RecordBatch]:
+        while counts:
+            label, seen = counts.popitem()
+            buckets = np.flatnonzero(seen)
+            yield pa.record_batch({"lang": pa.repeat(label, len(buckets)), "bucket": buckets, "n": seen[buckets]})
+
     for batch in batches:
         for language in batch["lang"].unique():
             for texts in slices(batch["text"].filter(pc.equal(batch["lang"], language)), _SLICE_BYTES):
                 counts[language.as_py()] += np.bincount(_gram_buckets(texts)[0], minlength=_BUCKETS)
-    for language, seen in counts.items():
-        buckets = np.flatnonzero(seen)
-        yield pa.record_batch({"lang": pa.repeat(language, len(buckets)), "bucket": buckets, "n": seen[buckets]})
+            if len(counts) > _LABELS_HELD:
+                yield from hand_on()
+    yield from hand_on()
+
+
+def _pack_shares(totals: pa.Table) -> pa.Table:
+    """One language's totals, at most a row per bucket, as a single row with every bucket's share."""
+    shares, seen = np.zeros(_BUCKETS, np.float32), totals["n"].to_numpy()
+    shares[totals["bucket"].to_numpy()] = seen / seen.sum()
+    return pa.table({"lang": totals["lang"][:1], "shares": [shares.tobytes()]})
 
 
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", max_languages: int = 200) -> LanguageModel:
@@ -78,20 +93,20 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", max_l
     limit_batch_bytes(docs.sparkSession)
     labelled = docs.select(F.make_valid_utf8(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
     partial = labelled.mapInArrow(_count_grams, "lang string, bucket long, n long")
-    totals = materialize(partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
-    languages = sorted(row.lang for row in totals.select("lang").distinct().take(max_languages + 1))
-    if len(languages) > max_languages:
+    totals = partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+    packed = totals.groupBy("lang").applyInArrow(_pack_shares, "lang string, shares binary")
+    shares_of = dict(packed.take(max_languages + 1))
+    if len(shares_of) > max_languages:
         raise ValueError(f"{lang} has more than {max_languages} different labels")
 
-    seen = totals.toArrow()
-    shares = np.zeros((len(languages), _BUCKETS))
-    rows = pc.index_in(seen["lang"], pa.array(languages, seen["lang"].type))
-    shares[rows.to_numpy(), seen["bucket"].to_numpy()] = seen["n"].to_numpy()
-    shares /= shares.sum(axis=1, keepdims=True)
+    languages = sorted(shares_of)
+    rows = (np.frombuffer(shares_of.pop(language), np.float32) for language in languages)
+    shares = np.fromiter(rows, (np.float32, _BUCKETS), len(languages))
     # Smoothing towards all languages together makes an unseen n-gram equally unlikely in each.
     background = (shares.sum(axis=0) + 1 / _BUCKETS) / (len(languages) + 1)
-    smoothed = (1 - _BACKGROUND_SHARE) * shares + _BACKGROUND_SHARE * background
-    return LanguageModel(languages, np.log(smoothed).astype(np.float32))
+    shares *= 1 - _BACKGROUND_SHARE
+    shares += _BACKGROUND_SHARE * background
+    return LanguageModel(languages, np.log(shares, out=shares))
 
 
 class Spans:
@@ -133,24 +148,30 @@ class Spans:
         return proportions, np.add.reduceat(np.log(mixed), self._firsts)
 
 
-def _select_mixture(spans: Spans, max_mixed: int, penalty: float) -> np.ndarray:
-    """Proportions under the best of the sets of each text's 1, 2, ... `max_mixed` largest languages."""
-    unrestricted, _ = spans.fit_mixture(np.ones_like(spans.monolingual(), bool))
+def _select_mixture(spans: Spans, penalty: float) -> np.ndarray:
+    """Proportions under the best of the sets of each text's largest language, its two largest, and so on.
+
+    A text's search ends when even the likelihood under all languages could not pay for one more.
+    """
+    unrestricted, ceiling = spans.fit_mixture(np.ones_like(spans.monolingual(), bool))
     places = np.argsort(np.argsort(-unrestricted, axis=0, kind="stable"), axis=0)
     cost_per_language = penalty + 0.5 * np.log(spans.counts)
     best, chosen = np.full(len(spans.counts), -np.inf), unrestricted
-    for size in range(1, min(max_mixed, len(places)) + 1):
-        proportions, likelihood = spans.fit_mixture(places < size)
-        penalised = likelihood - size * cost_per_language
+    for size in range(1, len(places) + 1):
+        searching = ceiling - size * cost_per_language > best
+        if not searching.any():
+            break
+        proportions, likelihood = spans.fit_mixture(places < np.where(searching, size, 1))
+        penalised = np.where(searching, likelihood - size * cost_per_language, -np.inf)
         best, chosen = np.maximum(best, penalised), np.where(penalised > best, proportions, chosen)
     return chosen
 
 
-def _identify(texts: pa.Array, model: LanguageModel, max_mixed: int, penalty: float) -> pa.StructArray:
+def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.StructArray:
     names = pa.array([*model.languages, UNDETERMINED])
     has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
     spans = Spans(texts, model.log_probabilities)
-    proportions, alone = _select_mixture(spans, max_mixed, penalty), spans.monolingual()
+    proportions, alone = _select_mixture(spans, penalty), spans.monolingual()
     order = np.argsort(-proportions, axis=0, kind="stable")
     main, each = order[0], np.arange(len(texts))
     rivals = np.logaddexp.reduce(np.where(proportions == 0, alone, -np.inf), axis=0)
@@ -168,12 +189,10 @@ def _identify(texts: pa.Array, model: LanguageModel, max_mixed: int, penalty: fl
     return pa.StructArray.from_arrays(fields, list(_VERDICT))
 
 
-def identify_languages(
-    docs: DataFrame, model: LanguageModel, text: str = "text", max_mixed: int = 3, penalty: float = 4.0
-) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", penalty: float = 4.0) -> DataFrame:
     """The documents with the `languages` of their whole text, largest first, and their `proportions`.
 
-    Each of up to `max_mixed` languages costs `penalty` in log-likelihood on top of the Bayesian information
+    Each of any number of languages costs `penalty` in log-likelihood on top of the Bayesian information
     criterion's. `lang_pred` is the largest. Its `score`, from 0 to 1, is its proportion times the probability that
     it, and not a language outside the set, is the right one.
 
@@ -190,7 +209,7 @@ def identify_languages(
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _VERDICT.items()))
     def identify(texts: pa.Array) -> pa.Array:
         known = LanguageModel(*shared.value)
-        return pa.concat_arrays([_identify(some, known, max_mixed, penalty) for some in slices(texts, _SLICE_BYTES)])
+        return pa.concat_arrays([_identify(some, known, penalty) for some in slices(texts, _SLICE_BYTES)])
 
     verdict = spare_name(docs, "verdict")
     # Marked so that a filter on the verdict is not pushed below it, where it would run the model a second time.

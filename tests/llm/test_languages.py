@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from speedmend.llm.languages import LanguageModel, fit_languages, identify_languages
 from speedmend.llm.queries import document_languages
-from tests.frames import frame, tuples
+from tests.frames import frame, setting, tuples
 from tests.llm.texts import by_id, invented_words, numbered
 
 SYLLABLES = {"aa": "ba do fi gu ka le mo", "bb": "sch tz ün ei ör le ch"}
@@ -34,6 +34,24 @@ def test_proportions_follow_the_bytes_and_absent_languages_are_left_out(model):
     assert found.score == pytest.approx(found.proportions[0])
 
 
+def test_a_text_can_hold_every_language(model):
+    parts = {"dd": prose("dd", 700), "bb": prose("bb", 400), "aa": prose("aa", 300), "cc": prose("cc", 60)}
+    [found] = identify_languages(numbered([" ".join(parts.values())]), model).collect()
+    sizes = [len(part.encode()) for part in parts.values()]
+    assert found.languages == list(parts)
+    assert found.proportions == pytest.approx([size / sum(sizes) for size in sizes], abs=0.02)
+
+
+def test_many_labels_give_one_model_however_tasks_meet_them():
+    scripts = {f"l{number:03}": " ".join(chr(0x4E00 + 5 * number + at) for at in range(5)) for number in range(100)}
+    rows = [(" ".join(invented_words(30, seed, scripts[label])), label) for seed in range(2) for label in scripts]
+    docs = frame(LABELLED, rows)
+    with setting("spark.sql.execution.arrow.maxBytesPerBatch", "2k"):
+        in_one_task = fit_languages(docs.coalesce(1))
+    assert (in_one_task.log_probabilities == fit_languages(docs.repartition(8, "lang")).log_probabilities).all()
+    assert identify_languages(docs.coalesce(1), in_one_task).where("lang != lang_pred").collect() == []
+
+
 def test_the_penalty_decides_whether_a_few_foreign_words_are_a_language(model):
     docs = numbered([f"{prose('aa', 200)} {prose('dd', 8)}"])
     assert by_id(identify_languages(docs, model), "languages") == [["aa", "dd"]]
