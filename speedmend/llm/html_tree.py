@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from html import unescape
 
 # Elements that do not interrupt the flow of text.
@@ -40,7 +41,12 @@ _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE) for name
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Python refuses to read numbers with thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
-_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Names that tell a topic or a state of the element, and not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)[-_]\S*", re.IGNORECASE)
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Words in class names that mark an advert, even in the middle of a paragraph.
+ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts sponsor sponsored".split())
 
 
 class Node:
@@ -56,12 +62,54 @@ class Node:
     def is_heading(self) -> bool:
         return self.tag in _HEADINGS
 
+    @property
+    def is_main(self) -> bool:
+        return self.tag == "main" or self.attributes.get("role", "").lower() == "main"
+
+    @property
+    def own_text(self) -> str:
+        return " ".join(child.text for child in self.children if child.text)
+
+
+def marked_or_below(nodes: list[Node], is_marked: Callable[[Node], bool]) -> set[Node]:
+    """Of nodes in page order, the marked ones and all inside them."""
+    found = set()
+    for node in nodes:
+        if node.parent in found or is_marked(node):
+            found.add(node)
+    return found
+
+
+def marked_or_above(nodes: list[Node], is_marked: Callable[[Node], bool]) -> set[Node]:
+    """Of nodes in page order, the marked ones and all around them."""
+    found = set()
+    for node in reversed(nodes):
+        if node in found or is_marked(node):
+            found.update((node, node.parent))
+    return found - {None}
+
+
+def holding(nodes: list[Node], tag: str) -> set[Node]:
+    """The nodes with the tag and all around them."""
+    return marked_or_above(nodes, lambda node: node.tag == tag)
+
+
+def name_words(names: str) -> set[str]:
+    """The words of class names or ids in lower case. `sideBar` gives 'side', 'bar' and 'sidebar'."""
+    names = _QUALIFIER.sub("", names)
+    return {word.lower() for word in _NAME_WORD.findall(f"{names} {names.lower()}")}
+
 
 def is_hidden(attributes: dict[str, str]) -> bool:
     """Whether an element with these attributes is not displayed."""
     return "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
 
 
+def _stands_apart(attributes: dict[str, str]) -> bool:
+    """Whether an inline element is hidden or an advert, and so no part of the text around it."""
+    return is_hidden(attributes) or ("class" in attributes and bool(ADVERT_WORDS & name_words(attributes["class"])))
+
+
 class _TreeBuilder:
     def __init__(self) -> None:
         self.current = Node("body", None, {})
@@ -103,8 +151,8 @@ class _TreeBuilder:
                 self.end_run()
                 self._add(tag, {})
             return
-        attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(source.lower())}
-        if tag in _INLINE and not is_hidden(attributes) and not self._open[tag]:
+        attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
+        if tag in _INLINE and not _stands_apart(attributes) and not self._open[tag]:
             if tag == "a" and "href" in attributes:
                 self._link_parent, self._links = self.current, self._links + 1
             return

@@ -9,7 +9,6 @@ furniture counts as tags without text.
 """
 
 import math
-import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -18,26 +17,15 @@ from pyspark.sql import functions as F
 
 from speedmend.llm.batches import limit_batch_bytes, slices
 from speedmend.llm.columns import or_empty
-from speedmend.llm.html_tree import Node, is_hidden, parse_blocks
-
-# Elements, ARIA roles and words in class names or ids that mark page furniture.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
-)
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright disclaimer discussion footer gdpr masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply responses share sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
-)
+from speedmend.llm.furniture import find_furniture
+from speedmend.llm.html_tree import Node, holding, marked_or_below, parse_blocks
+
 # Bare text and the elements that running text is made of, as opposed to those that lay out a page.
 _PROSE_TAGS = frozenset(["", *"blockquote dl figure ol p pre table ul".split()])
-_NAME_WORD = re.compile("[a-z]+")
 # Another part of the page must have this share of the core's density sum.
 _MIN_PART_SHARE = 0.25
+# On a page that names its main part or has a titled article, a density sum elsewhere counts this much.
+_OUTSIDE_SHARE = 0.1
 # A block with several links that make up this share of its text is a list of links.
 _LINK_LIST_SHARE = 0.7
 _SLICE_BYTES = 1 << 20
@@ -79,43 +67,6 @@ def _path_to_body(node: Node | None) -> Iterator[Node]:
         node = node.parent
 
 
-def _marked_or_below(nodes: list[Node], is_marked: Callable[[Node], bool]) -> set[Node]:
-    found = set()
-    for node in nodes:
-        if node.parent in found or is_marked(node):
-            found.add(node)
-    return found
-
-
-def _holding(nodes: list[Node], tag: str) -> set[Node]:
-    found = set()
-    for node in reversed(nodes):
-        if node.tag == tag or node in found:
-            found.update((node, node.parent))
-    return found
-
-
-def _furniture(nodes: list[Node]) -> set[Node]:
-    """The nodes in declared furniture, except wrappers of the whole content, like <div class="with-sidebar">."""
-    in_article = _marked_or_below(nodes, lambda node: node.tag in ("article", "main"))
-    weights, titled = _weigh(nodes, set()), _holding(nodes, "h1") & _holding(nodes, "p")
-    wrappers = {node for node in titled if node and 2 * weights[node].chars > weights[nodes[0]].chars}
-    wrappers |= _holding(nodes, "main") | (titled & _holding(nodes, "article"))
-
-    def is_declared(node: Node) -> bool:
-        if node.tag in _FURNITURE_TAGS or (node.tag == "header" and node not in in_article):
-            return node.tag != "form" or node not in wrappers
-        if not node.attributes:
-            return False
-        if is_hidden(node.attributes) or node.attributes.get("role") in _FURNITURE_ROLES:
-            return True
-        words = _NAME_WORD.findall(f"{node.attributes.get('class', '')} {node.attributes.get('id', '')}")
-        is_site_header = "header" in words and node not in in_article and not {"article", "entry", "post"} & {*words}
-        return (is_site_header or not _FURNITURE_WORDS.isdisjoint(words)) and node not in wrappers
-
-    return _marked_or_below(nodes, is_declared)
-
-
 def _dense_parts(nodes: list[Node], density: dict[Node, float]) -> tuple[set[Node], float]:
     """The subtrees that are content, and the threshold that the path from the core to the body sets."""
     density_sum, peak_below = dict.fromkeys(nodes, 0.0), {node: node for node in nodes}
@@ -123,6 +74,10 @@ def _dense_parts(nodes: list[Node], density: dict[Node, float]) -> tuple[set[Nod
         # The only run of text in a paragraph is the paragraph itself, not a child of it.
         if node.tag or len(node.parent.children) > 1:
             density_sum[node.parent] += density[node]
+    titled = {node for node in holding(nodes, "h1") if node.tag == "article"}
+    if declared := marked_or_below(nodes, lambda node: node.is_main or node in titled):
+        for node in set(nodes) - declared:
+            density_sum[node] *= _OUTSIDE_SHARE
     for node in reversed(nodes[1:]):
         if density_sum[peak_below[node]] >= density_sum[peak_below[node.parent]]:
             peak_below[node.parent] = peak_below[node]
@@ -131,25 +86,27 @@ def _dense_parts(nodes: list[Node], density: dict[Node, float]) -> tuple[set[Nod
     path = list(_path_to_body(core))
     threshold = min(density[node] for node in path)
     # A short article can leave the largest sum to the layout around it.
-    in_core = _marked_or_below(nodes, lambda node: node is core) & _holding(nodes, "h1")
-    articles = [node for node in in_core if node.tag == "article"]
+    articles = marked_or_below(nodes, lambda node: node is core) & titled
     around = articles if len(articles) == 1 else path
-    enclosure = next((node for node in around if node.tag in ("article", "main")), nodes[0])
+    enclosure = next((node for node in around if node.tag == "article" or node.is_main), nodes[0])
     if enclosure.tag == "article":
         return {enclosure}, threshold
-    enclosed = _marked_or_below(nodes, lambda node: node is enclosure)
-    peaks = {peak_below[node] for node in enclosed - _marked_or_below(nodes, lambda node: density[node] < threshold)}
+    enclosed = marked_or_below(nodes, lambda node: node is enclosure)
+    peaks = {peak_below[node] for node in enclosed - marked_or_below(nodes, lambda node: density[node] < threshold)}
     return {peak for peak in peaks if density_sum[peak] >= _MIN_PART_SHARE * density_sum[core]}, threshold
 
 
 def _with_continuations(nodes: list[Node], parts: set[Node], is_dense: Callable[[Node], bool]) -> set[Node]:
     """The parts with the titles before them and the prose beside them, which may be too short to be dense."""
-    parts, with_text = set(parts), set(nodes)
+    parts, with_text, titled = set(parts), set(nodes), holding(nodes, "h1")
     for node in reversed(nodes):
         children = [child for child in node.children if child in with_text]
         if places := [at for at, child in enumerate(children) if child in parts]:
             continuing = _PROSE_TAGS | ({"section"} & {children[at].tag for at in places})
             parts.update(child for child in children[: places[-1]] if child.is_heading)
+            # Right in the body, or beside a part that has a title, a box around an <h1> names the site.
+            if node.parent and titled.isdisjoint(children[at] for at in places):
+                parts.update([child for child in children[: places[0]] if child in titled][-1:])
             parts.update(child for child in children if child.tag in continuing and (node.parent or is_dense(child)))
             if parts.issuperset(children):
                 parts.add(node)
@@ -159,7 +116,7 @@ def _with_continuations(nodes: list[Node], parts: set[Node], is_dense: Callable[
 def main_text(html: str) -> str:
     """The blocks of a page's content in page order, joined by single spaces; empty if it has none."""
     nodes = parse_blocks(html)
-    weights = _weigh(nodes, _furniture(nodes))
+    weights = _weigh(nodes, find_furniture(nodes))
     page = weights[nodes[0]]
     if page.link_chars == page.chars:
         return ""
@@ -172,7 +129,7 @@ def main_text(html: str) -> str:
         weight = weights[node]
         return density[node] < threshold and weight.links > 1 and weight.link_chars > _LINK_LIST_SHARE * weight.chars
 
-    content = _marked_or_below(nodes, parts.__contains__) - _marked_or_below(nodes, is_link_list)
+    content = marked_or_below(nodes, parts.__contains__) - marked_or_below(nodes, is_link_list)
     return " ".join(node.text for node in nodes if node.text and node in content)
 
 

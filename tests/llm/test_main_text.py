@@ -12,10 +12,12 @@ from tests.frames import frame, tuples
 from tests.llm.texts import invented_words
 
 ONE, TWO, THREE, ASIDE = (" ".join(invented_words(40, seed)) + "." for seed in range(4))
-STORY = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p><p>Yes.</p><p>{THREE}</p>"
+BODY = f"<p>{ONE}</p><p>{TWO}</p><p>Yes.</p><p>{THREE}</p>"
+STORY = f"<h1>Title</h1>{BODY}"
 STORY_TEXT = f"Title {ONE} {TWO} Yes. {THREE}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a></li>' for word in invented_words(8, 9)) + "</ul>"
 COMMENTS = f"<div><b>Reader</b><p>{ASIDE}</p><p>{ASIDE}</p></div>" * 9
+REPLY = f"<article>{f'<p>{ASIDE}</p>' * 6}</article>"
 SOUP = [f"<{slash}{tag}>" for slash in ("", "/") for tag in "p div h1 li td svg main article nav b form script".split()]
 SOUP += ["<a href=x>", "</a>", "<b hidden>", "<br/>", "<g/>", "<", '"', "<!--", " ", "x", ONE, "&#" + "9" * 5000]
 
@@ -36,12 +38,42 @@ SOUP += ["<a href=x>", "</a>", "<b hidden>", "<br/>", "<g/>", "<", '"', "<!--",
         pytest.param(f"<div>{STORY}</div><h2>More</h2>{LINKS}<p>Thanks.</p>", id="leftovers in the body"),
         pytest.param(f'<main>{STORY}<p hidden>x</p><span style="display: none">y<span>z</span>z</span>', id="hidden"),
         pytest.param(f'<title>t</title><script>"</p>"</script><style>p{{}}</style><!-- <p> -->{STORY}', id="code"),
+        pytest.param(f'<div>{STORY}</div><div class="readerComments">{COMMENTS}</div>', id="camel case"),
+        pytest.param(f'<article>{STORY}<DIV ID="SIDEBAR">{ASIDE}</DIV><P STYLE="DISPLAY:NONE">x', id="upper case"),
+        pytest.param(f"<div>{STORY}</div><div><h3>Comments</h3>{COMMENTS}</div>", id="titled comments"),
+        pytest.param(f"<article>{STORY}<h2>2 Replies</h2><p>{ASIDE}<h4>Reader</h4><p>{ASIDE}", id="counted comments"),
+        pytest.param(f'<article>{STORY}<div itemprop="comment">{ASIDE}</div></article>', id="microdata"),
+        pytest.param(f"<article>{STORY}<section>{REPLY}{REPLY}</section></article>", id="replies in the article"),
+        pytest.param(f"<article>{STORY}</article><section>{REPLY}{REPLY}</section>", id="replies after the article"),
+        pytest.param(f"<article>{STORY}</article><div>{f'<p>{ASIDE}' * 9}</div>", id="longer prose beside an article"),
+        pytest.param(f'<div role="main">{STORY}</div><div>{f"<p>{ASIDE}" * 9}</div>', id="longer prose beside main"),
+        pytest.param(f"<div>{STORY}</div><div><article><h1>Next</h1><p>Soon.</p></article></div>", id="teaser"),
+        pytest.param(f'<div class="post"><header><h1>Title</h1></header><div>{BODY}</div></div>', id="post header"),
+        pytest.param(f"{LINKS}<div><div><h1>Title</h1></div><div>{BODY}</div></div><div>Bye</div>", id="boxed title"),
+        pytest.param(f"<div><div><h1>Site</h1></div>{LINKS}<div>{STORY}</div></div>", id="boxed site name"),
+        pytest.param(f"<div><div><h1>Site</h1></div><div><h1>Title</h1><div>{BODY}</div></div></div>", id="two titles"),
+        pytest.param(STORY.replace("Yes.", 'Yes. <span class="ad">Buy <span>it</span> now</span>'), id="inline advert"),
     ],
 )
 def test_only_the_article_is_left(page):
     assert main_text(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    ("section", "title"),
+    [
+        ('<h2 id="social-effects">Social effects</h2>{}', "Social effects"),
+        ('<section id="related-work"><h2>2. Related work</h2>{}</section>', "2. Related work"),
+        ("<h2>Comments</h2>{}", "Comments"),
+        ('<div class="recipe tag-cookies has-comments"><h2>Recipe</h2>{}</div>', "Recipe"),
+        ("<h2>Comments (1)</h2><p>First!</p><h2>Update</h2>{}", "Update"),
+    ],
+    ids=range(5),
+)
+def test_sections_whose_subject_sounds_like_furniture_are_kept(section, title):
+    assert main_text(f"<article>{STORY}{section.format(f'<p>{ASIDE}</p>')}</article>") == f"{STORY_TEXT} {title} {ASIDE}"
+
+
 def test_both_halves_of_an_article_that_links_interrupt_are_kept():
     half = f"<div><p>{ONE}</p><p>{TWO}</p></div>"
     assert main_text(f"{LINKS}{half}{LINKS}{half}") == f"{ONE} {TWO} {ONE} {TWO}"
