@@ -121,9 +121,9 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the final profiles of the tilegroups whose inputs or settings have changed."""
+    """Publish the final profiles of the tilegroups whose inputs or settings changed, and withdraw retired ones."""
     published = PublishedProfile(spark, args.folder, _settings(spark, args))
-    print("published tilegroups:", published.update(_source(spark, args).inputs()))
+    print("changed tilegroups:", published.update(_source(spark, args).inputs(), whole_network=True))
     _hand_over(published.read(), args)
 
 

@@ -69,12 +69,15 @@ class PublishedProfile:
     def _editions(self) -> dict[int, _Edition]:
         return {tilegroup: _Edition(*edition) for tilegroup, edition in self._latest("editions")}
 
-    def update(self, inputs: Inputs, delivered_after: date | None = None) -> list[int]:
+    def update(self, inputs: Inputs, delivered_after: date | None = None, *, whole_network: bool = False) -> list[int]:
         """Publish the tilegroups for which anything has changed since their last edition, and return their numbers.
 
         `inputs` are the original profiles and all observations so far. If these are the last update's files and some
         new ones, old observations are read only for the tilegroups that must be corrected again. The same holds if
         the caller knows that all new observations were `delivered_after` a day.
+
+        A published tilegroup without profiles in the inputs stays as it is, unless the inputs are the `whole_network`.
+        Then the map has retired it, so it is withdrawn and its number is returned too.
         """
         editions, bases, seen = self._editions(), _bases(inputs, self.settings), Bookmark(*self._latest("bookmark"))
         if delivered_after is None:
@@ -84,7 +87,8 @@ class PublishedProfile:
         current = {number for number, edition in editions.items() if edition.basis == bases.get(number)}
         untouched = set() if arrivals is None else current.intersection(self._latest("checked")) - arrivals
         in_doubt = bases.keys() - untouched
-        if not in_doubt and bookmark == seen:
+        retired = editions.keys() - bases.keys() if whole_network else set()
+        if not in_doubt and not retired and bookmark == seen:
             return []
 
         contents = inputs.observations.where(is_selected(in_doubt)).groupBy("tilegroup")
@@ -95,9 +99,9 @@ class PublishedProfile:
             final = Correction(inputs.of_tilegroups(affected), self.settings).final_profiles
             TilegroupFolders(self.spark, folder, FINAL_PROFILES, PROFILE_ORDER).write(with_segmentid(final))
         editions |= {n: _Edition(folder.rpartition("/")[2], bases[n], observed[n]) for n in affected}
-        listed = [(number, astuple(edition)) for number, edition in editions.items()]
+        listed = [(number, astuple(edition)) for number, edition in editions.items() if number not in retired]
         self._journal.record("edition", folder, editions=listed, checked=sorted(bases), bookmark=astuple(bookmark))
-        return affected
+        return sorted([*affected, *retired])
 
     def read(self) -> DataFrame:
         """The rows published as of now; later updates do not affect the DataFrame."""

@@ -184,6 +184,16 @@ def test_other_inputs_renew_a_published_tilegroup(spark, tables, tmp_path, chang
     assert renewed == ([7] if changed == "profiles" else [7, 37])
 
 
+def test_a_retired_tilegroup_is_withdrawn_only_by_inputs_of_the_whole_network(spark, tables, tmp_path):
+    published, remaining = PublishedProfile(spark, str(tmp_path)), tables.inputs([37])
+    published.update(tables.inputs([7, 37]))
+    assert published.update(remaining) == []
+    assert set(values(published.read(), "tilegroup")) == {7, 37}
+    assert published.update(remaining, whole_network=True) == [7]
+    assert set(values(published.read(), "tilegroup")) == {37}
+    assert published.update(tables.inputs([7, 37]), whole_network=True) == [7]
+
+
 def test_publishing_reads_no_old_observations_but_notices_a_new_file_for_an_old_day(spark, tables, tmp_path):
     zone, published = LandingZone(spark, f"{tmp_path}/landed"), PublishedProfile(spark, f"{tmp_path}/published")
     delivered = tables.stored("speed_observations")
