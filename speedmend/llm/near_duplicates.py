@@ -171,15 +171,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents, with all their columns, of which each class of `similarity_classes` keeps its smallest key.
 
-    Of rows that share that key, the least stays. Rows without key or without words are no one's duplicates.
+    Of rows that share that key, the one with the least text stays, and of those the least when written out. Rows
+    without key or without words are no one's duplicates. Other columns may have any name and type.
     """
     classes = similarity_classes(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), settings, "id")
     stays = spare_name(docs, "stays")
     special = classes.where("id != class_id OR n_rows > 1").selectExpr("id", "id = class_id")
     verdicts = Lookup.of(special.toDF(key, stays), [key])
-    judged, columns = verdicts.join_few(docs, "left"), [F.col(f"`{name}`") for name in docs.columns]
+    judged = verdicts.join_few(docs, "left")
+    columns = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns]
     single = judged.where(F.col(stays).isNull()).select(columns)
     if verdicts.rows.where(stays).isEmpty():
         return single
-    least_of_repeats = judged.where(stays).groupBy(key).agg(F.min(F.struct(columns)).alias(stays))
+    # Rows are compared as text, because Spark cannot order those that hold a map.
+    least = F.min_by(F.struct(columns), F.struct(text, F.struct(columns).cast("string")))
+    least_of_repeats = judged.where(stays).groupBy(key).agg(least.alias(stays))
     return single.union(least_of_repeats.select(f"{stays}.*"))
