@@ -7,6 +7,23 @@ from pyspark.sql import SparkSession
 # Options for writing Parquet. Rows here compress to a few bytes, so a row group of the usual size would
 # leave tens of millions of them to a single reader.
 SPLITTABLE = {"parquet.block.row.count.limit": 500_000}
+# For sorted rows, whose bins repeat from one segment to the next in runs that the default codec misses.
+SORTED = SPLITTABLE | {"compression": "zstd"}
+
+_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 8 * 1024**2,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 1024**2,
+}
+
+
+def limit_task_bytes(spark: SparkSession) -> None:
+    """Let a task take 8 MB of files or 16 MB of a shuffle, unless the session has been given its own limits.
+
+    By default a task gets tens of millions of these rows, and if it sorts or groups them it spills them all.
+    """
+    for key, limit in _TASK_BYTES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, limit)
 
 
 def _open(spark: SparkSession, location: str):

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from speedmend.operators.holidays import drop_holidays, holiday_calendar
 from speedmend.operators.network import RoadNetwork
-from speedmend.sources import schemas
+from speedmend.sources import files, schemas
 from speedmend.sources.delimited import read_delimited
 from speedmend.sources.tilegroups import FlatTable, Selection, TilegroupFolders, is_selected
 
@@ -102,6 +102,7 @@ class Tables:
 
     def stored(self, name: str) -> DataFrame:
         """A table under its declared schema and its stored column names."""
+        files.limit_task_bytes(self.spark)
         return self.spark.read.schema(schemas.TABLES[name]).parquet(self.location(name))
 
     def read(self, name: str) -> DataFrame:
