@@ -3,7 +3,9 @@
 import pytest
 
 from speedmend.plans import steps
+from speedmend.plans.correction import correct_bins
 from speedmend.queries import models
+from speedmend.settings import Settings, SmoothingWindow
 from speedmend.sources.tables import Tables
 from tests.event_log import executions
 
@@ -24,3 +26,10 @@ def test_scoring_bins_shuffles_whole_weeks_only(spark, odd_folder, no_broadcasts
     with executions(tmp_path / "log") as executed:
         models.learn_faulty_bins(spark, odd_folder).toArrow()
     assert executed.scanned("weekly_profiles") and not executed.raw_shuffles("weekly_profiles")
+
+
+def test_step_2_shuffles_each_summary_once_and_no_single_target(finished, tmp_path):
+    settings = Settings(road_classes=((3, Settings(window=SmoothingWindow(8, 8), blend_rows=1)),))
+    with executions(tmp_path / "log") as executed:
+        correct_bins(finished.summaries.read(), finished.targets.read(), settings).toArrow()
+    assert 0 < executed.shuffled("segid") < 1.1 * finished.summaries.read().count()
