@@ -4,33 +4,36 @@ A new month moves a segment's reference speed and so changes which earlier obser
 The state therefore holds untrimmed counts per segment, bin and speed. They add up across months, stop
 growing once a segment has shown its range of speeds, and are enough to redo the trim exactly. A second, much
 smaller table of counts per segment and speed gives the reference speeds.
+
+The small table is rewritten every month. The large one gains a part instead, and its parts are added up whenever
+they have grown to several times the first, so that all months together write a bounded multiple of their own counts.
 """
 
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speedmend.concurrency import run_together
 from speedmend.functions.fingerprints import fingerprint
 from speedmend.functions.speeds import MPH_PER_KPH, pace
 from speedmend.keys import BIN, SEGMENT
 from speedmend.operators.holidays import mark_holidays
 from speedmend.operators.lookup import Lookup
 from speedmend.operators.network import RoadNetwork
+from speedmend.operators.packing import by_segment, pack, unpack
 from speedmend.operators.trimming import measured, reference_speeds, within_trim
 from speedmend.settings import DEFAULTS
+from speedmend.sources import files
 from speedmend.sources.journal import Journal
 from speedmend.sources.schemas import BIGINT, INT, no_rows, schema_of
-from speedmend.workspace import materialize
 
-# Observations on a holiday or without a time are in the second table only: they count towards the reference speed.
+# Observations on a holiday or without a time have no bin: they count towards the reference speed only.
 _STATE = {
     "by_bin": schema_of(tilegroup=BIGINT, segid=BIGINT, binid=INT, kph=INT, cnts=BIGINT),
     "by_speed": schema_of(tilegroup=BIGINT, segid=BIGINT, kph=INT, cnts=BIGINT),
 }
+_MAX_GROWTH = 4
 
 
 def delivery_months(observations: DataFrame) -> list[date]:
@@ -39,6 +42,16 @@ def delivery_months(observations: DataFrame) -> list[date]:
     return sorted(days.agg(F.collect_set(F.trunc("delivery_date", "month"))).first()[0])
 
 
+def _added_up(counts: DataFrame, table: str) -> DataFrame:
+    *keys, cnts = _STATE[table].names
+    return counts.groupBy(keys).agg(F.sum(cnts).alias(cnts))
+
+
+def _write(counts: DataFrame, location: str) -> None:
+    """Sorted counts are smaller on disk, and are read back in runs of one segment."""
+    counts.sortWithinPartitions(counts.columns).write.options(**files.SORTED).parquet(location)
+
+
 @dataclass(frozen=True)
 class IncrementalSummaries:
     """The state in `folder`. Each month is binned by the network and calendar given when it is added."""
@@ -52,26 +65,41 @@ class IncrementalSummaries:
     def _journal(self) -> Journal:
         return Journal(self.spark, self.folder)
 
+    def _parts(self, table: str) -> list[str]:
+        """Where the table's counts are, from the state's folder."""
+        newest = next(self._journal.newest_first(), None)
+        return newest.facts.get(table, [f"{newest.folder.rpartition('/')[2]}/{table}"]) if newest else []
+
+    def _read(self, table: str, parts: list[str]) -> DataFrame:
+        paths = [f"{self.folder}/{part}" for part in parts]
+        return self.spark.read.schema(_STATE[table]).parquet(*paths) if paths else no_rows(self.spark, _STATE[table])
+
+    def _stored(self, table: str) -> DataFrame:
+        return self._read(table, self._parts(table)).dropna()
+
     def state(self, table: str) -> DataFrame:
         """The stored counts 'by_bin' or 'by_speed', with one row per key."""
-        newest = next(self._journal.newest_first(), None)
-        reader = self.spark.read.schema(_STATE[table])
-        return reader.parquet(f"{newest.folder}/{table}") if newest else no_rows(self.spark, _STATE[table])
+        return _added_up(self._stored(table), table) if len(self._parts(table)) > 1 else self._stored(table)
 
-    def _merge(self, delivered: DataFrame, folder: str) -> None:
+    def _merge(self, delivered: DataFrame, folder: str) -> list[str]:
+        """Store what the deliveries change in a new folder, and return the parts that 'by_bin' then has."""
         placed = self.network.zoned.join_skewed(measured(delivered))
-        counts = materialize(
+        counts = (
             mark_holidays(self.network.with_local_time(placed), self.calendar)
             .groupBy(*SEGMENT, F.expr("IF(on_holiday, NULL, binid) AS binid"), "kph")
             .agg(F.count("*").alias("cnts"))
         )
-
-        def write(table: str) -> None:
-            *keys, cnts = _STATE[table].names
-            both = self.state(table).union(counts.select(*keys, cnts).dropna())
-            both.groupBy(keys).agg(F.sum(cnts).alias(cnts)).write.parquet(f"{folder}/{table}")
-
-        run_together(self.spark, *[partial(write, table) for table in _STATE])
+        _write(counts.repartition(*SEGMENT), f"{folder}/added")
+        version = folder.rpartition("/")[2]
+        parts = [*self._parts("by_bin"), f"{version}/added"]
+        speeds = self.state("by_speed").union(_added_up(self._read("by_bin", parts[-1:]), "by_speed"))
+        _write(_added_up(speeds.repartition(*SEGMENT), "by_speed"), f"{folder}/by_speed")
+
+        bins = self._read("by_bin", parts)
+        if len(parts) == 1 or bins.count() <= _MAX_GROWTH * self._read("by_bin", parts[:1]).count():
+            return parts
+        _write(_added_up(by_segment(bins.dropna()), "by_bin"), f"{folder}/by_bin")
+        return [f"{version}/by_bin"]
 
     def add_months(self, observations: DataFrame, *months: date) -> None:
         """Merge the deliveries of these calendar months into the state, one month at a time, reading no others.
@@ -90,15 +118,15 @@ class IncrementalSummaries:
                 raise FileExistsError(f"{self.folder} has taken in other deliveries for {', '.join(changed)}")
             if new := {day: content for day, content in offered.items() if day not in taken}:
                 folder = self._journal.new_folder()
-                self._merge(in_month.where(delivered.isin([date.fromisoformat(day) for day in new])), folder)
-                self._journal.record(f"{month:%Y-%m}", folder, days=new)
+                parts = self._merge(in_month.where(delivered.isin([date.fromisoformat(day) for day in new])), folder)
+                self._journal.record(f"{month:%Y-%m}", folder, days=new, by_bin=parts)
                 taken |= new
 
     def read(self, trim_ratio: float = DEFAULTS.trim_ratio) -> DataFrame:
         """Each bin's `cnts` and sum of paces `speed` after trimming by the reference speed `thresh`."""
         thresholds = Lookup.of(reference_speeds(self.state("by_speed")).drop("observations"), SEGMENT)
         return (
-            thresholds.join(self.state("by_bin"))
+            unpack(thresholds.join(pack(self._stored("by_bin"))))
             .where(within_trim(trim_ratio))
             .groupBy(BIN)
             .agg(

@@ -4,7 +4,7 @@ import pytest
 
 from speedmend.plans import steps
 from speedmend.plans.correction import correct_bins
-from speedmend.queries import models
+from speedmend.queries import loading, models
 from speedmend.settings import Settings, SmoothingWindow
 from speedmend.sources.tables import Tables
 from tests.event_log import executions
@@ -33,3 +33,9 @@ def test_step_2_shuffles_each_summary_once_and_no_single_target(finished, tmp_pa
     with executions(tmp_path / "log") as executed:
         correct_bins(finished.summaries.read(), finished.targets.read(), settings).toArrow()
     assert 0 < executed.shuffled("segid") < 1.1 * finished.summaries.read().count()
+
+
+def test_a_month_does_not_rewrite_the_bins_of_all_earlier_ones(spark, tables, tmp_path):
+    with executions(tmp_path / "log") as executed:
+        loading.incremental_bin_summaries(spark, tables.folder)
+    assert 0 < executed.rows_written < 2.5 * tables.observations.count()
