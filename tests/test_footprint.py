@@ -39,3 +39,10 @@ def test_a_month_does_not_rewrite_the_bins_of_all_earlier_ones(spark, tables, tm
     with executions(tmp_path / "log") as executed:
         loading.incremental_bin_summaries(spark, tables.folder)
     assert 0 < executed.rows_written < 2.5 * tables.observations.count()
+
+
+def test_corrections_meet_the_published_profile_without_shuffling_its_rows(finished, tmp_path):
+    with executions(tmp_path / "log") as executed:
+        rows = finished.published_corrections().toArrow().num_rows
+    assert rows == finished.corrections.read().count()
+    assert 0 < executed.shuffled("segid") < 1.1 * rows
