@@ -1,8 +1,7 @@
 """Smooth daily speed curves: least-squares fits of a few harmonics of the day."""
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speedmend.functions import week
@@ -10,46 +9,54 @@ from speedmend.functions.speeds import MPH_PER_KPH
 from speedmend.keys import SEGMENT
 
 
-def _terms(harmonics: int) -> np.ndarray:
-    """For each slot of the day, a constant and the sine and cosine of each harmonic."""
-    angles = np.outer(np.arange(week.SLOTS_PER_DAY), np.arange(1, harmonics + 1)) * 2 * np.pi / week.SLOTS_PER_DAY
-    return np.column_stack([np.ones(week.SLOTS_PER_DAY), np.sin(angles), np.cos(angles)])
+def _terms(harmonics: int) -> dict[str, Column]:
+    """For the row's `epoch`, a constant and the sine and cosine of each harmonic, as `term_0`, `term_1` and so on."""
+    angles = np.outer(np.arange(1, harmonics + 1), np.arange(week.SLOTS_PER_DAY)) * 2 * np.pi / week.SLOTS_PER_DAY
+    by_slot = np.vstack([np.ones(week.SLOTS_PER_DAY), np.sin(angles), np.cos(angles)]).tolist()
+    tables = [", ".join(f"{value!r}D" for value in values) for values in by_slot]
+    return {f"term_{i}": F.expr(f"array({table})[epoch]") for i, table in enumerate(tables)}
 
 
-def _by_slot(slots: pd.Series, values: pd.Series) -> np.ndarray:
-    table = np.zeros((len(slots), week.SLOTS_PER_DAY))
-    rows = np.repeat(np.arange(len(slots)), slots.map(len))
-    table[rows, np.concatenate(slots.to_numpy())] = np.concatenate(values.to_numpy())
-    return table
+def _solved(systems: DataFrame, size: int) -> DataFrame:
+    """Add the solution `x_<i>` of each row's normal equations, by Gaussian elimination, which needs no pivoting here.
+
+    `a_<i>_<j>` is the upper half of their symmetric matrix, and its column `size` is the right-hand side.
+    """
+    for k in range(size - 1):
+        rest = [(i, j) for i in range(k + 1, size) for j in range(i, size + 1)]
+        systems = systems.withColumns(
+            {f"a_{i}_{j}": F.expr(f"a_{i}_{j} - a_{k}_{i} * a_{k}_{j} / a_{k}_{k}") for i, j in rest}
+        )
+    for i in reversed(range(size)):
+        known = "".join(f" - a_{i}_{j} * x_{j}" for j in range(i + 1, size))
+        systems = systems.withColumn(f"x_{i}", F.expr(f"(a_{i}_{size}{known}) / a_{i}_{i}"))
+    return systems
 
 
 def fit_curves(localized: DataFrame, harmonics: int = 4, min_hours: int = 20) -> DataFrame:
     """The fitted speed in all 96 slots of each segment and day type that was observed in enough hours.
 
     All observations of a slot share their terms, so the slot's count and sum determine the fit exactly.
-    NumPy thus solves one small system for each curve, however many observations stand behind it.
+    Each curve is thus one small system, solved within its row, however many observations stand behind it.
     """
     if min_hours <= 2 * harmonics:
         raise ValueError("a curve needs at least as many observed hours as it has terms")
     terms = _terms(harmonics)
-
-    @F.pandas_udf("array<double>")
-    def curve(slots: pd.Series, counts: pd.Series, sums: pd.Series) -> pd.Series:
-        normal = np.tensordot(_by_slot(slots, counts), terms[:, :, None] * terms[:, None, :], axes=1)
-        coefficients = np.linalg.solve(normal, (_by_slot(slots, sums) @ terms)[:, :, None])
-        return pd.Series(list(coefficients[:, :, 0] @ terms.T))
-
+    size = len(terms)
+    matrix = [f"sum(cnts * term_{i} * term_{j}) AS a_{i}_{j}" for i in range(size) for j in range(i, size)]
+    right_side = [f"sum(mph_sum * term_{i}) AS a_{i}_{size}" for i in range(size)]
+    hours = f"bit_count(bit_or(shiftleft(1, int(epoch div {week.SLOTS_PER_HOUR})))) AS hours"
+    fitted = " + ".join(f"x_{i} * term_{i}" for i in range(size))
     return (
-        localized.groupBy(*SEGMENT, week.day_type().alias("dws"), week.slot().alias("slot"))
+        localized.groupBy(*SEGMENT, week.day_type().alias("dws"), week.slot().alias("epoch"))
         .agg(F.count("*").alias("cnts"), (F.sum("kph") * MPH_PER_KPH).alias("mph_sum"))
+        .repartition(*SEGMENT, "dws")
+        .withColumns(terms)
         .groupBy(*SEGMENT, "dws")
-        .agg(
-            F.sum("cnts").alias("observations"),
-            F.size(F.collect_set(F.floor(F.col("slot") / week.SLOTS_PER_HOUR))).alias("hours"),
-            F.collect_list(F.struct("slot", "cnts", "mph_sum")).alias("seen"),
-        )
+        .agg(F.sum("cnts").alias("observations"), *map(F.expr, [hours, *matrix, *right_side]))
         .where(F.col("hours") >= min_hours)
-        .withColumn("curve", curve("seen.slot", "seen.cnts", "seen.mph_sum"))
-        .select("*", F.posexplode("curve").alias("epoch", "fitted_mph"))
-        .select(*SEGMENT, "dws", "epoch", "observations", "fitted_mph")
+        .transform(_solved, size)
+        .withColumn("epoch", F.expr(f"explode(sequence(0, {week.SLOTS_PER_DAY - 1}))"))
+        .withColumns(terms)
+        .selectExpr(*SEGMENT, "dws", "epoch", "observations", f"{fitted} AS fitted_mph")
     )

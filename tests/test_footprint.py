@@ -8,6 +8,7 @@ from speedmend.queries import loading, models
 from speedmend.settings import Settings, SmoothingWindow
 from speedmend.sources.tables import Tables
 from tests.event_log import executions
+from tests.frames import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +47,7 @@ def test_corrections_meet_the_published_profile_without_shuffling_its_rows(finis
         rows = finished.published_corrections().toArrow().num_rows
     assert rows == finished.corrections.read().count()
     assert 0 < executed.shuffled("segid") < 1.1 * rows
+
+
+def test_curves_are_fitted_without_python_workers(spark, odd_folder):
+    assert "Python" not in plan_of(models.fit_daily_curves(spark, odd_folder))
