@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from speedmend.concurrency import run_together
 from speedmend.functions.fingerprints import fingerprint
-from speedmend.keys import BIN
+from speedmend.keys import BIN, SEGMENT
+from speedmend.operators.key_filter import KeyFilter
 from speedmend.operators.lookup import Lookup
 from speedmend.plans.correction import Correction
 from speedmend.plans.steps import FINAL_PROFILES, PROFILE_ORDER
@@ -19,7 +20,7 @@ from speedmend.sources.arrivals import Bookmark, arrivals_since
 from speedmend.sources.journal import Journal
 from speedmend.sources.schemas import no_rows
 from speedmend.sources.tables import Inputs, with_segid, with_segmentid
-from speedmend.sources.tilegroups import TilegroupFolders, is_selected
+from speedmend.sources.tilegroups import Spread, TilegroupFolders, is_selected
 
 
 @dataclass(frozen=True)
@@ -96,8 +97,10 @@ class PublishedProfile:
         affected = sorted(n for n in in_doubt if n not in current or editions[n].observed != observed[n])
         folder = self._journal.new_folder()
         if affected:
-            final = Correction(inputs.of_tilegroups(affected), self.settings).final_profiles
-            TilegroupFolders(self.spark, folder, FINAL_PROFILES, PROFILE_ORDER).write(with_segmentid(final))
+            chosen = inputs.of_tilegroups(affected)
+            final = with_segmentid(Correction(chosen, self.settings).final_profiles)
+            grouped = Spread.of(chosen.profiles).is_grouped()
+            TilegroupFolders(self.spark, folder, FINAL_PROFILES, PROFILE_ORDER).write(final, grouped=grouped)
         editions |= {n: _Edition(folder.rpartition("/")[2], bases[n], observed[n]) for n in affected}
         listed = [(number, astuple(edition)) for number, edition in editions.items() if number not in retired]
         self._journal.record("edition", folder, editions=listed, checked=sorted(bases), bookmark=astuple(bookmark))
@@ -115,10 +118,17 @@ class PublishedProfile:
 
 
 def flagged_in_either(first: DataFrame, second: DataFrame, affected: list[int]) -> DataFrame:
-    """The bins that either of two editions of a profile flags, with their speed and flags in both."""
+    """The bins that either of two editions of a profile flags, with their speed and flags in both.
+
+    A segment's flagged bins share a row of the lookup. However large that gets, other bins end at the scan.
+    """
     before = with_segid(first).selectExpr(*BIN, "mph AS first_mph", "flags AS first_flags")
     after = with_segid(second).select(*BIN, "mph", "flags")
     either = before.where("first_flags > 0").select(BIN).union(after.where("flags > 0").select(BIN))
-    flagged = Lookup.of(either.distinct(), BIN)
-    both = flagged.join(before, "left_semi").join(flagged.join(after, "left_semi"), BIN)
+    flagged = Lookup.of(either.groupBy(SEGMENT).agg(F.collect_set("binid").alias("flagged_bins")), SEGMENT)
+    if not flagged.fits_broadcast:
+        before, after = map(KeyFilter(either).passing, (before, after))
+    is_flagged = F.array_contains("flagged_bins", F.col("binid"))
+    before, after = (flagged.join(edition).where(is_flagged).drop("flagged_bins") for edition in (before, after))
+    both = before.join(after.hint("merge"), BIN)
     return both.withColumn("affected", is_selected(affected))

@@ -168,6 +168,25 @@ class TilegroupFolders:
         return contents.join(sizes, "tilegroup")
 
 
+@dataclass(frozen=True)
+class Spread:
+    """The tilegroups of some rows, the tasks that read them and the pairs of both."""
+
+    tilegroups: list[int]
+    tasks: int
+    files_if_unshuffled: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Spread":
+        """Measure the rows now, in one scan of their tilegroup."""
+        pieces = rows.groupBy(F.spark_partition_id().alias("task"), "tilegroup").count()
+        return cls(*pieces.agg(F.collect_set("tilegroup"), F.size(F.collect_set("task")), F.count("*")).first())
+
+    def is_grouped(self) -> bool:
+        """Whether several tasks read the rows, in runs of one tilegroup."""
+        return self.tasks >= _MIN_WRITING_TASKS and self.files_if_unshuffled <= 2 * (self.tasks + len(self.tilegroups))
+
+
 @dataclass(frozen=True)
 class FlatTable:
     """The same kind of rows in Parquet files that have the tilegroup as an ordinary column."""
@@ -177,14 +196,12 @@ class FlatTable:
     schema: StructType
 
     @cached_property
-    def _spread(self) -> tuple[list[int], int, int]:
-        """The tilegroups, the tasks that read them and the pairs of both, from one scan of that column."""
-        pieces = self.read().groupBy(F.spark_partition_id().alias("task"), "tilegroup").count()
-        return pieces.agg(F.collect_set("tilegroup"), F.size(F.collect_set("task")), F.count("*")).first()
+    def _spread(self) -> Spread:
+        return Spread.of(self.read())
 
     def tilegroups(self, selection: Selection = None) -> list[int]:
         """The selected tilegroups that have rows, in order."""
-        return selected_of(self._spread[0], selection)
+        return selected_of(self._spread.tilegroups, selection)
 
     def read(self, selection: Selection = None) -> DataFrame:
         """The rows of the selected tilegroups."""
@@ -192,8 +209,7 @@ class FlatTable:
 
     def is_grouped(self) -> bool:
         """Whether several tasks read the rows, in runs of one tilegroup."""
-        tilegroups, tasks, files_if_unshuffled = self._spread
-        return tasks >= _MIN_WRITING_TASKS and files_if_unshuffled <= 2 * (tasks + len(tilegroups))
+        return self._spread.is_grouped()
 
 
 TiledTable = TilegroupFolders | FlatTable

@@ -1,9 +1,11 @@
 """What the jobs shuffle, write and hold in memory."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from speedmend.plans import steps
 from speedmend.plans.correction import correct_bins
+from speedmend.plans.publication import flagged_in_either
 from speedmend.queries import loading, models
 from speedmend.settings import Settings, SmoothingWindow
 from speedmend.sources.tables import Tables
@@ -51,3 +53,11 @@ def test_corrections_meet_the_published_profile_without_shuffling_its_rows(finis
 
 def test_curves_are_fitted_without_python_workers(spark, odd_folder):
     assert "Python" not in plan_of(models.fit_daily_curves(spark, odd_folder))
+
+
+def test_comparing_editions_shuffles_little_more_than_the_flagged_bins(finished, no_broadcasts, tmp_path):
+    first, second = finished.final_profiles.read(), finished.final_profiles.read().withColumn("flags", F.lit(0))
+    with executions(tmp_path / "log") as executed:
+        rows = flagged_in_either(first, second, []).toArrow().num_rows
+    assert rows == first.where("flags > 0").count()
+    assert 0 < max(executed.raw_shuffles("final_profiles")) < rows + 0.03 * first.count()
