@@ -61,3 +61,12 @@ def test_comparing_editions_shuffles_little_more_than_the_flagged_bins(finished,
         rows = flagged_in_either(first, second, []).toArrow().num_rows
     assert rows == first.where("flags > 0").count()
     assert 0 < max(executed.raw_shuffles("final_profiles")) < rows + 0.03 * first.count()
+
+
+def test_reading_folders_limits_tasks_unless_the_session_has_its_own_limits(spark, finished):
+    split, shuffle = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    session = spark.newSession()
+    session.conf.unset(split)
+    session.conf.set(shuffle, "1g")
+    steps.Scratch(session, finished.folder).targets.read()
+    assert (session.conf.get(split), session.conf.get(shuffle)) == (str(8 * 1024**2), "1g")
