@@ -1,11 +1,11 @@
 """Reducing observations to the bins of the local week."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from speedmend.functions import week
-from speedmend.functions.speeds import pace, to_mph
-from speedmend.keys import BIN
+from speedmend.functions.speeds import MPH_PER_KPH, pace, to_mph
+from speedmend.keys import BIN, SEGMENT
 
 
 def harmonic_parts() -> list[Column]:
@@ -28,16 +28,30 @@ def source_summaries(kept: DataFrame) -> DataFrame:
 
 
 def observed_profiles(kept: DataFrame) -> DataFrame:
-    """A weekly profile made from localized observations of moving traffic, with the stored measures."""
-    # Merging the partial moments of equal values can leave a deviation in the last digits.
-    constant = (F.min("kph") == F.max("kph")) & (F.count("*") > 1)
+    """A weekly profile made from localized observations of moving traffic, with the stored measures.
+
+    Only counts per day and speed are shuffled, which are far smaller than partial means and deviations. The result
+    comes in ranges of bins, so it can be stored by tilegroup without another shuffle.
+    """
+    by_date = Window.partitionBy(BIN).orderBy("local_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Offsets from one of the bin's own speeds keep the squares small, and make them zero for equal speeds.
+    offset, cnts, points = F.col("offset"), F.col("cnts"), F.sum("cnts")
+    squares = F.sum(cnts * offset * offset) - F.sum(cnts * offset) * F.sum(cnts * offset) / points
     return (
         kept.where("kph > 0")
+        .groupBy(*BIN, "local_date", "kph")
+        .agg(F.count("*").alias("cnts"))
+        .repartitionByRange(*BIN)
+        .select(
+            "*",
+            (F.col("kph") - F.first("kph").over(by_date)).cast("double").alias("offset"),
+            F.dense_rank().over(by_date).alias("date_no"),
+        )
         .groupBy(BIN)
         .agg(
-            (F.count("*") / F.sum(1 / to_mph())).alias("mph"),
-            F.count("*").alias("points"),
-            F.when(constant, 0.0).otherwise(F.stddev_samp(to_mph())).alias("stddev"),
-            F.count_distinct("local_date").cast("int").alias("weekcount"),
+            (points / F.sum(cnts / to_mph())).alias("mph"),
+            points.alias("points"),
+            (F.sqrt(F.try_divide(squares, points - 1)) * MPH_PER_KPH).alias("stddev"),
+            F.max("date_no").alias("weekcount"),
         )
     )

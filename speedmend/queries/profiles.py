@@ -11,9 +11,9 @@ from speedmend.sources.tilegroups import TilegroupFolders
 from speedmend.workspace import new_folder
 
 
-def _exported(rows: DataFrame, purpose: str, order: list[str]) -> DataFrame:
+def _exported(rows: DataFrame, purpose: str, order: list[str], grouped: bool = False) -> DataFrame:
     export = TilegroupFolders(rows.sparkSession, new_folder(rows.sparkSession, purpose), rows.schema, order)
-    export.write(rows)
+    export.write(rows, grouped=grouped)
     return export.read()
 
 
@@ -33,4 +33,4 @@ def rebuild_profiles(spark: SparkSession, folder: str) -> DataFrame:
     trimmed = trim_highs(tables.observations, places=tables.network.zoned.rows)
     localized = tables.network.with_local_time(trimmed.where("minute IS NOT NULL AND kph > 0"))
     kept = drop_holidays(localized, holiday_calendar(tables.holidays))
-    return _exported(observed_profiles(kept), "rebuilt", ["segid", "binid"])
+    return _exported(observed_profiles(kept), "rebuilt", ["segid", "binid"], grouped=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from speedmend.plans import steps
 from speedmend.plans.correction import correct_bins
 from speedmend.plans.publication import flagged_in_either
-from speedmend.queries import loading, models
+from speedmend.queries import loading, models, profiles
 from speedmend.settings import Settings, SmoothingWindow
 from speedmend.sources.tables import Tables
 from tests.event_log import executions
@@ -70,3 +70,9 @@ def test_reading_folders_limits_tasks_unless_the_session_has_its_own_limits(spar
     session.conf.set(shuffle, "1g")
     steps.Scratch(session, finished.folder).targets.read()
     assert (session.conf.get(split), session.conf.get(shuffle)) == (str(8 * 1024**2), "1g")
+
+
+def test_rebuilt_profiles_are_stored_from_the_tasks_that_compute_them(spark, odd_folder, tmp_path):
+    with executions(tmp_path / "log") as executed:
+        profiles.rebuild_profiles(spark, odd_folder)
+    assert len(executed.nodes("^Exchange.*binid")) == 2
