@@ -1,8 +1,11 @@
 """What the jobs shuffle, write and hold in memory."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from speedmend.operators.summaries import source_summaries
 from speedmend.plans import steps
 from speedmend.plans.correction import correct_bins
 from speedmend.plans.publication import flagged_in_either
@@ -10,7 +13,7 @@ from speedmend.queries import loading, models, profiles
 from speedmend.settings import Settings, SmoothingWindow
 from speedmend.sources.tables import Tables
 from tests.event_log import executions
-from tests.frames import plan_of
+from tests.frames import network, observed, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +79,10 @@ def test_rebuilt_profiles_are_stored_from_the_tasks_that_compute_them(spark, odd
     with executions(tmp_path / "log") as executed:
         profiles.rebuild_profiles(spark, odd_folder)
     assert len(executed.nodes("^Exchange.*binid")) == 2
+
+
+def test_summaries_take_their_stored_layout_after_the_last_shuffle():
+    plan = plan_of(source_summaries(network("UTC").localize(observed([50, 60])), in_ranges=True))
+    shuffled_columns = "".join(re.findall(r"\) Exchange\nInput (.*)", plan))
+    assert "rangepartitioning" in plan and "cnts" in shuffled_columns
+    assert not re.search("weekday|dws|epoch|speed_sm", shuffled_columns)
