@@ -61,21 +61,29 @@ def screen_scores(profiles: DataFrame) -> DataFrame:
 
     The ratio is taken over all `bins`, those of the extra day included. `limz`, which the spike rule uses
     later, is the reference speed of the week alone. One scan feeds both screens: it is reduced by speed for the
-    percentiles, and by time of day for the deviations.
+    percentiles, and by hour of the day for the deviations, with the hour's four slots side by side.
     """
-    workday_slot = F.when(week.in_bins(week.WORKDAYS) & F.isnotnull("mph"), week.slot())
-    of_slot = F.isnotnull("epoch")
+    workday_hour = F.when(week.in_bins(week.WORKDAYS) & F.isnotnull("mph"), week.hour_of_day())
+    slots = [
+        F.expr(f"IF(hour IS NOT NULL AND binid % {week.SLOTS_PER_HOUR} = {slot}, mph, NULL)")
+        for slot in range(week.SLOTS_PER_HOUR)
+    ]
+    groups = F.array(
+        F.struct(F.lit(True).alias("of_speed"), F.col("mph").alias("speed"), F.lit(None).cast("int").alias("hour")),
+        F.struct(F.lit(False).alias("of_speed"), F.lit(None).cast("int").alias("speed"), workday_hour.alias("hour")),
+    )
     p85 = reference_speed("speed", "bins")
     # Below a negative reference speed it is the lowest speed that has the largest ratio.
     max_ratio = F.greatest(F.try_divide(F.max("speed"), p85), F.try_divide(F.min("speed"), p85))
     return (
-        profiles.withColumns({"speed": F.col("mph"), "epoch": workday_slot})
-        .groupingSets([[*SEGMENT, "speed"], [*SEGMENT, "epoch"]], *SEGMENT, "speed", "epoch")
+        profiles.select(*BIN, "mph", F.inline(groups))
+        .where("of_speed OR hour IS NOT NULL")
+        .groupBy(*SEGMENT, "of_speed", "speed", "hour")
         .agg(
-            (F.grouping("speed") == 0).alias("of_speed"),
             F.count("*").alias("bins"),
             F.count_if(F.col("binid") < week.WEEK_BINS).alias("week_bins"),
-            F.stddev_samp("mph").alias("sd_mph"),
+            F.greatest(*map(F.stddev_samp, slots)).alias("sd_mph"),
+            F.greatest(*[F.count(slot) == 1 for slot in slots]).alias("lone_speed"),
         )
         .repartition(*SEGMENT)
         .groupBy(SEGMENT)
@@ -83,8 +91,8 @@ def screen_scores(profiles: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("of_speed"), F.col("bins"))).cast("int").alias("bins"),
             max_ratio.alias("max_ratio"),
             reference_speed("speed", "week_bins").alias("limz"),
-            F.max(F.when(of_slot, F.col("sd_mph"))).alias("max_sd"),
-            F.bool_or(of_slot & (F.col("bins") == 1)).alias("lone_speed"),
+            F.max("sd_mph").alias("max_sd"),
+            F.bool_or("lone_speed").alias("lone_speed"),
         )
     )
 

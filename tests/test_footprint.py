@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from speedmend.operators.screening import screen_scores
 from speedmend.operators.summaries import source_summaries
 from speedmend.plans import steps
 from speedmend.plans.correction import correct_bins
@@ -86,3 +87,9 @@ def test_summaries_take_their_stored_layout_after_the_last_shuffle():
     shuffled_columns = "".join(re.findall(r"\) Exchange\nInput (.*)", plan))
     assert "rangepartitioning" in plan and "cnts" in shuffled_columns
     assert not re.search("weekday|dws|epoch|speed_sm", shuffled_columns)
+
+
+def test_screening_shuffles_hours_instead_of_slots(tables, tmp_path):
+    with executions(tmp_path / "log") as executed:
+        segments = screen_scores(tables.profiles).toArrow().num_rows
+    assert 0 < executed.shuffled("segid") < 120 * segments
