@@ -1,78 +1,78 @@
 """Flattening the spikes of a profile from the profile alone, which also works where nothing was observed."""
 
-import numpy as np
-import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speedmend.functions import week
-from speedmend.functions.speeds import HALF_LAST_DECIMAL, REFERENCE_QUANTILE, ratio_exceeds, reference_speed
-from speedmend.keys import BIN, SEGMENT
+from speedmend.functions.rows import computed_once
+from speedmend.functions.speeds import REFERENCE_QUANTILE, ratio_exceeds
+from speedmend.keys import SEGMENT
 from speedmend.settings import DEFAULTS, Settings
 
-_FLATTENED = "final_mph array<double>, times_replaced array<int>, rounds int, settled boolean"
-
-
-def _spikes(speeds: np.ndarray, lengths: np.ndarray, ratio: float) -> np.ndarray:
-    """Which speeds are spikes, for rows that hold `lengths` speeds and then NaN."""
-    ordered, rows = np.sort(speeds, axis=1), np.arange(len(speeds))
-    position = REFERENCE_QUANTILE * (lengths - 1)
-    lower, upper = ordered[rows, np.floor(position).astype(int)], ordered[rows, np.ceil(position).astype(int)]
-    return speeds / (lower + position % 1 * (upper - lower))[:, None] >= ratio + HALF_LAST_DECIMAL
-
-
-def _flatten(series: pd.Series, settings: Settings, max_rounds: int) -> pd.DataFrame:
-    """Despike a batch of segments side by side; those without spikes left drop out of the work."""
-    lengths, side = series.map(len).to_numpy(), settings.blend_rows
-    padded = np.full((len(series), lengths.max() + 2 * side), np.nan)
-    speeds = padded[:, side : side + lengths.max()]
-    speeds[np.arange(lengths.max()) < lengths[:, None]] = np.concatenate(series.to_numpy())
-    surroundings = sliding_window_view(padded, 2 * side + 1, axis=1)
-    replaced = np.zeros(speeds.shape, dtype=np.int32)
-    rounds = np.zeros(len(series), dtype=np.int32)
-    spiky = np.arange(len(series))
-    for done in range(max_rounds + 1):
-        found, places = np.nonzero(_spikes(speeds[spiky], lengths[spiky], settings.rules.spike_ratio))
-        rows = spiky[found]
-        spiky = np.unique(rows)
-        if done == max_rounds or not len(spiky):
-            break
-        speeds[rows, places] = np.nanmean(surroundings[rows, places], axis=1)
-        replaced[rows, places] += 1
-        rounds[spiky] += 1
-    return pd.DataFrame(
-        {
-            "final_mph": [row[:length] for row, length in zip(speeds, lengths)],
-            "times_replaced": [row[:length] for row, length in zip(replaced, lengths)],
-            "rounds": rounds,
-            "settled": ~np.isin(np.arange(len(series)), spiky),
-        }
-    )
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of the value, which is computed once however often it is referred to."""
+    return F.transform(F.array(value), lambda known: use(known))[0]
+
+
+def _p85(ordered: Column) -> Column:
+    position = REFERENCE_QUANTILE * (F.size(ordered) - 1)
+    lower, upper = ordered[F.floor(position)], ordered[F.ceil(position)]
+    return lower + position % 1 * (upper - lower)
+
+
+def _flatten(stored: Column, settings: Settings, max_rounds: int) -> Column:
+    """A segment's last `speeds`, the places `replaced` on the way, the `rounds` that took and whether it `settled`."""
+    ratio, side = settings.rules.spike_ratio, settings.blend_rows
+
+    def state(speeds: Column, replaced: Column, rounds: Column) -> Column:
+        def judged(p85: Column) -> Column:
+            settled = ~ratio_exceeds(F.array_max(speeds), p85, ratio)
+            parts = {"speeds": speeds, "p85": p85, "replaced": replaced, "rounds": rounds, "settled": settled}
+            return F.struct(*[part.alias(name) for name, part in parts.items()])
+
+        return _given(_given(F.sort_array(speeds), _p85), judged)
+
+    def replace_spikes(last: Column, _: Column) -> Column:
+        def is_spike(speed: Column) -> Column:
+            return ratio_exceeds(speed, last.p85, ratio)
+
+        def blended(speed: Column, place: Column) -> Column:
+            first = F.greatest(place - side, F.lit(0))
+            around = F.slice(last.speeds, first + 1, place + side + 1 - first)
+            mean = F.aggregate(around, F.lit(0.0), lambda total, one: total + one) / F.size(around)
+            return F.when(is_spike(speed), mean).otherwise(speed)
+
+        places = F.array_compact(F.transform(last.speeds, lambda speed, place: F.when(is_spike(speed), place)))
+        replaced = F.concat(last.replaced, places)
+        following = _given(F.transform(last.speeds, blended), lambda speeds: state(speeds, replaced, last.rounds + 1))
+        return F.when(last.settled, last).otherwise(following)
+
+    start = _given(stored.cast("array<double>"), lambda speeds: state(speeds, F.array().cast("array<int>"), F.lit(0)))
+    return F.aggregate(F.array_repeat(F.lit(0), max_rounds), start, replace_spikes)
 
 
 def despike(profiles: DataFrame, settings: Settings = DEFAULTS, max_rounds: int = 20) -> DataFrame:
     """Replace all spikes by the mean of their surroundings until none is left, and list the replaced bins.
 
-    The reference speed is taken anew each time. Only the positive week speeds of segments that have a spike
-    to begin with, at most 672 numbers each, are handed to NumPy.
+    The reference speed is taken anew each time. The repetition runs within the segment's row, on its positive week
+    speeds, so a task works on at most 672 numbers at a time.
     """
-
-    @F.pandas_udf(_FLATTENED)
-    def flatten(series: pd.Series) -> pd.DataFrame:
-        return _flatten(series, settings, max_rounds)
-
-    outcomes = F.arrays_zip("bins.binid", "bins.mph", "flat.final_mph", "flat.times_replaced")
     return (
         profiles.where(week.in_bins(week.WEEK) & (F.col("mph") > 0))
         .groupBy(SEGMENT)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("binid", "mph"))).alias("bins"),
-            ratio_exceeds(F.max("mph"), reference_speed("mph"), settings.rules.spike_ratio).alias("spiky"),
+        .agg(F.sort_array(F.collect_list(F.struct("binid", "mph"))).alias("bins"))
+        .withColumn("flat", computed_once(_flatten(F.col("bins.mph"), settings, max_rounds)))
+        .withColumn("place", F.explode(F.array_distinct("flat.replaced")))
+        .selectExpr(
+            *SEGMENT,
+            "bins[place].binid AS binid",
+            "bins[place].mph AS mph",
+            "flat.speeds[place] AS final_mph",
+            "size(flat.replaced) - size(array_remove(flat.replaced, place)) AS times_replaced",
+            "flat.rounds",
+            "flat.settled",
         )
-        .where("spiky")
-        .withColumn("flat", flatten("bins.mph"))
-        .select(*SEGMENT, F.inline(outcomes), "flat.rounds", "flat.settled")
-        .toDF(*BIN, "mph", "final_mph", "times_replaced", "rounds", "settled")
-        .where("times_replaced > 0")
     )

@@ -93,3 +93,7 @@ def test_screening_shuffles_hours_instead_of_slots(tables, tmp_path):
     with executions(tmp_path / "log") as executed:
         segments = screen_scores(tables.profiles).toArrow().num_rows
     assert 0 < executed.shuffled("segid") < 120 * segments
+
+
+def test_spikes_are_flattened_without_python_workers(spark, odd_folder):
+    assert "Python" not in plan_of(models.despike_until_stable(spark, odd_folder))
