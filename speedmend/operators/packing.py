@@ -48,7 +48,7 @@ def _restored(packed: StructType, part: Callable[[str], str]) -> dict[str, Colum
     """The columns that were packed, from the SQL for one element of each array."""
     restored = {}
     for bit, name in enumerate(name for name in packed.names[1:] if not name.endswith(_LOW)):
-        value = f"{part(name)} + ({part(name + _LOW)} + 128)" if name + _LOW in packed.names else part(name)
+        value = f"{part(name)} | ({part(name + _LOW)} + 128)" if name + _LOW in packed.names else part(name)
         restored[name] = F.expr(f"IF({part('nulls')} & {1 << bit} = 0, {value}, NULL)")
     return restored
 
@@ -77,7 +77,7 @@ def index_bins(rows: DataFrame) -> DataFrame:
     )
     return (
         pack(rows.where("binid IS NOT NULL"))
-        .withColumn("binid", F.zip_with("packed.binid", f"packed.binid{_LOW}", lambda high, low: high + (low + 128)))
+        .withColumn("binid", F.expr(f"zip_with(packed.binid, packed.binid{_LOW}, (high, low) -> high | (low + 128))"))
         .withColumn("place", F.sequence(F.lit(0), F.size("packed.binid") - 1))
         .withColumn("in_order", F.sort_array(F.arrays_zip("binid", "place")))
         .select(*SEGMENT, indexed.alias("indexed"))
