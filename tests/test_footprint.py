@@ -10,7 +10,7 @@ from speedmend.operators.summaries import source_summaries
 from speedmend.plans import steps
 from speedmend.plans.correction import correct_bins
 from speedmend.plans.publication import flagged_in_either
-from speedmend.queries import loading, models, profiles
+from speedmend.queries import loading, models, profiles, tuning
 from speedmend.settings import Settings, SmoothingWindow
 from speedmend.sources.tables import Tables
 from tests.event_log import executions
@@ -59,6 +59,12 @@ def test_curves_are_fitted_without_python_workers(spark, odd_folder):
     assert "Python" not in plan_of(models.fit_daily_curves(spark, odd_folder))
 
 
+def test_the_search_shuffles_no_bin_by_its_trial(spark, odd_folder, tmp_path):
+    with executions(tmp_path / "log") as executed:
+        tuning.tune_correction_parameters(spark, odd_folder).collect()
+    assert executed.shuffled("segid") and not executed.shuffled("segid.*(trim_no|rules_no)")
+
+
 def test_comparing_editions_shuffles_little_more_than_the_flagged_bins(finished, no_broadcasts, tmp_path):
     first, second = finished.final_profiles.read(), finished.final_profiles.read().withColumn("flags", F.lit(0))
     with executions(tmp_path / "log") as executed:
