@@ -10,6 +10,7 @@ from speedmend.functions.week import SLOT_MINUTES
 from speedmend.keys import BIN, SEGMENT
 from speedmend.operators.lookup import Lookup
 from speedmend.operators.network import RoadNetwork
+from speedmend.operators.packing import tasks_for
 from speedmend.operators.summaries import harmonic_parts
 from speedmend.sources.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
 from speedmend.sources.tilegroups import is_selected
@@ -34,10 +35,11 @@ _QUARTERS = schema_of(
 )
 
 
-def _merged(quarters: DataFrame, more: DataFrame) -> DataFrame:
+def _merged(quarters: DataFrame, more: DataFrame, tasks: int) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("cnts", "speed")]
     facts = [F.max(name).alias(name) for name in ("binid", "profile_mph", "changed")]
-    return quarters.unionByName(more, allowMissingColumns=True).groupBy(_QUARTER).agg(*sums, *facts)
+    both = quarters.unionByName(more, allowMissingColumns=True)
+    return both.repartition(tasks, *_QUARTER).groupBy(_QUARTER).agg(*sums, *facts)
 
 
 class DeviationStream(StreamJob):
@@ -46,6 +48,8 @@ class DeviationStream(StreamJob):
     Each batch adds its sums to the stored ones of the days that it touches, about a week of them. There is no
     watermark, so neither the order of files nor their division into batches matters. An alert is raised by the
     first batch that warrants it, and late observations revise it or take it back.
+
+    There are nearly as many quarter-hours as observations, so they are grouped in as many tasks as their number needs.
     """
 
     def __init__(self, observations: DataFrame, folder: str, network: RoadNetwork, profiles: DataFrame) -> None:
@@ -66,14 +70,17 @@ class DeviationStream(StreamJob):
             return
         usable = observations.where("segid IS NOT NULL AND kph > 0").where(is_timely())
         start = F.expr(f"bigint(minute) - pmod(minute, {SLOT_MINUTES}) AS minute")
-        new = usable.groupBy(*SEGMENT, start).agg(*harmonic_parts(), F.lit(True).alias("changed"))
-        days = usable.agg(F.collect_set(utc_day())).first()[0]
+        days, arrived = usable.agg(F.collect_set(utc_day()), F.count("*")).first()
+        stored = self._table.read(days)
+        tasks = tasks_for(self.spark, arrived + stored.count())
+        divided = usable.select(*SEGMENT, start, "kph").repartition(tasks, *_QUARTER)
+        new = divided.groupBy(_QUARTER).agg(*harmonic_parts(), F.lit(True).alias("changed"))
         observed_mph = F.expr("cnts / speed")
         slower = ratio_exceeds("profile_mph", observed_mph, DEVIATION_RATIO)
         faster = ratio_exceeds(observed_mph, "profile_mph", DEVIATION_RATIO)
-        with persisted(_merged(self._table.read(days), new)) as quarters:
+        with persisted(_merged(stored, new, tasks)) as quarters:
             due = quarters.where(f"changed AND cnts >= {MIN_OBSERVATIONS} AND profile_mph IS NULL")
-            compared = _merged(quarters, self._profile_speeds(due.select(_QUARTER)))
+            compared = _merged(quarters, self._profile_speeds(due.select(_QUARTER)), tasks)
             judged = compared.withColumn("direction", F.when(slower, "slower").when(faster, "faster"))
             self._table.replace(batch, days, judged)
 

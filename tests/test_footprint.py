@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from speedmend.operators import packing
 from speedmend.operators.screening import screen_scores
 from speedmend.operators.summaries import source_summaries
 from speedmend.plans import steps
 from speedmend.plans.correction import correct_bins
 from speedmend.plans.publication import flagged_in_either
-from speedmend.queries import loading, models, profiles, tuning
+from speedmend.queries import loading, models, profiles, streams, tuning
 from speedmend.settings import Settings, SmoothingWindow
 from speedmend.sources.tables import Tables
 from tests.event_log import executions
@@ -95,6 +96,15 @@ def test_summaries_take_their_stored_layout_after_the_last_shuffle():
     assert not re.search("weekday|dws|epoch|speed_sm", shuffled_columns)
 
 
+def test_more_quarter_hours_are_grouped_in_more_tasks(spark, tables, monkeypatch, tmp_path):
+    monkeypatch.setattr(packing, "_ROWS_PER_TASK", 3_000)
+    with executions(tmp_path / "log") as executed:
+        streams.stream_profile_deviations(spark, tables.folder)
+    by_quarter = r"^Exchange hashpartitioning.*minute#\w+, (\d+)\)"
+    tasks = [int(re.search(by_quarter, node["simpleString"])[1]) for node in executed.nodes(by_quarter)]
+    assert max(tasks) >= tables.observations.count() / 4 / 3_000 > 8
+
+
 def test_screening_shuffles_hours_instead_of_slots(tables, tmp_path):
     with executions(tmp_path / "log") as executed:
         segments = screen_scores(tables.profiles).toArrow().num_rows
