@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from speedmend.functions.speeds import whole_mph
 from speedmend.keys import SEGMENT
 from speedmend.operators.lookup import Lookup
+from speedmend.operators.packing import pack, unpack
 from speedmend.operators.rules import SOUND
 
 
@@ -21,11 +22,14 @@ def profile_changes(corrections: DataFrame) -> Lookup:
     return Lookup.of(packed, SEGMENT)
 
 
-def _beside_changes(profiles: DataFrame, changes: Lookup) -> DataFrame:
-    if changes.fits_broadcast:
-        return changes.join(profiles, "left")
-    changed = changes.join(changes.key_filter.passing(profiles), "left").repartitionByRange(*SEGMENT)
-    return changed.unionByName(changes.key_filter.failing(profiles), allowMissingColumns=True)
+def _with_changes(profiles: DataFrame, changes: Lookup) -> DataFrame:
+    index = (F.array_position("flagged_bins", F.col("binid")) - 1).cast("int")
+    final = {
+        "stored_mph": F.col("mph"),
+        "mph": F.coalesce(F.get("new_mph", index), "mph"),
+        "flags": F.coalesce(F.get("new_flags", index), F.lit(SOUND)),
+    }
+    return changes.join(profiles, "left").withColumns(final).drop("flagged_bins", "new_mph", "new_flags")
 
 
 def apply_changes(profiles: DataFrame, changes: Lookup) -> DataFrame:
@@ -34,10 +38,8 @@ def apply_changes(profiles: DataFrame, changes: Lookup) -> DataFrame:
     Unflagged bins keep their speed, as do flagged ones for which there is no replacement. Segments without changes
     go from scan to output without a shuffle, and profiles that come in runs of one tilegroup stay so.
     """
-    index = (F.array_position("flagged_bins", F.col("binid")) - 1).cast("int")
-    final = {
-        "stored_mph": F.col("mph"),
-        "mph": F.coalesce(F.get("new_mph", index), "mph"),
-        "flags": F.coalesce(F.get("new_flags", index), F.lit(SOUND)),
-    }
-    return _beside_changes(profiles, changes).withColumns(final).drop("flagged_bins", "new_mph", "new_flags")
+    if changes.fits_broadcast:
+        return _with_changes(profiles, changes)
+    changed = pack(_with_changes(changes.key_filter.passing(profiles), changes)).repartitionByRange(*SEGMENT)
+    unchanged = changes.key_filter.failing(profiles).withColumns({"stored_mph": F.col("mph"), "flags": F.lit(SOUND)})
+    return unpack(changed).unionByName(unchanged)

@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from speedmend.keys import SEGMENT
 from speedmend.operators import packing
+from speedmend.operators.finalizing import apply_changes, profile_changes
 from speedmend.operators.screening import screen_scores
 from speedmend.operators.summaries import source_summaries
 from speedmend.plans import steps
@@ -113,3 +115,9 @@ def test_screening_shuffles_hours_instead_of_slots(tables, tmp_path):
 
 def test_spikes_are_flattened_without_python_workers(spark, odd_folder):
     assert "Python" not in plan_of(models.despike_until_stable(spark, odd_folder))
+
+
+def test_changed_segments_go_into_ranges_as_whole_weeks(tables, finished, no_broadcasts, tmp_path):
+    with executions(tmp_path / "log") as executed:
+        apply_changes(tables.profiles, profile_changes(finished.corrections.read())).toArrow()
+    assert 0 < executed.shuffled("rangepartitioning") <= tables.profiles.select(SEGMENT).distinct().count()
