@@ -136,7 +136,7 @@ class TilegroupFolders:
             rows.select(self.schema.names)
             .withColumn("tilegroup", _padded_number())
             .sortWithinPartitions("tilegroup", *self.order)
-            .write.options(**files.SPLITTABLE, maxRecordsPerFile=self.rows_per_file or 0)
+            .write.options(**files.SORTED, maxRecordsPerFile=self.rows_per_file or 0)
             .parquet(self.root, mode="append", partitionBy="tilegroup")
         )
 

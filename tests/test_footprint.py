@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,3 +122,8 @@ def test_changed_segments_go_into_ranges_as_whole_weeks(tables, finished, no_bro
     with executions(tmp_path / "log") as executed:
         apply_changes(tables.profiles, profile_changes(finished.corrections.read())).toArrow()
     assert 0 < executed.shuffled("rangepartitioning") <= tables.profiles.select(SEGMENT).distinct().count()
+
+
+def test_sorted_outputs_are_stored_with_the_stronger_codec(finished):
+    stored = [pq.read_metadata(path.removeprefix("file://")) for path in finished.final_profiles.read().inputFiles()]
+    assert {file.row_group(0).column(0).compression for file in stored} == {"ZSTD"}
